@@ -9,14 +9,14 @@ Open and close follow arrival order (``seq``), never event time, so a
 late tick can still open a bar.  ``exchange`` and ``code`` are grouped as
 values, a null being a value of its own.
 
-Plan shape.  Ticks are folded once, into 1-minute (or the finest requested)
-bars, with map-side partial aggregation, so the tick-level shuffle carries
-one row per (instrument, minute) per task instead of one per tick.  A bar
-keeps the arrival positions of its first and last tick and an exact decimal
-amount, so coarser *true* candles merge from bars without rereading ticks
-and equal a direct fold.  Bars are then hash-partitioned by instrument and
-hour, which every length dividing 60 minutes nests in, so the 5-minute merge
-and the 15/30/60-minute cascade run without another shuffle.
+Plan shape.  Ticks are folded once, into the shortest bars requested, with
+map-side partial aggregation, so the tick-level shuffle carries one row per
+(instrument, window) per task instead of one per tick.  A bar keeps the
+arrival positions of its first and last tick and an exact decimal amount, so
+longer *true* candles merge from bars without rereading ticks and equal a
+direct fold.  Every longer series -- true candles and the live job's cascade
+alike -- then comes out of a single roll-up aggregation over those bars, so
+the feed is scanned and decoded once and bars are shuffled once more.
 
 ``amount`` is summed as ``decimal(38,6)`` (prices rounded to six decimals)
 so it does not depend on summation order; a bar whose prices do not fit
@@ -92,22 +92,6 @@ def _fold(points: DataFrame, keys: Sequence[str | Column]) -> DataFrame:
     )
 
 
-def _merge(bars: DataFrame, keys: Sequence[str | Column]) -> DataFrame:
-    """Merge finer bar states into coarser true candles (exact)."""
-    return bars.groupBy(*keys).agg(
-        F.min_by("open", "open_seq").alias("open"),
-        F.max("high").alias("high"),
-        F.min("low").alias("low"),
-        F.max_by("close", "close_seq").alias("close"),
-        F.sum("volume").alias("volume"),
-        F.try_sum("amount_dec").alias("amount_dec"),
-        F.sum("amount_dbl").alias("amount_dbl"),
-        (F.sum("amount_bad") + F.count_if(F.col("amount_dec").isNull())).alias("amount_bad"),
-        F.min("open_seq").alias("open_seq"),
-        F.max("close_seq").alias("close_seq"),
-    )
-
-
 def _amount(state: DataFrame) -> Column:
     exact = (F.col("amount_bad") == 0) & F.col("amount_dec").isNotNull()
     return F.when(exact, F.col("amount_dec").cast("double")).otherwise(F.col("amount_dbl"))
@@ -132,8 +116,7 @@ def finish(state: DataFrame, clock_ms: int | None = None,
 
 
 def tick_state(ticks: DataFrame, lengths: Sequence[int] = (1,),
-               offset_minutes: int = UTC8_OFFSET_MINUTES,
-               extra_keys: Sequence[tuple[str, Column]] = ()) -> DataFrame:
+               offset_minutes: int = UTC8_OFFSET_MINUTES) -> DataFrame:
     """Fold ticks into bar state for each length (one pass, one shuffle)."""
     lengths = check_lengths(lengths)
     inst = _instant_us(ticks, offset_minutes)
@@ -144,50 +127,105 @@ def tick_state(ticks: DataFrame, lengths: Sequence[int] = (1,),
         freq = F.explode(F.array(*[F.lit(n) for n in lengths]))
     points = points.select("*", freq.alias("frequence"))
     points = points.withColumn("end_us", window_end_us(F.col("_t"), F.col("frequence")))
-    keys: list[str | Column] = [*SERIES, "frequence", "end_us"]
-    for name, expr in extra_keys:
-        points = points.withColumn(name, expr)
-        keys.append(name)
-    return _fold(points, keys)
+    return _fold(points, [*SERIES, "frequence", "end_us"])
 
 
-def merge_state(state: DataFrame, lengths: Sequence[int],
-                extra_keys: Sequence[str] = ()) -> DataFrame:
-    """Roll bar state up to coarser true candles of each length."""
-    lengths = check_lengths(lengths)
+def _targets(plan: dict[int, Sequence[int]]) -> Column:
+    """Target lengths per input row, chosen by the row's own length."""
+    expr = None
+    for source, targets in plan.items():
+        arr = F.array(*[F.lit(int(n)) for n in targets])
+        cond = F.col("frequence") == source
+        expr = F.when(cond, arr) if expr is None else expr.when(cond, arr)
+    return expr
+
+
+def check_rollup_plan(plan: dict[int, Sequence[int]]) -> None:
+    """Each input length must divide every target it feeds."""
+    if not plan:
+        raise ValueError("roll-up plan must not be empty")
+    for source, targets in plan.items():
+        check_lengths([source])
+        for target in check_lengths(targets):
+            if target % source:
+                raise ValueError(f"{source}-minute bars cannot roll up into {target}-minute bars")
+
+
+def rollup_state(state: DataFrame, plan: dict[int, Sequence[int]]) -> DataFrame:
+    """One aggregation that rolls bar state up to longer windows, two ways at once.
+
+    ``plan`` maps an input length to the target lengths its bars feed; a bar
+    may feed its own length, which passes it through unchanged.  Every output
+    group carries both kinds of measures:
+
+    * ``m_*`` -- the true candle: an exact merge of the input candles, open and
+      close taken by arrival position;
+    * ``c_*`` -- the live job's cascade: each input bar is one tick priced at
+      its close, timed 1 ms before its end and ordered by its end.
+
+    Because each input length divides its targets, the window holding a bar's
+    start is the window holding the instant 1 ms before its end.
+    """
+    check_rollup_plan(plan)
     start = F.col("end_us") - F.col("frequence").cast("bigint") * F.lit(US_PER_MINUTE)
-    if len(lengths) == 1:
-        freq = F.lit(lengths[0])
+    rows = state.select("*", start.alias("_t"), F.explode(_targets(plan)).alias("_len"))
+    rows = rows.withColumn("_end", window_end_us(F.col("_t"), F.col("_len")))
+    close_amount = F.col("close").try_cast(AMOUNT_TYPE) * F.col("volume")
+    return rows.groupBy(*SERIES, F.col("_len").alias("frequence"), F.col("_end").alias("end_us")).agg(
+        F.min_by("open", "open_seq").alias("m_open"),
+        F.max("high").alias("m_high"),
+        F.min("low").alias("m_low"),
+        F.max_by("close", "close_seq").alias("m_close"),
+        F.try_sum("amount_dec").alias("m_amount_dec"),
+        F.sum("amount_dbl").alias("m_amount_dbl"),
+        (F.sum("amount_bad") + F.count_if(F.col("amount_dec").isNull())).alias("m_amount_bad"),
+        F.min("open_seq").alias("open_seq"),
+        F.max("close_seq").alias("close_seq"),
+        F.sum("volume").alias("volume"),
+        F.min_by("close", "end_us").alias("c_open"),
+        F.max("close").alias("c_high"),
+        F.min("close").alias("c_low"),
+        F.max_by("close", "end_us").alias("c_close"),
+        F.try_sum(close_amount).alias("c_amount_dec"),
+        F.sum(F.col("close") * F.col("volume")).alias("c_amount_dbl"),
+        F.count_if(close_amount.isNull()).alias("c_amount_bad"),
+    )
+
+
+def pick(rolled: DataFrame, cascade_lengths: Sequence[int] = ()) -> DataFrame:
+    """Bar state from a roll-up: cascade measures for ``cascade_lengths``, true candles otherwise."""
+    if cascade_lengths:
+        cascaded = F.col("frequence").isin(*[int(n) for n in cascade_lengths])
     else:
-        freq = F.explode(F.array(*[F.lit(n) for n in lengths]))
-    rows = state.select("*", start.alias("_t")).drop("frequence", "end_us").select("*", freq.alias("frequence"))
-    rows = rows.withColumn("end_us", window_end_us(F.col("_t"), F.col("frequence")))
-    return _merge(rows, [*SERIES, *extra_keys, "frequence", "end_us"])
+        cascaded = F.lit(False)
+
+    def choose(name: str) -> Column:
+        return F.when(cascaded, F.col(f"c_{name}")).otherwise(F.col(f"m_{name}")).alias(name)
+
+    return rolled.select(
+        *SERIES, "frequence", "end_us",
+        *[choose(n) for n in ("open", "high", "low", "close")],
+        "volume",
+        *[choose(n) for n in ("amount_dec", "amount_dbl", "amount_bad")],
+        "open_seq", "close_seq",
+    )
+
+
+def merge_state(state: DataFrame, source: int, lengths: Sequence[int]) -> DataFrame:
+    """Roll ``source``-minute bar state up to true candles of ``lengths``."""
+    return pick(rollup_state(state, {source: check_lengths(lengths)}))
 
 
-def cascade_state(state5: DataFrame, lengths: Sequence[int] = CASCADE_LENGTHS,
-                  extra_keys: Sequence[str] = ()) -> DataFrame:
-    """The job's roll-up: each input bar is one tick priced at its close.
+def cascade_state(state: DataFrame, source: int = 5,
+                  lengths: Sequence[int] = CASCADE_LENGTHS) -> DataFrame:
+    """The live job's roll-up of ``source``-minute bar state to ``lengths``.
 
-    The point's time is 1 ms before its window end and its order is the window
-    end, so open/close are the closes of the earliest/latest input bars and
-    high/low the extremes of closes.  All lengths read the same input bars.
+    Open/close are the closes of the earliest/latest input bars, high/low the
+    extremes of closes, amount the sum of close x volume.  All lengths read
+    the same input bars, never each other.
     """
     lengths = check_lengths(lengths)
-    if len(lengths) == 1:
-        freq = F.lit(lengths[0])
-    else:
-        freq = F.explode(F.array(*[F.lit(n) for n in lengths]))
-    points = state5.select(
-        *SERIES,
-        *extra_keys,
-        F.col("close").alias("price"),
-        "volume",
-        F.col("end_us").alias("seq"),
-        (F.col("end_us") - F.lit(1000)).alias("_t"),
-        freq.alias("frequence"),
-    ).withColumn("end_us", window_end_us(F.col("_t"), F.col("frequence")))
-    return _fold(points, [*SERIES, *extra_keys, "frequence", "end_us"])
+    return pick(rollup_state(state, {source: lengths}), lengths)
 
 
 def build_bars(ticks: DataFrame, lengths: Sequence[int] = (1,), clock_ms: int | None = None,
@@ -196,39 +234,50 @@ def build_bars(ticks: DataFrame, lengths: Sequence[int] = (1,), clock_ms: int |
     return finish(tick_state(ticks, lengths, offset_minutes), clock_ms, offset_minutes)
 
 
-def cascade_bars(bars5: DataFrame, lengths: Sequence[int] = CASCADE_LENGTHS,
-                 clock_ms: int | None = None,
-                 offset_minutes: int = UTC8_OFFSET_MINUTES) -> DataFrame:
-    """Roll finished 5-minute bars (public columns) up as the live job does."""
-    state = bars5.select(
+def state_of_bars(bars: DataFrame, offset_minutes: int = UTC8_OFFSET_MINUTES) -> DataFrame:
+    """Bar state from finished bars (public columns), for the cascade.
+
+    Finished bars no longer know their ticks' arrival positions, so only the
+    cascade (which orders bars by their end) can read this state.
+    """
+    return bars.select(
         *SERIES,
-        "close",
-        "volume",
+        "frequence",
         (wall_us("datetime") - F.lit(offset_minutes * US_PER_MINUTE)).alias("end_us"),
+        "open", "high", "low", "close", "volume",
+        F.lit(None).cast(AMOUNT_TYPE).alias("amount_dec"),
+        F.col("amount").alias("amount_dbl"),
+        F.lit(1).cast("bigint").alias("amount_bad"),
+        F.lit(None).cast("bigint").alias("open_seq"),
+        F.lit(None).cast("bigint").alias("close_seq"),
     )
-    return finish(cascade_state(state, lengths), clock_ms, offset_minutes)
 
 
-def _hour_bucket(end_col: str = "end_us", frequence_col: str = "frequence") -> Column:
-    start = F.col(end_col) - F.col(frequence_col).cast("bigint") * F.lit(US_PER_MINUTE)
-    hour = F.lit(60 * US_PER_MINUTE)
-    return start - F.pmod(start, hour)
+def cascade_bars(bars5: DataFrame, lengths: Sequence[int] = CASCADE_LENGTHS,
+                 clock_ms: int | None = None,
+                 offset_minutes: int = UTC8_OFFSET_MINUTES) -> DataFrame:
+    """Roll finished 5-minute bars (public columns) up as the live job does."""
+    state = state_of_bars(bars5, offset_minutes)
+    return finish(cascade_state(state, 5, lengths), clock_ms, offset_minutes)
 
 
 def all_interval_state(ticks: DataFrame, offset_minutes: int = UTC8_OFFSET_MINUTES,
-                       cascade_from: int = 5,
+                       base_lengths: Sequence[int] = BASE_LENGTHS, cascade_from: int = 5,
                        cascade_lengths: Sequence[int] = CASCADE_LENGTHS) -> DataFrame:
     """State of the job's five series: 1/5-minute candles and the cascade from 5.
 
-    One tick-level shuffle (the 1-minute fold); the bars are then partitioned
-    by instrument and hour so the 5-minute merge and the cascade stay local.
+    Two aggregations in a chain over one scan: ticks fold into 1 and 5-minute
+    bars (map-side partial aggregation, one shuffle of partial bars), then one
+    roll-up passes those bars through and cascades the 5-minute ones.
     """
-    one = tick_state(ticks, (1,), offset_minutes)
-    by_hour = one.withColumn("_hour", _hour_bucket()).repartition(*SERIES, "_hour")
-    five = merge_state(by_hour, (cascade_from,), extra_keys=("_hour",))
-    rolled = cascade_state(five, cascade_lengths, extra_keys=("_hour",))
-    cols = list(_STATE)
-    return one.select(*cols).unionByName(five.select(*cols)).unionByName(rolled.select(*cols))
+    base = check_lengths(base_lengths)
+    if cascade_from not in base:
+        raise ValueError("the cascade source length must be one of the base lengths")
+    cascade = check_lengths(cascade_lengths)
+    state = tick_state(ticks, base, offset_minutes)
+    plan = {n: (n,) for n in base}
+    plan[cascade_from] = (cascade_from, *cascade)
+    return pick(rollup_state(state, plan), cascade)
 
 
 def all_interval_bars(ticks: DataFrame, clock_ms: int | None = None,
@@ -242,19 +291,16 @@ def multi_interval_bars(ticks: DataFrame, lengths: Sequence[int] = ALL_LENGTHS,
                         offset_minutes: int = UTC8_OFFSET_MINUTES) -> DataFrame:
     """True candles at every requested length, all built from the ticks.
 
-    The finest length that divides every other is folded from ticks; the
-    others merge from it exactly.  When no length divides all, each length is
-    folded from ticks in one exploded pass.
+    When the shortest length divides every other, ticks fold once into the
+    shortest bars and one roll-up merges them exactly into the others;
+    otherwise every length is folded from ticks in one exploded pass.
     """
     lengths = check_lengths(lengths)
     base = lengths[0]
     if len(lengths) == 1 or any(n % base for n in lengths):
         return build_bars(ticks, lengths, clock_ms, offset_minutes)
-    finest = tick_state(ticks, (base,), offset_minutes)
-    coarser = merge_state(finest, lengths[1:])
-    cols = list(_STATE)
-    state = finest.select(*cols).unionByName(coarser.select(*cols))
-    return finish(state, clock_ms, offset_minutes)
+    state = tick_state(ticks, (base,), offset_minutes)
+    return finish(merge_state(state, base, lengths), clock_ms, offset_minutes)
 
 
 def bars_from_finer(bars: DataFrame, lengths: Sequence[int] = (5, 15, 30, 60),

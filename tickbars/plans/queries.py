@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickbars.functions.keys import series_key
+from tickbars.functions.times import label_of_end_us
 from tickbars.operators import bars as B
 from tickbars.operators import universe as U
 from tickbars.operators.decode import TICK_COLUMNS, normalize_time, rejects_of, ticks_of
@@ -180,17 +180,25 @@ def bars_deduplicated(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def true_vs_cascade_candles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cascaded 15/30/60-minute bars beside the true candles of the same windows."""
-    ticks = inputs.ticks(spark, data_dir)
-    state5 = B.tick_state(ticks, (5,))
-    cascade = B.finish(B.cascade_state(state5), 0)
-    true = B.finish(B.merge_state(state5, B.CASCADE_LENGTHS), 0)
-    keys = ["exchange", "code", "frequence", "datetime"]
-    c = cascade.select(*keys, *[F.col(m).alias(f"{m}_cascade") for m in ("open", "high", "low", "amount")])
-    t = true.select(*[F.col(k).alias(f"_{k}") for k in keys],
-                    *[F.col(m).alias(f"{m}_true") for m in ("open", "high", "low", "amount")])
-    cond = [c[k].eqNullSafe(t[f"_{k}"]) for k in keys]
-    joined = c.join(t, cond, "inner")
+    """Cascaded 15/30/60-minute bars beside the true candles of the same windows.
+
+    One roll-up aggregation computes both kinds of measures per window, so no
+    join is needed.
+    """
+    state5 = B.tick_state(inputs.ticks(spark, data_dir), (5,))
+    rolled = B.rollup_state(state5, {5: B.CASCADE_LENGTHS})
+    true_amount = F.when((F.col("m_amount_bad") == 0) & F.col("m_amount_dec").isNotNull(),
+                         F.col("m_amount_dec").cast("double")).otherwise(F.col("m_amount_dbl"))
+    cascade_amount = F.when((F.col("c_amount_bad") == 0) & F.col("c_amount_dec").isNotNull(),
+                            F.col("c_amount_dec").cast("double")).otherwise(F.col("c_amount_dbl"))
+    out = rolled.select(
+        "exchange", "code", F.col("frequence").cast("int").alias("frequence"),
+        label_of_end_us(F.col("end_us")).alias("datetime"),
+        F.col("c_open").alias("open_cascade"), F.col("m_open").alias("open_true"),
+        F.col("c_high").alias("high_cascade"), F.col("m_high").alias("high_true"),
+        F.col("c_low").alias("low_cascade"), F.col("m_low").alias("low_true"),
+        cascade_amount.alias("amount_cascade"), true_amount.alias("amount_true"),
+    )
     amount_differs = F.abs(F.col("amount_cascade") - F.col("amount_true")) > F.lit(1e-9) * F.greatest(
         F.abs("amount_cascade"), F.abs("amount_true"))
     differs = (
@@ -199,7 +207,4 @@ def true_vs_cascade_candles(spark: SparkSession, data_dir: str) -> DataFrame:
         | (F.col("low_cascade") != F.col("low_true"))
         | amount_differs
     )
-    return joined.select(
-        *keys, "open_cascade", "open_true", "high_cascade", "high_true", "low_cascade", "low_true",
-        "amount_cascade", "amount_true", differs.alias("differs"),
-    )
+    return out.withColumn("differs", differs)
