@@ -18,7 +18,9 @@ def ticks_df(spark, rows):
     out = []
     for seq, exch, code, clock, price, volume in rows:
         wall = dt.datetime.strptime("2020-05-11 " + clock, "%Y-%m-%d %H:%M:%S.%f" if "." in clock else "%Y-%m-%d %H:%M:%S")
-        out.append((seq, exch, code, wall, 0, float(price), volume))
+        delta = wall - dt.datetime(1970, 1, 1) - dt.timedelta(hours=8)
+        stamp = (delta.days * 86400 + delta.seconds) * 1000 + delta.microseconds // 1000
+        out.append((seq, exch, code, wall, stamp, float(price), volume))
     return spark.createDataFrame(out, TICK_SCHEMA)
 
 

@@ -75,6 +75,11 @@ def _instant_us(ticks: DataFrame, offset_minutes: int) -> Column:
     return wall_us("datetime") - F.lit(offset_minutes * US_PER_MINUTE)
 
 
+def fold_points(points: DataFrame) -> DataFrame:
+    """Fold points ``(exchange, code, frequence, end_us, seq, price, volume)`` into bar state."""
+    return _fold(points, [*SERIES, "frequence", "end_us"])
+
+
 def _fold(points: DataFrame, keys: Sequence[str | Column]) -> DataFrame:
     """Fold points ``(price, volume, seq)`` into bar state per group."""
     amount_dec = F.col("price").try_cast(AMOUNT_TYPE) * F.col("volume")

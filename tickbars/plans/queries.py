@@ -11,11 +11,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickbars.functions.times import label_of_end_us
+from tickbars.operators import analytics as A
 from tickbars.operators import bars as B
+from tickbars.operators import delivery as D
+from tickbars.operators import models as M
+from tickbars.operators import store as S
 from tickbars.operators import universe as U
-from tickbars.operators.decode import TICK_COLUMNS, normalize_time, rejects_of, ticks_of
+from tickbars.operators.decode import TICK_COLUMNS, normalize_time, rejects_of
+from tickbars.operators.late import late_dropped_bars, late_flags, late_tick_summary
+from tickbars.operators.ordered import plan_blocks
 from tickbars.operators.ticks import first_copies, redelivered_messages, trading_hours
 from tickbars.plans import inputs
+from tickbars.plans import jobs as J
+from tickbars.plans.workspace import job_clock_ms, run_dir
+from tickbars.sources import table_path
 
 
 # -- scans ---------------------------------------------------------------------------------
@@ -208,3 +217,237 @@ def true_vs_cascade_candles(spark: SparkSession, data_dir: str) -> DataFrame:
         | amount_differs
     )
     return out.withColumn("differs", differs)
+
+
+# -- lateness ------------------------------------------------------------------------------
+
+def _blocks(spark: SparkSession, data_dir: str):
+    return plan_blocks(inputs.feed(spark, data_dir), "seq")
+
+
+def late_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per tick and 1/5-minute window: watermark and whether the live rule drops it."""
+    return late_flags(inputs.ticks(spark, data_dir), blocks=_blocks(spark, data_dir))
+
+
+def bars_late_dropped(spark: SparkSession, data_dir: str) -> DataFrame:
+    """1 and 5-minute bars without the ticks that were late for them."""
+    return late_dropped_bars(inputs.ticks(spark, data_dir), blocks=_blocks(spark, data_dir))
+
+
+def late_tick_summary_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Late ticks and volume per interval and hour."""
+    return late_tick_summary(inputs.ticks(spark, data_dir), blocks=_blocks(spark, data_dir))
+
+
+def out_of_order_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ticks that arrived after a newer tick of the same series."""
+    return A.out_of_order(inputs.ticks(spark, data_dir), blocks=_blocks(spark, data_dir))
+
+
+def price_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ticks more than 5% away from the series' previous tick."""
+    return A.price_spikes(inputs.ticks(spark, data_dir), blocks=_blocks(spark, data_dir))
+
+
+# -- analytics -----------------------------------------------------------------------------
+
+def vwap_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Volume-weighted average price of each one-minute bar."""
+    return A.vwap(bars_1m(spark, data_dir))
+
+
+def bar_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log returns between consecutive five-minute bars of each series."""
+    return A.returns(bars_5m(spark, data_dir))
+
+
+def moving_average_close(spark: SparkSession, data_dir: str) -> DataFrame:
+    """20-bar moving average of five-minute closes."""
+    return A.moving_average(bars_5m(spark, data_dir), 20)
+
+
+def realized_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Realized volatility per series and 1440-minute window from one-minute closes."""
+    return A.realized_volatility(bars_1m(spark, data_dir))
+
+
+def ewma_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exponentially weighted volatility of five-minute returns (decay 0.94)."""
+    return A.ewma_volatility(bar_returns(spark, data_dir))
+
+
+def top_movers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten largest absolute daily changes per 1440-minute window."""
+    return A.top_movers(bars_daily(spark, data_dir), 10)
+
+
+def most_active(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five most traded series per hour, from true hourly candles."""
+    return A.most_active(B.build_bars(inputs.ticks(spark, data_dir), (60,)), 5)
+
+
+def feed_latency_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delivery latency percentiles per venue and hour."""
+    return A.latency_quantiles(inputs.ticks(spark, data_dir, "received_at"))
+
+
+def instrument_count_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate distinct series per hour."""
+    return A.series_count_approx(inputs.ticks(spark, data_dir))
+
+
+def price_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Median and 95th-percentile price per series and day window."""
+    return A.price_quantiles_approx(inputs.ticks(spark, data_dir))
+
+
+def heavy_hitters_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Series with at least 1% of a day window's ticks."""
+    return A.heavy_hitters(inputs.ticks(spark, data_dir), 0.01)
+
+
+def price_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Last price of every series as of each whole hour."""
+    return A.price_snapshots(inputs.ticks(spark, data_dir))
+
+
+def calendar_spreads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One-minute spreads between contract months of one product on one venue."""
+    return A.calendar_spreads(bars_1m(spark, data_dir))
+
+
+def return_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Correlation of five-minute returns for every pair of series sharing 30+ bars."""
+    return A.return_correlation(bar_returns(spark, data_dir), 30)
+
+
+def session_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Open, high, low, close, volume and ticks per series and trading session."""
+    return A.session_summary(inputs.ticks(spark, data_dir))
+
+
+def bars_gap_filled(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One-minute bars with empty trading minutes filled flat at the previous close."""
+    return A.gap_filled(bars_1m(spark, data_dir))
+
+
+def decode_error_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rejected messages per arrival hour and reason."""
+    return A.decode_error_summary(rejects_of(inputs.decoded(spark, data_dir), "received_at"))
+
+
+def feed_silences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Periods of more than a minute with no delivery."""
+    feed = inputs.feed(spark, data_dir)
+    blocks = plan_blocks(feed.select(F.unix_micros("received_at").alias("_us")), "_us")
+    return A.feed_silences(feed, 60.0, blocks=blocks)
+
+
+def tick_rate_per_minute(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ticks and volume per venue and minute."""
+    return A.tick_rate(inputs.ticks(spark, data_dir))
+
+
+def volume_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Volume at each price per series and day window."""
+    return A.volume_profile(inputs.ticks(spark, data_dir))
+
+
+def instrument_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """k-means clusters of series by return and volume behaviour."""
+    b5 = bars_5m(spark, data_dir)
+    return M.instrument_clusters(b5, A.returns(b5))
+
+
+def bar_volume_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Next five-minute bar volume predicted from recent bars and time of day."""
+    return M.volume_forecast(bars_5m(spark, data_dir))
+
+
+# -- bar store -----------------------------------------------------------------------------
+
+def bar_store_dedupe(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One stored document per natural key, the latest write."""
+    return S.dedupe(inputs.bar_store(spark, data_dir))
+
+
+def bar_store_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every rule each stored document breaks."""
+    return S.check(inputs.bar_store(spark, data_dir))
+
+
+def bars_cascade_from_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """15/30/60-minute bars rolled up from the store's 5-minute documents."""
+    return S.cascade_from_store(inputs.bar_store(spark, data_dir))
+
+
+# -- delivery ------------------------------------------------------------------------------
+
+def bar_routing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Interval channel of every bar and whether it feeds the roll-up."""
+    return D.route(bars_all_intervals(spark, data_dir))
+
+
+def bar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bars shaped as stored documents."""
+    return D.to_documents(bars_all_intervals(spark, data_dir))
+
+
+def bar_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bars shaped as keyed messages."""
+    return D.to_messages(bars_all_intervals(spark, data_dir))
+
+
+def _outputs(spark: SparkSession, name: str) -> J.Outputs:
+    return J.Outputs(run_dir(spark, name))
+
+
+def bar_table_sink(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bars upserted into the interval-partitioned bar table, read back."""
+    bars = B.all_interval_bars(inputs.ticks(spark, data_dir), clock_ms=job_clock_ms())
+    return J.bar_table_sink(bars, _outputs(spark, "bar_table_sink"))
+
+
+def bar_message_sink(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bars published one message each to their interval topic, as the sink holds them."""
+    bars = B.all_interval_bars(inputs.ticks(spark, data_dir), clock_ms=job_clock_ms())
+    return J.bar_message_sink(bars, _outputs(spark, "bar_message_sink"))
+
+
+def bar_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Subscribed bars of all five intervals to the bar table and as messages."""
+    return J.bar_delivery(spark, table_path(data_dir, "tick_feed"),
+                          table_path(data_dir, "instrument_catalog"), _outputs(spark, "bar_delivery"))
+
+
+def backfill_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recorded feed to the stored five bar series, rejects quarantined."""
+    return J.backfill_bars(spark, table_path(data_dir, "tick_feed"),
+                           table_path(data_dir, "instrument_catalog"), _outputs(spark, "backfill_bars"))
+
+
+def backfill_bars_late_rule(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recorded feed to the bars the live job would have emitted."""
+    return J.backfill_bars_late_rule(spark, table_path(data_dir, "tick_feed"),
+                                     table_path(data_dir, "instrument_catalog"),
+                                     _outputs(spark, "backfill_bars_late_rule"))
+
+
+def tick_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tick table and quarantine table from the recorded feed."""
+    return J.tick_ingest(spark, table_path(data_dir, "tick_feed"), _outputs(spark, "tick_ingest"))
+
+
+def bar_store_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored bars beside bars rebuilt from the feed, per key found in both."""
+    rebuilt = J.backfill_bars(spark, table_path(data_dir, "tick_feed"),
+                              table_path(data_dir, "instrument_catalog"), _outputs(spark, "bar_store_audit"))
+    rebuilt_docs = rebuilt.withColumn("datetime", D.label_text("datetime"))
+    return S.audit(S.dedupe(inputs.bar_store(spark, data_dir)), rebuilt_docs)
+
+
+def bar_store_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The bar store with freshly built bars merged in by natural key."""
+    return J.bar_store_upsert(spark, table_path(data_dir, "bar_store"), table_path(data_dir, "tick_feed"),
+                              table_path(data_dir, "instrument_catalog"), _outputs(spark, "bar_store_upsert"))

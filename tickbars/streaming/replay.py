@@ -1,0 +1,30 @@
+"""Replay a recorded feed as a live source: its rows as a sequence of files.
+
+A file-stream source picks up new files as they land, so writing a
+recorded feed into a watched folder in seq-ordered slices reproduces live
+arrival for backtests and restart drills.  Rows are copied unchanged.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+
+def slice_feed(feed: DataFrame, slices: int) -> list[DataFrame]:
+    """Cut a feed into ``slices`` consecutive seq ranges (bounds from approximate quantiles)."""
+    if slices <= 1:
+        return [feed]
+    probs = [i / slices for i in range(1, slices)]
+    bounds = sorted(set(feed.approxQuantile("seq", probs, 0.001)))
+    parts, lo = [], None
+    for b in bounds:
+        cond = feed["seq"] <= b if lo is None else (feed["seq"] > lo) & (feed["seq"] <= b)
+        parts.append(feed.where(cond))
+        lo = b
+    parts.append(feed if lo is None else feed.where(feed["seq"] > lo))
+    return parts
+
+
+def land(part: DataFrame, folder: str) -> None:
+    """Append one slice to the watched folder (new files only)."""
+    part.write.mode("append").parquet(folder)
