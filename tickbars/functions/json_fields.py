@@ -19,53 +19,71 @@ PLAIN_DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
 # Texts that count as "no value" for price and volume.
 EMPTY_TEXTS = ("", "null")
 
-_NUMERIC_VARIANT = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL.*)$"
+_NUMERIC_KINDS = ("TINYINT", "SMALLINT", "INT", "BIGINT", "FLOAT", "DOUBLE")
 _WIDE_DECIMAL = "decimal(38,18)"
 
 
-def _variant_kind(v: Column) -> tuple[Column, Column, Column]:
-    absent = v.isNull() | F.is_variant_null(v)
-    kind = F.schema_of_variant(v)
-    text = F.try_variant_get(v, "$", "string")
-    return absent, kind, text
+def token_parts(v: Column) -> dict[str, Column]:
+    """What the value checks need from one ``VARIANT`` token, computed once per row.
 
+    ``absent`` (missing or JSON null), ``kind`` (STRING, NUMBER or OTHER),
+    ``text`` (the string value) and ``number`` (the value as a wide decimal,
+    null when it does not fit) and ``double`` (the value as a double).
+    """
+    schema = F.schema_of_variant(v)
+    kind = (
+        F.when(schema == F.lit("STRING"), F.lit("STRING"))
+        .when(schema.isin(*_NUMERIC_KINDS) | schema.startswith("DECIMAL"), F.lit("NUMBER"))
+        .otherwise(F.lit("OTHER"))
+    )
+    return {
+        "absent": v.isNull() | F.is_variant_null(v),
+        "kind": kind,
+        "text": F.try_variant_get(v, "$", "string"),
+        "number": F.try_variant_get(v, "$", _WIDE_DECIMAL),
+        "double": F.try_variant_get(v, "$", "double"),
+    }
 
-def _text_is_empty(text: Column) -> Column:
-    return text.isin(*EMPTY_TEXTS)
 
+def _empty(p: dict[str, Column]) -> Column:
+    return p["absent"] | ((p["kind"] == F.lit("STRING")) & p["text"].isin(*EMPTY_TEXTS))
 
-def price_field(v: Column) -> tuple[Column, Column]:
-    """Price from a JSON token: absent/null/""/"null" -> 0.0; must be finite."""
-    absent, kind, text = _variant_kind(v)
-    is_text = kind == F.lit("STRING")
-    numeric = kind.rlike(_NUMERIC_VARIANT)
+
+def _plain_text(p: dict[str, Column]) -> Column:
+    return (p["kind"] == F.lit("STRING")) & p["text"].rlike(PLAIN_DECIMAL_PATTERN)
+
+
+def price_value(p: dict[str, Column]) -> tuple[Column, Column]:
+    """Price from token parts: empty -> 0.0; a number or plain decimal text; must be finite."""
     parsed = (
-        F.when(absent, F.lit(0.0))
-        .when(is_text & _text_is_empty(text), F.lit(0.0))
-        .when(is_text & text.rlike(PLAIN_DECIMAL_PATTERN), text.try_cast("double"))
-        .when(numeric, F.try_variant_get(v, "$", "double"))
+        F.when(_empty(p), F.lit(0.0))
+        .when(_plain_text(p), p["text"].try_cast("double"))
+        .when(p["kind"] == F.lit("NUMBER"), p["double"])
     )
     finite = parsed.isNotNull() & ~F.isnan(parsed) & (F.abs(parsed) != F.lit(float("inf")))
     return parsed, finite
 
 
-def volume_field(v: Column) -> tuple[Column, Column]:
-    """Volume from a JSON token: absent/null/""/"null" -> 0; truncated toward zero; 64-bit."""
-    absent, kind, text = _variant_kind(v)
-    is_text = kind == F.lit("STRING")
-    numeric = kind.rlike(_NUMERIC_VARIANT)
+def volume_value(p: dict[str, Column]) -> tuple[Column, Column]:
+    """Volume from token parts: empty -> 0; truncated toward zero; must fit in 64 bits."""
     as_decimal = (
-        F.when(is_text & text.rlike(PLAIN_DECIMAL_PATTERN), text.try_cast(_WIDE_DECIMAL))
-        .when(numeric, F.try_variant_get(v, "$", _WIDE_DECIMAL))
-    )
-    parsed = (
-        F.when(absent, F.lit(0).cast("bigint"))
-        .when(is_text & _text_is_empty(text), F.lit(0).cast("bigint"))
-        .otherwise(as_decimal.try_cast("bigint"))
+        F.when(_plain_text(p), p["text"].try_cast(_WIDE_DECIMAL))
+        .when(p["kind"] == F.lit("NUMBER"), p["number"])
     )
+    parsed = F.when(_empty(p), F.lit(0).cast("bigint")).otherwise(as_decimal.try_cast("bigint"))
     return parsed, parsed.isNotNull()
 
 
+def price_field(v: Column) -> tuple[Column, Column]:
+    """Price from a JSON token: absent/null/""/"null" -> 0.0; must be finite."""
+    return price_value(token_parts(v))
+
+
+def volume_field(v: Column) -> tuple[Column, Column]:
+    """Volume from a JSON token: absent/null/""/"null" -> 0; truncated toward zero; 64-bit."""
+    return volume_value(token_parts(v))
+
+
 def stamp_field(text: Column) -> tuple[Column, Column]:
     """Wall clock (``TIMESTAMP_NTZ``) of a stamp string, strictly checked.
 

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tickbars import UTC8_OFFSET_MINUTES
-from tickbars.functions.json_fields import price_field, stamp_field, volume_field
+from tickbars.functions.json_fields import price_value, stamp_field, token_parts, volume_value
 from tickbars.functions.times import epoch_ms_floor, instant_us_of_wall
 
 REASONS = ("not_json", "bad_datetime", "bad_price", "bad_volume")
@@ -40,9 +40,17 @@ MESSAGE_SCHEMA = T.StructType(
         T.StructField(_CORRUPT, T.StringType()),
     ]
 )
-# A body must start with an object and end with its closing brace; the
-# parser alone would accept trailing text after the first value.
-_OBJECT_SHAPE = r"^\s*\{[\s\S]*\}\s*$"
+# JSON white space around a body.
+_JSON_SPACE = " \t\r\n"
+
+
+def _object_shaped(value: Column) -> Column:
+    """The body starts with ``{`` and ends with ``}`` (outside white space).
+
+    The parser alone would accept trailing text after the first value.
+    """
+    bare = F.trim(value, F.lit(_JSON_SPACE))
+    return bare.startswith("{") & bare.endswith("}")
 
 
 def _message(value: Column) -> Column:
@@ -54,35 +62,56 @@ def decode_feed(feed: DataFrame, offset_minutes: int = UTC8_OFFSET_MINUTES) -> D
 
     Output keeps the feed columns and adds ``exchange, code, datetime,
     instant_us, timestamp, price, volume, is_object, stamp_ok, reason``.
+
+    The work is staged in projections (parse; token parts; typed values;
+    reason) so each piece is evaluated once per row however many checks
+    read it.
     """
+    feed_cols = [F.col(c) for c in feed.columns]
+    parsed = feed.select(*feed_cols, _message(F.col("value")).alias("_m"))
     m = F.col("_m")
-    parsed = feed.withColumn("_m", _message(F.col("value")))
-    is_object = (
-        m.isNotNull() & m[_CORRUPT].isNull() & F.col("value").rlike(_OBJECT_SHAPE)
+    is_object = m.isNotNull() & m[_CORRUPT].isNull() & _object_shaped(F.col("value"))
+    price_parts = token_parts(m["last_price"])
+    volume_parts = token_parts(m["volume"])
+    parts = parsed.select(
+        *feed_cols,
+        F.coalesce(is_object, F.lit(False)).alias("is_object"),
+        m["datetime"].alias("_stamp"),
+        m["symbol"].alias("_symbol"),
+        m["exchange"].alias("_exchange"),
+        *[c.alias(f"_p_{k}") for k, c in price_parts.items()],
+        *[c.alias(f"_v_{k}") for k, c in volume_parts.items()],
+    )
+    ntz, stamp_ok = stamp_field(F.col("_stamp"))
+    price, price_ok = price_value({k: F.col(f"_p_{k}") for k in price_parts})
+    volume, volume_ok = volume_value({k: F.col(f"_v_{k}") for k in volume_parts})
+    obj = F.col("is_object")
+    typed = parts.select(
+        *feed_cols,
+        "is_object",
+        F.when(obj, F.col("_exchange")).alias("exchange"),
+        F.when(obj, F.col("_symbol")).alias("code"),
+        F.when(obj, ntz).alias("datetime"),
+        (obj & F.coalesce(stamp_ok, F.lit(False))).alias("stamp_ok"),
+        F.when(obj, price).alias("price"),
+        (obj & F.coalesce(price_ok, F.lit(False))).alias("_price_ok"),
+        F.when(obj, volume).alias("volume"),
+        (obj & F.coalesce(volume_ok, F.lit(False))).alias("_volume_ok"),
     )
-    ntz, stamp_ok = stamp_field(m["datetime"])
-    price, price_ok = price_field(m["last_price"])
-    volume, volume_ok = volume_field(m["volume"])
     reason = (
-        F.when(~is_object, F.lit("not_json"))
-        .when(~stamp_ok, F.lit("bad_datetime"))
-        .when(~price_ok, F.lit("bad_price"))
-        .when(~volume_ok, F.lit("bad_volume"))
+        F.when(~F.col("is_object"), F.lit("not_json"))
+        .when(~F.col("stamp_ok"), F.lit("bad_datetime"))
+        .when(~F.col("_price_ok"), F.lit("bad_price"))
+        .when(~F.col("_volume_ok"), F.lit("bad_volume"))
     )
-    out = (
-        parsed.withColumn("is_object", F.coalesce(is_object, F.lit(False)))
-        .withColumn("exchange", F.when(F.col("is_object"), m["exchange"]))
-        .withColumn("code", F.when(F.col("is_object"), m["symbol"]))
-        .withColumn("datetime", F.when(F.col("is_object"), ntz))
-        .withColumn("stamp_ok", F.col("is_object") & F.coalesce(stamp_ok, F.lit(False)))
-        .withColumn("instant_us", instant_us_of_wall(F.col("datetime"), offset_minutes))
-        .withColumn("timestamp", epoch_ms_floor(F.col("instant_us")))
-        .withColumn("price", F.when(F.col("is_object"), price))
-        .withColumn("volume", F.when(F.col("is_object"), volume))
-        .withColumn("reason", reason)
-        .drop("_m")
+    instant = instant_us_of_wall(F.col("datetime"), offset_minutes)
+    return typed.select(
+        *feed_cols, "exchange", "code", "datetime",
+        instant.alias("instant_us"),
+        epoch_ms_floor(instant).alias("timestamp"),
+        "price", "volume", "is_object", "stamp_ok",
+        reason.alias("reason"),
     )
-    return out
 
 
 def ticks_of(decoded: DataFrame, *extra: str) -> DataFrame:

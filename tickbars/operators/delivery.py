@@ -105,34 +105,39 @@ def _delete_own(spark: SparkSession, path: str) -> None:
 
 
 def upsert_table(rows: DataFrame, path: str, staging_root: str, keys=NATURAL_KEY,
-                 partition_by: str = "frequence", fmt: str = "parquet") -> None:
-    """Merge ``rows`` into the table at ``path`` by natural key, partitioned by ``partition_by``.
-
-    Rows of the table with a key in ``rows`` are replaced; all other rows stay.
-    Only the partitions ``rows`` touch are rewritten: their merged content is
-    first written to a staging folder (so the table is never read and
-    overwritten by the same job) and then swapped in with a dynamic
-    partition overwrite.  Running the same merge twice changes nothing.
+                 partition_by: str | None = "frequence", fmt: str = "parquet") -> None:
+    """Merge ``rows`` into the table at ``path`` by key (nulls equal), replacing matching rows.
+
+    Rows of the table whose key is in ``rows`` are replaced; all other rows
+    stay.  With ``partition_by``, only the partitions ``rows`` touch are
+    rewritten.  The merged content is first written to a staging folder (so
+    the table is never read and overwritten by the same job) and then swapped
+    in with a dynamic partition overwrite.  Running the same merge twice
+    changes nothing.
     """
+    if rows.isEmpty():
+        return
     spark = rows.sparkSession
     staging = os.path.join(staging_root, f"upsert-{uuid.uuid4().hex}")
     if _path_exists(spark, path):
-        touched = rows.select(partition_by).distinct()
-        old = spark.read.format(fmt).load(path)
-        old = old.join(F.broadcast(touched), partition_by, "left_semi")
-        kept = old.join(rows.select(*keys), _key_cond(old, rows.select(*keys), keys), "left_anti")
-        merged = kept.unionByName(rows.select(*old.columns))
+        old = spark.read.format(fmt).schema(rows.schema).load(path)
+        if partition_by:
+            touched = rows.select(partition_by).distinct()
+            old = old.join(F.broadcast(touched), partition_by, "left_semi")
+        new_keys = rows.select(*keys)
+        kept = old.join(new_keys, _key_cond(old, new_keys, keys), "left_anti")
+        merged = kept.unionByName(rows)
     else:
         merged = rows
-    merged.write.format(fmt).mode("overwrite").partitionBy(partition_by).save(staging)
-    staged = spark.read.format(fmt).load(staging)
-    (
-        staged.write.format(fmt)
-        .mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(partition_by)
-        .save(path)
-    )
+    writer = merged.write.format(fmt).mode("overwrite")
+    if partition_by:
+        writer = writer.partitionBy(partition_by)
+    writer.save(staging)
+    staged = spark.read.format(fmt).schema(merged.schema).load(staging)
+    out = staged.write.format(fmt).mode("overwrite")
+    if partition_by:
+        out = out.option("partitionOverwriteMode", "dynamic").partitionBy(partition_by)
+    out.save(path)
     _delete_own(spark, staging)
 
 

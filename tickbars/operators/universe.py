@@ -118,7 +118,8 @@ def catalog_info(catalog: DataFrame) -> DataFrame:
         + [T.StructField("_corrupt", T.StringType())]
     )
     m = F.from_json(F.col("info"), schema, {"columnNameOfCorruptRecord": "_corrupt"})
-    obj = m.isNotNull() & m["_corrupt"].isNull() & F.col("info").rlike(r"^\s*\{[\s\S]*\}\s*$")
+    bare = F.trim(F.col("info"), F.lit(" \t\r\n"))
+    obj = m.isNotNull() & m["_corrupt"].isNull() & bare.startswith("{") & bare.endswith("}")
 
     def typed(name: str, kinds: str, cast: str) -> Column:
         v = m[name]

@@ -9,7 +9,17 @@ from tickbars.sources import read_bar_store, read_catalog, read_feed, table_path
 
 
 def feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_feed(spark, table_path(data_dir, "tick_feed"))
+    """The recorded feed; a scan with fewer splits than cores is spread over all of them.
+
+    Decoding is CPU-bound, so a feed stored as a few large row groups would
+    otherwise leave most cores idle.  Large feeds have plenty of splits and
+    are read as they are.
+    """
+    df = read_feed(spark, table_path(data_dir, "tick_feed"))
+    cores = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        df = df.repartition(cores)
+    return df
 
 
 def catalog(spark: SparkSession, data_dir: str) -> DataFrame:

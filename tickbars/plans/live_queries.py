@@ -105,7 +105,8 @@ def stream_instrument_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     def run():
         ticks = L.live_ticks(L.feed_stream(spark, source, 1))
         L.run_available(L.instrument_totals(ticks), checkpoint,
-                        L.upsert_writer(out.store, out.staging, ("exchange", "code")), output_mode="update")
+                        L.upsert_writer(out.store, out.staging, ("exchange", "code"), partition_by=None),
+                        output_mode="update")
 
     _run_slices(slices, source, run)
     return spark.read.parquet(out.store).select("exchange", "code", "ticks", "volume", "last_price",

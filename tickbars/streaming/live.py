@@ -166,13 +166,14 @@ def read_batches(spark: SparkSession, path: str, schema: str | None = None) -> D
     return reader.parquet(path).drop("batch")
 
 
-def upsert_writer(path: str, staging: str, keys: Sequence[str]) -> Callable[[DataFrame, int], None]:
+def upsert_writer(path: str, staging: str, keys: Sequence[str],
+                  partition_by: str | None = "frequence") -> Callable[[DataFrame, int], None]:
     """Merge each micro-batch's rows into a table by key; a re-run batch merges to the same result."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
         rows = batch.persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            D.upsert_table(rows, path, staging, keys=tuple(keys))
+            D.upsert_table(rows, path, staging, keys=tuple(keys), partition_by=partition_by)
         finally:
             rows.unpersist()
 
