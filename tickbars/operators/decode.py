@@ -17,6 +17,8 @@ and the quarantine table are two filters of a single scan.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -105,13 +107,21 @@ def decode_feed(feed: DataFrame, offset_minutes: int = UTC8_OFFSET_MINUTES) -> D
         .when(~F.col("_volume_ok"), F.lit("bad_volume"))
     )
     instant = instant_us_of_wall(F.col("datetime"), offset_minutes)
-    return typed.select(
+    out = typed.select(
         *feed_cols, "exchange", "code", "datetime",
         instant.alias("instant_us"),
         epoch_ms_floor(instant).alias("timestamp"),
         "price", "volume", "is_object", "stamp_ok",
         reason.alias("reason"),
     )
+    # Named metrics of the decode step.  Spark does not push filters through
+    # an observed node, so a later ``reason IS NULL`` filter is evaluated on
+    # the decoded columns instead of being inlined into (and repeating) the parse.
+    return out.observe(
+        f"tick_decode_{uuid.uuid4().hex[:12]}",
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if(F.col("reason").isNotNull()).alias("rejects"),
+    )
 
 
 def ticks_of(decoded: DataFrame, *extra: str) -> DataFrame:

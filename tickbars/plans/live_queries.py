@@ -45,7 +45,7 @@ def stream_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     checkpoint = os.path.join(out.root, "checkpoint")
 
     def run():
-        ticks = L.live_ticks(L.feed_stream(spark, source, 1))
+        ticks = L.live_ticks(L.feed_stream(spark, source))
         L.run_available(L.live_bars(ticks), checkpoint, L._batch_writer(out.bars))
 
     _run_slices(slices, source, run)
@@ -56,7 +56,7 @@ def stream_cascade(spark: SparkSession, data_dir: str) -> DataFrame:
     """All five live series from one stream: 1/5-minute bars and the chained 15/30/60 cascade."""
     out, source, slices = _replay(spark, data_dir, "stream_cascade")
     checkpoint = os.path.join(out.root, "checkpoint")
-    _run_slices(slices, source, lambda: L.start_cascade(spark, source, checkpoint, out.bars, 1))
+    _run_slices(slices, source, lambda: L.start_cascade(spark, source, checkpoint, out.bars))
     return L.read_batches(spark, out.bars, L.BAR_SCHEMA + ", batch bigint")
 
 
@@ -66,7 +66,7 @@ def stream_bars_updating(spark: SparkSession, data_dir: str) -> DataFrame:
     checkpoint = os.path.join(out.root, "checkpoint")
 
     def run():
-        ticks = L.live_ticks(L.feed_stream(spark, source, 1))
+        ticks = L.live_ticks(L.feed_stream(spark, source))
         L.run_available(L.updating_bars(ticks), checkpoint, L.upsert_writer(out.bars, out.staging, BAR_KEY),
                         output_mode="update")
 
@@ -80,7 +80,7 @@ def stream_bars_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     checkpoint = os.path.join(out.root, "checkpoint")
     for part in slices:
         land(part, source)
-        ticks = L.live_ticks(L.feed_stream(spark, source, 1))
+        ticks = L.live_ticks(L.feed_stream(spark, source))
         L.run_available(L.updating_bars(ticks), checkpoint, L.upsert_writer(out.bars, out.staging, BAR_KEY),
                         output_mode="update")
     return spark.read.parquet(out.bars).select(*B.BAR_COLUMNS)
@@ -92,7 +92,7 @@ def stream_tick_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     checkpoint = os.path.join(out.root, "checkpoint")
     for part in slices:
         land(part, source)
-        decoded = decode_feed(L.feed_stream(spark, source, 1))
+        decoded = decode_feed(L.feed_stream(spark, source))
         L.run_available(decoded, checkpoint, L.ingest_writer(out.ticks, out.quarantine))
     return L.read_batches(spark, out.ticks, L.TICK_SCHEMA + ", batch bigint")
 
@@ -103,7 +103,7 @@ def stream_instrument_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     checkpoint = os.path.join(out.root, "checkpoint")
 
     def run():
-        ticks = L.live_ticks(L.feed_stream(spark, source, 1))
+        ticks = L.live_ticks(L.feed_stream(spark, source))
         L.run_available(L.instrument_totals(ticks), checkpoint,
                         L.upsert_writer(out.store, out.staging, ("exchange", "code"), partition_by=None),
                         output_mode="update")
@@ -120,7 +120,7 @@ def stream_catalog_subscribe(spark: SparkSession, data_dir: str) -> DataFrame:
     universe = L.catalog_universe(spark, table_path(data_dir, "instrument_catalog"))
 
     def run():
-        ticks = L.live_ticks(L.feed_stream(spark, source, 1), universe)
+        ticks = L.live_ticks(L.feed_stream(spark, source), universe)
         L.run_available(ticks.select("seq", "exchange", "code", "datetime", "timestamp", "price", "volume"),
                         checkpoint, L._batch_writer(out.ticks))
 
@@ -136,7 +136,7 @@ def stream_late_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     marks = os.path.join(out.root, "watermarks")
 
     def run():
-        ticks = L.live_ticks(L.feed_stream(spark, source, 1))
+        ticks = L.live_ticks(L.feed_stream(spark, source))
         L.run_available(ticks, checkpoint, L.late_monitor_writer(out.bars, marks))
 
     _run_slices(slices, source, run)
@@ -169,7 +169,7 @@ def live_bar_service(spark: SparkSession, data_dir: str) -> DataFrame:
     universe = L.catalog_universe(session, catalog)
 
     def run():
-        ticks = L.live_ticks(L.feed_stream(session, source, 1), universe)
+        ticks = L.live_ticks(L.feed_stream(session, source), universe)
         L.run_available(L.live_cascade(ticks), checkpoint, deliver)
 
     _run_slices(slices, source, run)
