@@ -27,10 +27,11 @@ SLICES = 4
 BAR_KEY = ("exchange", "code", "frequence", "datetime")
 
 
-def _replay(spark: SparkSession, data_dir: str, name: str) -> tuple[Outputs, str, list[DataFrame]]:
+def _replay(spark: SparkSession, data_dir: str, name: str,
+            slices: int = SLICES) -> tuple[Outputs, str, list[DataFrame]]:
     out = Outputs(run_dir(spark, name))
     source = os.path.join(out.root, "feed")
-    return out, source, slice_feed(inputs.feed(spark, data_dir), SLICES)
+    return out, source, slice_feed(inputs.feed(spark, data_dir), slices)
 
 
 def _run_slices(slices, source, run) -> None:
@@ -54,7 +55,7 @@ def stream_bars(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_cascade(spark: SparkSession, data_dir: str) -> DataFrame:
     """All five live series from one stream: 1/5-minute bars and the chained 15/30/60 cascade."""
-    out, source, slices = _replay(spark, data_dir, "stream_cascade")
+    out, source, slices = _replay(spark, data_dir, "stream_cascade", 2)
     checkpoint = os.path.join(out.root, "checkpoint")
     _run_slices(slices, source, lambda: L.start_cascade(spark, source, checkpoint, out.bars))
     return L.read_batches(spark, out.bars, L.BAR_SCHEMA + ", batch bigint")
@@ -151,7 +152,7 @@ def stream_late_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def live_bar_service(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live job end to end: subscribed stream, five series, stored and published per batch."""
-    out, source, slices = _replay(spark, data_dir, "live_bar_service")
+    out, source, slices = _replay(spark, data_dir, "live_bar_service", 2)
     checkpoint = os.path.join(out.root, "checkpoint")
     catalog = table_path(data_dir, "instrument_catalog")
 
