@@ -130,3 +130,16 @@ def merge(stored: DataFrame, new_docs: DataFrame) -> DataFrame:
 
 
 __all__ = ["audit", "cascade_from_store", "check", "dedupe", "merge", "STAMP_PATTERN"]
+
+
+# Reference SQL (DuckDB) for the de-duplicated store: latest write per natural key.
+DEDUPE_SQL = """
+SELECT doc_id, collection, datetime, timestamp, code, exchange, open, high, low, close, amount, volume, frequence
+FROM (
+    SELECT *, row_number() OVER (
+        PARTITION BY exchange, code, frequence, datetime
+        ORDER BY timestamp DESC NULLS LAST, doc_id DESC) AS rn
+    FROM bar_store
+) AS ranked
+WHERE rn = 1
+"""

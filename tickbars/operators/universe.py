@@ -143,3 +143,36 @@ def catalog_info(catalog: DataFrame) -> DataFrame:
         expire_date.alias("expire_date"),
         text("status").alias("status"),
     )
+
+
+# Reference SQL (DuckDB, tables registered under their own names) stating
+# what the catalog queries return; the tests compare the Spark plans with it.
+
+CATALOG_KEYS_SQL = "SELECT DISTINCT key FROM instrument_catalog"
+
+_SPLIT_KEYS_SQL = """
+    SELECT key,
+           regexp_replace(key, '_+$', '') AS stripped,
+           string_split(regexp_replace(key, '_+$', ''), '_') AS parts
+    FROM instrument_catalog
+"""
+
+UNIVERSE_SQL = f"""
+SELECT DISTINCT parts[2] AS code
+FROM ({_SPLIT_KEYS_SQL}) AS k
+WHERE stripped <> '' AND len(parts) = 2
+"""
+
+CATALOG_REJECTS_SQL = f"""
+SELECT DISTINCT key, CAST(CASE WHEN stripped = '' THEN 0 ELSE len(parts) END AS INTEGER) AS parts
+FROM ({_SPLIT_KEYS_SQL}) AS k
+WHERE NOT (stripped <> '' AND len(parts) = 2)
+"""
+
+VENUE_CODE_CONFLICTS_SQL = f"""
+SELECT parts[2] AS code, count(DISTINCT key) AS keys, list_sort(list(DISTINCT key)) AS key_list
+FROM ({_SPLIT_KEYS_SQL}) AS k
+WHERE stripped <> '' AND len(parts) = 2
+GROUP BY parts[2]
+HAVING count(DISTINCT key) > 1
+"""

@@ -82,3 +82,7 @@ def read_catalog(spark: SparkSession, path: str) -> DataFrame:
 def read_bar_store(spark: SparkSession, path: str) -> DataFrame:
     """Bar documents written by earlier runs of the bar job."""
     return spark.read.schema(BAR_STORE_SCHEMA).parquet(path)
+
+
+# Reference SQL (DuckDB) for the raw feed scan.
+FEED_SCAN_SQL = "SELECT seq, value FROM tick_feed"
