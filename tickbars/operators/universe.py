@@ -69,13 +69,20 @@ def subscribe(decoded: DataFrame, codes: DataFrame, key_col: str = "routing_key"
     broadcast only after its row count is checked against the bound.
     """
     right = codes.select(F.col("code").alias("_listed"))
-    if not decoded.isStreaming and _small_enough(right, broadcast_max_rows):
-        right = F.broadcast(right)
-    elif decoded.isStreaming:
+    if decoded.isStreaming or _small_enough(right, broadcast_max_rows):
         right = F.broadcast(right)
     return decoded.join(right, decoded[key_col] == right["_listed"], "left_semi")
 
 
+def unsubscribed(decoded: DataFrame, codes: DataFrame, key_col: str = "routing_key",
+                 broadcast_max_rows: int = BROADCAST_UNIVERSE_ROWS) -> DataFrame:
+    """Rows whose routing key equals no listed code (left anti join, size-checked broadcast)."""
+    right = codes.select(F.col("code").alias("_listed"))
+    if decoded.isStreaming or _small_enough(right, broadcast_max_rows):
+        right = F.broadcast(right)
+    return decoded.join(right, decoded[key_col] == right["_listed"], "left_anti")
+
+
 def instrument_keys(ticks: DataFrame) -> DataFrame:
     """Distinct (exchange, code) series with their catalog-style key and tick count."""
     return ticks.groupBy("exchange", "code").agg(F.count(F.lit(1)).alias("ticks")).select(

@@ -134,7 +134,7 @@ def unlisted_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feed messages per routing key that matches no listed code."""
     codes = U.universe(inputs.catalog(spark, data_dir))
     decoded = inputs.decoded(spark, data_dir)
-    unlisted = decoded.join(codes, decoded["routing_key"] == codes["code"], "left_anti")
+    unlisted = U.unsubscribed(decoded, codes)
     return unlisted.groupBy("routing_key").agg(
         F.count(F.lit(1)).alias("messages"),
         F.count_if(F.col("reason").isNull()).alias("decodable"),
