@@ -104,17 +104,32 @@ def _delete_own(spark: SparkSession, path: str) -> None:
     fs.delete(hpath, True)
 
 
+# Bar tables are partitioned by interval, then by the label's calendar day,
+# so a merge rewrites only the days it touches rather than an interval's
+# whole history.
+BAR_PARTITIONS = ("frequence", "day")
+
+
+def with_day(rows: DataFrame) -> DataFrame:
+    """Add ``day``: the ``yyyy-MM-dd`` of the bar label (text or wall clock)."""
+    return rows.withColumn("day", F.substring(F.col("datetime").cast("string"), 1, 10))
+
+
 def upsert_table(rows: DataFrame, path: str, staging_root: str, keys=NATURAL_KEY,
-                 partition_by: str | None = "frequence", fmt: str = "parquet") -> None:
+                 partition_by: str | tuple[str, ...] | None = BAR_PARTITIONS, fmt: str = "parquet") -> None:
     """Merge ``rows`` into the table at ``path`` by key (nulls equal), replacing matching rows.
 
     Rows of the table whose key is in ``rows`` are replaced; all other rows
-    stay.  With ``partition_by``, only the partitions ``rows`` touch are
-    rewritten.  The merged content is first written to a staging folder (so
-    the table is never read and overwritten by the same job) and then swapped
-    in with a dynamic partition overwrite.  Running the same merge twice
-    changes nothing.
+    stay.  With ``partition_by``, only the partitions ``rows`` touch are read
+    and rewritten (the touched partition values are few and broadcast, so the
+    scan is pruned).  The merged content is first written to a staging folder
+    (so the table is never read and overwritten by the same job) and then
+    swapped in with a dynamic partition overwrite.  Running the same merge
+    twice changes nothing.
     """
+    if isinstance(partition_by, str):
+        partition_by = (partition_by,)
+    partition_by = tuple(partition_by or ())
     if rows.isEmpty():
         return
     spark = rows.sparkSession
@@ -122,8 +137,8 @@ def upsert_table(rows: DataFrame, path: str, staging_root: str, keys=NATURAL_KEY
     if _path_exists(spark, path):
         old = spark.read.format(fmt).schema(rows.schema).load(path)
         if partition_by:
-            touched = rows.select(partition_by).distinct()
-            old = old.join(F.broadcast(touched), partition_by, "left_semi")
+            touched = rows.select(*partition_by).distinct()
+            old = old.join(F.broadcast(touched), list(partition_by), "left_semi")
         new_keys = rows.select(*keys)
         kept = old.join(new_keys, _key_cond(old, new_keys, keys), "left_anti")
         merged = kept.unionByName(rows)
@@ -131,19 +146,19 @@ def upsert_table(rows: DataFrame, path: str, staging_root: str, keys=NATURAL_KEY
         merged = rows
     writer = merged.write.format(fmt).mode("overwrite")
     if partition_by:
-        writer = writer.partitionBy(partition_by)
+        writer = writer.partitionBy(*partition_by)
     writer.save(staging)
     staged = spark.read.format(fmt).schema(merged.schema).load(staging)
     out = staged.write.format(fmt).mode("overwrite")
     if partition_by:
-        out = out.option("partitionOverwriteMode", "dynamic").partitionBy(partition_by)
+        out = out.option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by)
     out.save(path)
     _delete_own(spark, staging)
 
 
 def write_bar_table(bars: DataFrame, path: str, staging_root: str) -> None:
-    """Upsert bar documents into the bar table, partitioned by interval."""
-    upsert_table(to_documents(bars), path, staging_root)
+    """Upsert bar documents into the bar table, partitioned by interval and label day."""
+    upsert_table(with_day(to_documents(bars)), path, staging_root)
 
 
 def read_bar_table(spark: SparkSession, path: str) -> DataFrame:
@@ -228,6 +243,6 @@ def read_folder_messages(spark: SparkSession, folder: str) -> DataFrame:
 
 __all__ = [
     "BAR_COLUMNS", "DOCUMENT_COLUMNS", "FolderPublisher", "MESSAGE_KEYS", "NATURAL_KEY", "Publisher",
-    "publish", "read_bar_table", "read_folder_messages", "route", "to_documents", "to_messages",
+    "BAR_PARTITIONS", "publish", "read_bar_table", "with_day", "read_folder_messages", "route", "to_documents", "to_messages",
     "upsert_table", "write_bar_table",
 ]

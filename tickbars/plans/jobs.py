@@ -90,7 +90,7 @@ def _backfill(spark: SparkSession, feed_path: str, catalog_path: str, out: Outpu
     try:
         _write_quarantine(decoded, out.quarantine)
         bars = build(subscribed(spark, decoded, catalog_path), clock)
-        D.upsert_table(bars, out.bars, out.staging)
+        D.upsert_table(D.with_day(bars), out.bars, out.staging)
     finally:
         decoded.unpersist()
     return spark.read.parquet(out.bars).select(*B.BAR_COLUMNS)

@@ -167,10 +167,15 @@ def read_batches(spark: SparkSession, path: str, schema: str | None = None) -> D
 
 
 def upsert_writer(path: str, staging: str, keys: Sequence[str],
-                  partition_by: str | None = "frequence") -> Callable[[DataFrame, int], None]:
-    """Merge each micro-batch's rows into a table by key; a re-run batch merges to the same result."""
+                  partition_by: tuple[str, ...] | None = D.BAR_PARTITIONS) -> Callable[[DataFrame, int], None]:
+    """Merge each micro-batch's rows into a table by key; a re-run batch merges to the same result.
+
+    With the default bar partitions the rows get their label ``day``.
+    """
 
     def write(batch: DataFrame, batch_id: int) -> None:
+        if partition_by and "day" in partition_by:
+            batch = D.with_day(batch)
         rows = batch.persist(StorageLevel.MEMORY_AND_DISK)
         try:
             D.upsert_table(rows, path, staging, keys=tuple(keys), partition_by=partition_by)
