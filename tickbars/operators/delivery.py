@@ -130,29 +130,34 @@ def upsert_table(rows: DataFrame, path: str, staging_root: str, keys=NATURAL_KEY
     if isinstance(partition_by, str):
         partition_by = (partition_by,)
     partition_by = tuple(partition_by or ())
-    if rows.isEmpty():
-        return
     spark = rows.sparkSession
-    staging = os.path.join(staging_root, f"upsert-{uuid.uuid4().hex}")
-    if _path_exists(spark, path):
-        old = spark.read.format(fmt).schema(rows.schema).load(path)
+
+    def write(df: DataFrame, target: str, dynamic: bool) -> None:
+        # One task per output partition: bars grow with instruments x minutes,
+        # so a (frequence, day) partition stays small, and files stay few.
+        if partition_by:
+            df = df.repartition(*partition_by)
+        w = df.write.format(fmt).mode("overwrite")
         if partition_by:
-            touched = rows.select(*partition_by).distinct()
-            old = old.join(F.broadcast(touched), list(partition_by), "left_semi")
-        new_keys = rows.select(*keys)
-        kept = old.join(new_keys, _key_cond(old, new_keys, keys), "left_anti")
-        merged = kept.unionByName(rows)
-    else:
-        merged = rows
-    writer = merged.write.format(fmt).mode("overwrite")
+            if dynamic:
+                w = w.option("partitionOverwriteMode", "dynamic")
+            w = w.partitionBy(*partition_by)
+        w.save(target)
+
+    if not _path_exists(spark, path):
+        write(rows, path, dynamic=False)
+        return
+    staging = os.path.join(staging_root, f"upsert-{uuid.uuid4().hex}")
+    old = spark.read.format(fmt).schema(rows.schema).load(path)
     if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.save(staging)
+        touched = rows.select(*partition_by).distinct()
+        old = old.join(F.broadcast(touched), list(partition_by), "left_semi")
+    new_keys = rows.select(*keys)
+    kept = old.join(new_keys, _key_cond(old, new_keys, keys), "left_anti")
+    merged = kept.unionByName(rows)
+    write(merged, staging, dynamic=False)
     staged = spark.read.format(fmt).schema(merged.schema).load(staging)
-    out = staged.write.format(fmt).mode("overwrite")
-    if partition_by:
-        out = out.option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by)
-    out.save(path)
+    write(staged, path, dynamic=True)
     _delete_own(spark, staging)
 
 

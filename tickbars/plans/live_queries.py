@@ -159,6 +159,8 @@ def live_bar_service(spark: SparkSession, data_dir: str) -> DataFrame:
     def deliver(batch: DataFrame, batch_id: int) -> None:
         rows = batch.persist()
         try:
+            if rows.isEmpty():
+                return
             D.write_bar_table(rows, out.bars, out.staging)
             folder = os.path.join(out.messages, f"batch={batch_id}")
             D.publish(D.to_messages(rows), lambda: D.FolderPublisher(folder)).agg(F.sum("sent")).collect()

@@ -178,6 +178,8 @@ def upsert_writer(path: str, staging: str, keys: Sequence[str],
             batch = D.with_day(batch)
         rows = batch.persist(StorageLevel.MEMORY_AND_DISK)
         try:
+            if rows.isEmpty():
+                return
             D.upsert_table(rows, path, staging, keys=tuple(keys), partition_by=partition_by)
         finally:
             rows.unpersist()
