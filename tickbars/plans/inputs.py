@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tickbars.operators.decode import decode_feed, ticks_of
+from tickbars.plans.workspace import shared_dir
 from tickbars.sources import read_bar_store, read_catalog, read_feed, table_path
 
 
@@ -36,3 +37,15 @@ def decoded(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ticks(spark: SparkSession, data_dir: str, *extra: str) -> DataFrame:
     return ticks_of(decoded(spark, data_dir), *extra)
+
+
+def ticks_materialized(spark: SparkSession, data_dir: str, *extra: str) -> DataFrame:
+    """Decoded ticks written once to the shared checkpoint folder.
+
+    For plans that read the ticks in two branches (a per-block summary and
+    the rows themselves): the typed ticks are a fraction of the raw JSON, so
+    writing them once is cheaper than parsing the feed twice, and the
+    checkpoint survives lost executors.
+    """
+    shared_dir(spark)
+    return ticks(spark, data_dir, *extra).checkpoint(eager=True)

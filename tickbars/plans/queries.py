@@ -227,27 +227,27 @@ def _blocks(spark: SparkSession, data_dir: str):
 
 def late_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per tick and 1/5-minute window: watermark and whether the live rule drops it."""
-    return late_flags(inputs.ticks(spark, data_dir), blocks=_blocks(spark, data_dir))
+    return late_flags(inputs.ticks_materialized(spark, data_dir), blocks=_blocks(spark, data_dir))
 
 
 def bars_late_dropped(spark: SparkSession, data_dir: str) -> DataFrame:
     """1 and 5-minute bars without the ticks that were late for them."""
-    return late_dropped_bars(inputs.ticks(spark, data_dir), blocks=_blocks(spark, data_dir))
+    return late_dropped_bars(inputs.ticks_materialized(spark, data_dir), blocks=_blocks(spark, data_dir))
 
 
 def late_tick_summary_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Late ticks and volume per interval and hour."""
-    return late_tick_summary(inputs.ticks(spark, data_dir), blocks=_blocks(spark, data_dir))
+    return late_tick_summary(inputs.ticks_materialized(spark, data_dir), blocks=_blocks(spark, data_dir))
 
 
 def out_of_order_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ticks that arrived after a newer tick of the same series."""
-    return A.out_of_order(inputs.ticks(spark, data_dir), blocks=_blocks(spark, data_dir))
+    return A.out_of_order(inputs.ticks_materialized(spark, data_dir), blocks=_blocks(spark, data_dir))
 
 
 def price_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ticks more than 5% away from the series' previous tick."""
-    return A.price_spikes(inputs.ticks(spark, data_dir), blocks=_blocks(spark, data_dir))
+    return A.price_spikes(inputs.ticks_materialized(spark, data_dir), blocks=_blocks(spark, data_dir))
 
 
 # -- analytics -----------------------------------------------------------------------------
