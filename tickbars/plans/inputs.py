@@ -39,6 +39,12 @@ def ticks(spark: SparkSession, data_dir: str, *extra: str) -> DataFrame:
     return ticks_of(decoded(spark, data_dir), *extra)
 
 
+def materialized(df: DataFrame) -> DataFrame:
+    """``df`` written once to the shared checkpoint folder, for plans that read it in several branches."""
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def ticks_materialized(spark: SparkSession, data_dir: str, *extra: str) -> DataFrame:
     """Decoded ticks written once to the shared checkpoint folder.
 
@@ -47,5 +53,4 @@ def ticks_materialized(spark: SparkSession, data_dir: str, *extra: str) -> DataF
     writing them once is cheaper than parsing the feed twice, and the
     checkpoint survives lost executors.
     """
-    shared_dir(spark)
-    return ticks(spark, data_dir, *extra).checkpoint(eager=True)
+    return materialized(ticks(spark, data_dir, *extra))

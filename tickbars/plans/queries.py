@@ -259,12 +259,12 @@ def vwap_bars(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bar_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log returns between consecutive five-minute bars of each series."""
-    return A.returns(bars_5m(spark, data_dir))
+    return A.returns(inputs.materialized(bars_5m(spark, data_dir)))
 
 
 def moving_average_close(spark: SparkSession, data_dir: str) -> DataFrame:
     """20-bar moving average of five-minute closes."""
-    return A.moving_average(bars_5m(spark, data_dir), 20)
+    return A.moving_average(inputs.materialized(bars_5m(spark, data_dir)), 20)
 
 
 def realized_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -274,7 +274,7 @@ def realized_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ewma_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exponentially weighted volatility of five-minute returns (decay 0.94)."""
-    return A.ewma_volatility(bar_returns(spark, data_dir))
+    return A.ewma_volatility(inputs.materialized(bar_returns(spark, data_dir)))
 
 
 def top_movers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -309,17 +309,17 @@ def heavy_hitters_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def price_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Last price of every series as of each whole hour."""
-    return A.price_snapshots(inputs.ticks(spark, data_dir))
+    return A.price_snapshots(inputs.ticks_materialized(spark, data_dir))
 
 
 def calendar_spreads(spark: SparkSession, data_dir: str) -> DataFrame:
     """One-minute spreads between contract months of one product on one venue."""
-    return A.calendar_spreads(bars_1m(spark, data_dir))
+    return A.calendar_spreads(inputs.materialized(bars_1m(spark, data_dir)))
 
 
 def return_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Correlation of five-minute returns for every pair of series sharing 30+ bars."""
-    return A.return_correlation(bar_returns(spark, data_dir), 30)
+    return A.return_correlation(inputs.materialized(bar_returns(spark, data_dir)), 30)
 
 
 def session_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -329,7 +329,7 @@ def session_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bars_gap_filled(spark: SparkSession, data_dir: str) -> DataFrame:
     """One-minute bars with empty trading minutes filled flat at the previous close."""
-    return A.gap_filled(bars_1m(spark, data_dir))
+    return A.gap_filled(inputs.materialized(bars_1m(spark, data_dir)))
 
 
 def decode_error_summary(spark: SparkSession, data_dir: str) -> DataFrame:
