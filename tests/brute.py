@@ -82,7 +82,8 @@ def _volume(x):
 
 def decode_row(row: dict) -> dict:
     """Tick fields and reason of one feed row."""
-    out = {"seq": row["seq"], "value": row["value"], "reason": None}
+    out = {"seq": row["seq"], "value": row["value"], "reason": None,
+           "routing_key": row.get("routing_key"), "received_at": row.get("received_at")}
     try:
         obj = json.loads(row["value"])
     except (ValueError, TypeError):

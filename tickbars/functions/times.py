@@ -89,11 +89,29 @@ def time_of_day_us(ntz: Column | str) -> Column:
     return F.pmod(wall_us(ntz), F.lit(24 * 3600 * US_PER_SECOND))
 
 
+def floor_wall(ntz: Column | str, unit_us: int) -> Column:
+    """A wall clock truncated to a whole unit, still ``TIMESTAMP_NTZ``.
+
+    Integer arithmetic on the wall clock: ``date_trunc`` would pass the value
+    through the session time zone and return a zoned timestamp.
+    """
+    w = wall_us(ntz)
+    return ntz_from_us(w - F.pmod(w, F.lit(unit_us)))
+
+
 def hour_floor(ntz: Column | str) -> Column:
-    col = F.col(ntz) if isinstance(ntz, str) else ntz
-    return F.date_trunc("HOUR", col)
+    return floor_wall(ntz, 3600 * US_PER_SECOND)
 
 
 def minute_floor(ntz: Column | str) -> Column:
-    col = F.col(ntz) if isinstance(ntz, str) else ntz
-    return F.date_trunc("MINUTE", col)
+    return floor_wall(ntz, US_PER_MINUTE)
+
+
+def hour_of_day(ntz: Column | str) -> Column:
+    """Hour (0-23) of a wall clock, independent of the session time zone."""
+    return (time_of_day_us(ntz) / F.lit(3600 * US_PER_SECOND)).cast("int")
+
+
+def wall_date(ntz: Column | str) -> Column:
+    """Calendar date of a wall clock, independent of the session time zone."""
+    return F.date_from_unix_date((floor_div(wall_us(ntz), 24 * 3600 * US_PER_SECOND)).cast("int"))

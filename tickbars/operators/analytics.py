@@ -17,7 +17,9 @@ from tickbars.functions.sessions import DEFAULT_SESSIONS, in_sessions, time_us
 from tickbars.functions.times import (
     US_PER_MINUTE,
     US_PER_SECOND,
+    hour_floor,
     label_of_end_us,
+    minute_floor,
     ntz_from_us,
     time_of_day_us,
     wall_of_instant_us,
@@ -162,7 +164,7 @@ def most_active(hourly: DataFrame, n: int = 5) -> DataFrame:
 def latency_quantiles(ticks: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Delivery latency (broker hand-over minus event time, ms) percentiles per venue and hour."""
     lat = F.unix_millis(F.col("received_at")) - F.col("timestamp")
-    d = ticks.select("exchange", F.date_trunc("HOUR", "datetime").alias("hour"), lat.alias("_lat"))
+    d = ticks.select("exchange", hour_floor("datetime").alias("hour"), lat.alias("_lat"))
     q = F.percentile_approx("_lat", [0.5, 0.9, 0.99], accuracy)
     return d.groupBy("exchange", "hour").agg(F.count(F.lit(1)).alias("n"), q.alias("_q")).select(
         "exchange", "hour", "n",
@@ -175,7 +177,7 @@ def latency_quantiles(ticks: DataFrame, accuracy: int = 10_000) -> DataFrame:
 def series_count_approx(ticks: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Approximate number of distinct (exchange, code) series per wall-clock hour (HyperLogLog++)."""
     d = ticks.where(F.col("exchange").isNotNull() & F.col("code").isNotNull())
-    return d.groupBy(F.date_trunc("HOUR", "datetime").alias("hour")).agg(
+    return d.groupBy(hour_floor("datetime").alias("hour")).agg(
         F.approx_count_distinct(F.struct("exchange", "code"), rsd).alias("series_approx"))
 
 
@@ -366,7 +368,7 @@ def gap_filled(bars1: DataFrame) -> DataFrame:
 
 def arrival_hour(received_at: Column, offset_minutes: int = UTC8_OFFSET_MINUTES) -> Column:
     """Start of the UTC+8 wall-clock hour of a broker hand-over instant."""
-    return F.date_trunc("HOUR", wall_of_instant_us(F.unix_micros(received_at), offset_minutes))
+    return hour_floor(wall_of_instant_us(F.unix_micros(received_at), offset_minutes))
 
 
 def decode_error_summary(rejects: DataFrame) -> DataFrame:
@@ -388,7 +390,7 @@ def feed_silences(feed: DataFrame, gap_seconds: float = 60.0, blocks=None) -> Da
 
 def tick_rate(ticks: DataFrame) -> DataFrame:
     """Ticks and volume per venue and wall-clock minute."""
-    return ticks.groupBy("exchange", F.date_trunc("MINUTE", "datetime").alias("minute")).agg(
+    return ticks.groupBy("exchange", minute_floor("datetime").alias("minute")).agg(
         F.count(F.lit(1)).alias("ticks"), F.sum("volume").cast("bigint").alias("volume"))
 
 

@@ -20,7 +20,6 @@ from typing import Protocol
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickbars.operators.bars import BAR_COLUMNS
 
 TOPIC_PREFIX = "real_min"
 DOCUMENT_COLUMNS = (
@@ -233,7 +232,7 @@ def publish(messages: DataFrame, publisher_factory: Callable[[], Publisher],
                         if not log_only:
                             raise
                         failed += 1
-                        logging.getLogger(__name__).exception("send failed for topic %s key %s", t, k)
+                        log.exception("send failed for topic %s key %s", t, k)
         finally:
             client.close()
         yield pa.RecordBatch.from_pydict({"sent": [sent], "failed": [failed]})
@@ -247,7 +246,7 @@ def read_folder_messages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 __all__ = [
-    "BAR_COLUMNS", "DOCUMENT_COLUMNS", "FolderPublisher", "MESSAGE_KEYS", "NATURAL_KEY", "Publisher",
+    "DOCUMENT_COLUMNS", "FolderPublisher", "MESSAGE_KEYS", "NATURAL_KEY", "Publisher",
     "BAR_PARTITIONS", "publish", "read_bar_table", "with_day", "read_folder_messages", "route", "to_documents", "to_messages",
     "upsert_table", "write_bar_table",
 ]

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickbars import UTC8_OFFSET_MINUTES
-from tickbars.functions.times import US_PER_MINUTE, label_of_end_us, wall_us, window_end_us
+from tickbars.functions.times import US_PER_MINUTE, hour_floor, label_of_end_us, wall_us, window_end_us
 from tickbars.operators import bars as B
 from tickbars.operators.ordered import Blocks, with_prior_max
 
@@ -79,7 +79,7 @@ def late_tick_summary(ticks: DataFrame, lengths: Sequence[int] = B.BASE_LENGTHS,
     """Late ticks and their volume per length and wall-clock hour of the tick."""
     d = _exploded(with_watermark(ticks, blocks), lengths, offset_minutes).where(F.col("late"))
     return d.groupBy(F.col("frequence").cast("int").alias("frequence"),
-                     F.date_trunc("HOUR", F.col("datetime")).alias("hour")).agg(
+                     hour_floor("datetime").alias("hour")).agg(
         F.count(F.lit(1)).alias("late"),
         F.sum("volume").cast("bigint").alias("late_volume"),
     )

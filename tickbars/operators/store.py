@@ -13,7 +13,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickbars import UTC8_OFFSET_MINUTES
-from tickbars.functions.json_fields import STAMP_PATTERN
 from tickbars.functions.times import US_PER_MINUTE, wall_us
 from tickbars.operators import bars as B
 from tickbars.operators.delivery import NATURAL_KEY, TOPIC_PREFIX
@@ -129,7 +128,6 @@ def merge(stored: DataFrame, new_docs: DataFrame) -> DataFrame:
     return new.unionByName(kept)
 
 
-__all__ = ["audit", "cascade_from_store", "check", "dedupe", "merge", "STAMP_PATTERN"]
 
 
 # Reference SQL (DuckDB) for the de-duplicated store: latest write per natural key.

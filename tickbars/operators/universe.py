@@ -12,6 +12,8 @@ from __future__ import annotations
 
 import unicodedata
 
+import pandas as pd
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -90,22 +92,24 @@ def instrument_keys(ticks: DataFrame) -> DataFrame:
     )
 
 
-def _nfkc(text):
+def _fold_text(text: str | None) -> str | None:
     if text is None:
         return None
-    return unicodedata.normalize("NFKC", text)
+    return unicodedata.normalize("NFKC", text).strip().lower().replace("_", "")
 
 
-_nfkc_udf = F.udf(_nfkc, T.StringType())
+@F.pandas_udf(T.StringType())
+def _fold_codes(codes: pd.Series) -> pd.Series:
+    return codes.map(_fold_text)
 
 
 def folded_code(code: Column) -> Column:
-    """NFKC-normalised, trimmed, lower-cased code with every ``_`` removed.
+    """A code after NFKC normalisation, trimming, lower-casing and removing every ``_``.
 
-    NFKC has no Spark built-in; the Python step runs only on the distinct
-    codes, never per tick.
+    NFKC has no Spark built-in, so this is an Arrow-batched Python step; it is
+    applied to distinct codes only, never per tick.
     """
-    return F.regexp_replace(F.lower(F.trim(_nfkc_udf(code), )), "_", "")
+    return _fold_codes(code)
 
 
 def symbol_anomalies(ticks: DataFrame, codes: DataFrame) -> DataFrame:

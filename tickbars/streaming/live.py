@@ -25,11 +25,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickbars import UTC8_OFFSET_MINUTES
-from tickbars.functions.times import wall_of_instant_us
+from tickbars.functions.times import minute_floor, wall_of_instant_us
 from tickbars.operators import bars as B
 from tickbars.operators import delivery as D
 from tickbars.operators import universe as U
-from tickbars.operators.decode import TICK_COLUMNS, decode_feed, rejects_of, ticks_of
+from tickbars.operators.decode import decode_feed, rejects_of, ticks_of
 from tickbars.sources import read_catalog, read_feed
 
 SERIES = ("exchange", "code")
@@ -263,7 +263,7 @@ def late_monitor_writer(path: str, wm_path: str, lengths: Sequence[int] = B.BASE
                     end_ms = ((inst - F.pmod(inst, F.lit(size)) + F.lit(size)) / 1000).cast("bigint")
                     parts.append(rows.where(end_ms <= F.lit(prior)).select(
                         F.lit(n).cast("int").alias("frequence"),
-                        F.date_trunc("MINUTE", "datetime").alias("minute"), "volume"))
+                        minute_floor("datetime").alias("minute"), "volume"))
                 late = parts[0]
                 for p in parts[1:]:
                     late = late.unionByName(p)
