@@ -88,7 +88,7 @@ def _key_cond(left: DataFrame, right: DataFrame, keys) -> Column:
     return cond
 
 
-def _path_exists(spark: SparkSession, path: str) -> bool:
+def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -143,7 +143,7 @@ def upsert_table(rows: DataFrame, path: str, staging_root: str, keys=NATURAL_KEY
             w = w.partitionBy(*partition_by)
         w.save(target)
 
-    if not _path_exists(spark, path):
+    if not path_exists(spark, path):
         write(rows, path, dynamic=False)
         return
     staging = os.path.join(staging_root, f"upsert-{uuid.uuid4().hex}")

@@ -142,10 +142,9 @@ def stream_late_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
 
     _run_slices(slices, source, run)
     schema = "frequence int, minute timestamp_ntz, late bigint, late_volume bigint, batch bigint"
-    try:
-        found = L.read_batches(spark, out.bars, schema)
-    except Exception:
+    if not D.path_exists(spark, out.bars):
         return spark.createDataFrame([], "frequence int, minute timestamp_ntz, late bigint, late_volume bigint")
+    found = L.read_batches(spark, out.bars, schema)
     return found.groupBy("frequence", "minute").agg(F.sum("late").alias("late"),
                                                     F.sum("late_volume").cast("bigint").alias("late_volume"))
 

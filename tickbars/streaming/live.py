@@ -249,10 +249,10 @@ def late_monitor_writer(path: str, wm_path: str, lengths: Sequence[int] = B.BASE
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        try:
-            prior = spark.read.parquet(wm_path).where(F.col("batch_id") < batch_id).agg(F.max("max_ms")).first()[0]
-        except Exception:
-            prior = None
+        prior = None
+        if D.path_exists(spark, wm_path):
+            prior = (spark.read.schema("max_ms bigint, batch_id bigint, b bigint").parquet(wm_path)
+                     .where(F.col("batch_id") < batch_id).agg(F.max("max_ms")).first()[0])
         rows = batch.persist(StorageLevel.MEMORY_AND_DISK)
         try:
             if prior is not None:
