@@ -168,12 +168,15 @@ def rollup_state(state: DataFrame, plan: dict[int, Sequence[int]]) -> DataFrame:
     * ``c_*`` -- the live job's cascade: each input bar is one tick priced at
       its close, timed 1 ms before its end and ordered by its end.
 
-    Because each input length divides its targets, the window holding a bar's
-    start is the window holding the instant 1 ms before its end.
+    A bar is placed in the target window holding the instant 1 ms before its
+    end, as the live job times it.  For bars aligned to their own length,
+    which divides every target (``check_rollup_plan``), that is the window
+    holding the whole bar; a stored bar with an unaligned label still lands
+    where the live job would put it.
     """
     check_rollup_plan(plan)
-    start = F.col("end_us") - F.col("frequence").cast("bigint") * F.lit(US_PER_MINUTE)
-    rows = state.select("*", start.alias("_t"), F.explode(_targets(plan)).alias("_len"))
+    point = F.col("end_us") - F.lit(1000)
+    rows = state.select("*", point.alias("_t"), F.explode(_targets(plan)).alias("_len"))
     rows = rows.withColumn("_end", window_end_us(F.col("_t"), F.col("_len")))
     close_amount = F.col("close").try_cast(AMOUNT_TYPE) * F.col("volume")
     return rows.groupBy(*SERIES, F.col("_len").alias("frequence"), F.col("_end").alias("end_us")).agg(

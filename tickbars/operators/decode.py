@@ -56,7 +56,9 @@ def _object_shaped(value: Column) -> Column:
 
 
 def _message(value: Column) -> Column:
-    return F.from_json(value, MESSAGE_SCHEMA, {"columnNameOfCorruptRecord": _CORRUPT, "mode": "PERMISSIVE"})
+    # Strict JSON: Spark's parser accepts single-quoted strings unless told not to.
+    options = {"columnNameOfCorruptRecord": _CORRUPT, "mode": "PERMISSIVE", "allowSingleQuotes": "false"}
+    return F.from_json(value, MESSAGE_SCHEMA, options)
 
 
 def decode_feed(feed: DataFrame, offset_minutes: int = UTC8_OFFSET_MINUTES) -> DataFrame:

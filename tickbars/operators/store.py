@@ -63,7 +63,7 @@ def check(store: DataFrame, offset_minutes: int = UTC8_OFFSET_MINUTES) -> DataFr
         "missing_amount": F.col("amount").isNull(),
         "missing_timestamp": F.col("timestamp").isNull(),
         "bad_datetime": F.col("datetime").isNotNull() & wall.isNull(),
-        "unaligned": wall.isNotNull() & freq.isNotNull() & ~aligned,
+        "unaligned": (freq <= 0) | (wall.isNotNull() & freq.isNotNull() & ~aligned),
         "collection_mismatch": F.col("collection") != F.concat(F.lit(TOPIC_PREFIX), freq.cast("string")),
         "null_text": F.col("code").isNull() | F.col("exchange").isNull()
         | (F.col("code") == "null") | (F.col("exchange") == "null"),

@@ -128,7 +128,7 @@ def catalog_info(catalog: DataFrame) -> DataFrame:
          ("name", "venue", "product", "multiplier", "price_tick", "expire_date", "status")]
         + [T.StructField("_corrupt", T.StringType())]
     )
-    m = F.from_json(F.col("info"), schema, {"columnNameOfCorruptRecord": "_corrupt"})
+    m = F.from_json(F.col("info"), schema, {"columnNameOfCorruptRecord": "_corrupt", "allowSingleQuotes": "false"})
     bare = F.trim(F.col("info"), F.lit(" \t\r\n"))
     obj = m.isNotNull() & m["_corrupt"].isNull() & bare.startswith("{") & bare.endswith("}")
 
