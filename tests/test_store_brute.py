@@ -88,3 +88,43 @@ def test_store_check(spark, name):
             expected.add((d, "null_text"))
     got = {(r["doc_id"], r["rule"]) for r in Q.bar_store_check(spark, folder).collect()}
     assert got == expected
+
+
+def _rebuilt(folder):
+    rows = brute.decode(table_path(folder, "tick_feed"))
+    codes = set()
+    for r in brute.read_rows(table_path(folder, "instrument_catalog")):
+        parts = r["key"].split("_")
+        while parts and parts[-1] == "":
+            parts.pop()
+        if len(parts) == 2:
+            codes.add(parts[1])
+    ticks = [t for t in rows if t["reason"] is None and t["routing_key"] in codes]
+    bars = dict(brute.tick_bars(ticks, 1))
+    b5 = brute.tick_bars(ticks, 5)
+    bars.update(b5)
+    for n in (15, 30, 60):
+        bars.update(brute.cascade(b5, n))
+    return {(e, c, f, lab.strftime("%Y-%m-%d %H:%M:%S")): b for (e, c, f, lab), b in bars.items()}
+
+
+def test_audit_and_upsert(spark):
+    folder = data_dir("sf0.01")
+    rebuilt = _rebuilt(folder)
+    stored = {(r["exchange"], r["code"], r["frequence"], r["datetime"]): r
+              for r in _dedupe(brute.read_rows(table_path(folder, "bar_store")))}
+    audit = {(r["exchange"], r["code"], r["frequence"], r["datetime"]): r
+             for r in Q.bar_store_audit(spark, folder).collect()}
+    assert set(audit) == set(stored) & set(rebuilt)
+    for k, r in audit.items():
+        s, b = stored[k], rebuilt[k]
+        same = all(s[m] is not None and s[m] == b[m] for m in ("open", "high", "low", "close", "volume")) and (
+            s["amount"] is not None and abs(s["amount"] - b["amount"]) <= 1e-9 * max(abs(s["amount"]), abs(b["amount"])))
+        assert r["status"] == ("match" if same else "mismatch"), k
+    merged = {(r["exchange"], r["code"], r["frequence"], r["datetime"]): r
+              for r in Q.bar_store_upsert(spark, folder).collect()}
+    assert set(merged) == set(stored) | set(rebuilt)
+    for k, r in merged.items():
+        assert r["source"] == ("new" if k in rebuilt else "stored")
+        if k not in rebuilt:
+            assert r["close"] == stored[k]["close"] and r["timestamp"] == stored[k]["timestamp"]
