@@ -205,3 +205,33 @@ def test_late_dropped_bars(spark, folder, ticks):
     from tests.helpers import assert_bars_equal
 
     assert_bars_equal(Q.bars_late_dropped(spark, folder).collect(), expected)
+
+
+def _trading_minute(label):
+    start = label - dt.timedelta(minutes=1)
+    t = start.hour * 60 + start.minute
+    return 540 <= t < 690 or 780 <= t < 915 or 1260 <= t < 1440 or 0 <= t < 150
+
+
+def test_gap_filled(spark, folder, ticks):
+    bars1 = brute.tick_bars(ticks, 1)
+    per = defaultdict(dict)
+    for (e, c, _f, lab), b in bars1.items():
+        per[(e, c)][lab] = b
+    expected = {}
+    for key, bars in per.items():
+        labels = sorted(bars)
+        prev_close = None
+        t, last = labels[0], labels[-1]
+        while t <= last:
+            if t in bars:
+                b = bars[t]
+                expected[(*key, t)] = (b["open"], b["close"], b["volume"], False)
+                prev_close = b["close"]
+            elif _trading_minute(t):
+                expected[(*key, t)] = (prev_close, prev_close, 0, True)
+            t += dt.timedelta(minutes=1)
+    got = {(r["exchange"], r["code"], r["datetime"]): (r["open"], r["close"], r["volume"], r["filled"])
+           for r in Q.bars_gap_filled(spark, folder).collect()}
+    assert got.keys() == expected.keys()
+    assert all(close(got[k][0], expected[k][0]) and got[k][2:] == expected[k][2:] for k in got)

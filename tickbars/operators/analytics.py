@@ -344,7 +344,15 @@ def gap_filled(bars1: DataFrame) -> DataFrame:
     b = bars1.select(*SERIES, "datetime", "open", "high", "low", "close", "volume", "amount",
                      _label_us().alias("_t"))
     span = b.groupBy(*SERIES).agg(F.min("_t").alias("_lo"), F.max("_t").alias("_hi"))
-    grid = span.select(*SERIES, F.explode(F.sequence("_lo", "_hi", F.lit(US_PER_MINUTE))).alias("_t"))
+    # The minute grid is generated per series-day after a shuffle by day, so a
+    # series spanning years is spread over many tasks, not built in one.
+    day_lo = F.col("_lo") - F.pmod(F.col("_lo"), F.lit(DAY_US))
+    days = span.select(*SERIES, "_lo", "_hi", F.explode(F.sequence(day_lo, F.col("_hi"), F.lit(DAY_US))).alias("_day"))
+    days = days.repartition(*SERIES, "_day")
+    first = F.greatest(F.col("_day"), F.col("_lo"))
+    last = F.least(F.col("_day") + F.lit(DAY_US - US_PER_MINUTE), F.col("_hi"))
+    first = first + F.pmod(F.col("_lo") - first, F.lit(US_PER_MINUTE))
+    grid = days.where(first <= last).select(*SERIES, F.explode(F.sequence(first, last, F.lit(US_PER_MINUTE))).alias("_t"))
     start_of_day = F.pmod(F.col("_t") - F.lit(US_PER_MINUTE), F.lit(DAY_US))
     grid = grid.where(_in_trading_minute(start_of_day))
     keys = b.select(*[F.col(c).alias(f"_k_{c}") for c in SERIES], F.col("_t").alias("_k_t"))

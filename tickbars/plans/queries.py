@@ -24,7 +24,7 @@ from tickbars.operators.ticks import first_copies, redelivered_messages, trading
 from tickbars.plans import inputs
 from tickbars.plans import jobs as J
 from tickbars.plans.workspace import job_clock_ms, run_dir
-from tickbars.sources import table_path
+from tickbars.sources import read_feed, table_path
 
 
 # -- scans ---------------------------------------------------------------------------------
@@ -222,7 +222,8 @@ def true_vs_cascade_candles(spark: SparkSession, data_dir: str) -> DataFrame:
 # -- lateness ------------------------------------------------------------------------------
 
 def _blocks(spark: SparkSession, data_dir: str):
-    return plan_blocks(inputs.feed(spark, data_dir), "seq")
+    """Seq blocks planned from a plain scan of the feed's ``seq`` column."""
+    return plan_blocks(read_feed(spark, table_path(data_dir, "tick_feed")), "seq")
 
 
 def late_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -340,7 +341,8 @@ def decode_error_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def feed_silences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Periods of more than a minute with no delivery."""
     feed = inputs.feed(spark, data_dir)
-    blocks = plan_blocks(feed.select(F.unix_micros("received_at").alias("_us")), "_us")
+    raw = read_feed(spark, table_path(data_dir, "tick_feed"))
+    blocks = plan_blocks(raw.select(F.unix_micros("received_at").alias("_us")), "_us")
     return A.feed_silences(feed, 60.0, blocks=blocks)
 
 
