@@ -74,16 +74,6 @@ def volume_value(p: dict[str, Column]) -> tuple[Column, Column]:
     return parsed, parsed.isNotNull()
 
 
-def price_field(v: Column) -> tuple[Column, Column]:
-    """Price from a JSON token: absent/null/""/"null" -> 0.0; must be finite."""
-    return price_value(token_parts(v))
-
-
-def volume_field(v: Column) -> tuple[Column, Column]:
-    """Volume from a JSON token: absent/null/""/"null" -> 0; truncated toward zero; 64-bit."""
-    return volume_value(token_parts(v))
-
-
 def stamp_field(text: Column) -> tuple[Column, Column]:
     """Wall clock (``TIMESTAMP_NTZ``) of a stamp string, strictly checked.
 

@@ -21,7 +21,6 @@ from tickbars import UTC8_OFFSET_MINUTES
 US_PER_MS = 1000
 US_PER_SECOND = 1_000_000
 US_PER_MINUTE = 60 * US_PER_SECOND
-MS_PER_MINUTE = 60_000
 
 _NTZ_EPOCH = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
 
@@ -67,11 +66,6 @@ def window_end_us(instant_us: Column, minutes: int | Column) -> Column:
     return instant_us - F.pmod(instant_us, length) + length
 
 
-def window_end_ms(instant_ms: Column, minutes: int | Column) -> Column:
-    length = (F.lit(minutes) if isinstance(minutes, int) else minutes).cast("bigint") * F.lit(MS_PER_MINUTE)
-    return instant_ms - F.pmod(instant_ms, length) + length
-
-
 def label_of_end_us(end_us: Column, offset_minutes: int = UTC8_OFFSET_MINUTES) -> Column:
     """Bar label: the window end shown as a wall clock."""
     return wall_of_instant_us(end_us, offset_minutes)

@@ -50,10 +50,6 @@ def _day_window_label(ntz: Column | str, offset_minutes: int = UTC8_OFFSET_MINUT
     return label_of_end_us(window_end_us(inst, 1440), offset_minutes)
 
 
-def _nulls_last_text(col: str) -> list[Column]:
-    return [F.col(col).asc_nulls_last()]
-
-
 # -- bar measures ----------------------------------------------------------------------------
 
 def vwap(bars: DataFrame) -> DataFrame:

@@ -49,12 +49,6 @@ CASCADE_LENGTHS = (15, 30, 60)
 ALL_LENGTHS = (1, 5, 15, 30, 60)
 AMOUNT_TYPE = "decimal(24,6)"
 
-# Internal bar state: what a finished bar needs plus what exact merging needs.
-_STATE = (
-    "exchange", "code", "frequence", "end_us", "open", "high", "low", "close",
-    "volume", "amount_dec", "amount_dbl", "amount_bad", "open_seq", "close_seq",
-)
-
 
 def check_lengths(lengths: Sequence[int] | None) -> tuple[int, ...]:
     """Validate a list of window lengths in whole minutes."""

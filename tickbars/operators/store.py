@@ -21,10 +21,6 @@ LABEL_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
 MEASURES = ("open", "high", "low", "close", "volume", "amount")
 
 
-def _null_safe_key(cols) -> Column:
-    return F.struct(*[F.col(c) for c in cols])
-
-
 def dedupe(store: DataFrame) -> DataFrame:
     """One document per natural key: the latest write (largest timestamp, then doc_id).
 
