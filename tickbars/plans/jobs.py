@@ -62,13 +62,24 @@ def _write_quarantine(decoded: DataFrame, path: str) -> None:
     rejects_of(decoded).write.mode("overwrite").parquet(path)
 
 
+def decoded_for_jobs(feed: DataFrame) -> DataFrame:
+    """The decoded feed, persisted for its two consumers (ticks and quarantine).
+
+    Message bodies dominate a feed's size and only rejects need them, so the
+    cached copy keeps the body of rejected rows only.
+    """
+    decoded = decode_feed(feed)
+    slim = decoded.withColumn("value", F.when(F.col("reason").isNotNull(), F.col("value")))
+    return slim.persist(StorageLevel.MEMORY_AND_DISK)
+
+
 def tick_ingest(spark: SparkSession, feed_path: str, out: Outputs) -> DataFrame:
     """Decode the feed into a tick table and a quarantine table (each row in exactly one).
 
     The decoded feed is persisted so both writes share one scan; both writes
     overwrite, so a rerun on the same feed leaves the tables unchanged.
     """
-    decoded = decode_feed(read_feed(spark, feed_path)).persist(StorageLevel.MEMORY_AND_DISK)
+    decoded = decoded_for_jobs(read_feed(spark, feed_path))
     try:
         ticks_of(decoded).write.mode("overwrite").parquet(out.ticks)
         _write_quarantine(decoded, out.quarantine)
@@ -86,7 +97,7 @@ def subscribed(spark: SparkSession, decoded: DataFrame, catalog_path: str) -> Da
 def _backfill(spark: SparkSession, feed_path: str, catalog_path: str, out: Outputs,
               build: Callable[[DataFrame, int], DataFrame]) -> DataFrame:
     clock = job_clock_ms()
-    decoded = decode_feed(read_feed(spark, feed_path)).persist(StorageLevel.MEMORY_AND_DISK)
+    decoded = decoded_for_jobs(read_feed(spark, feed_path))
     try:
         _write_quarantine(decoded, out.quarantine)
         bars = build(subscribed(spark, decoded, catalog_path), clock)
@@ -104,7 +115,7 @@ def backfill_bars(spark: SparkSession, feed_path: str, catalog_path: str, out: O
 
 def backfill_bars_late_rule(spark: SparkSession, feed_path: str, catalog_path: str, out: Outputs) -> DataFrame:
     """The bars the live job would have emitted: late ticks dropped per window."""
-    blocks = plan_blocks(read_feed(spark, feed_path), "seq")
+    blocks = plan_blocks(read_feed(spark, feed_path, spread=False), "seq")
     return _backfill(spark, feed_path, catalog_path, out,
                      lambda ticks, clock: late_rule_all_interval_bars(ticks, clock_ms=clock, blocks=blocks))
 

@@ -223,7 +223,7 @@ def true_vs_cascade_candles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _blocks(spark: SparkSession, data_dir: str):
     """Seq blocks planned from a plain scan of the feed's ``seq`` column."""
-    return plan_blocks(read_feed(spark, table_path(data_dir, "tick_feed")), "seq")
+    return plan_blocks(read_feed(spark, table_path(data_dir, "tick_feed"), spread=False), "seq")
 
 
 def late_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -341,7 +341,7 @@ def decode_error_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def feed_silences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Periods of more than a minute with no delivery."""
     feed = inputs.feed(spark, data_dir)
-    raw = read_feed(spark, table_path(data_dir, "tick_feed"))
+    raw = read_feed(spark, table_path(data_dir, "tick_feed"), spread=False)
     blocks = plan_blocks(raw.select(F.unix_micros("received_at").alias("_us")), "_us")
     return A.feed_silences(feed, 60.0, blocks=blocks)
 

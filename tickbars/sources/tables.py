@@ -65,13 +65,22 @@ def _read(spark: SparkSession, path: str, schema: T.StructType, streaming: bool,
 
 
 def read_feed(spark: SparkSession, path: str, streaming: bool = False,
-              max_files_per_trigger: int | None = None) -> DataFrame:
+              max_files_per_trigger: int | None = None, spread: bool = True) -> DataFrame:
     """The raw tick feed: ``seq, value, routing_key, redelivered, received_at``.
 
     ``seq`` is the arrival position given by the source (larger is later);
     ``value`` is the message body exactly as delivered.
+
+    Decoding is CPU-bound, so a batch scan with fewer splits than the cluster
+    has cores (a feed stored as a few large row groups) is spread over all of
+    them with ``spread``.  A large feed has plenty of splits and is read as it is.
     """
-    return _read(spark, path, FEED_SCHEMA, streaming, max_files_per_trigger)
+    df = _read(spark, path, FEED_SCHEMA, streaming, max_files_per_trigger)
+    if spread and not streaming:
+        cores = spark.sparkContext.defaultParallelism
+        if df.rdd.getNumPartitions() < cores:
+            df = df.repartition(cores)
+    return df
 
 
 def read_catalog(spark: SparkSession, path: str) -> DataFrame:
