@@ -235,3 +235,18 @@ def test_gap_filled(spark, folder, ticks):
            for r in Q.bars_gap_filled(spark, folder).collect()}
     assert got.keys() == expected.keys()
     assert all(close(got[k][0], expected[k][0]) and got[k][2:] == expected[k][2:] for k in got)
+
+
+def test_bar_coverage(spark, folder, ticks):
+    counts = Counter()
+    for (e, c, _f, lab), _b in brute.tick_bars(ticks, 1).items():
+        if _trading_minute(lab):
+            day_end = lab.replace(hour=8, minute=0, second=0, microsecond=0)
+            if lab > day_end:
+                day_end += dt.timedelta(days=1)
+            counts[(e, c, day_end)] += 1
+    got = {(r["exchange"], r["code"], r["datetime"]): (r["bars"], r["trading_minutes"], r["coverage"])
+           for r in Q.bar_coverage(spark, folder).collect()}
+    assert got.keys() == counts.keys()
+    for k, n in counts.items():
+        assert got[k][0] == n and got[k][1] == 615 and close(got[k][2], n / 615)

@@ -488,3 +488,29 @@ def return_correlation(rets: DataFrame, min_pairs: int = 30, max_series: int = 4
     ib = index.select(F.col("_i").alias("b"), F.col("exchange").alias("exchange_b"), F.col("code").alias("code_b"))
     return good.join(F.broadcast(ia), "a").join(F.broadcast(ib), "b").select(
         "exchange_a", "code_a", "exchange_b", "code_b", F.col("n").cast("bigint").alias("n"), corr.alias("corr"))
+
+
+def _trading_minutes_per_day() -> int:
+    total = 0
+    for lo, hi in TRADING_MINUTES:
+        hi_us = 24 * 3600 * US_PER_SECOND if hi == "24:00" else time_us(hi)
+        total += (hi_us - time_us(lo)) // US_PER_MINUTE
+    return total
+
+
+def bar_coverage(bars1: DataFrame, offset_minutes: int = UTC8_OFFSET_MINUTES) -> DataFrame:
+    """Share of a 1440-minute window's trading minutes that have a 1-minute bar, per series.
+
+    A completeness check of the bar job: a liquid contract should cover most
+    trading minutes, and a sudden drop points at a feed or subscription gap.
+    Bars outside trading minutes are not counted.
+    """
+    start_of_day = F.pmod(_label_us() - F.lit(US_PER_MINUTE), F.lit(DAY_US))
+    per_day = _trading_minutes_per_day()
+    d = bars1.where(_in_trading_minute(start_of_day)).select(
+        *SERIES, _day_window_label("datetime", offset_minutes).alias("datetime"))
+    return d.groupBy(*SERIES, "datetime").agg(F.count(F.lit(1)).alias("bars")).select(
+        *SERIES, "datetime", "bars",
+        F.lit(per_day).cast("bigint").alias("trading_minutes"),
+        (F.col("bars") / F.lit(float(per_day))).alias("coverage"),
+    )

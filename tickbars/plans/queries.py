@@ -453,3 +453,8 @@ def bar_store_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bar store with freshly built bars merged in by natural key."""
     return J.bar_store_upsert(spark, table_path(data_dir, "bar_store"), table_path(data_dir, "tick_feed"),
                               table_path(data_dir, "instrument_catalog"), _outputs(spark, "bar_store_upsert"))
+
+
+def bar_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of each trading day's trading minutes covered by a one-minute bar, per series."""
+    return A.bar_coverage(bars_1m(spark, data_dir))
