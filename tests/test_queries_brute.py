@@ -250,3 +250,24 @@ def test_bar_coverage(spark, folder, ticks):
     assert got.keys() == counts.keys()
     for k, n in counts.items():
         assert got[k][0] == n and got[k][1] == 615 and close(got[k][2], n / 615)
+
+
+def test_backfill_late_rule(spark, folder, ticks, universe):
+    subscribed = [t for t in ticks if t["routing_key"] in universe]
+    wm = None
+    kept = {1: [], 5: []}
+    for t in subscribed:
+        for n in (1, 5):
+            size = n * 60_000_000
+            end_ms = (t["instant_us"] - t["instant_us"] % size + size) // 1000
+            if wm is None or wm < end_ms - 1:
+                kept[n].append(t)
+        wm = t["timestamp"] if wm is None else max(wm, t["timestamp"])
+    expected = dict(brute.tick_bars(kept[1], 1))
+    b5 = brute.tick_bars(kept[5], 5)
+    expected.update(b5)
+    for n in (15, 30, 60):
+        expected.update(brute.cascade(b5, n))
+    from tests.helpers import assert_bars_equal
+
+    assert_bars_equal(Q.backfill_bars_late_rule(spark, folder).collect(), expected)
