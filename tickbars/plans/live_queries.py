@@ -34,6 +34,10 @@ def _replay(spark: SparkSession, data_dir: str, name: str,
     return out, source, slice_feed(inputs.feed(spark, data_dir), slices)
 
 
+def _session(spark: SparkSession, chained: bool = False) -> SparkSession:
+    return L.stream_session(spark, chained=chained)
+
+
 def _run_slices(slices, source, run) -> None:
     for part in slices:
         land(part, source)
@@ -44,9 +48,10 @@ def stream_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """1 and 5-minute bars emitted once each, when the zero-delay watermark passes their end."""
     out, source, slices = _replay(spark, data_dir, "stream_bars")
     checkpoint = os.path.join(out.root, "checkpoint")
+    session = _session(spark)
 
     def run():
-        ticks = L.live_ticks(L.feed_stream(spark, source))
+        ticks = L.live_ticks(L.feed_stream(session, source))
         L.run_available(L.live_bars(ticks), checkpoint, L._batch_writer(out.bars))
 
     _run_slices(slices, source, run)
@@ -65,9 +70,10 @@ def stream_bars_updating(spark: SparkSession, data_dir: str) -> DataFrame:
     """Latest version of every 1 and 5-minute bar, each late tick correcting its bars."""
     out, source, slices = _replay(spark, data_dir, "stream_bars_updating")
     checkpoint = os.path.join(out.root, "checkpoint")
+    session = _session(spark)
 
     def run():
-        ticks = L.live_ticks(L.feed_stream(spark, source))
+        ticks = L.live_ticks(L.feed_stream(session, source))
         L.run_available(L.updating_bars(ticks), checkpoint, L.upsert_writer(out.bars, out.staging, BAR_KEY),
                         output_mode="update")
 
@@ -79,9 +85,10 @@ def stream_bars_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """As the updating stream, stopped after every slice and restarted from its checkpoint."""
     out, source, slices = _replay(spark, data_dir, "stream_bars_restart")
     checkpoint = os.path.join(out.root, "checkpoint")
+    session = _session(spark)
     for part in slices:
         land(part, source)
-        ticks = L.live_ticks(L.feed_stream(spark, source))
+        ticks = L.live_ticks(L.feed_stream(session, source))
         L.run_available(L.updating_bars(ticks), checkpoint, L.upsert_writer(out.bars, out.staging, BAR_KEY),
                         output_mode="update")
     return spark.read.parquet(out.bars).select(*B.BAR_COLUMNS)
@@ -91,9 +98,10 @@ def stream_tick_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tick and quarantine tables filled from the feed stream, resumed after each slice."""
     out, source, slices = _replay(spark, data_dir, "stream_tick_ingest")
     checkpoint = os.path.join(out.root, "checkpoint")
+    session = _session(spark)
     for part in slices:
         land(part, source)
-        decoded = decode_feed(L.feed_stream(spark, source))
+        decoded = decode_feed(L.feed_stream(session, source))
         L.run_available(decoded, checkpoint, L.ingest_writer(out.ticks, out.quarantine))
     return L.read_batches(spark, out.ticks, L.TICK_SCHEMA + ", batch bigint")
 
@@ -102,9 +110,10 @@ def stream_instrument_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running tick count, volume and last price per series from the feed stream."""
     out, source, slices = _replay(spark, data_dir, "stream_instrument_totals")
     checkpoint = os.path.join(out.root, "checkpoint")
+    session = _session(spark)
 
     def run():
-        ticks = L.live_ticks(L.feed_stream(spark, source))
+        ticks = L.live_ticks(L.feed_stream(session, source))
         L.run_available(L.instrument_totals(ticks), checkpoint,
                         L.upsert_writer(out.store, out.staging, ("exchange", "code"), partition_by=None),
                         output_mode="update")
@@ -118,10 +127,11 @@ def stream_catalog_subscribe(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream ticks kept when their routing key is listed in the catalog read at stream start."""
     out, source, slices = _replay(spark, data_dir, "stream_catalog_subscribe")
     checkpoint = os.path.join(out.root, "checkpoint")
-    universe = L.catalog_universe(spark, table_path(data_dir, "instrument_catalog"))
+    session = _session(spark)
+    universe = L.catalog_universe(session, table_path(data_dir, "instrument_catalog"))
 
     def run():
-        ticks = L.live_ticks(L.feed_stream(spark, source), universe)
+        ticks = L.live_ticks(L.feed_stream(session, source), universe)
         L.run_available(ticks.select("seq", "exchange", "code", "datetime", "timestamp", "price", "volume"),
                         checkpoint, L._batch_writer(out.ticks))
 
@@ -134,10 +144,11 @@ def stream_late_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ticks the live stream drops as late, per interval and minute."""
     out, source, slices = _replay(spark, data_dir, "stream_late_monitor")
     checkpoint = os.path.join(out.root, "checkpoint")
+    session = _session(spark)
     marks = os.path.join(out.root, "watermarks")
 
     def run():
-        ticks = L.live_ticks(L.feed_stream(spark, source))
+        ticks = L.live_ticks(L.feed_stream(session, source))
         L.run_available(ticks, checkpoint, L.late_monitor_writer(out.bars, marks))
 
     _run_slices(slices, source, run)
@@ -166,8 +177,7 @@ def live_bar_service(spark: SparkSession, data_dir: str) -> DataFrame:
         finally:
             rows.unpersist()
 
-    session = spark.newSession()
-    session.conf.set("spark.sql.exchange.reuse", "false")
+    session = _session(spark, chained=True)
     universe = L.catalog_universe(session, catalog)
 
     def run():

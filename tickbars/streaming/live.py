@@ -187,12 +187,28 @@ def upsert_writer(path: str, staging: str, keys: Sequence[str],
     return write
 
 
+def stream_session(spark: SparkSession, state_partitions: int | None = None,
+                   chained: bool = False) -> SparkSession:
+    """A session for one stream, sharing the cluster but not the caller's SQL settings.
+
+    State partitions are fixed by a stream's first checkpoint, so they are set
+    here: by default one per core of the cluster.  ``chained`` turns exchange
+    reuse off, which chained aggregations in one query need to emit their
+    longer windows.
+    """
+    session = spark.newSession()
+    parts = state_partitions or spark.sparkContext.defaultParallelism
+    session.conf.set("spark.sql.shuffle.partitions", str(parts))
+    if chained:
+        session.conf.set("spark.sql.exchange.reuse", "false")
+    return session
+
+
 def start_cascade(spark: SparkSession, feed_path: str, checkpoint: str, sink: str,
                   max_files_per_trigger: int | None = None, delay: str = "0 seconds",
-                  catalog_path: str | None = None) -> None:
+                  catalog_path: str | None = None, state_partitions: int | None = None) -> None:
     """Run the five-series live stream until the available feed is consumed."""
-    session = spark.newSession()
-    session.conf.set("spark.sql.exchange.reuse", "false")
+    session = stream_session(spark, state_partitions, chained=True)
     universe = catalog_universe(session, catalog_path) if catalog_path else None
     ticks = live_ticks(feed_stream(session, feed_path, max_files_per_trigger), universe)
     run_available(live_cascade(ticks, delay), checkpoint, _batch_writer(sink))
@@ -281,5 +297,5 @@ def late_monitor_writer(path: str, wm_path: str, lengths: Sequence[int] = B.BASE
 __all__ = [
     "BAR_SCHEMA", "TICK_SCHEMA", "catalog_universe", "feed_stream", "ingest_writer", "instrument_totals",
     "late_monitor_writer", "live_bars", "live_cascade", "live_ticks", "read_batches", "run_available",
-    "start_cascade", "updating_bars", "upsert_writer",
+    "start_cascade", "stream_session", "updating_bars", "upsert_writer",
 ]
