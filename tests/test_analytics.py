@@ -156,3 +156,31 @@ def test_gap_filled_and_correlation_laws(data):
     corr = A.return_correlation(A.returns(B.build_bars(ticks, (5,))), 30).collect()
     assert corr and all(-1.0 <= r["corr"] <= 1.0 and r["n"] >= 30 for r in corr)
     assert all((r["exchange_a"], r["code_a"]) < (r["exchange_b"], r["code_b"]) for r in corr)
+
+
+def test_return_correlation_matches_pairwise_numpy(data):
+    import numpy as np
+
+    _, ticks, _ = data
+    rets = A.returns(B.build_bars(ticks, (5,))).cache()
+    rows = [r for r in rets.collect()
+            if r["exchange"] is not None and r["code"] is not None and r["log_return"] is not None]
+    series = defaultdict(dict)
+    for r in rows:
+        series[(r["exchange"], r["code"])][r["datetime"]] = r["log_return"]
+    keys = sorted(series)
+    expected = {}
+    for i, a in enumerate(keys):
+        for b in keys[i + 1:]:
+            shared = sorted(set(series[a]) & set(series[b]))
+            if len(shared) < 30:
+                continue
+            x = np.array([series[a][t] for t in shared])
+            y = np.array([series[b][t] for t in shared])
+            if np.var(x) <= 0 or np.var(y) <= 0:
+                continue
+            expected[(*a, *b)] = (len(shared), float(np.corrcoef(x, y)[0, 1]))
+    got = {(r["exchange_a"], r["code_a"], r["exchange_b"], r["code_b"]): (r["n"], r["corr"])
+           for r in A.return_correlation(rets, 30).collect()}
+    assert got.keys() == expected.keys()
+    assert all(got[k][0] == expected[k][0] and abs(got[k][1] - expected[k][1]) < 1e-9 for k in got)
