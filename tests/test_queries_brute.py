@@ -1,6 +1,7 @@
 """Named queries over the sf0.01 tables against plain-Python versions of their definitions."""
 
 import datetime as dt
+import re
 import math
 import unicodedata
 from collections import Counter, defaultdict
@@ -271,3 +272,34 @@ def test_backfill_late_rule(spark, folder, ticks, universe):
     from tests.helpers import assert_bars_equal
 
     assert_bars_equal(Q.backfill_bars_late_rule(spark, folder).collect(), expected)
+
+
+def test_catalog_info_decode(spark, folder):
+    import json
+
+    def text(obj, k):
+        v = obj.get(k)
+        return v if isinstance(v, str) else None
+
+    expected = {}
+    for r in brute.read_rows(table_path(folder, "instrument_catalog")):
+        try:
+            obj = json.loads(r["info"])
+        except (ValueError, TypeError):
+            obj = None
+        if not isinstance(obj, dict):
+            expected[r["key"]] = (None,) * 7
+            continue
+        mult = obj.get("multiplier")
+        mult = mult if isinstance(mult, int) and not isinstance(mult, bool) and -2**31 <= mult < 2**31 else None
+        tick = obj.get("price_tick")
+        tick = float(tick) if isinstance(tick, (int, float)) and not isinstance(tick, bool) else None
+        exp = text(obj, "expire_date")
+        try:
+            exp = dt.date.fromisoformat(exp) if exp and re.fullmatch(r"[0-9]{4}-[0-9]{2}-[0-9]{2}", exp) else None
+        except ValueError:
+            exp = None
+        expected[r["key"]] = (text(obj, "name"), text(obj, "venue"), text(obj, "product"), mult, tick, exp,
+                              text(obj, "status"))
+    got = {r["key"]: tuple(r[1:]) for r in Q.catalog_info_decode(spark, folder).collect()}
+    assert got == expected
