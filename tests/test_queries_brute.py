@@ -1,8 +1,8 @@
 """Named queries over the sf0.01 tables against plain-Python versions of their definitions."""
 
 import datetime as dt
-import re
 import math
+import re
 import unicodedata
 from collections import Counter, defaultdict
 
@@ -303,3 +303,37 @@ def test_catalog_info_decode(spark, folder):
                               text(obj, "status"))
     got = {r["key"]: tuple(r[1:]) for r in Q.catalog_info_decode(spark, folder).collect()}
     assert got == expected
+
+
+def test_simple_groupings(spark, folder, ticks):
+    keys = Counter((t["exchange"], t["code"]) for t in ticks)
+    got = {(r["exchange"], r["code"]): (r["series_key"], r["ticks"]) for r in Q.instrument_keys(spark, folder).collect()}
+    assert got == {k: (None if None in k else f"{k[0]}_{k[1]}", n) for k, n in keys.items()}
+    rate = defaultdict(lambda: [0, 0])
+    for t in ticks:
+        m = t["datetime"].replace(second=0, microsecond=0)
+        rate[(t["exchange"], m)][0] += 1
+        rate[(t["exchange"], m)][1] += t["volume"]
+    got = {(r["exchange"], r["minute"]): [r["ticks"], r["volume"]] for r in Q.tick_rate_per_minute(spark, folder).collect()}
+    assert got == dict(rate)
+    hours = defaultdict(set)
+    for t in ticks:
+        if t["exchange"] is not None and t["code"] is not None:
+            hours[t["datetime"].replace(minute=0, second=0, microsecond=0)].add((t["exchange"], t["code"]))
+    got = {r["hour"]: r["series_approx"] for r in Q.instrument_count_approx(spark, folder).collect()}
+    assert got.keys() == hours.keys()
+    assert all(abs(got[h] - len(s)) <= max(0.05 * len(s), 0.5) for h, s in hours.items())
+
+
+def test_most_active(spark, folder, ticks):
+    hourly = brute.tick_bars(ticks, 60)
+    by_label = defaultdict(list)
+    for (e, c, _f, lab), b in hourly.items():
+        by_label[lab].append((e, c, b["volume"]))
+    expected = {}
+    for lab, rows in by_label.items():
+        rows.sort(key=lambda x: (-x[2], x[0] is None, x[0] or "", x[1] is None, x[1] or ""))
+        for i, (e, c, v) in enumerate(rows[:5]):
+            expected[(lab, i + 1)] = (e, c, v)
+    got = {(r["datetime"], r["rank"]): (r["exchange"], r["code"], r["volume"]) for r in Q.most_active(spark, folder).collect()}
+    assert got == expected
