@@ -337,3 +337,34 @@ def test_most_active(spark, folder, ticks):
             expected[(lab, i + 1)] = (e, c, v)
     got = {(r["datetime"], r["rank"]): (r["exchange"], r["code"], r["volume"]) for r in Q.most_active(spark, folder).collect()}
     assert got == expected
+
+
+def test_vwap_profile_and_latency(spark, folder, ticks):
+    bars1 = brute.tick_bars(ticks, 1)
+    got = {(r["exchange"], r["code"], r["datetime"]): (r["volume"], r["vwap"]) for r in Q.vwap_bars(spark, folder).collect()}
+    assert got.keys() == {(e, c, lab) for (e, c, _f, lab) in bars1}
+    for (e, c, _f, lab), b in bars1.items():
+        v, w = got[(e, c, lab)]
+        assert v == b["volume"]
+        assert (w is None) if b["volume"] == 0 else close(w, b["amount"] / b["volume"])
+    prof = defaultdict(lambda: [0, 0])
+    for t in ticks:
+        prof[(t["exchange"], t["code"], _day_label(t), t["price"])][0] += t["volume"]
+        prof[(t["exchange"], t["code"], _day_label(t), t["price"])][1] += 1
+    got = {(r["exchange"], r["code"], r["datetime"], r["price"]): [r["volume"], r["ticks"]]
+           for r in Q.volume_profile(spark, folder).collect()}
+    assert got == dict(prof)
+    lat = defaultdict(list)
+    for t in ticks:
+        received_ms = (t["received_at"] - dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)) // dt.timedelta(milliseconds=1)
+        lat[(t["exchange"], t["datetime"].replace(minute=0, second=0, microsecond=0))].append(received_ms - t["timestamp"])
+    got = {(r["exchange"], r["hour"]): r for r in Q.feed_latency_quantiles(spark, folder).collect()}
+    assert got.keys() == lat.keys()
+    for k, values in lat.items():
+        values.sort()
+        n = len(values)
+        assert got[k]["n"] == n
+        for q, col in ((0.5, "p50"), (0.9, "p90"), (0.99, "p99")):
+            lo_rank = values.index(got[k][col]) + 1
+            hi_rank = n - values[::-1].index(got[k][col])
+            assert hi_rank >= math.floor(q * n - 0.01 * n) and lo_rank <= math.ceil(q * n + 0.01 * n)
