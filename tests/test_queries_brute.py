@@ -368,3 +368,55 @@ def test_vwap_profile_and_latency(spark, folder, ticks):
             lo_rank = values.index(got[k][col]) + 1
             hi_rank = n - values[::-1].index(got[k][col])
             assert hi_rank >= math.floor(q * n - 0.01 * n) and lo_rank <= math.ceil(q * n + 0.01 * n)
+
+
+def test_spreads_rollups_and_cascade_differences(spark, folder, ticks):
+    bars1 = brute.tick_bars(ticks, 1)
+    by = defaultdict(dict)
+    for (e, c, _f, lab), b in bars1.items():
+        if e is None or c is None:
+            continue
+        m = re.match(r"^([^\W\d_]+)\d", c)
+        if m:
+            by[(e, m.group(1), lab)][c] = b["close"]
+    expected = {}
+    for (e, p, lab), closes in by.items():
+        codes = sorted(closes)
+        for i, near in enumerate(codes):
+            for far in codes[i + 1:]:
+                expected[(e, near, far, lab)] = closes[near] - closes[far]
+    got = {(r["exchange"], r["near_code"], r["far_code"], r["datetime"]): r["spread"]
+           for r in Q.calendar_spreads(spark, folder).collect()}
+    assert got.keys() == expected.keys()
+    assert all(close(got[k], expected[k]) for k in got)
+
+    # Roll-up from finished one-minute bars: earliest/latest bar by label.
+    rolled = {}
+    for n in (5, 15, 30, 60):
+        groups = defaultdict(list)
+        for (e, c, _f, lab), b in bars1.items():
+            end_us = (lab - brute.EPOCH) // dt.timedelta(microseconds=1) - brute.OFFSET_US
+            start = end_us - 60_000_000
+            size = n * 60_000_000
+            groups[(e, c, n, brute.label(start - start % size + size))].append((lab, b))
+        for k, items in groups.items():
+            items.sort(key=lambda x: x[0])
+            rolled[k] = dict(open=items[0][1]["open"], close=items[-1][1]["close"],
+                             high=max(b["high"] for _, b in items), low=min(b["low"] for _, b in items),
+                             volume=sum(b["volume"] for _, b in items), amount=sum(b["amount"] for _, b in items))
+    from tests.helpers import assert_bars_equal
+
+    assert_bars_equal(Q.bars_from_1m(spark, folder).collect(), rolled)
+
+    b5 = brute.tick_bars(ticks, 5)
+    differs = {}
+    for n in (15, 30, 60):
+        cas = brute.cascade(b5, n)
+        tru = brute.tick_bars(ticks, n)
+        for k, c in cas.items():
+            t = tru[k]
+            differs[k] = (c["open"] != t["open"] or c["high"] != t["high"] or c["low"] != t["low"]
+                          or abs(c["amount"] - t["amount"]) > 1e-9 * max(abs(c["amount"]), abs(t["amount"])))
+    got = {(r["exchange"], r["code"], r["frequence"], r["datetime"]): r["differs"]
+           for r in Q.true_vs_cascade_candles(spark, folder).collect()}
+    assert got == differs
