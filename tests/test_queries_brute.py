@@ -420,3 +420,30 @@ def test_spreads_rollups_and_cascade_differences(spark, folder, ticks):
     got = {(r["exchange"], r["code"], r["frequence"], r["datetime"]): r["differs"]
            for r in Q.true_vs_cascade_candles(spark, folder).collect()}
     assert got == differs
+
+
+def _five_series(rows):
+    bars = dict(brute.tick_bars(rows, 1))
+    b5 = brute.tick_bars(rows, 5)
+    bars.update(b5)
+    for n in (15, 30, 60):
+        bars.update(brute.cascade(b5, n))
+    return bars
+
+
+def _in_session(w):
+    t = w - w.replace(hour=0, minute=0, second=0, microsecond=0)
+    h = dt.timedelta
+    return (h(hours=9) < t < h(hours=11, minutes=30) or h(hours=13) < t < h(hours=15, minutes=15)
+            or h(hours=21) < t < h(hours=23, minutes=59, seconds=59) or h(0) < t < h(hours=2, minutes=30))
+
+
+def test_trading_hours_and_deduplicated_series(spark, folder, ticks):
+    from tests.helpers import assert_bars_equal
+
+    assert_bars_equal(Q.bars_trading_hours(spark, folder).collect(),
+                      _five_series([t for t in ticks if _in_session(t["datetime"])]))
+    first = {}
+    for t in ticks:
+        first.setdefault(t["value"], t)
+    assert_bars_equal(Q.bars_deduplicated(spark, folder).collect(), _five_series(list(first.values())))
