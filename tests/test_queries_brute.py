@@ -447,3 +447,23 @@ def test_trading_hours_and_deduplicated_series(spark, folder, ticks):
     for t in ticks:
         first.setdefault(t["value"], t)
     assert_bars_equal(Q.bars_deduplicated(spark, folder).collect(), _five_series(list(first.values())))
+
+
+def test_time_normalize_and_late_summary(spark, folder, decoded, ticks):
+    expected = {d["seq"]: (d["wall"], d["instant_us"], d["timestamp"])
+                for d in decoded if d["reason"] != "not_json" and d.get("wall") is not None}
+    got = {r["seq"]: (r["datetime"], r["instant_us"], r["timestamp"]) for r in Q.tick_time_normalize(spark, folder).collect()}
+    assert got == expected
+    wm = None
+    summary = defaultdict(lambda: [0, 0])
+    for t in ticks:
+        for n in (1, 5):
+            size = n * 60_000_000
+            end_ms = (t["instant_us"] - t["instant_us"] % size + size) // 1000
+            if wm is not None and wm >= end_ms - 1:
+                key = (n, t["datetime"].replace(minute=0, second=0, microsecond=0))
+                summary[key][0] += 1
+                summary[key][1] += t["volume"]
+        wm = t["timestamp"] if wm is None else max(wm, t["timestamp"])
+    got = {(r["frequence"], r["hour"]): [r["late"], r["late_volume"]] for r in Q.late_tick_summary_query(spark, folder).collect()}
+    assert got == dict(summary)
