@@ -467,3 +467,13 @@ def test_time_normalize_and_late_summary(spark, folder, decoded, ticks):
         wm = t["timestamp"] if wm is None else max(wm, t["timestamp"])
     got = {(r["frequence"], r["hour"]): [r["late"], r["late_volume"]] for r in Q.late_tick_summary_query(spark, folder).collect()}
     assert got == dict(summary)
+
+
+def test_backfill_and_ingest(spark, folder, decoded, ticks, universe):
+    from tests.helpers import assert_bars_equal
+
+    assert_bars_equal(Q.backfill_bars(spark, folder).collect(),
+                      _five_series([t for t in ticks if t["routing_key"] in universe]))
+    got = {r["seq"]: (r["exchange"], r["code"], r["datetime"], r["timestamp"], r["volume"])
+           for r in Q.tick_ingest(spark, folder).collect()}
+    assert got == {t["seq"]: (t["exchange"], t["code"], t["datetime"], t["timestamp"], t["volume"]) for t in ticks}
