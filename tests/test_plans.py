@@ -24,3 +24,11 @@ def test_feed_scan_reads_only_needed_columns(spark):
     df = Q.bars_5m(spark, data_dir("sf0.01"))
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "ReadSchema: struct<seq:bigint,value:string>" in plan
+
+
+def test_dedupe_shuffles_body_digests_not_bodies(spark):
+    plan = _plan(Q.tick_dedupe(spark, data_dir("sf0.01")))
+    assert "sha2(" in plan
+    exchanges = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
+    assert exchanges and all("value" not in line for line in exchanges)
+    assert "partial_min_by" in plan
