@@ -113,3 +113,29 @@ def test_instrument_totals_stream(spark, folder):
     got = {(r["exchange"], r["code"]): (r["ticks"], r["volume"], r["last_price"])
            for r in spark.read.parquet(table).collect()}
     assert got == {("SHFE", "rb2010"): (9, 25, 3430.0), ("DCE", "m2009"): (1, 10, 2750.0)}
+
+
+def test_registered_streams_equal_batch(spark):
+    from tests.conftest import data_dir
+    from tickbars.plans import live_queries as LQ
+    from tickbars.plans import queries as Q
+
+    folder = data_dir("sf0.001")
+    assert sorted(map(tuple, LQ.stream_tick_ingest(spark, folder).collect())) == \
+        sorted(map(tuple, Q.tick_decode(spark, folder).collect()))
+    assert sorted(map(tuple, LQ.stream_catalog_subscribe(spark, folder).collect())) == \
+        sorted(map(tuple, Q.subscribed_ticks(spark, folder).collect()))
+    totals = {(r["exchange"], r["code"]): (r["ticks"], r["volume"], r["last_price"])
+              for r in LQ.stream_instrument_totals(spark, folder).collect()}
+    ticks = Q.tick_decode(spark, folder).collect()
+    expected = {}
+    for t in sorted(ticks, key=lambda t: t["seq"]):
+        n, v, _ = expected.get((t["exchange"], t["code"]), (0, 0, None))
+        expected[(t["exchange"], t["code"])] = (n + 1, v + t["volume"], t["price"])
+    assert totals == expected
+    batch = {(r["exchange"], r["code"], r["frequence"], r["datetime"]): tuple(r[4:10])
+             for r in Q.bars_1m(spark, folder).unionByName(Q.bars_5m(spark, folder)).collect()}
+    restarted = {(r["exchange"], r["code"], r["frequence"], r["datetime"]): tuple(r[4:10])
+                 for r in LQ.stream_bars_restart(spark, folder).collect()}
+    assert restarted.keys() == batch.keys()
+    assert all(restarted[k][:5] == batch[k][:5] for k in batch)
