@@ -102,7 +102,8 @@ def frequent_pre_tokens(documents: DataFrame, pattern: re.Pattern, entries: int
                 if len(seen) > 8 * entries:
                     seen = Counter(dict(seen.most_common(2 * entries)))
         top = [(t, n) for t, n in seen.most_common(entries) if n > 1 and len(t) <= MAX_ENTRY_CHARS]
-        yield pd.DataFrame(top, columns=["pre_token", "n"])
+        if top:
+            yield pd.DataFrame(top, columns=["pre_token", "n"])
 
     totals = documents.select(text_col).mapInPandas(count, "pre_token string, n long").groupBy("pre_token").agg(F.sum("n").alias("n"))
     return [r["pre_token"] for r in totals.orderBy(F.desc("n"), "pre_token").limit(entries).collect()]
