@@ -28,17 +28,18 @@ def cell_counts(df: DataFrame, cells: int, cells_of: Callable[[Iterator[pd.DataF
                 cell, n = np.unique(found, return_counts=True)
                 sums[cell] += n
         if sums.any():
-            yield pd.DataFrame({"block": range(BLOCKS), "sums": [s.tobytes() for s in np.split(sums, BLOCKS)]})
+            small = sums.astype(np.min_scalar_type(sums.max()))
+            yield pd.DataFrame({"block": range(BLOCKS), "width": small.itemsize, "sums": [s.tobytes() for s in np.split(small, BLOCKS)]})
 
     def add(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         total: dict[int, np.ndarray] = {}
         for part in parts:
-            for block, sums in zip(part["block"], part["sums"]):
-                total[block] = total.get(block, 0) + np.frombuffer(sums, np.int64)
+            for block, size, sums in zip(part["block"], part["width"], part["sums"]):
+                total[block] = total.get(block, 0) + np.frombuffer(sums, f"u{size}").astype(np.int64)
         if total:
-            yield pd.DataFrame({"block": list(total), "sums": [s.tobytes() for s in total.values()]})
+            yield pd.DataFrame({"block": list(total), "width": 8, "sums": [s.tobytes() for s in total.values()]})
 
-    schema = "block int, sums binary"
+    schema = "block int, width int, sums binary"
     out = np.zeros((BLOCKS, width), np.int64)
     for r in df.mapInPandas(count, schema).repartition(BLOCKS, "block").mapInPandas(add, schema).toLocalIterator():
         out[r["block"]] = np.frombuffer(r["sums"], np.int64)

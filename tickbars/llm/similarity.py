@@ -40,7 +40,7 @@ from tickbars.llm.tables import read_table, stored
 SHINGLE_WORDS = 5
 #: Jaccard threshold in percent.
 THRESHOLD = 75
-COUNT_CELLS = 1 << 20
+COUNT_CELLS = 1 << 22
 CACHED_WORDS = 500_000
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
@@ -186,8 +186,11 @@ def near_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col: str
 
     heads = groups.select(F.col("prefix_key").alias("grp"), "set_key", "n")
     named_as = lambda x: heads.select(F.col("grp").alias(f"g{x}"), F.col("set_key").alias(x), F.col("n").alias(f"n{x}"))
-    stars = postings.select(F.col("grp").alias("ga"), F.explode(F.array("low", "high")).alias("gb")).where("ga <> gb").distinct() \
-        .join(named_as("a"), "ga").join(named_as("b"), "gb").where(may_be_similar(F.col("na"), F.col("nb"))).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+    ends = F.explode(F.when(F.col("grp") == F.col("low"), F.array()).when(F.col("grp") == F.col("high"), F.array("low")).otherwise(F.array("low", "high")))
+    # what these pairs share is counted on some of their shingles only; step 2 takes the pairs that this leaves out
+    stars = postings.select(F.col("grp").alias("ga"), ends.alias("gb")).groupBy("ga", "gb").agg(F.count("*").alias("shared")) \
+        .join(named_as("a"), "ga").join(named_as("b"), "gb").where(may_be_similar(F.col("na"), F.col("nb")) & overlap_within_reach(F.col("shared"), F.col("na"), F.col("nb"))) \
+        .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
     inside = members.join(groups.select("prefix_key", F.col("set_key").alias("head")), "prefix_key").where("set_key <> head").select(F.least("set_key", "head").alias("a"), F.greatest("set_key", "head").alias("b"))
     links = stored(verified(stars.union(inside), named, texts), "links-found")
 
