@@ -34,7 +34,7 @@ from tickbars.llm.cells import cell_counts
 from tickbars.llm.tables import read_table, stored
 
 #: The token after a text's last word; no word contains it.
-END = "\n"
+END = b"\n"
 
 CONTEXT_WORDS = 32
 DISHES = 4096
@@ -45,9 +45,9 @@ FREQUENT_WORDS = 131_072
 BUFFERED_WORDS = 400_000
 
 
-def tokens(text: str | None) -> list[str]:
+def tokens(text: str | None) -> list[bytes]:
     """Lower-case words (A-Z only) between ASCII white space, which is what bytes are lowered and split by, and the end."""
-    return [*map(bytes.decode, (text or "").encode().lower().split()), END]
+    return [*(text or "").encode().lower().split(), END]
 
 
 def seated(rng: np.random.Generator, customers: np.ndarray, opening: np.ndarray, discount: float) -> np.ndarray:
@@ -98,39 +98,37 @@ def context_probabilities(counts: np.ndarray, root: np.ndarray, discount: float
     return mean
 
 
-class Contexts:
-    """Dishes of a text's tokens, and the cells of the context restaurants they are served in.
+def context_cells(dishes: np.ndarray) -> np.ndarray:
+    """The cells of the context restaurants in which a text's tokens are served.
 
     Dish 0 is the end of a text, the last dish every word without one of its own.
     The first ``CONTEXT_WORDS`` dishes are also the context words; the end before
     the text stands for those that are missing at its start.
     """
+    at = np.flatnonzero(dishes < CONTEXT_WORDS)
+    seen = np.concatenate([[0, 0], dishes[at]])
+    before = np.searchsorted(at, np.arange(len(dishes)))
+    return (seen[before] * CONTEXT_WORDS + seen[before + 1]) * DISHES + dishes
 
-    def __init__(self, frequent: list[str]):
-        words = [END, *(w for w in frequent if w != END)][: DISHES - 1]
-        self.dish = {w: i for i, w in enumerate(words)}
 
-    def cells(self, text: list[str]) -> np.ndarray:
-        dishes = np.fromiter(map(self.dish.get, text, repeat(DISHES - 1)), np.int64, len(text))
-        at = np.flatnonzero(dishes < CONTEXT_WORDS)
-        seen = np.concatenate([[0, 0], dishes[at]])
-        before = np.searchsorted(at, np.arange(len(dishes)))
-        return (seen[before] * CONTEXT_WORDS + seen[before + 1]) * DISHES + dishes
+def numbers(text: str | None, number: dict[bytes, int], other: int) -> np.ndarray:
+    found = tokens(text)
+    return np.fromiter(map(number.get, found, repeat(other)), np.int64, len(found))
 
 
 def word_counts(documents: DataFrame) -> DataFrame:
     """``word, c`` over rows of ``text, held_out``: every word of the texts, counted in those not held out."""
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        seen: Counter[str] = Counter()
+        seen: Counter[bytes] = Counter()
         for batch in batches:
             for text, held_out in zip(batch["text"], batch["held_out"]):
                 seen.update(dict.fromkeys(tokens(text), 0) if held_out else tokens(text))
                 if len(seen) > BUFFERED_WORDS:
-                    yield pd.DataFrame({"word": list(seen), "c": list(seen.values())})
+                    yield pd.DataFrame({"word": [w.decode() for w in seen], "c": list(seen.values())})
                     seen = Counter()
         if seen:
-            yield pd.DataFrame({"word": list(seen), "c": list(seen.values())})
+            yield pd.DataFrame({"word": [w.decode() for w in seen], "c": list(seen.values())})
 
     return documents.select("text", "held_out").mapInPandas(count, "word string, c long").groupBy("word").agg(F.sum("c").alias("c"))
 
@@ -154,45 +152,45 @@ def score_texts(documents: DataFrame, held_out: Column, id_col: str = "doc_id",
     unknown = (STRENGTH + discount * v) / (n + STRENGTH)
     vocabulary = words.select("word", "c", F.log10(F.col("c") + 0.1).alias("log_c"), F.log10(
         F.when(F.col("c") > 0, (F.col("c") - discount) / (n + STRENGTH)).otherwise(unknown)).alias("log_root"))
-    frequent = {r["word"]: (r["c"] > 0, r["log_c"], r["log_root"]) for r in vocabulary.orderBy(F.desc("c"), "word").limit(FREQUENT_WORDS).toLocalIterator()}
+    top = vocabulary.orderBy(F.col("word") != END.decode(), F.desc("c"), "word").limit(FREQUENT_WORDS).toPandas()
+    frequent = {w.encode(): i for i, w in enumerate(top["word"])}
+    known = top["c"].to_numpy() > 0
+    own = min(DISHES - 1, max(1, int(known.sum())))
 
-    contexts = Contexts([w for w, (known, _, _) in frequent.items() if known])
     root = np.zeros(DISHES)
-    for word, dish in contexts.dish.items():
-        root[dish] = 10 ** frequent[word][2] if word in frequent else unknown
+    root[:min(own, len(top))] = 10 ** top["log_root"].to_numpy()[:own]
     root[-1] = max(1 - root.sum(), unknown)
     root /= root.sum()
+    log_other = float(np.log10(root[-1]))
+    dishes = dict(list(frequent.items())[:own])
 
     def cells(batches: Iterator[pd.DataFrame]) -> Iterator[np.ndarray]:
         for batch in batches:
             if len(batch):
-                yield np.concatenate([contexts.cells(tokens(t)) for t in batch["text"]])
+                yield np.concatenate([context_cells(numbers(t, dishes, DISHES - 1)) for t in batch["text"]])
 
     shape = (CONTEXT_WORDS, CONTEXT_WORDS, DISHES)
     served = cell_counts(texts.where(~F.col("held_out")).select("text"), int(np.prod(shape)), cells)
-    log_served = np.log10(context_probabilities(served.reshape(shape), root)).ravel()
-    shared = documents.sparkSession.sparkContext.broadcast((frequent, contexts, log_served))
-    log_other = float(np.log10(root[-1]))
+    # in a small vocabulary some dishes have no word and no probability
+    log_served = np.log10(np.maximum(context_probabilities(served.reshape(shape), root), 1e-30)).ravel()
+    # one more entry, which the number -1 picks, for words that are joined later
+    entry = lambda column: np.append(column, 0.0)
+    log_c, log_root = entry(top["log_c"]), entry(np.where(np.arange(len(top)) < own, 0.0, top["log_root"] - log_other))
+    shared = documents.sparkSession.sparkContext.broadcast((frequent, np.append(known, False), log_c, log_root, log_served))
 
     def split(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         """One row without a word for each text, with what its frequent words add up to, and one for each other word."""
-        frequent, contexts, log_served = shared.value
+        frequent, known, log_c, log_root, log_served = shared.value
         for batch in batches:
             sums, others = [], []
             for row, text in zip(batch["row"], batch["text"]):
-                found = tokens(text)
-                log_p = float(log_served[contexts.cells(found)].sum(dtype=np.float64))
-                n_known, log_c = 0, 0.0
-                for word, times in Counter(found).items():
-                    if known := frequent.get(word):
-                        n_known += times * known[0]
-                        log_c += times * known[1]
-                        if word not in contexts.dish:
-                            log_p += times * (known[2] - log_other)
-                    else:
-                        others.append((row, word, times))
-                sums.append((row, None, len(found), n_known, log_c, log_p))
-            yield pd.DataFrame(sums + [(*x, 0, 0.0, 0.0) for x in others], columns=["row", "word", "n", "n_known", "log_c", "log_p"])
+                found = numbers(text, frequent, -1)
+                served = log_served[context_cells(np.where((found >= 0) & (found < own), found, DISHES - 1))]
+                sums.append((row, None, len(found), int(known[found].sum()), log_c[found].sum(), served.sum(dtype=np.float64) + log_root[found].sum()))
+                if (rare := np.flatnonzero(found < 0)).size:
+                    words = tokens(text)
+                    others += [(row, word.decode(), n, 0, 0.0, 0.0) for word, n in Counter([words[i] for i in rare.tolist()]).items()]
+            yield pd.DataFrame(sums + others, columns=["row", "word", "n", "n_known", "log_c", "log_p"])
 
     parts = stored(texts.select("row", "text").mapInPandas(split, "row long, word string, n long, n_known long, log_c double, log_p double"), "text-words")
     rare = parts.where("word is not null").select("row", "word", "n").join(vocabulary, "word").select(
