@@ -5,13 +5,15 @@ and two sets can only reach the threshold if their prefixes, about a quarter of
 each, share a shingle.  Documents with the same prefix and size form one group,
 and only groups are compared:
 
-1. each shared prefix shingle links its groups to the first and last of them,
+1. each shared prefix shingle links its groups to a few of them, its pivots,
    and each group's members to its first; these pairs are verified, which already
    connects sets of copies with as many pairs as members;
 2. groups that are not wholly in one component yet are paired through the
-   shingles they share.  How many prefix shingles two groups share bounds their
-   sets' overlap; pairs that can still reach the threshold are expanded to their
-   members and verified.
+   shingles they share.  All that two sets have in common stands, in the global
+   order, from their first common shingle on; only if both have enough left from
+   there are they expanded to their members and verified.  For the smaller set
+   that first shingle is among its first seventh, so texts that share a common
+   passage but differ elsewhere do not meet.
 
 Pairs inside one component need no check, as the result is the components, so a
 group of copies never turns into all of its pairs and no link is lost.
@@ -43,6 +45,8 @@ THRESHOLD = 75
 COUNT_CELLS = 1 << 22
 CACHED_WORDS = 500_000
 MIX = np.uint64(0x9E3779B97F4A7C15)
+#: Each picks a pivot among the groups that share a shingle: the one whose key is nearest to it bit by bit.
+PIVOTS = [(k * int(MIX) + 2**63) % 2**64 - 2**63 for k in range(8)]
 
 
 class WordHashes(dict):
@@ -152,6 +156,11 @@ def may_be_similar(n: Column, m: Column) -> Column:
     return 100 * F.least(n, m) >= THRESHOLD * F.greatest(n, m)
 
 
+def least_overlap(n: Column, m: Column) -> Column:
+    """Shingles that similar sets of ``n`` and ``m`` have in common at least."""
+    return F.ceil(F.lit(THRESHOLD) * (n + m) / (100 + THRESHOLD))
+
+
 def overlap_within_reach(shared: Column, n: Column, m: Column) -> Column:
     """Whether sets of ``n`` and ``m`` shingles can be similar if their prefixes share ``shared``.
 
@@ -180,15 +189,15 @@ def near_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col: str
     # one row of each group brings its prefix along
     carried = named.select("id", "set_key", "prefix").join(groups, ["id", "set_key"]).dropDuplicates(["id", "set_key"])
     by_shingle = Window.partitionBy("shingle")
-    postings = stored(
-        carried.select(F.explode("prefix").alias("shingle"), F.col("prefix_key").alias("grp"))
-        .withColumns({"low": F.min("grp").over(by_shingle), "high": F.max("grp").over(by_shingle)}).where("low < high"), "shared-shingles")
+    shared = stored(
+        carried.select(F.posexplode("prefix").alias("place", "shingle"), F.col("prefix_key").alias("grp"))
+        .withColumns({"low": F.min("grp").over(by_shingle), "high": F.max("grp").over(by_shingle)}).where("low < high").drop("low", "high"), "shared-shingles")
 
     heads = groups.select(F.col("prefix_key").alias("grp"), "set_key", "n")
     named_as = lambda x: heads.select(F.col("grp").alias(f"g{x}"), F.col("set_key").alias(x), F.col("n").alias(f"n{x}"))
-    ends = F.explode(F.when(F.col("grp") == F.col("low"), F.array()).when(F.col("grp") == F.col("high"), F.array("low")).otherwise(F.array("low", "high")))
+    pivots = shared.select("shingle", F.col("grp").alias("ga"), F.array_distinct(F.array(*[F.min(F.col("grp").bitwiseXOR(F.lit(p))).over(by_shingle).bitwiseXOR(F.lit(p)) for p in PIVOTS])).alias("pivots"))
     # what these pairs share is counted on some of their shingles only; step 2 takes the pairs that this leaves out
-    stars = postings.select(F.col("grp").alias("ga"), ends.alias("gb")).groupBy("ga", "gb").agg(F.count("*").alias("shared")) \
+    stars = pivots.select("ga", F.explode("pivots").alias("gb")).where("ga <> gb").groupBy("ga", "gb").agg(F.count("*").alias("shared")) \
         .join(named_as("a"), "ga").join(named_as("b"), "gb").where(may_be_similar(F.col("na"), F.col("nb")) & overlap_within_reach(F.col("shared"), F.col("na"), F.col("nb"))) \
         .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
     inside = members.join(groups.select("prefix_key", F.col("set_key").alias("head")), "prefix_key").where("set_key <> head").select(F.least("set_key", "head").alias("a"), F.greatest("set_key", "head").alias("b"))
@@ -197,12 +206,14 @@ def near_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col: str
     labels = stored(members.join(connected_components(links).withColumnRenamed("node", "set_key"), "set_key", "left")
                     .select("set_key", "prefix_key", "n", F.coalesce("component", "set_key").alias("component")), "first-components")
     spread = labels.groupBy(F.col("prefix_key").alias("grp"), "n").agg(F.min("component").alias("c0"), F.max("component").alias("c1"))
-    open_postings = postings.select("shingle", "grp").join(spread, "grp") \
+    open_postings = shared.join(spread, "grp") \
         .withColumns({"low": F.min("c0").over(by_shingle), "high": F.max("c1").over(by_shingle)}).where("low < high").drop("low", "high")
-    other = open_postings.select("shingle", *[F.col(c).alias(f"{c}_b") for c in ("grp", "n", "c0", "c1")])
-    apart = (F.least("c0", "c0_b") < F.greatest("c1", "c1_b")) & (F.col("grp") < F.col("grp_b"))
-    group_pairs = open_postings.join(other, "shingle").where(apart & may_be_similar(F.col("n"), F.col("n_b"))) \
-        .groupBy("grp", "grp_b", "n", "n_b").agg(F.count("*").alias("shared")).where(overlap_within_reach(F.col("shared"), F.col("n"), F.col("n_b"))).select("grp", "grp_b")
+    larger = open_postings.select("shingle", *[F.col(c).alias(f"{c}_b") for c in ("place", "grp", "n", "c0", "c1")])
+    smaller = open_postings.where(F.col("n") - F.col("place") >= least_overlap(F.col("n"), F.col("n")))
+    apart = F.least("c0", "c0_b") < F.greatest("c1", "c1_b")
+    in_order = (F.col("n") < F.col("n_b")) | ((F.col("n") == F.col("n_b")) & (F.col("grp") < F.col("grp_b")))
+    enough = F.least(F.col("n") - F.col("place"), F.col("n_b") - F.col("place_b")) >= least_overlap(F.col("n"), F.col("n_b"))
+    group_pairs = smaller.join(larger, "shingle").where(apart & in_order & enough & may_be_similar(F.col("n"), F.col("n_b"))).select("grp", "grp_b").distinct()
     mixed = spread.where("c0 < c1").select("grp", F.col("grp").alias("grp_b"))
     member = lambda group, key, component: labels.select(F.col("prefix_key").alias(group), F.col("set_key").alias(key), F.col("component").alias(component))
     rest = group_pairs.union(mixed).join(member("grp", "a", "ca"), "grp").join(member("grp_b", "b", "cb"), "grp_b").where("ca <> cb") \
