@@ -69,28 +69,23 @@ def test_table_sink_rerun_replaces_rows(f1_bars, spark):
 class FailingPublisher:
     """Made up for the test: refuses every message for one topic."""
 
-    def __init__(self, folder):
-        self.inner = D.FolderPublisher(folder)
-
     def send(self, topic, key, value):
         if topic == "real_min30":
             raise OSError("broker refused the message")
-        self.inner.send(topic, key, value)
 
     def close(self):
-        self.inner.close()
+        pass
 
 
 def test_message_sink_fails_or_logs(f1_bars):
-    folder = tempfile.mkdtemp(prefix="msgs-")
     with pytest.raises(Exception):
-        D.publish(D.to_messages(f1_bars), lambda: FailingPublisher(folder)).collect()
-    counts = D.publish(D.to_messages(f1_bars), lambda: FailingPublisher(folder), log_only=True).groupBy().sum().first()
+        D.publish(D.to_messages(f1_bars), FailingPublisher).collect()
+    counts = D.publish(D.to_messages(f1_bars), FailingPublisher, log_only=True).groupBy().sum().first()
     assert counts[0] == 17 and counts[1] == 2
 
 
 def test_message_sink_holds_each_bar(f1_bars, spark):
-    out = J.Outputs(tempfile.mkdtemp(prefix="msgsink-"))
+    out = J.Outputs("file://" + tempfile.mkdtemp(prefix="msgsink-"))
     held = J.bar_message_sink(f1_bars, out).collect()
     expected = D.to_messages(f1_bars).collect()
     assert sorted(map(tuple, held)) == sorted(map(tuple, expected))

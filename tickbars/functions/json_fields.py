@@ -11,11 +11,12 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # Shape of a tick stamp: whole seconds or exactly six fraction digits.
-STAMP_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{6})?$"
+STAMP_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{6})?\z"
 # A plain decimal number held in a JSON string: optional sign, digits, optional fraction.
-PLAIN_DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+PLAIN_DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 # Texts that count as "no value" for price and volume.
 EMPTY_TEXTS = ("", "null")
 
@@ -23,6 +24,27 @@ _NUMERIC_KINDS = ("TINYINT", "SMALLINT", "INT", "BIGINT", "FLOAT", "DOUBLE")
 _WIDE_DECIMAL = "decimal(38,18)"
 
 
+_END = "end"
+
+
+def sole_object(text: Column, schema: T.StructType) -> Column:
+    """``text`` parsed as the first element of an array that a marker element ends.
+
+    The parser alone stops after the first value of a text and ignores what
+    follows.  Within an array, anything after the object either breaks the array
+    or becomes an element of its own; ``is_sole_object`` tells.
+    """
+    name = schema.fields[0].name
+    # Strict JSON: Spark's parser accepts single-quoted strings unless told not to.
+    return F.from_json(F.concat(F.lit("["), text, F.lit(f',{{"{name}":"{_END}"}}]')), T.ArrayType(schema), {"allowSingleQuotes": "false"})
+
+
+def is_sole_object(text: Column, parsed: Column) -> Column:
+    """Whether ``text``, parsed by ``sole_object``, is exactly one JSON object."""
+    starts = F.ltrim(text, F.lit(" \t\r\n")).startswith("{")
+    return F.coalesce(starts & (F.size(parsed) == 2) & F.get(parsed, F.lit(0)).isNotNull(), F.lit(False))
+
+
 def token_parts(v: Column) -> dict[str, Column]:
     """What the value checks need from one ``VARIANT`` token, computed once per row.
 
@@ -66,8 +88,12 @@ def price_value(p: dict[str, Column]) -> tuple[Column, Column]:
 
 def volume_value(p: dict[str, Column]) -> tuple[Column, Column]:
     """Volume from token parts: empty -> 0; truncated toward zero; must fit in 64 bits."""
+    # the digits after the point are cut from the text, as a cast would round those beyond the type's scale
+    whole = F.regexp_replace(p["text"], r"\..*\z", "")
+    plain = p["kind"].isin("STRING", "NUMBER") & p["text"].rlike(PLAIN_DECIMAL_PATTERN)
     as_decimal = (
-        F.when(_plain_text(p), p["text"].try_cast(_WIDE_DECIMAL))
+        F.when(plain & whole.isin("", "+", "-"), F.lit(0))
+        .when(plain, whole.try_cast("decimal(38,0)"))
         .when(p["kind"] == F.lit("NUMBER"), p["number"])
     )
     parsed = F.when(_empty(p), F.lit(0).cast("bigint")).otherwise(as_decimal.try_cast("bigint"))

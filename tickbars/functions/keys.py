@@ -44,5 +44,5 @@ def series_key(exchange: Column | str, code: Column | str) -> Column:
 def product_of_code(code: Column | str) -> Column:
     """Letters before the first digit; null when there is no digit or no leading letter."""
     col = F.col(code) if isinstance(code, str) else code
-    letters = F.regexp_extract(col, r"^(\p{L}+)\p{N}", 1)
+    letters = F.regexp_extract(col, r"^(\p{L}+)[^\p{N}]*\p{N}", 1)
     return F.when(letters != F.lit(""), letters)

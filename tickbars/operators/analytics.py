@@ -8,12 +8,15 @@ history, let alone the whole feed, to one task.
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickbars import UTC8_OFFSET_MINUTES
 from tickbars.functions.keys import product_of_code
 from tickbars.functions.sessions import DEFAULT_SESSIONS, in_sessions, time_us
+from tickbars.functions.measures import total_volume
 from tickbars.functions.times import (
     US_PER_MINUTE,
     US_PER_SECOND,
@@ -318,7 +321,7 @@ def session_summary(ticks: DataFrame) -> DataFrame:
         F.max("price").alias("high"),
         F.min("price").alias("low"),
         F.max_by("price", "seq").alias("close"),
-        F.sum("volume").cast("bigint").alias("volume"),
+        total_volume().cast("bigint").alias("volume"),
         F.count(F.lit(1)).alias("ticks"),
     )
 
@@ -395,86 +398,55 @@ def feed_silences(feed: DataFrame, gap_seconds: float = 60.0, blocks=None) -> Da
 def tick_rate(ticks: DataFrame) -> DataFrame:
     """Ticks and volume per venue and wall-clock minute."""
     return ticks.groupBy("exchange", minute_floor("datetime").alias("minute")).agg(
-        F.count(F.lit(1)).alias("ticks"), F.sum("volume").cast("bigint").alias("volume"))
+        F.count(F.lit(1)).alias("ticks"), total_volume().cast("bigint").alias("volume"))
 
 
 def volume_profile(ticks: DataFrame, offset_minutes: int = UTC8_OFFSET_MINUTES) -> DataFrame:
     """Volume and tick count at each exact price per series and 1440-minute window."""
     return ticks.groupBy(*SERIES, _day_window_label("datetime", offset_minutes).alias("datetime"), "price").agg(
-        F.sum("volume").cast("bigint").alias("volume"), F.count(F.lit(1)).alias("ticks"))
-
-
-def _pair_sums(pdf_iter, n_series: int):
-    """Pairwise sums of paired returns over one partition (numpy Gram products).
-
-    Rows arrive sorted by datetime; a datetime cut by a batch boundary is held
-    back and completed with the next batch, so every pair is formed within
-    one datetime.  The partition's sums are emitted once, at its end.
-    """
-    import numpy as np
-    import pandas as pd
-
-    n = np.zeros((n_series, n_series))
-    sa = np.zeros((n_series, n_series))
-    saa = np.zeros((n_series, n_series))
-    sab = np.zeros((n_series, n_series))
-
-    def add(pdf):
-        times, t_idx = np.unique(pdf["_d"].to_numpy(), return_inverse=True)
-        x = np.zeros((len(times), n_series))
-        m = np.zeros((len(times), n_series))
-        s_idx = pdf["_i"].to_numpy()
-        x[t_idx, s_idx] = pdf["log_return"].to_numpy(dtype=float)
-        m[t_idx, s_idx] = 1.0
-        n[:] += m.T @ m
-        sa[:] += x.T @ m
-        saa[:] += (x * x).T @ m
-        sab[:] += x.T @ x
-
-    held = None
-    for pdf in pdf_iter:
-        if held is not None:
-            pdf = pd.concat([held, pdf], ignore_index=True)
-        if pdf.empty:
-            held = None
-            continue
-        last = pdf["_d"].iloc[-1]
-        tail = pdf["_d"] == last
-        held = pdf[tail]
-        if (~tail).any():
-            add(pdf[~tail])
-    if held is not None and not held.empty:
-        add(held)
-    a, b = np.nonzero(np.triu(n, k=1))
-    if len(a):
-        yield pd.DataFrame({
-            "a": a.astype("int64"), "b": b.astype("int64"), "n": n[a, b].astype("int64"),
-            "sa": sa[a, b], "sb": sa[b, a], "saa": saa[a, b], "sbb": saa[b, a], "sab": sab[a, b],
-        })
-
-
-def return_correlation(rets: DataFrame, min_pairs: int = 30, max_series: int = 4_000) -> DataFrame:
+        total_volume().cast("bigint").alias("volume"), F.count(F.lit(1)).alias("ticks"))
+
+
+def _pair_sums(cell: pd.DataFrame) -> pd.DataFrame:
+    """Sums over the shared datetimes of every pair of series of two blocks, as matrix products."""
+    times, t = np.unique(cell["t"].to_numpy(), return_inverse=True)
+    sides = []
+    for side in ("left", "right"):
+        rows = cell[side].to_numpy()
+        names, s = np.unique(cell["series"].to_numpy()[rows], return_inverse=True)
+        x, m = np.zeros((len(times), len(names))), np.zeros((len(times), len(names)))
+        x[t[rows], s] = cell["log_return"].to_numpy(dtype=float)[rows]
+        m[t[rows], s] = 1.0
+        sides.append((names, x, m))
+    (left, x, m), (right, y, k) = sides
+    n = m.T @ k
+    pairs = n > 0
+    if cell["same"].iloc[0]:
+        pairs &= left[:, None] < right[None, :]
+    a, b = np.nonzero(pairs)
+    sums = {"n": n, "sa": x.T @ k, "sb": m.T @ y, "saa": (x * x).T @ k, "sbb": m.T @ (y * y), "sab": x.T @ y}
+    return pd.DataFrame({"a": left[a], "b": right[b], **{c: v[a, b] for c, v in sums.items()}}).astype({"a": "int64", "b": "int64", "n": "int64"})
+
+
+def return_correlation(rets: DataFrame, min_pairs: int = 30, block_series: int = 256) -> DataFrame:
     """Pearson correlation of paired returns for every pair of series with enough shared bars.
 
-    Pairs are never materialised per datetime.  Returns are partitioned by
-    datetime; each task forms, with numpy, the pairwise sums (count, sums,
-    sums of squares and cross products) of the datetimes it holds, and one
-    aggregation adds those partial sums up per pair.  The series index is a
-    small table (one row per series); ``max_series`` bounds the per-task
-    matrices (four of ``max_series`` squared doubles).
+    Series are dealt into blocks of about ``block_series``.  Each task call takes
+    two blocks on one day and forms the pairwise sums of their series by matrix
+    products, so its memory depends on the block size only, and pairs are never
+    formed per datetime.  One aggregation adds the days up.
     """
     d = rets.where(F.col("exchange").isNotNull() & F.col("code").isNotNull() & F.col("log_return").isNotNull())
-    series = d.select("exchange", "code").distinct()
-    n_series = series.count()
-    if n_series > max_series:
-        raise ValueError(f"{n_series} series exceed the pairwise bound of {max_series}")
-    index = series.withColumn(
-        "_i", (F.row_number().over(Window.orderBy("exchange", "code")) - 1).cast("bigint"))
-    d = d.join(F.broadcast(index), ["exchange", "code"]).select(
-        wall_us("datetime").alias("_d"), "_i", "log_return")
-    d = d.repartition("_d").sortWithinPartitions("_d")
+    names = d.select("exchange", "code").distinct().withColumn("series", F.xxhash64("exchange", "code"))
+    blocks = max(1, -(-names.count() // block_series))
+    own = F.pmod(F.xxhash64("series"), F.lit(blocks))
+    rows = d.select(F.xxhash64("exchange", "code").alias("series"), wall_us("datetime").alias("t"), "log_return") \
+        .withColumns({"own": own, "other": F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))}) \
+        .withColumns({"i": F.least("own", "other"), "j": F.greatest("own", "other"), "day": F.floor(F.col("t") / DAY_US)}) \
+        .select("i", "j", "day", "series", "t", "log_return", (F.col("i") == F.col("j")).alias("same"),
+                (F.col("own") == F.col("i")).alias("left"), (F.col("own") == F.col("j")).alias("right"))
     schema = "a long, b long, n long, sa double, sb double, saa double, sbb double, sab double"
-    partial = d.mapInPandas(lambda it: _pair_sums(it, n_series), schema)
+    partial = rows.groupBy("i", "j", "day").applyInPandas(_pair_sums, schema)
     sums = partial.groupBy("a", "b").agg(*[F.sum(c).alias(c) for c in ("n", "sa", "sb", "saa", "sbb", "sab")])
     n = F.col("n").cast("double")
     var_a = n * F.col("saa") - F.col("sa") * F.col("sa")
@@ -484,10 +456,11 @@ def return_correlation(rets: DataFrame, min_pairs: int = 30, max_series: int = 4
     tol_b = F.lit(1e-12) * n * F.col("sbb")
     corr = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), cov / F.sqrt(var_a * var_b)))
     good = sums.where((F.col("n") >= min_pairs) & (var_a > tol_a) & (var_b > tol_b))
-    ia = index.select(F.col("_i").alias("a"), F.col("exchange").alias("exchange_a"), F.col("code").alias("code_a"))
-    ib = index.select(F.col("_i").alias("b"), F.col("exchange").alias("exchange_b"), F.col("code").alias("code_b"))
-    return good.join(F.broadcast(ia), "a").join(F.broadcast(ib), "b").select(
-        "exchange_a", "code_a", "exchange_b", "code_b", F.col("n").cast("bigint").alias("n"), corr.alias("corr"))
+    side = lambda x: names.select(F.col("series").alias(x), F.struct("exchange", "code").alias(f"name_{x}"))
+    named = good.join(side("a"), "a").join(side("b"), "b").select(F.least("name_a", "name_b").alias("first"), F.greatest("name_a", "name_b").alias("second"), "n", corr.alias("corr"))
+    return named.select(
+        F.col("first.exchange").alias("exchange_a"), F.col("first.code").alias("code_a"),
+        F.col("second.exchange").alias("exchange_b"), F.col("second.code").alias("code_b"), F.col("n").cast("bigint").alias("n"), "corr")
 
 
 def _trading_minutes_per_day() -> int:

@@ -31,6 +31,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickbars import UTC8_OFFSET_MINUTES
+from tickbars.functions.measures import AMOUNT_TYPE, exact_amount, fold_measures, total_volume
 from tickbars.functions.times import (
     US_PER_MINUTE,
     emission_ms,
@@ -47,7 +48,6 @@ SERIES = ("exchange", "code")
 BASE_LENGTHS = (1, 5)
 CASCADE_LENGTHS = (15, 30, 60)
 ALL_LENGTHS = (1, 5, 15, 30, 60)
-AMOUNT_TYPE = "decimal(24,6)"
 
 
 def check_lengths(lengths: Sequence[int] | None) -> tuple[int, ...]:
@@ -76,16 +76,8 @@ def fold_points(points: DataFrame) -> DataFrame:
 
 def _fold(points: DataFrame, keys: Sequence[str | Column]) -> DataFrame:
     """Fold points ``(price, volume, seq)`` into bar state per group."""
-    amount_dec = F.col("price").try_cast(AMOUNT_TYPE) * F.col("volume")
     return points.groupBy(*keys).agg(
-        F.min_by("price", "seq").alias("open"),
-        F.max("price").alias("high"),
-        F.min("price").alias("low"),
-        F.max_by("price", "seq").alias("close"),
-        F.sum("volume").alias("volume"),
-        F.try_sum(amount_dec).alias("amount_dec"),
-        F.sum(F.col("price") * F.col("volume")).alias("amount_dbl"),
-        F.count_if(amount_dec.isNull()).alias("amount_bad"),
+        *fold_measures("price", "seq"),
         F.min("seq").alias("open_seq"),
         F.max("seq").alias("close_seq"),
     )
@@ -172,7 +164,7 @@ def rollup_state(state: DataFrame, plan: dict[int, Sequence[int]]) -> DataFrame:
     point = F.col("end_us") - F.lit(1000)
     rows = state.select("*", point.alias("_t"), F.explode(_targets(plan)).alias("_len"))
     rows = rows.withColumn("_end", window_end_us(F.col("_t"), F.col("_len")))
-    close_amount = F.col("close").try_cast(AMOUNT_TYPE) * F.col("volume")
+    close_amount = exact_amount("close")
     return rows.groupBy(*SERIES, F.col("_len").alias("frequence"), F.col("_end").alias("end_us")).agg(
         F.min_by("open", "open_seq").alias("m_open"),
         F.max("high").alias("m_high"),
@@ -183,7 +175,7 @@ def rollup_state(state: DataFrame, plan: dict[int, Sequence[int]]) -> DataFrame:
         (F.sum("amount_bad") + F.count_if(F.col("amount_dec").isNull())).alias("m_amount_bad"),
         F.min("open_seq").alias("open_seq"),
         F.max("close_seq").alias("close_seq"),
-        F.sum("volume").alias("volume"),
+        total_volume().alias("volume"),
         F.min_by("close", "end_us").alias("c_open"),
         F.max("close").alias("c_high"),
         F.min("close").alias("c_low"),
@@ -325,7 +317,7 @@ def bars_from_finer(bars: DataFrame, lengths: Sequence[int] = (5, 15, 30, 60),
         F.max("high").alias("high"),
         F.min("low").alias("low"),
         F.max_by("close", "_end").alias("close"),
-        F.sum("volume").alias("volume"),
+        total_volume().alias("volume"),
         F.try_sum(F.col("amount").try_cast("decimal(38,10)")).alias("amount_dec"),
         F.sum("amount").alias("amount_dbl"),
         F.count_if(F.col("amount").try_cast("decimal(38,10)").isNull()).alias("amount_bad"),

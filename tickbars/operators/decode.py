@@ -19,19 +19,18 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tickbars import UTC8_OFFSET_MINUTES
-from tickbars.functions.json_fields import price_value, stamp_field, token_parts, volume_value
+from tickbars.functions.json_fields import is_sole_object, price_value, sole_object, stamp_field, token_parts, volume_value
 from tickbars.functions.times import epoch_ms_floor, instant_us_of_wall
 
 REASONS = ("not_json", "bad_datetime", "bad_price", "bad_volume")
 
 TICK_COLUMNS = ("seq", "exchange", "code", "datetime", "timestamp", "price", "volume")
 
-_CORRUPT = "_corrupt_record"
 MESSAGE_SCHEMA = T.StructType(
     [
         T.StructField("datetime", T.StringType()),
@@ -39,27 +38,8 @@ MESSAGE_SCHEMA = T.StructType(
         T.StructField("exchange", T.StringType()),
         T.StructField("last_price", T.VariantType()),
         T.StructField("volume", T.VariantType()),
-        T.StructField(_CORRUPT, T.StringType()),
     ]
 )
-# JSON white space around a body.
-_JSON_SPACE = " \t\r\n"
-
-
-def _object_shaped(value: Column) -> Column:
-    """The body starts with ``{`` and ends with ``}`` (outside white space).
-
-    The parser alone would accept trailing text after the first value.
-    """
-    bare = F.trim(value, F.lit(_JSON_SPACE))
-    return bare.startswith("{") & bare.endswith("}")
-
-
-def _message(value: Column) -> Column:
-    # Strict JSON: Spark's parser accepts single-quoted strings unless told not to.
-    options = {"columnNameOfCorruptRecord": _CORRUPT, "mode": "PERMISSIVE", "allowSingleQuotes": "false"}
-    return F.from_json(value, MESSAGE_SCHEMA, options)
-
 
 def decode_feed(feed: DataFrame, offset_minutes: int = UTC8_OFFSET_MINUTES) -> DataFrame:
     """Every feed row with its parsed tick fields and ``reason`` (null for ticks).
@@ -72,14 +52,14 @@ def decode_feed(feed: DataFrame, offset_minutes: int = UTC8_OFFSET_MINUTES) -> D
     read it.
     """
     feed_cols = [F.col(c) for c in feed.columns]
-    parsed = feed.select(*feed_cols, _message(F.col("value")).alias("_m"))
-    m = F.col("_m")
-    is_object = m.isNotNull() & m[_CORRUPT].isNull() & _object_shaped(F.col("value"))
+    parsed = feed.select(*feed_cols, sole_object(F.col("value"), MESSAGE_SCHEMA).alias("_m"))
+    m = F.get("_m", F.lit(0))
+    is_object = is_sole_object(F.col("value"), F.col("_m"))
     price_parts = token_parts(m["last_price"])
     volume_parts = token_parts(m["volume"])
     parts = parsed.select(
         *feed_cols,
-        F.coalesce(is_object, F.lit(False)).alias("is_object"),
+        is_object.alias("is_object"),
         m["datetime"].alias("_stamp"),
         m["symbol"].alias("_symbol"),
         m["exchange"].alias("_exchange"),

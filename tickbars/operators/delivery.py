@@ -179,29 +179,9 @@ class Publisher(Protocol):
     def close(self) -> None: ...
 
 
-class FolderPublisher:
-    """Writes messages as JSON lines into a shared folder, one file per batch.
-
-    A stand-in for a broker client in tests and dry runs: every call to
-    ``send`` becomes one line, so a retried task leaves identical copies,
-    just as a real at-least-once publisher would.
-    """
-
-    def __init__(self, folder: str):
-        self.folder = folder
-        self._lines: list[str] = []
-
-    def send(self, topic: str, key: str | None, value: str) -> None:
-        self._lines.append(json.dumps({"topic": topic, "key": key, "value": value}))
-
-    def close(self) -> None:
-        if not self._lines:
-            return
-        os.makedirs(self.folder, exist_ok=True)
-        name = os.path.join(self.folder, f"part-{uuid.uuid4().hex}.json")
-        with open(name, "w", encoding="utf-8") as fh:
-            fh.write("\n".join(self._lines) + "\n")
-        self._lines = []
+def write_messages(messages: DataFrame, folder: str) -> None:
+    """Append ``(topic, key, value)`` rows as JSON lines to a folder of the shared storage."""
+    messages.select("topic", "key", "value").write.mode("append").json(folder)
 
 
 def publish(messages: DataFrame, publisher_factory: Callable[[], Publisher],
@@ -241,12 +221,12 @@ def publish(messages: DataFrame, publisher_factory: Callable[[], Publisher],
 
 
 def read_folder_messages(spark: SparkSession, folder: str) -> DataFrame:
-    """What a ``FolderPublisher`` sink holds: ``topic, key, value``."""
+    """What a folder of messages holds: ``topic, key, value``."""
     return spark.read.schema("topic string, key string, value string").json(folder)
 
 
 __all__ = [
-    "DOCUMENT_COLUMNS", "FolderPublisher", "MESSAGE_KEYS", "NATURAL_KEY", "Publisher",
+    "DOCUMENT_COLUMNS", "MESSAGE_KEYS", "NATURAL_KEY", "Publisher",
     "BAR_PARTITIONS", "publish", "read_bar_table", "with_day", "read_folder_messages", "route", "to_documents", "to_messages",
-    "upsert_table", "write_bar_table",
+    "upsert_table", "write_bar_table", "write_messages",
 ]

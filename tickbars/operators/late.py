@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickbars import UTC8_OFFSET_MINUTES
+from tickbars.functions.measures import total_volume
 from tickbars.functions.times import US_PER_MINUTE, hour_floor, label_of_end_us, wall_us, window_end_us
 from tickbars.operators import bars as B
 from tickbars.operators.ordered import Blocks, with_prior_max
@@ -81,5 +82,5 @@ def late_tick_summary(ticks: DataFrame, lengths: Sequence[int] = B.BASE_LENGTHS,
     return d.groupBy(F.col("frequence").cast("int").alias("frequence"),
                      hour_floor("datetime").alias("hour")).agg(
         F.count(F.lit(1)).alias("late"),
-        F.sum("volume").cast("bigint").alias("late_volume"),
+        total_volume().cast("bigint").alias("late_volume"),
     )

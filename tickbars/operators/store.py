@@ -17,7 +17,7 @@ from tickbars.functions.times import US_PER_MINUTE, wall_us
 from tickbars.operators import bars as B
 from tickbars.operators.delivery import NATURAL_KEY, TOPIC_PREFIX
 
-LABEL_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+LABEL_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 MEASURES = ("open", "high", "low", "close", "volume", "amount")
 
 

@@ -18,12 +18,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tickbars.functions.json_fields import is_sole_object, sole_object
 from tickbars.functions.keys import code_of_key, part_count, series_key
 
-# Largest universe (rows) that is broadcast to the tick scan; beyond it the
-# semi-join shuffles both sides.
-BROADCAST_UNIVERSE_ROWS = 200_000
-
 
 def catalog_keys(catalog: DataFrame) -> DataFrame:
     """Distinct catalog keys exactly as stored; ``info`` is not read."""
@@ -59,29 +56,15 @@ def venue_code_conflicts(catalog: DataFrame) -> DataFrame:
     )
 
 
-def _small_enough(df: DataFrame, max_rows: int) -> bool:
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
-def subscribe(decoded: DataFrame, codes: DataFrame, key_col: str = "routing_key",
-              broadcast_max_rows: int = BROADCAST_UNIVERSE_ROWS) -> DataFrame:
-    """Rows whose routing key equals a listed code (left semi join).
-
-    ``codes`` must hold distinct codes in column ``code``.  The universe is
-    broadcast only after its row count is checked against the bound.
-    """
+def subscribe(decoded: DataFrame, codes: DataFrame, key_col: str = "routing_key") -> DataFrame:
+    """Rows whose routing key equals a listed code (left semi join); ``codes`` holds them in column ``code``."""
     right = codes.select(F.col("code").alias("_listed"))
-    if decoded.isStreaming or _small_enough(right, broadcast_max_rows):
-        right = F.broadcast(right)
     return decoded.join(right, decoded[key_col] == right["_listed"], "left_semi")
 
 
-def unsubscribed(decoded: DataFrame, codes: DataFrame, key_col: str = "routing_key",
-                 broadcast_max_rows: int = BROADCAST_UNIVERSE_ROWS) -> DataFrame:
-    """Rows whose routing key equals no listed code (left anti join, size-checked broadcast)."""
+def unsubscribed(decoded: DataFrame, codes: DataFrame, key_col: str = "routing_key") -> DataFrame:
+    """Rows whose routing key equals no listed code (left anti join)."""
     right = codes.select(F.col("code").alias("_listed"))
-    if decoded.isStreaming or _small_enough(right, broadcast_max_rows):
-        right = F.broadcast(right)
     return decoded.join(right, decoded[key_col] == right["_listed"], "left_anti")
 
 
@@ -126,11 +109,10 @@ def catalog_info(catalog: DataFrame) -> DataFrame:
     schema = T.StructType(
         [T.StructField(n, T.VariantType()) for n in
          ("name", "venue", "product", "multiplier", "price_tick", "expire_date", "status")]
-        + [T.StructField("_corrupt", T.StringType())]
     )
-    m = F.from_json(F.col("info"), schema, {"columnNameOfCorruptRecord": "_corrupt", "allowSingleQuotes": "false"})
-    bare = F.trim(F.col("info"), F.lit(" \t\r\n"))
-    obj = m.isNotNull() & m["_corrupt"].isNull() & bare.startswith("{") & bare.endswith("}")
+    parsed = sole_object(F.col("info"), schema)
+    m = F.get(parsed, F.lit(0))
+    obj = is_sole_object(F.col("info"), parsed)
 
     def typed(name: str, kinds: str, cast: str) -> Column:
         v = m[name]

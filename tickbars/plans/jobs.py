@@ -115,11 +115,19 @@ def backfill_bars(spark: SparkSession, feed_path: str, catalog_path: str, out: O
 
 def backfill_bars_late_rule(spark: SparkSession, feed_path: str, catalog_path: str, out: Outputs) -> DataFrame:
     """The bars the live job would have emitted: late ticks dropped per window."""
-    blocks = plan_blocks(read_feed(spark, feed_path, spread=False), "seq")
+    blocks = plan_blocks(read_feed(spark, feed_path), "seq")
     return _backfill(spark, feed_path, catalog_path, out,
                      lambda ticks, clock: late_rule_all_interval_bars(ticks, clock_ms=clock, blocks=blocks))
 
 
+def _send(messages: DataFrame, out: Outputs, publisher_factory: Callable[[], D.Publisher] | None, log_only: bool) -> None:
+    """Messages to the given client, or to the message folder of the job's outputs."""
+    if publisher_factory is None:
+        D.write_messages(messages, out.messages)
+    else:
+        D.publish(messages, publisher_factory, log_only).agg(F.sum("sent"), F.sum("failed")).collect()
+
+
 def bar_delivery(spark: SparkSession, feed_path: str, catalog_path: str, out: Outputs,
                  publisher_factory: Callable[[], D.Publisher] | None = None,
                  log_only: bool = False) -> DataFrame:
@@ -132,8 +140,7 @@ def bar_delivery(spark: SparkSession, feed_path: str, catalog_path: str, out: Ou
     decoded = decode_feed(read_feed(spark, feed_path))
     bars = B.all_interval_bars(subscribed(spark, decoded, catalog_path), clock_ms=clock).checkpoint(eager=True)
     D.write_bar_table(bars, out.bars, out.staging)
-    factory = publisher_factory or (lambda: D.FolderPublisher(out.messages))
-    D.publish(D.to_messages(bars), factory, log_only).agg(F.sum("sent"), F.sum("failed")).collect()
+    _send(D.to_messages(bars), out, publisher_factory, log_only)
     return D.read_bar_table(spark, out.bars)
 
 
@@ -146,9 +153,8 @@ def bar_table_sink(bars: DataFrame, out: Outputs) -> DataFrame:
 def bar_message_sink(bars: DataFrame, out: Outputs,
                      publisher_factory: Callable[[], D.Publisher] | None = None,
                      log_only: bool = False) -> DataFrame:
-    """Publish one message per bar and return what the folder sink holds."""
-    factory = publisher_factory or (lambda: D.FolderPublisher(out.messages))
-    D.publish(D.to_messages(bars), factory, log_only).agg(F.sum("sent"), F.sum("failed")).collect()
+    """Send one message per bar and return what the message folder holds."""
+    _send(D.to_messages(bars), out, publisher_factory, log_only)
     return D.read_folder_messages(bars.sparkSession, out.messages)
 
 

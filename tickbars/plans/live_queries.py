@@ -173,7 +173,8 @@ def live_bar_service(spark: SparkSession, data_dir: str) -> DataFrame:
                 return
             D.write_bar_table(rows, out.bars, out.staging)
             folder = os.path.join(out.messages, f"batch={batch_id}")
-            D.publish(D.to_messages(rows), lambda: D.FolderPublisher(folder)).agg(F.sum("sent")).collect()
+            # a batch that is delivered again replaces its own messages
+            D.to_messages(rows).write.mode("overwrite").json(folder)
         finally:
             rows.unpersist()
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickbars.functions.measures import total_volume
 from tickbars.functions.times import label_of_end_us
 from tickbars.operators import analytics as A
 from tickbars.operators import bars as B
@@ -116,7 +117,7 @@ def listing_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     ticks = inputs.ticks(spark, data_dir, "routing_key")
     per_key = ticks.groupBy("routing_key").agg(
         F.count(F.lit(1)).alias("ticks"),
-        F.sum("volume").alias("volume"),
+        total_volume().alias("volume"),
         F.min("datetime").alias("first_datetime"),
         F.max("datetime").alias("last_datetime"),
     )
@@ -223,7 +224,7 @@ def true_vs_cascade_candles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _blocks(spark: SparkSession, data_dir: str):
     """Seq blocks planned from a plain scan of the feed's ``seq`` column."""
-    return plan_blocks(read_feed(spark, table_path(data_dir, "tick_feed"), spread=False), "seq")
+    return plan_blocks(read_feed(spark, table_path(data_dir, "tick_feed")), "seq")
 
 
 def late_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -341,7 +342,7 @@ def decode_error_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def feed_silences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Periods of more than a minute with no delivery."""
     feed = inputs.feed(spark, data_dir)
-    raw = read_feed(spark, table_path(data_dir, "tick_feed"), spread=False)
+    raw = read_feed(spark, table_path(data_dir, "tick_feed"))
     blocks = plan_blocks(raw.select(F.unix_micros("received_at").alias("_us")), "_us")
     return A.feed_silences(feed, 60.0, blocks=blocks)
 

@@ -25,6 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickbars import UTC8_OFFSET_MINUTES
+from tickbars.functions.measures import fold_measures, total_volume
 from tickbars.functions.times import minute_floor, wall_of_instant_us
 from tickbars.operators import bars as B
 from tickbars.operators import delivery as D
@@ -49,38 +50,20 @@ def live_ticks(feed: DataFrame, universe: DataFrame | None = None) -> DataFrame:
     decoded = decode_feed(feed)
     ticks = ticks_of(decoded, "instant_us", "routing_key")
     if universe is not None:
-        ticks = ticks.join(F.broadcast(universe.select(F.col("code").alias("_listed"))),
+        ticks = ticks.join(universe.select(F.col("code").alias("_listed")),
                            F.col("routing_key") == F.col("_listed"), "left_semi")
     return event_time(ticks)
 
 
 def catalog_universe(spark: SparkSession, catalog_path: str) -> DataFrame:
-    """The listed codes, read once and held for the life of the stream (size-checked)."""
-    codes = U.universe(read_catalog(spark, catalog_path)).persist(StorageLevel.MEMORY_AND_DISK)
-    n = codes.count()
-    if n > U.BROADCAST_UNIVERSE_ROWS:
-        raise ValueError(f"universe of {n} codes is too large to hold beside the stream")
-    return codes
+    """The listed codes, read once and held for the life of the stream."""
+    return U.universe(read_catalog(spark, catalog_path)).persist(StorageLevel.MEMORY_AND_DISK)
 
 
 def _label(window_end: Column, offset_minutes: int) -> Column:
     return wall_of_instant_us(F.unix_micros(window_end), offset_minutes)
 
 
-def _bar_aggs(price: str, order: str) -> list[Column]:
-    amount_dec = F.col(price).try_cast(B.AMOUNT_TYPE) * F.col("volume")
-    return [
-        F.min_by(price, order).alias("open"),
-        F.max(price).alias("high"),
-        F.min(price).alias("low"),
-        F.max_by(price, order).alias("close"),
-        F.sum("volume").alias("volume"),
-        F.try_sum(amount_dec).alias("amount_dec"),
-        F.sum(F.col(price) * F.col("volume")).alias("amount_dbl"),
-        F.count_if(amount_dec.isNull()).alias("amount_bad"),
-    ]
-
-
 def _bars_out(df: DataFrame, minutes: int, offset_minutes: int) -> DataFrame:
     amount = F.when((F.col("amount_bad") == 0) & F.col("amount_dec").isNotNull(),
                     F.col("amount_dec").cast("double")).otherwise(F.col("amount_dbl"))
@@ -97,7 +80,7 @@ def _bars_out(df: DataFrame, minutes: int, offset_minutes: int) -> DataFrame:
 
 def tick_windows(ticks: DataFrame, minutes: int) -> DataFrame:
     """Streaming bars of one length, keyed by the event-time window (state rows keep ``window``)."""
-    return ticks.groupBy(*SERIES, F.window("event_time", f"{minutes} minutes")).agg(*_bar_aggs("price", "seq"))
+    return ticks.groupBy(*SERIES, F.window("event_time", f"{minutes} minutes")).agg(*fold_measures("price", "seq"))
 
 
 def live_bars(ticks: DataFrame, lengths: Sequence[int] = B.BASE_LENGTHS, delay: str = "0 seconds",
@@ -128,7 +111,7 @@ def live_cascade(ticks: DataFrame, delay: str = "0 seconds", source: int = 5,
     points = five_state.select(*SERIES, "window", "close", "volume",
                                F.unix_micros(F.col("window.end")).alias("_end"))
     for n in B.check_lengths(lengths):
-        rolled = points.groupBy(*SERIES, F.window("window", f"{n} minutes")).agg(*_bar_aggs("close", "_end"))
+        rolled = points.groupBy(*SERIES, F.window("window", f"{n} minutes")).agg(*fold_measures("close", "_end"))
         out = out.unionByName(_bars_out(rolled, n, offset_minutes))
     return out
 
@@ -248,7 +231,7 @@ def instrument_totals(ticks: DataFrame) -> DataFrame:
     """Running tick count, volume and last price/time (by seq) per series (update mode)."""
     return ticks.groupBy(*SERIES).agg(
         F.count(F.lit(1)).alias("ticks"),
-        F.sum("volume").cast("bigint").alias("volume"),
+        total_volume().cast("bigint").alias("volume"),
         F.max_by(F.struct("price", "timestamp"), "seq").alias("_last"),
     ).select(*SERIES, "ticks", "volume", F.col("_last.price").alias("last_price"),
              F.col("_last.timestamp").alias("last_timestamp"))
@@ -284,7 +267,7 @@ def late_monitor_writer(path: str, wm_path: str, lengths: Sequence[int] = B.BASE
                 for p in parts[1:]:
                     late = late.unionByName(p)
                 counts = late.groupBy("frequence", "minute").agg(F.count(F.lit(1)).alias("late"),
-                                                                  F.sum("volume").cast("bigint").alias("late_volume"))
+                                                                  total_volume().cast("bigint").alias("late_volume"))
                 counts.write.mode("overwrite").parquet(os.path.join(path, f"batch={batch_id}"))
             mx = rows.agg(F.max("timestamp").alias("max_ms")).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
             mx.write.mode("overwrite").parquet(os.path.join(wm_path, f"b={batch_id}"))
