@@ -376,7 +376,7 @@ def test_spreads_rollups_and_cascade_differences(spark, folder, ticks):
     for (e, c, _f, lab), b in bars1.items():
         if e is None or c is None:
             continue
-        m = re.match(r"^([^\W\d_]+)\d", c)
+        m = re.match(r"^([^\W\d_]+)\D*\d", c)
         if m:
             by[(e, m.group(1), lab)][c] = b["close"]
     expected = {}
