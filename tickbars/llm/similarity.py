@@ -59,8 +59,8 @@ class WordHashes(dict):
         return value
 
 
-def shingles(text: str | None, hashes: WordHashes) -> np.ndarray:
-    """Sorted distinct hashes of all five-word runs, or of the whole text if it has fewer words."""
+def word_runs(text: str | None, hashes: WordHashes) -> np.ndarray:
+    """Hashes of all five-word runs in order, or of the whole text if it has fewer words."""
     words = (text or "").encode().lower().split()
     if not words:
         return np.empty(0, np.uint64)
@@ -70,16 +70,22 @@ def shingles(text: str | None, hashes: WordHashes) -> np.ndarray:
     for k in range(size):
         runs = (runs ^ word[k:k + len(runs)]) * MIX
         runs ^= runs >> np.uint64(29)
-    return np.unique(runs)
+    return runs
+
+
+def shingles(text: str | None, hashes: WordHashes) -> np.ndarray:
+    """The text's shingle set: sorted and distinct."""
+    runs = np.sort(word_runs(text, hashes))
+    return runs[np.concatenate([[True], runs[1:] != runs[:-1]])] if len(runs) else runs
 
 
 def shingle_counts(texts: DataFrame) -> np.ndarray:
-    """How many of all texts' shingles fall into each of ``COUNT_CELLS`` cells."""
+    """How many of all texts' word runs fall into each of ``COUNT_CELLS`` cells."""
 
     def cells(batches: Iterator[pd.DataFrame]) -> Iterator[np.ndarray]:
         hashes = WordHashes()
         for batch in batches:
-            found = [shingles(t, hashes) for t in batch["text"]]
+            found = [word_runs(t, hashes) for t in batch["text"]]
             if found:
                 yield (np.concatenate(found) & np.uint64(COUNT_CELLS - 1)).astype(np.int64)
 
