@@ -17,7 +17,7 @@ from tickbars.llm.tables import read_table, stored
 
 MALE, FEMALE = r"(?:Mr|Herr|Monsieur|Señor)", r"(?:Mrs|Ms|Frau|Madame|Señora)"
 PERSON = rf"(?<=\b{MALE}\.? |\b{FEMALE}\.? )\p{{Lu}}\p{{Ll}}+"
-EMAIL = r"[\p{L}0-9._%+-]{1,64}+@[\p{L}0-9-]+(?:\.[\p{L}0-9-]+)+"
+EMAIL = r"(?<![\p{L}0-9._%+-])[\p{L}0-9._%+-]++@[\p{L}0-9-]+(?:\.[\p{L}0-9-]+)+"
 NUMBER = r"(?<![\p{L}0-9])\+?\(?[0-9](?:[ ().:/-]{0,2}[0-9]){8,18}(?![\p{L}0-9])"
 ADDRESS = r"(?<![\p{L}0-9.])(?:[0-9]{1,3}\.){3}[0-9]{1,3}(?![\p{L}0-9])"
 ENTITY = "|".join([EMAIL, ADDRESS, NUMBER, PERSON])
@@ -62,9 +62,10 @@ def replace_personal_data(documents: DataFrame, key: str, id_col: str = "doc_id"
     text = F.coalesce(F.col(text_col), F.lit(""))
     found = stored(documents.select(F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("id"), F.col(text_col).alias("text"),
                                     F.split(text, ENTITY, -1).alias("gaps"), F.regexp_extract_all(text, F.lit(ENTITY), F.lit(0)).alias("hits")), "personal-data")
-    before = F.get("gaps", F.col("place"))
-    gender = F.when(~F.col("hit").rlike(r"\A\p{L}+\z"), "").when(before.rlike(rf"{FEMALE}\.? \z"), "f").otherwise("m")
-    hits = found.select("row", "gaps", F.posexplode("hits").alias("place", "hit")).select("row", "place", F.col("hit"), gender.alias("gender"), F.lower("hit").alias("entity"))
+    # only the end of each gap, where a title may stand, goes along with its entity
+    ends = F.zip_with("hits", "gaps", lambda hit, gap: F.struct(hit.alias("hit"), F.right(gap, F.lit(12)).alias("before")))
+    gender = F.when(~F.col("hit").rlike(r"\A\p{L}+\z"), "").when(F.col("before").rlike(rf"{FEMALE}\.? \z"), "f").otherwise("m")
+    hits = found.select("row", F.posexplode(ends).alias("place", "found")).where("found.hit is not null").select("row", "place", "found.hit", "found.before").select("row", "place", "hit", gender.alias("gender"), F.lower("hit").alias("entity"))
     made = distinct_surrogates(hits.select("entity", "gender").distinct(), key)
     capital = F.when(F.col("hit").rlike(r"\A\p{Lu}"), F.concat(F.upper(F.substring("surrogate", 1, 1)), F.expr("substring(surrogate, 2)"))).otherwise(F.col("surrogate"))
     by_row = hits.join(made, ["entity", "gender"]).groupBy("row").agg(F.transform(F.array_sort(F.collect_list(F.struct("place", capital.alias("new")))), lambda x: x["new"]).alias("new"))
