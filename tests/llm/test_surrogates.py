@@ -15,3 +15,15 @@ def test_surrogates(spark):
     she, he = re.fullmatch(r"Mrs\. ([A-Z][a-z]+a) met Mr\. ([A-Z][a-z]+on)", got[2]["text"]).groups()
     assert she != he and got[3]["text"] == f"Mrs {she}"
     assert [got[i]["text"] for i in (4, 5, 6)] == [None, "", "clean text 12"]
+
+
+def test_surrogates_stay_distinct_where_a_form_is_used_up(spark):
+    """Every address of four single digits below is real, so none is free as a surrogate; one address has no Latin letter."""
+    addresses = [f"{n // 1000}.{n // 100 % 10}.{n // 10 % 10}.{n % 10}" for n in range(10_000)]
+    texts = [" and ".join(addresses), "例子@人名.公司", "ישראל@דואר.קום"]
+    got = {r["doc_id"]: r for r in replace_personal_data(documents(spark, texts), "k").collect()}
+    made = got[0]["text"].split(" and ")
+    assert got[0]["n_entities"] == 10_000 == len(set(made)) and not set(made) & set(addresses)
+    assert all(re.fullmatch(r"\d\.\d\.\d\.\d\d+", m) for m in made)
+    for i in (1, 2):
+        assert got[i]["text"] != texts[i] and [len(p) for p in re.split("[@.]", got[i]["text"])] == [len(p) for p in re.split("[@.]", texts[i])]

@@ -21,21 +21,26 @@ EMAIL = r"(?<![\p{L}0-9._%+-])[\p{L}0-9._%+-]++@[\p{L}0-9-]+(?:\.[\p{L}0-9-]+)+"
 NUMBER = r"(?<![\p{L}0-9])\+?\(?[0-9](?:[ ().:/-]{0,2}[0-9]){8,18}(?![\p{L}0-9])"
 ADDRESS = r"(?<![\p{L}0-9.])(?:[0-9]{1,3}\.){3}[0-9]{1,3}(?![\p{L}0-9])"
 ENTITY = "|".join([EMAIL, ADDRESS, NUMBER, PERSON])
-ALPHABETS = ["0123456789", "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "абвгдежзийклмнопрстуфхцчшщъыьэюя", "АБВГДЕЖЗИЙКЛМНОПРСТУФХЦЧШЩЪЫЬЭЮЯ", "αβγδεζηθικλμνξοπρστυφχψω", "ΑΒΓΔΕΖΗΘΙΚΛΜΝΞΟΠΡΣΤΥΦΧΨΩ"]
+ALPHABETS = ["0123456789", "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "абвгдежзийклмнопрстуфхцчшщъыьэюя", "АБВГДЕЖЗИЙКЛМНОПРСТУФХЦЧШЩЪЫЬЭЮЯ", "αβγδεζηθικλμνξοπρστυφχψω", "ΑΒΓΔΕΖΗΘΙΚΛΜΝΞΟΠΡΣΤΥΦΧΨΩ",
+             "אבגדהוזחטיכלמנסעפצקרשת", "ابتثجحخدذرزسشصضطظعغفقكلمنهوي", "一丁七三上下中主九二五井人今元光八六公八北十千南口古吉同名和四国土大天太子学小山川工左年心手文日明月木本東林正水火生田白百目石空立竹米糸"]
 #: Endings that mark a Latin name's gender.
 ENDINGS = {"m": "on", "f": "a"}
+#: After this many draws without a free surrogate, its last part grows by a character.
+DRAWS_PER_LENGTH = 4
 
 
 def surrogate(entity: Column, gender: Column, key: str, attempt: Column) -> Column:
     def drawn(c: Column, i: Column) -> Column:
         chance = F.pmod(F.xxhash64(F.sha2(F.concat_ws("|", F.lit(key), attempt, F.lower(entity)), 256), i), F.lit(2**31))
-        out = F.when(c.rlike(r"\p{Ll}"), F.substr(F.lit(ALPHABETS[1]), (chance % 26 + 1).cast("int"), F.lit(1))) \
-            .when(c.rlike(r"\p{Lu}"), F.substr(F.lit(ALPHABETS[2]), (chance % 26 + 1).cast("int"), F.lit(1))).otherwise(c)
+        # letters of other scripts become Latin ones
+        out = F.when(c.rlike(r"\p{Lu}"), F.substr(F.lit(ALPHABETS[2]), (chance % 26 + 1).cast("int"), F.lit(1))) \
+            .when(c.rlike(r"\p{L}"), F.substr(F.lit(ALPHABETS[1]), (chance % 26 + 1).cast("int"), F.lit(1))).otherwise(c)
         for alphabet in ALPHABETS:
             out = F.when(F.instr(F.lit(alphabet), c) > 0, F.substr(F.lit(alphabet), (chance % len(alphabet) + 1).cast("int"), F.lit(1))).otherwise(out)
         return out
 
-    same = F.array_join(F.transform(F.split(entity, ""), drawn), "")
+    longer = F.concat(entity, F.repeat(F.right(entity, F.lit(1)), F.floor(attempt / DRAWS_PER_LENGTH).cast("int")))
+    same = F.array_join(F.transform(F.split(longer, ""), drawn), "")
     latin = entity.rlike(r"\A\p{IsLatin}+\z")
     return F.when(latin & (gender == "m"), F.concat(same, F.lit(ENDINGS["m"]))).when(latin & (gender == "f"), F.concat(same, F.lit(ENDINGS["f"]))).otherwise(same)
 
@@ -59,9 +64,9 @@ def replace_personal_data(documents: DataFrame, key: str, id_col: str = "doc_id"
     A null text stays null and has no entities.  Repeated rows are treated one by
     one and get equal texts; other columns are left out.
     """
-    text = F.coalesce(F.col(text_col), F.lit(""))
-    found = stored(documents.select(F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("id"), F.col(text_col).alias("text"),
-                                    F.split(text, ENTITY, -1).alias("gaps"), F.regexp_extract_all(text, F.lit(ENTITY), F.lit(0)).alias("hits")), "personal-data")
+    text = F.col(text_col)
+    found = stored(documents.select(F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("id"), F.split(text, ENTITY, -1).alias("gaps"),
+                                    F.coalesce(F.regexp_extract_all(text, F.lit(ENTITY), F.lit(0)), F.array().cast("array<string>")).alias("hits")), "personal-data")
     # only the end of each gap, where a title may stand, goes along with its entity
     ends = F.zip_with("hits", "gaps", lambda hit, gap: F.struct(hit.alias("hit"), F.right(gap, F.lit(12)).alias("before")))
     gender = F.when(~F.col("hit").rlike(r"\A\p{L}+\z"), "").when(F.col("before").rlike(rf"{FEMALE}\.? \z"), "f").otherwise("m")
@@ -69,8 +74,9 @@ def replace_personal_data(documents: DataFrame, key: str, id_col: str = "doc_id"
     made = distinct_surrogates(hits.select("entity", "gender").distinct(), key)
     capital = F.when(F.col("hit").rlike(r"\A\p{Lu}"), F.concat(F.upper(F.substring("surrogate", 1, 1)), F.expr("substring(surrogate, 2)"))).otherwise(F.col("surrogate"))
     by_row = hits.join(made, ["entity", "gender"]).groupBy("row").agg(F.transform(F.array_sort(F.collect_list(F.struct("place", capital.alias("new")))), lambda x: x["new"]).alias("new"))
-    rebuilt = F.array_join(F.zip_with("gaps", "new", lambda gap, new: F.concat(gap, F.coalesce(new, F.lit("")))), "")
-    return found.join(by_row, "row", "left").select(F.col("id").alias(id_col), F.coalesce(rebuilt, "text").alias("text"), F.size("hits").cast("long").alias("n_entities"))
+    new = F.coalesce("new", F.array().cast("array<string>"))
+    rebuilt = F.array_join(F.zip_with("gaps", new, lambda gap, made: F.concat(gap, F.coalesce(made, F.lit("")))), "")
+    return found.join(by_row, "row", "left").select(F.col("id").alias(id_col), rebuilt.alias("text"), F.size("hits").cast("long").alias("n_entities"))
 
 
 def documents_with_surrogates(spark: SparkSession, data_dir: str) -> DataFrame:
