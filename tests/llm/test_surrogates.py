@@ -7,14 +7,15 @@ from tickbars.llm.surrogates import replace_personal_data
 
 
 def test_surrogates(spark):
-    texts = ["Mail ann.b7@mail.example or +49 (30) 123-4567, 10.0.0.255.", "ANN.B7@mail.example again", "Mrs. Smith met Mr. Smith", "Mrs Smith", None, "", "clean text 12"]
+    texts = ["Mail ann.b7@mail.example or +49 (30) 123-4567, 10.0.0.255.", "ANN.B7@mail.example again", "Mrs. Smith met Mr. Smith", "Mrs Smith", None, "", "clean text 12", "\x01\x03 a \x01ann.b7@mail.example\x01\x02\x03"]
     got = {r["doc_id"]: r for r in replace_personal_data(documents(spark, texts), "k").collect()}
-    assert [got[i]["n_entities"] for i in range(7)] == [3, 1, 2, 1, 0, 0, 0]
+    assert [got[i]["n_entities"] for i in range(8)] == [3, 1, 2, 1, 0, 0, 0, 1]
     assert re.fullmatch(r"Mail [a-z]{3}\.[a-z]\d@[a-z]{4}\.[a-z]{7} or \+\d\d \(\d\d\) \d{3}-\d{4}, \d\d\.\d\.\d\.\d{3}\.", got[0]["text"])
     assert got[1]["text"].split()[0].lower() == got[0]["text"].split()[1]
     she, he = re.fullmatch(r"Mrs\. ([A-Z][a-z]+a) met Mr\. ([A-Z][a-z]+on)", got[2]["text"]).groups()
     assert she != he and got[3]["text"] == f"Mrs {she}"
     assert [got[i]["text"] for i in (4, 5, 6)] == [None, "", "clean text 12"]
+    assert got[7]["text"] == "\x01\x03 a \x01" + got[0]["text"].split()[1] + "\x01\x02\x03"
 
 
 def test_surrogates_stay_distinct_where_a_form_is_used_up(spark):

@@ -21,6 +21,8 @@ EMAIL = r"(?<![\p{L}0-9._%+-])[\p{L}0-9._%+-]++@[\p{L}0-9-]+(?:\.[\p{L}0-9-]+)+"
 NUMBER = r"(?<![\p{L}0-9])\+?\(?[0-9](?:[ ().:/-]{0,2}[0-9]){8,18}(?![\p{L}0-9])"
 ADDRESS = r"(?<![\p{L}0-9.])(?:[0-9]{1,3}\.){3}[0-9]{1,3}(?![\p{L}0-9])"
 ENTITY = "|".join([EMAIL, ADDRESS, NUMBER, PERSON])
+#: Set around each entity; a control character that texts have themselves is followed by another one.
+ESCAPE, ESCAPED, MARK = "\x01", "\x01\x02", "\x01\x03"
 ALPHABETS = ["0123456789", "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "абвгдежзийклмнопрстуфхцчшщъыьэюя", "АБВГДЕЖЗИЙКЛМНОПРСТУФХЦЧШЩЪЫЬЭЮЯ", "αβγδεζηθικλμνξοπρστυφχψω", "ΑΒΓΔΕΖΗΘΙΚΛΜΝΞΟΠΡΣΤΥΦΧΨΩ",
              "אבגדהוזחטיכלמנסעפצקרשת", "ابتثجحخدذرزسشصضطظعغفقكلمنهوي", "一丁七三上下中主九二五井人今元光八六公八北十千南口古吉同名和四国土大天太子学小山川工左年心手文日明月木本東林正水火生田白百目石空立竹米糸"]
 #: Endings that mark a Latin name's gender.
@@ -64,9 +66,12 @@ def replace_personal_data(documents: DataFrame, key: str, id_col: str = "doc_id"
     A null text stays null and has no entities.  Repeated rows are treated one by
     one and get equal texts; other columns are left out.
     """
-    text = F.col(text_col)
-    found = stored(documents.select(F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("id"), F.split(text, ENTITY, -1).alias("gaps"),
-                                    F.coalesce(F.regexp_extract_all(text, F.lit(ENTITY), F.lit(0)), F.array().cast("array<string>")).alias("hits")), "personal-data")
+    # gaps and entities in turn, so that the pattern runs over each text once
+    parts = F.split(F.regexp_replace(F.replace(F.col(text_col), F.lit(ESCAPE), F.lit(ESCAPED)), ENTITY, f"{MARK}$0{MARK}"), MARK, -1)
+    every_second = lambda first: F.filter("parts", lambda part, i: i % 2 == first)
+    found = stored(documents.select(F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("id"), parts.alias("parts"))
+                   .select("row", "id", F.transform(every_second(0), lambda gap: F.replace(gap, F.lit(ESCAPED), F.lit(ESCAPE))).alias("gaps"),
+                           F.coalesce(every_second(1), F.array().cast("array<string>")).alias("hits")), "personal-data")
     # only the end of each gap, where a title may stand, goes along with its entity
     ends = F.zip_with("hits", "gaps", lambda hit, gap: F.struct(hit.alias("hit"), F.right(gap, F.lit(12)).alias("before")))
     gender = F.when(~F.col("hit").rlike(r"\A\p{L}+\z"), "").when(F.col("before").rlike(rf"{FEMALE}\.? \z"), "f").otherwise("m")
