@@ -45,8 +45,9 @@ THRESHOLD = 75
 COUNT_CELLS = 1 << 22
 CACHED_WORDS = 500_000
 MIX = np.uint64(0x9E3779B97F4A7C15)
-#: Each picks a pivot among the groups that share a shingle: the one whose key is nearest to it bit by bit.
-PIVOTS = [(k * int(MIX) + 2**63) % 2**64 - 2**63 for k in range(8)]
+#: Each picks two pivots among the groups that share a shingle: the one whose key is farthest from it bit by
+#: bit, and the farthest among the most central ones, which share the largest part of their prefixes.
+PIVOTS = [(k * int(MIX) + 2**63) % 2**64 - 2**63 for k in range(6)]
 
 
 class WordHashes(dict):
@@ -196,12 +197,15 @@ def near_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col: str
     carried = named.select("id", "set_key", "prefix").join(groups, ["id", "set_key"]).dropDuplicates(["id", "set_key"])
     by_shingle = Window.partitionBy("shingle")
     shared = stored(
-        carried.select(F.posexplode("prefix").alias("place", "shingle"), F.col("prefix_key").alias("grp"))
+        carried.select(F.posexplode("prefix").alias("place", "shingle"), F.col("prefix_key").alias("grp"), F.size("prefix").alias("length"))
         .withColumns({"low": F.min("grp").over(by_shingle), "high": F.max("grp").over(by_shingle)}).where("low < high").drop("low", "high"), "shared-shingles")
 
     heads = groups.select(F.col("prefix_key").alias("grp"), "set_key", "n")
     named_as = lambda x: heads.select(F.col("grp").alias(f"g{x}"), F.col("set_key").alias(x), F.col("n").alias(f"n{x}"))
-    pivots = shared.select("shingle", F.col("grp").alias("ga"), F.array_distinct(F.array(*[F.min(F.col("grp").bitwiseXOR(F.lit(p))).over(by_shingle).bitwiseXOR(F.lit(p)) for p in PIVOTS])).alias("pivots"))
+    central = shared.withColumn("central", F.floor(16 * F.count("*").over(Window.partitionBy("grp")) / F.col("length")))
+    far = lambda p: F.col("grp").bitwiseXOR(F.lit(p)).alias("key")
+    chosen = [F.max(F.struct(*rank, far(p))).over(by_shingle)["key"].bitwiseXOR(F.lit(p)) for p in PIVOTS for rank in ([], ["central"])]
+    pivots = central.select("shingle", F.col("grp").alias("ga"), F.array_distinct(F.array(*chosen)).alias("pivots"))
     # what these pairs share is counted on some of their shingles only; step 2 takes the pairs that this leaves out
     stars = pivots.select("ga", F.explode("pivots").alias("gb")).where("ga <> gb").groupBy("ga", "gb").agg(F.count("*").alias("shared")) \
         .join(named_as("a"), "ga").join(named_as("b"), "gb").where(may_be_similar(F.col("na"), F.col("nb")) & overlap_within_reach(F.col("shared"), F.col("na"), F.col("nb"))) \
