@@ -107,11 +107,9 @@ def test_instrument_totals_stream(spark, folder):
     for part in parts:
         land(part, source)
         ticks = L.live_ticks(L.feed_stream(spark, source))
-        L.run_available(L.instrument_totals(ticks), os.path.join(folder, "ck"),
-                        L.upsert_writer(table, os.path.join(folder, "staging"), ("exchange", "code"),
-                                        partition_by=None), output_mode="update")
+        L.run_available(L.instrument_totals(ticks), os.path.join(folder, "ck"), L.batch_writer(table), output_mode="update")
     got = {(r["exchange"], r["code"]): (r["ticks"], r["volume"], r["last_price"])
-           for r in spark.read.parquet(table).collect()}
+           for r in L.latest_totals(spark, table).collect()}
     assert got == {("SHFE", "rb2010"): (9, 25, 3430.0), ("DCE", "m2009"): (1, 10, 2750.0)}
 
 

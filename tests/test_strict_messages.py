@@ -52,3 +52,10 @@ def test_correlation_does_not_depend_on_the_block_size(spark):
     key = lambda rows: {(r["exchange_a"], r["code_a"], r["exchange_b"], r["code_b"]): (r["n"], round(r["corr"], 9)) for r in rows}
     whole = key(return_correlation(rets, min_pairs=5).collect())
     assert whole and key(return_correlation(rets, min_pairs=5, block_series=9).collect()) == whole
+
+
+def test_a_bad_message_can_end_the_job(spark):
+    assert decode_ticks(feed(spark, GOOD), on_error="fail").count() == 1
+    assert decode_ticks(feed(spark, GOOD, "{}")).count() == 1
+    with pytest.raises(Exception, match="message 1 is no tick: bad_datetime"):
+        decode_ticks(feed(spark, GOOD, "{}"), on_error="fail").collect()

@@ -116,9 +116,19 @@ def rejects_of(decoded: DataFrame, *extra: str) -> DataFrame:
     return decoded.where(F.col("reason").isNotNull()).select("seq", "value", "reason", *extra)
 
 
-def decode_ticks(feed: DataFrame, offset_minutes: int = UTC8_OFFSET_MINUTES) -> DataFrame:
-    """Typed ticks of a raw feed: ``seq, exchange, code, datetime, timestamp, price, volume``."""
-    return ticks_of(decode_feed(feed, offset_minutes))
+def decode_ticks(feed: DataFrame, offset_minutes: int = UTC8_OFFSET_MINUTES, on_error: str = "quarantine") -> DataFrame:
+    """Typed ticks of a raw feed: ``seq, exchange, code, datetime, timestamp, price, volume``.
+
+    Rows that cannot become ticks are left to ``tick_rejects``; with ``on_error="fail"``
+    the first one ends the job instead.
+    """
+    if on_error not in ("quarantine", "fail"):
+        raise ValueError(f"on_error must be 'quarantine' or 'fail', not {on_error!r}")
+    decoded = decode_feed(feed, offset_minutes)
+    if on_error == "fail":
+        message = F.concat(F.lit("message "), F.col("seq").cast("string"), F.lit(" is no tick: "), F.col("reason"))
+        decoded = decoded.withColumn("reason", F.when(F.col("reason").isNotNull(), F.raise_error(message).cast("string")))
+    return ticks_of(decoded)
 
 
 def tick_rejects(feed: DataFrame, offset_minutes: int = UTC8_OFFSET_MINUTES) -> DataFrame:

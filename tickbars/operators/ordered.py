@@ -11,7 +11,7 @@ small steps:
    value or row count), scanned per group in block order to give what every
    block inherits from the blocks before it.
 
-The summary has at most ``max_blocks`` rows per group, so the across-block
+The summary has one row per group and about a million rows, so the across-block
 scan is small; it is joined back on ``(group, block)``.  Results are exact.
 """
 
@@ -25,7 +25,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 ROWS_PER_BLOCK = 1 << 20
-MAX_BLOCKS = 1 << 16
 
 
 @dataclass(frozen=True)
@@ -40,8 +39,7 @@ class Blocks:
         return ((x - F.pmod(x, F.lit(self.width))) / F.lit(self.width)).cast("bigint")
 
 
-def plan_blocks(df: DataFrame, order: str, rows_per_block: int = ROWS_PER_BLOCK,
-                max_blocks: int = MAX_BLOCKS) -> Blocks:
+def plan_blocks(df: DataFrame, order: str, rows_per_block: int = ROWS_PER_BLOCK) -> Blocks:
     """Choose block width from the order column's range and row count.
 
     Runs one small aggregate (min, max, count of one column, which Parquet
@@ -51,7 +49,7 @@ def plan_blocks(df: DataFrame, order: str, rows_per_block: int = ROWS_PER_BLOCK,
     lo, hi, n = row[0], row[1], row[2]
     if not n:
         return Blocks(0, 1)
-    blocks = min(max_blocks, max(1, math.ceil(n / rows_per_block)))
+    blocks = max(1, math.ceil(n / rows_per_block))
     width = max(1, math.ceil((hi - lo + 1) / blocks))
     return Blocks(int(lo), int(width))
 

@@ -52,7 +52,7 @@ def stream_bars(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def run():
         ticks = L.live_ticks(L.feed_stream(session, source))
-        L.run_available(L.live_bars(ticks), checkpoint, L._batch_writer(out.bars))
+        L.run_available(L.live_bars(ticks), checkpoint, L.batch_writer(out.bars))
 
     _run_slices(slices, source, run)
     return L.read_batches(spark, out.bars, L.BAR_SCHEMA + ", batch bigint")
@@ -114,13 +114,10 @@ def stream_instrument_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def run():
         ticks = L.live_ticks(L.feed_stream(session, source))
-        L.run_available(L.instrument_totals(ticks), checkpoint,
-                        L.upsert_writer(out.store, out.staging, ("exchange", "code"), partition_by=None),
-                        output_mode="update")
+        L.run_available(L.instrument_totals(ticks), checkpoint, L.batch_writer(out.store), output_mode="update")
 
     _run_slices(slices, source, run)
-    return spark.read.parquet(out.store).select("exchange", "code", "ticks", "volume", "last_price",
-                                               "last_timestamp")
+    return L.latest_totals(spark, out.store)
 
 
 def stream_catalog_subscribe(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -133,7 +130,7 @@ def stream_catalog_subscribe(spark: SparkSession, data_dir: str) -> DataFrame:
     def run():
         ticks = L.live_ticks(L.feed_stream(session, source), universe)
         L.run_available(ticks.select("seq", "exchange", "code", "datetime", "timestamp", "price", "volume"),
-                        checkpoint, L._batch_writer(out.ticks))
+                        checkpoint, L.batch_writer(out.ticks))
 
     _run_slices(slices, source, run)
     universe.unpersist()

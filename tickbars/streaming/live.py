@@ -116,7 +116,7 @@ def live_cascade(ticks: DataFrame, delay: str = "0 seconds", source: int = 5,
     return out
 
 
-def _batch_writer(path: str) -> Callable[[DataFrame, int], None]:
+def batch_writer(path: str) -> Callable[[DataFrame, int], None]:
     """Write each micro-batch to its own ``batch=<id>`` folder (a re-run overwrites it)."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
@@ -194,7 +194,7 @@ def start_cascade(spark: SparkSession, feed_path: str, checkpoint: str, sink: st
     session = stream_session(spark, state_partitions, chained=True)
     universe = catalog_universe(session, catalog_path) if catalog_path else None
     ticks = live_ticks(feed_stream(session, feed_path, max_files_per_trigger), universe)
-    run_available(live_cascade(ticks, delay), checkpoint, _batch_writer(sink))
+    run_available(live_cascade(ticks, delay), checkpoint, batch_writer(sink))
 
 
 BAR_SCHEMA = ("exchange string, code string, frequence int, datetime timestamp_ntz, open double, high double, "
@@ -237,6 +237,20 @@ def instrument_totals(ticks: DataFrame) -> DataFrame:
              F.col("_last.timestamp").alias("last_timestamp"))
 
 
+TOTALS_SCHEMA = "exchange string, code string, ticks bigint, volume bigint, last_price double, last_timestamp bigint"
+
+
+def latest_totals(spark: SparkSession, path: str) -> DataFrame:
+    """The newest totals of every series from the folders that ``batch_writer`` filled, one per micro-batch.
+
+    A batch that dies while writing is written again under its own number, so
+    totals of earlier batches are never at risk.
+    """
+    rows = spark.read.schema(TOTALS_SCHEMA + ", batch bigint").parquet(path)
+    newest = rows.groupBy(*SERIES).agg(F.max_by(F.struct("ticks", "volume", "last_price", "last_timestamp"), "batch").alias("_newest"))
+    return newest.select(*SERIES, "_newest.*")
+
+
 def late_monitor_writer(path: str, wm_path: str, lengths: Sequence[int] = B.BASE_LENGTHS,
                         offset_minutes: int = UTC8_OFFSET_MINUTES) -> Callable[[DataFrame, int], None]:
     """Count, per length and minute, the ticks of each micro-batch that the stream drops as late.
@@ -278,7 +292,7 @@ def late_monitor_writer(path: str, wm_path: str, lengths: Sequence[int] = B.BASE
 
 
 __all__ = [
-    "BAR_SCHEMA", "TICK_SCHEMA", "catalog_universe", "feed_stream", "ingest_writer", "instrument_totals",
-    "late_monitor_writer", "live_bars", "live_cascade", "live_ticks", "read_batches", "run_available",
+    "BAR_SCHEMA", "TICK_SCHEMA", "batch_writer", "catalog_universe", "feed_stream", "ingest_writer", "instrument_totals",
+    "late_monitor_writer", "latest_totals", "live_bars", "live_cascade", "live_ticks", "read_batches", "run_available",
     "start_cascade", "stream_session", "updating_bars", "upsert_writer",
 ]
