@@ -12,7 +12,6 @@ import os
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,7 +22,7 @@ from tickbars.operators import universe as U
 from tickbars.operators.decode import TICK_COLUMNS, decode_feed, rejects_of, ticks_of
 from tickbars.operators.late import late_rule_all_interval_bars
 from tickbars.operators.ordered import plan_blocks
-from tickbars.plans.workspace import job_clock_ms
+from tickbars.plans.workspace import job_clock_ms, stored
 from tickbars.sources import read_bar_store, read_catalog, read_feed
 
 
@@ -63,34 +62,31 @@ def _write_quarantine(decoded: DataFrame, path: str) -> None:
 
 
 def decoded_for_jobs(feed: DataFrame) -> DataFrame:
-    """The decoded feed, persisted for its two consumers (ticks and quarantine).
+    """The decoded feed, written once to the shared folder for its two consumers (ticks and quarantine).
 
     Message bodies dominate a feed's size and only rejects need them, so the
-    cached copy keeps the body of rejected rows only.
+    copy keeps the body of rejected rows only.
     """
     decoded = decode_feed(feed)
     slim = decoded.withColumn("value", F.when(F.col("reason").isNotNull(), F.col("value")))
-    return slim.persist(StorageLevel.MEMORY_AND_DISK)
+    return stored(slim, "decoded-feed")
 
 
 def tick_ingest(spark: SparkSession, feed_path: str, out: Outputs) -> DataFrame:
     """Decode the feed into a tick table and a quarantine table (each row in exactly one).
 
-    The decoded feed is persisted so both writes share one scan; both writes
-    overwrite, so a rerun on the same feed leaves the tables unchanged.
+    Both writes read one decoded copy of the feed and overwrite, so a rerun
+    on the same feed leaves the tables unchanged.
     """
     decoded = decoded_for_jobs(read_feed(spark, feed_path))
-    try:
-        ticks_of(decoded).write.mode("overwrite").parquet(out.ticks)
-        _write_quarantine(decoded, out.quarantine)
-    finally:
-        decoded.unpersist()
+    ticks_of(decoded).write.mode("overwrite").parquet(out.ticks)
+    _write_quarantine(decoded, out.quarantine)
     return spark.read.parquet(out.ticks).select(*TICK_COLUMNS)
 
 
 def subscribed(spark: SparkSession, decoded: DataFrame, catalog_path: str) -> DataFrame:
     """Ticks whose routing key is listed in the catalog snapshot read now."""
-    codes = U.universe(read_catalog(spark, catalog_path)).persist(StorageLevel.MEMORY_AND_DISK)
+    codes = U.universe(read_catalog(spark, catalog_path))
     return U.subscribe(ticks_of(decoded, "routing_key"), codes).select(*TICK_COLUMNS)
 
 
@@ -98,12 +94,9 @@ def _backfill(spark: SparkSession, feed_path: str, catalog_path: str, out: Outpu
               build: Callable[[DataFrame, int], DataFrame]) -> DataFrame:
     clock = job_clock_ms()
     decoded = decoded_for_jobs(read_feed(spark, feed_path))
-    try:
-        _write_quarantine(decoded, out.quarantine)
-        bars = build(subscribed(spark, decoded, catalog_path), clock)
-        D.upsert_table(D.with_day(bars), out.bars, out.staging)
-    finally:
-        decoded.unpersist()
+    _write_quarantine(decoded, out.quarantine)
+    bars = build(subscribed(spark, decoded, catalog_path), clock)
+    D.upsert_table(D.with_day(bars), out.bars, out.staging)
     return spark.read.parquet(out.bars).select(*B.BAR_COLUMNS)
 
 

@@ -359,13 +359,13 @@ def volume_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def instrument_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """k-means clusters of series by return and volume behaviour."""
-    b5 = bars_5m(spark, data_dir)
-    return M.instrument_clusters(b5, A.returns(b5))
+    b5 = inputs.materialized(bars_5m(spark, data_dir))
+    return M.instrument_clusters(inputs.materialized(M.behaviour_profiles(b5, A.returns(b5))))
 
 
 def bar_volume_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Next five-minute bar volume predicted from recent bars and time of day."""
-    return M.volume_forecast(bars_5m(spark, data_dir))
+    return M.volume_forecast(inputs.materialized(bars_5m(spark, data_dir)))
 
 
 # -- bar store -----------------------------------------------------------------------------

@@ -13,7 +13,7 @@ import tempfile
 import time
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -33,6 +33,17 @@ def run_dir(spark: SparkSession, name: str) -> str:
     return os.path.join(shared_dir(spark), "tickbars", f"{name}-{int(time.time())}-{uuid.uuid4().hex[:8]}")
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written once as Parquet in the shared folder and read back.
+
+    Cuts the lineage: later stages neither recompute ``df`` nor depend on the
+    executors that made it.
+    """
+    path = run_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def job_clock_ms() -> int:
     """Emission time fixed once per job run, so recomputed partitions agree."""
     return int(time.time() * 1000)
