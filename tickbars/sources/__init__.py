@@ -7,6 +7,7 @@ from tickbars.sources.tables import (
     read_bar_store,
     read_catalog,
     read_feed,
+    stream_feed,
     table_path,
 )
 
@@ -17,5 +18,6 @@ __all__ = [
     "read_bar_store",
     "read_catalog",
     "read_feed",
+    "stream_feed",
     "table_path",
 ]

@@ -11,6 +11,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 FEED_SCHEMA = T.StructType(
@@ -74,6 +75,20 @@ def read_feed(spark: SparkSession, path: str, streaming: bool = False,
     return _read(spark, path, FEED_SCHEMA, streaming, max_files_per_trigger)
 
 
+def stream_feed(spark: SparkSession, source_format: str, options: dict[str, str],
+                columns: dict[str, str] | None = None) -> DataFrame:
+    """The raw tick feed as a stream from any source that Spark can read.
+
+    File sources hold the feed's own columns.  For a source with columns of its own,
+    such as a message log, ``columns`` gives the SQL expression of each feed column,
+    e.g. ``{"seq": "offset", "value": "CAST(value AS STRING)", ...}``; a column left out is null.
+    """
+    reader = spark.readStream.format(source_format).options(**options)
+    if columns is None:
+        return reader.schema(FEED_SCHEMA).load()
+    return reader.load().select(*[F.expr(columns.get(f.name, "NULL")).cast(f.dataType).alias(f.name) for f in FEED_SCHEMA])
+
+
 def read_catalog(spark: SparkSession, path: str) -> DataFrame:
     """Instrument catalog snapshot: hash field ``key`` and stored ``info``."""
     return spark.read.schema(CATALOG_SCHEMA).parquet(path)
