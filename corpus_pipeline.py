@@ -22,7 +22,8 @@ ROW = "__row"
 
 
 def numbered(docs: DataFrame) -> DataFrame:
-    return docs.withColumn(ROW, F.monotonically_increasing_id())
+    """``docs`` with row numbers, written down: numbers made anew by a later scan can differ."""
+    return stored(docs.withColumn(ROW, F.monotonically_increasing_id()), "numbered-documents")
 
 
 def chosen(docs: DataFrame, judged: DataFrame) -> DataFrame:

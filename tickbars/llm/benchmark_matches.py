@@ -185,7 +185,7 @@ def find_passages(documents: DataFrame, items: DataFrame, window: int = WINDOW,
     are searched one by one; other columns are left out.
     """
     # the row numbers are written down, as each block of items reads the documents again
-    texts = documents.select(F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    texts = stored(documents.select(F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("id"), F.col(text_col).alias("text")), "numbered-texts")
     blocks = []
     for block in item_blocks(items, item_col, item_text_col):
         tests = TestWindows(block, window)

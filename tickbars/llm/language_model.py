@@ -143,7 +143,8 @@ def score_texts(documents: DataFrame, held_out: Column, id_col: str = "doc_id",
     its end is its only token.  Repeated rows are scored one by one, and each is
     learned from; other columns are left out.
     """
-    texts = documents.select(F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.coalesce(held_out, F.lit(True)).alias("held_out"))
+    # the row numbers are written down, as the texts are read several times
+    texts = stored(documents.select(F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.coalesce(held_out, F.lit(True)).alias("held_out")), "numbered-texts")
     words = stored(word_counts(texts), "word-counts")
     totals = words.agg(F.coalesce(F.sum("c"), F.lit(0)).alias("n"), F.count_if(F.col("c") > 0).alias("v"), F.count_if(F.col("c") == 1).alias("once"), F.count_if(F.col("c") == 2).alias("twice")).collect()[0]
     n, v = totals["n"], totals["v"]
