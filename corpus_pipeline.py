@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickbars.llm.benchmark_matches import find_passages
+from tickbars.llm.benchmark_matches import SLACK, find_passages
 from tickbars.llm.credentials import find_secrets, without_secrets
 from tickbars.llm.packing import pack
 from tickbars.llm.quality import judge_quality
@@ -44,9 +44,10 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without a passage of a benchmark item."""
+    """Documents without a passage of a benchmark item, word for word or nearly."""
     docs = numbered(docs)
-    return chosen(docs, find_passages(docs, read_table(spark, sf_dir, "benchmark"), id_col=ROW).where(F.size("spans") == 0))
+    found = find_passages(docs, read_table(spark, sf_dir, "benchmark"), slack=SLACK, id_col=ROW)
+    return chosen(docs, found.where(F.size("spans") == 0))
 
 
 def remove_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -3,10 +3,12 @@
 import hashlib
 import os
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 
+import corpus_pipeline
 from tests.llm.texts import documents, prose
 from tickbars.llm import benchmark_matches as bm
 from tickbars.llm import packing
@@ -53,6 +55,31 @@ def test_near_passages(spark):
     assert found == {0: [(0, 4, True)], 1: [(0, 5, False)], 2: [], 3: []}
 
 
+def test_altered_passages_are_reported(spark, sf001, tmp_path):
+    """A word put into every ten, or two swapped, hides no passage."""
+    words = [f"w{i}" for i in range(60)]
+    put_in = " ".join(w + " other" * (i % 10 == 9) for i, w in enumerate(words))
+    swapped = " ".join(words[i + (i % 10 == 4) - (i % 10 == 5)] for i in range(60))
+    documents(spark, [" ".join(words), put_in, swapped, " ".join(words[::7])]).write.parquet(str(tmp_path / "documents.parquet"))
+    spark.createDataFrame([(1, " ".join(words))], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    got = {r["doc_id"]: r for r in bm.benchmark_overlap(spark, str(tmp_path)).collect()}
+    assert [got[i]["n_hit"] for i in (0, 3)] == [60, 0] and [bool(got[i]["near_matches"]) for i in range(4)] == [False, True, True, False]
+    left = corpus_pipeline.drop_benchmark_leaks(spark, spark.read.parquet(str(tmp_path / "documents.parquet")), str(tmp_path))
+    assert [r["doc_id"] for r in left.collect()] == [3]
+
+
+def test_near_stretches_equal_a_scan():
+    rng = np.random.default_rng(6)
+    for _ in range(200):
+        text, window = rng.integers(0, 5, 60), rng.integers(0, 5, 4)
+        postings = {t: np.flatnonzero(text == t).astype(np.int32) for t in range(5)}
+        if any(not len(postings[t]) for t in window.tolist()):
+            continue
+        holds = lambda s, e: not Counter(window.tolist()) - Counter(text[s:e].tolist())
+        shortest = [(s, e) for e in range(1, 61) for s in range(max(0, e - 6), e) if holds(s, e) and not holds(s + 1, e) and text[e - 1] in window]
+        assert bm.near_spans(list(enumerate(window.tolist())), postings, 2) == shortest
+
+
 def test_no_items(spark):
     none = spark.createDataFrame([], "item_id long, text string")
     assert [r["n_words"] for r in bm.find_passages(documents(spark, ["a b", None]), none).orderBy("doc_id").collect()] == [2, 0]

@@ -15,7 +15,7 @@ bounded size against the whole index of that block's terms.
 from __future__ import annotations
 
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from itertools import repeat
 
@@ -28,6 +28,8 @@ from tickbars.llm.tables import read_table, stored
 
 WORD = re.compile(rb"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 WINDOW = 10
+#: Other words that a near passage may have among a window's: one put in, and one more where a swap crosses the window's edge.
+SLACK = 2
 BLOCK_WORDS = 2_000_000
 SEGMENT_WORDS = 1_000_000
 
@@ -119,29 +121,26 @@ def phrase_starts(window: list[tuple[int, int]], postings: dict[int, np.ndarray]
 
 def near_spans(window: list[tuple[int, int]], postings: dict[int, np.ndarray], slack: int) -> list[tuple[int, int]]:
     """Shortest stretches of at most ``slack`` words more than the window that hold all its words in any order."""
-    needed: dict[int, int] = defaultdict(int)
-    for _, term in window:
-        needed[term] += 1
-    reach, spans = len(window) + slack, set()
-    for p in postings[window[0][1]].tolist():
-        around = []
-        for term, n in needed.items():
-            at = postings[term]
-            inside = at[np.searchsorted(at, p - reach + 1):np.searchsorted(at, p + reach)]
-            if len(inside) < n:
-                break
-            around += [(x, term) for x in inside.tolist()]
-        else:
-            around.sort()
-            left, missing = 0, dict(needed)
-            for position, term in around:
-                missing[term] -= 1
-                while missing[around[left][1]] < 0:
-                    missing[around[left][1]] += 1
-                    left += 1
-                if max(missing.values()) <= 0 and position - around[left][0] < reach:
-                    spans.add((around[left][0], position + 1))
-    return sorted(spans)
+    needed = Counter(term for _, term in window)
+    reach = len(window) + slack
+    # places of the rarest term that have enough of every other one within reach
+    around = postings[window[0][1]].astype(np.int64)
+    for term, n in needed.items():
+        at = postings[term]
+        last = np.searchsorted(at, around - reach + 1) + n - 1
+        around = around[(last < len(at)) & (at[np.minimum(last, len(at) - 1)] < around + reach)]
+        if not len(around):
+            return []
+    ends = np.unique(around[:, None] + np.arange(reach))
+    starts, is_term = ends, np.zeros(len(ends), bool)
+    for term, n in needed.items():
+        at = postings[term]
+        last = np.searchsorted(at, ends, "right") - 1
+        is_term |= at[np.maximum(last, 0)] == ends
+        # where there are too few before the end, the stretch is out of reach
+        starts = np.minimum(starts, np.where(last >= n - 1, at[np.maximum(last - n + 1, 0)], -reach))
+    fits = is_term & (ends - starts < reach)
+    return list(zip(starts[fits].tolist(), (ends[fits] + 1).tolist()))
 
 
 def search(index: DataFrame, tests: TestWindows, slack: int | None) -> DataFrame:
@@ -158,10 +157,11 @@ def search(index: DataFrame, tests: TestWindows, slack: int | None) -> DataFrame
         for window, items in shared.value:
             if any(t not in postings for _, t in window):
                 continue
-            exact = phrase_starts(window, postings)
-            found = [(int(s), int(s) + len(window), True) for s in exact]
-            if slack is not None:
-                found += [(s, e, False) for s, e in near_spans(window, postings, slack) if (s, e, True) not in found]
+            near = None if slack is None else near_spans(window, postings, slack)
+            if near == []:
+                continue
+            exact = {(s, s + len(window)) for s in phrase_starts(window, postings).tolist()}
+            found = [(*span, True) for span in sorted(exact)] + [(*span, False) for span in near or [] if span not in exact]
             for start, end, same in found:
                 document = int(np.searchsorted(starts, start, "right")) - 1
                 if end < starts[document + 1]:
@@ -208,9 +208,15 @@ def covered_words(spans: Column) -> Column:
 
 
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every document, how many of its words repeat benchmark passages, and whose."""
-    found = find_passages(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
-    items = F.array_sort(F.array_distinct(F.transform("spans", lambda s: s["item"])))
-    hit = covered_words(F.col("spans"))
+    """For every document, how many of its words repeat benchmark passages, and whose.
+
+    These columns count exact passages; ``near_matches`` has the stretches that hold
+    a passage's words in another order or with others among them.
+    """
+    found = find_passages(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"), slack=SLACK)
+    exact = F.filter("spans", lambda s: s["exact"])
+    near = F.transform(F.filter("spans", lambda s: ~s["exact"]), lambda s: s.dropFields("exact"))
+    items = F.array_sort(F.array_distinct(F.transform(exact, lambda s: s["item"])))
+    hit = covered_words(exact)
     return found.select("doc_id", "n_words", hit.alias("n_hit"), F.size(items).cast("long").alias("n_items"),
-                        F.sha2(F.array_join(items, ","), 256).alias("items_sha256"), (hit > 0).alias("contaminated"))
+                        F.sha2(F.array_join(items, ","), 256).alias("items_sha256"), (hit > 0).alias("contaminated"), near.alias("near_matches"))
