@@ -7,6 +7,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tests.llm.texts import documents, prose
@@ -112,6 +113,15 @@ def test_packing_keeps_its_rules(spark, sf001):
     assert packing.pack(documents(spark, [])).count() == 0
 
 
+def test_near_duplicates_never_share_a_sequence(spark, tmp_path):
+    texts = [prose(1, 100) + f" end{i}" for i in range(12)] + [" \n"] * 3
+    docs = documents(spark, texts).withColumn("source", F.concat(F.lit("s"), "doc_id"))
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    bins = [r["bin"] for r in packing.packed_documents(spark, str(tmp_path)).collect()]
+    assert len(bins) == 15 and len(set(bins)) == 12
+    assert max(Counter(bins).values()) == 2
+
+
 def test_the_tightest_compatible_bin_is_taken():
     pieces = [(60, "a", "1"), (50, "b", "2"), (40, "a", "3"), (40, "c", "2"), (10, "d", "4")]
     # 40 of source a does not fit beside a; 40 of cluster 2 not beside cluster 2

@@ -19,7 +19,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tickbars.llm.tables import read_table
+from tickbars.llm.similarity import near_duplicates
+from tickbars.llm.tables import read_table, stored
 
 SEQUENCE_CHARS = 16_384
 SHARE_DOCUMENTS = 4096
@@ -68,7 +69,9 @@ def pack(documents: DataFrame, cluster: str | None = None, capacity: int = SEQUE
         F.coalesce(F.concat(F.lit("is "), F.col(source_col).cast("string")), own).alias("source"),
         F.coalesce(F.concat(F.lit("is "), F.col(cluster).cast("string")), own).alias("cluster") if cluster else F.xxhash64(text).cast("string").alias("cluster"),
     ).where("size > 0")
-    shares = max(1, -(-documents.count() // SHARE_DOCUMENTS))
+    # written down, so that row numbers hold and the documents are read once
+    sized = stored(sized, "text-sizes")
+    shares = max(1, -(-sized.count() // SHARE_DOCUMENTS))
     dealt = sized.withColumn("share", F.pmod(F.xxhash64("row", "id"), F.lit(shares)))
 
     def place(share: pd.DataFrame) -> pd.DataFrame:
@@ -89,5 +92,10 @@ def pack(documents: DataFrame, cluster: str | None = None, capacity: int = SEQUE
 
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The training sequence and place of every document's text."""
-    return pack(read_table(spark, data_dir, "documents"))
+    """The training sequence and place of every document's text; near duplicates never share a sequence."""
+    # numbered, as ids may be missing or repeated
+    documents = stored(read_table(spark, data_dir, "documents").withColumn("row", F.monotonically_increasing_id()), "numbered-documents")
+    groups = near_duplicates(documents, id_col="row").select("row", "n_shingles", "component_id")
+    # texts without words are near nothing, but equal ones are still copies
+    cluster = F.when(F.col("n_shingles") == 0, F.concat(F.lit("text "), F.xxhash64("text").cast("string"))).otherwise(F.col("component_id").cast("string"))
+    return pack(documents.join(groups, "row").withColumn("cluster", cluster), cluster="cluster")
