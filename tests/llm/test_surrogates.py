@@ -28,3 +28,14 @@ def test_surrogates_stay_distinct_where_a_form_is_used_up(spark):
     assert all(re.fullmatch(r"\d\.\d\.\d\.\d\d+", m) for m in made)
     for i in (1, 2):
         assert got[i]["text"] != texts[i] and [len(p) for p in re.split("[@.]", got[i]["text"])] == [len(p) for p in re.split("[@.]", texts[i])]
+
+
+def test_whole_names_and_their_later_mentions(spark):
+    texts = ["Mr. John Smith came. Smith's dog saw John Smith and Smithson.", "Mr McDonald, Mr O'Brien, Frau Dr. Müller-Lüdenscheidt and Dr. J. van Berg; later O'Brien told Berg I left.", "王小明先生来了。王小明走了。", "السيد محمد هنا", "No title: Smith"]
+    got = {r["doc_id"]: r for r in replace_personal_data(documents(spark, texts), "k").collect()}
+    john, smith = re.fullmatch(r"Mr\. (\w+) (\w+) came\. \2's dog saw \1 \2 and Smithson\.", got[0]["text"]).groups()
+    assert john != smith and not {john, smith} & {"John", "Smith"} and got[0]["n_entities"] == 3
+    brien, berg = re.fullmatch(r"Mr \w+, Mr (\w'\w+), Frau Dr\. \w+-\w+ and Dr\. \w+\. van (\w+); later \1 told \2 I left\.", got[1]["text"]).groups()
+    assert not re.search("Donald|Brien|Müller|Lüden|Berg|J[.]", got[1]["text"]) and got[1]["n_entities"] == 6
+    assert re.fullmatch(r"(\w{3})先生来了。\1走了。", got[2]["text"]) and "王小明" not in got[2]["text"]
+    assert "محمد" not in got[3]["text"] and got[4]["text"] == texts[4]

@@ -2,7 +2,7 @@
 
 Each entity becomes a made-up one of its own kind: digits become digits, letters
 become letters of the same script and case, and marks stay; a name after a title
-becomes a name of the title's gender.  The surrogate depends on a key and the
+becomes a name of the title's gender, also where the same text has it without one.  The surrogate depends on a key and the
 entity without regard to case, so one person is one surrogate in the whole
 corpus.  Surrogates that two entities share, or that are real entities
 themselves, are drawn again until all are distinct.
@@ -15,8 +15,23 @@ from pyspark.sql import functions as F
 
 from tickbars.llm.tables import read_table, stored
 
-MALE, FEMALE = r"(?:Mr|Herr|Monsieur|Señor)", r"(?:Mrs|Ms|Frau|Madame|Señora)"
-PERSON = rf"(?<=\b{MALE}\.? |\b{FEMALE}\.? )\p{{Lu}}\p{{Ll}}+"
+MALE = "Mr|Mister|Sir|Herrn?|Monsieur|Señor|Sr|Don|Signore?"
+FEMALE = "Mrs|Ms|Miss|Frau|Madame|Mme|Mademoiselle|Mlle|Señora|Señorita|Sra|Srta|Doña|Signora"
+TITLE = rf"(?:{MALE}|{FEMALE}|Mx|Dr|Dra|Doctora?|Doktor|Docteur|Prof|Professor|Professeur|Profesora?|Judge|Rev|Reverend|Capt|Captain|Sgt|Senator)"
+#: Letters of one word, with inner capitals, hyphens and apostrophes but without a possessive s.
+LETTERS = r"[\p{L}\p{M}]"
+TAIL = rf"(?:['’-](?!s(?!{LETTERS})){LETTERS}++)*+"
+NAME = rf"(?!{TITLE}(?!{LETTERS}))\p{{Lu}}(?:{LETTERS}++|['’]\p{{Lu}}{LETTERS}++){TAIL}"
+BEFORE_NAME = r"(?:\p{Lu}\. ?|(?:van|von|der|den|de|del|della|di|da|dos|du|la|le|bin|ibn|al|el|ter|ten|zu) |d['’]|al-)*+"
+TITLED = rf"(?=\p{{Lu}})(?<!{LETTERS})(?:{TITLE}\.?\s)++{BEFORE_NAME}{NAME}(?: {BEFORE_NAME}{NAME})*+"
+#: Scripts without case: the word after a title, or the characters before one.
+CASELESS_TITLED = r"(?<![\p{L}\p{M}])(?:السيدة|السيد|الدكتورة|الدكتور|الأستاذة|الأستاذ|श्रीमती|श्री|מר|גברת|ד\"ר)\s[\p{Lo}\p{M}]++"
+SURNAMES = "王李张張刘劉陈陳杨楊黄黃赵趙吴吳周徐孙孫马馬朱胡郭何高林罗羅郑鄭梁谢謝宋唐许許韩韓冯馮邓鄧曹彭曾肖萧蕭田董袁潘蒋蔣蔡余杜叶葉程苏蘇魏吕呂丁任沈姚卢盧姜崔钟鐘谭譚陆陸汪范金石廖贾賈夏韦韋付方白邹鄒孟熊秦邱江尹薛闫段雷侯龙龍史陶黎贺賀顾顧毛郝龚邵万钱錢严嚴武戴莫孔汤"
+UNSPACED = r"[\p{IsHan}\p{IsKatakana}\p{IsHangul}ー々]"
+TITLED_AFTER = rf"[{SURNAMES}]\p{{IsHan}}{{0,3}}?(?=先生|女士|小姐|太太|教授|医生|醫生|博士)|(?<!{UNSPACED}){UNSPACED}{{1,12}}?(?=さん|さま|様|氏| 씨)"
+PERSON = f"{TITLED}|{CASELESS_TITLED}|{TITLED_AFTER}"
+#: Each name inside what ``PERSON`` matches.
+NAMES = rf"(?<![\p{{L}}\p{{M}}'’-])\p{{Lu}}(?=\.)|(?<!{LETTERS}){NAME}|(?<=\s)[\p{{Lo}}\p{{M}}]++\z|\A{UNSPACED}++\z"
 EMAIL = r"(?<![\p{L}0-9._%+-])[\p{L}0-9._%+-]++@[\p{L}0-9-]+(?:\.[\p{L}0-9-]+)+"
 NUMBER = r"(?<![\p{L}0-9])\+?\(?[0-9](?:[ ().:/-]{0,2}[0-9]){8,18}(?![\p{L}0-9])"
 ADDRESS = r"(?<![\p{L}0-9.])(?:[0-9]{1,3}\.){3}[0-9]{1,3}(?![\p{L}0-9])"
@@ -31,6 +46,19 @@ ENDINGS = {"m": "on", "f": "a"}
 DRAWS_PER_LENGTH = 4
 
 
+def title_gender(person: Column) -> Column:
+    """``m``, ``f``, or ``n`` where no title tells."""
+    return F.when(person.rlike(rf"(?<!{LETTERS})(?:{FEMALE})\.?\s"), "f").when(person.rlike(rf"(?<!{LETTERS})(?:{MALE})\.?\s"), "m").otherwise("n")
+
+
+def known_names(names: Column) -> Column:
+    """Pattern of a text's names as they stand without a title, the longest first; empty if there are none."""
+    long = F.filter(names, lambda n: F.length(n) > 1)
+    ordered = F.transform(F.array_sort(F.transform(long, lambda n: F.struct((-F.length(n)).alias("size"), n.alias("name")))), lambda x: x["name"])
+    whole = lambda n: F.when(n.rlike(UNSPACED), n).otherwise(F.concat(F.lit(f"(?<!{LETTERS})"), n, F.lit(f"(?!{LETTERS})")))
+    return F.coalesce(F.array_join(F.transform(ordered, whole), "|"), F.lit(""))
+
+
 def surrogate(entity: Column, gender: Column, key: str, attempt: Column) -> Column:
     def drawn(c: Column, i: Column) -> Column:
         chance = F.pmod(F.xxhash64(F.sha2(F.concat_ws("|", F.lit(key), attempt, F.lower(entity)), 256), i), F.lit(2**31))
@@ -43,7 +71,7 @@ def surrogate(entity: Column, gender: Column, key: str, attempt: Column) -> Colu
 
     longer = F.concat(entity, F.repeat(F.right(entity, F.lit(1)), F.floor(attempt / DRAWS_PER_LENGTH).cast("int")))
     same = F.array_join(F.transform(F.split(longer, ""), drawn), "")
-    latin = entity.rlike(r"\A\p{IsLatin}+\z")
+    latin = entity.rlike(r"\A[\p{IsLatin}'’-]+\z")
     return F.when(latin & (gender == "m"), F.concat(same, F.lit(ENDINGS["m"]))).when(latin & (gender == "f"), F.concat(same, F.lit(ENDINGS["f"]))).otherwise(same)
 
 
@@ -68,20 +96,31 @@ def replace_personal_data(documents: DataFrame, key: str, id_col: str = "doc_id"
     """
     # gaps and entities in turn, so that the pattern runs over each text once
     parts = F.split(F.regexp_replace(F.replace(F.col(text_col), F.lit(ESCAPE), F.lit(ESCAPED)), ENTITY, f"{MARK}$0{MARK}"), MARK, -1)
-    every_second = lambda first: F.filter("parts", lambda part, i: i % 2 == first)
-    found = stored(documents.select(F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("id"), parts.alias("parts"))
-                   .select("row", "id", F.transform(every_second(0), lambda gap: F.replace(gap, F.lit(ESCAPED), F.lit(ESCAPE))).alias("gaps"),
-                           F.coalesce(every_second(1), F.array().cast("array<string>")).alias("hits")), "personal-data")
-    # only the end of each gap, where a title may stand, goes along with its entity
-    ends = F.zip_with("hits", "gaps", lambda hit, gap: F.struct(hit.alias("hit"), F.right(gap, F.lit(12)).alias("before")))
-    gender = F.when(~F.col("hit").rlike(r"\A\p{L}+\z"), "").when(F.col("before").rlike(rf"{FEMALE}\.? \z"), "f").otherwise("m")
-    hits = found.select("row", F.posexplode(ends).alias("place", "found")).where("found.hit is not null").select("row", "place", "found.hit", "found.before").select("row", "place", "hit", gender.alias("gender"), F.lower("hit").alias("entity"))
+    every_second = lambda parts, first: F.filter(parts, lambda part, i: i % 2 == first)
+    is_person = lambda hit: ~hit.rlike("[0-9@]")
+    names = F.array_distinct(F.flatten(F.transform(F.filter(every_second("parts", 1), is_person), lambda hit: F.regexp_extract_all(hit, F.lit(NAMES), F.lit(0)))))
+    split = documents.select(F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("id"), parts.alias("parts")).withColumn("names", names) \
+        .withColumn("known", known_names(F.col("names")))
+    # names are marked one by one, with and without title, so that each has its own surrogate wherever it stands
+    marked = F.transform("parts", lambda part, i: F.when(i % 2 == 0, F.when(F.col("known") == "", part).otherwise(F.regexp_replace(part, F.col("known"), F.lit(f"{MARK}k$0{MARK}"))))
+                         .when(is_person(part), F.regexp_replace(part, F.lit(NAMES), F.concat(F.lit(MARK), title_gender(part), F.lit(f"$0{MARK}"))))
+                         .otherwise(F.concat(F.lit(f"{MARK}-"), part, F.lit(MARK))))
+    again = F.when(F.col("known") == "", 0).otherwise(F.aggregate(every_second("parts", 0), F.lit(0), lambda n, gap: n + F.regexp_count(gap, F.concat(F.lit("(?:"), "known", F.lit(")(?: (?:"), "known", F.lit("))*")))))
+    split = split.select("row", "id", (F.size(every_second("parts", 1)) + again).alias("n"), F.split(F.array_join(marked, ""), MARK, -1).alias("parts"))
+    # a name without title has the gender of its first mention with one
+    titled = F.filter(every_second("parts", 1), lambda hit: F.left(hit, F.lit(1)).isin("m", "f", "n"))
+    split = split.withColumn("titled", titled)
+    code = lambda hit: F.when(hit.startswith("k"), F.left(F.get(F.filter("titled", lambda t: F.substr(t, F.lit(2)) == F.substr(hit, F.lit(2))), F.lit(0)), F.lit(1))).otherwise(F.left(hit, F.lit(1)))
+    found = stored(split.select("row", "id", F.coalesce("n", F.lit(0)).cast("long").alias("n"), F.transform(every_second("parts", 0), lambda gap: F.replace(gap, F.lit(ESCAPED), F.lit(ESCAPE))).alias("gaps"),
+                                F.transform(every_second("parts", 1), lambda hit: F.struct(F.substr(hit, F.lit(2)).alias("hit"), code(hit).alias("code"))).alias("hits")), "personal-data")
+    gender = F.when(F.col("found.code").isin("m", "f"), F.col("found.code")).otherwise("")
+    hits = found.select("row", F.posexplode("hits").alias("place", "found")).select("row", "place", "found.hit", gender.alias("gender"), F.lower("found.hit").alias("entity"))
     made = distinct_surrogates(hits.select("entity", "gender").distinct(), key)
     capital = F.when(F.col("hit").rlike(r"\A\p{Lu}"), F.concat(F.upper(F.substring("surrogate", 1, 1)), F.expr("substring(surrogate, 2)"))).otherwise(F.col("surrogate"))
     by_row = hits.join(made, ["entity", "gender"]).groupBy("row").agg(F.transform(F.array_sort(F.collect_list(F.struct("place", capital.alias("new")))), lambda x: x["new"]).alias("new"))
     new = F.coalesce("new", F.array().cast("array<string>"))
     rebuilt = F.array_join(F.zip_with("gaps", new, lambda gap, made: F.concat(gap, F.coalesce(made, F.lit("")))), "")
-    return found.join(by_row, "row", "left").select(F.col("id").alias(id_col), rebuilt.alias("text"), F.size("hits").cast("long").alias("n_entities"))
+    return found.join(by_row, "row", "left").select(F.col("id").alias(id_col), rebuilt.alias("text"), F.col("n").alias("n_entities"))
 
 
 def documents_with_surrogates(spark: SparkSession, data_dir: str) -> DataFrame:
