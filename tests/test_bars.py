@@ -143,3 +143,12 @@ def test_bar_laws(feed_ticks):
         totals[key][r["frequence"]] += r["volume"]
     for per in totals.values():
         assert len(set(per.values())) == 1
+
+
+def test_volume_beyond_64_bits_never_gives_a_partial_total(spark):
+    most = 2**63 - 1
+    ticks = ticks_df(spark, [(1, "X", "a", "09:00:10", 2, most), (2, "X", "a", "09:00:20", 2, 5), (3, "X", "a", "09:06:00", 2, 7)])
+    volumes = {(r["frequence"], r["datetime"].minute): r["volume"] for r in B.multi_interval_bars(ticks, (1, 5, 15)).collect()}
+    assert volumes == {(1, 1): None, (1, 7): 7, (5, 5): None, (5, 10): 7, (15, 15): None}
+    rolled = {(r["frequence"], r["datetime"].minute): (r["volume"], r["amount"]) for r in B.all_interval_bars(ticks).collect() if r["frequence"] >= 5}
+    assert rolled[5, 10] == (7, 14.0) and rolled[15, 15] == rolled[30, 30] == (None, None)

@@ -89,3 +89,40 @@ def test_message_sink_holds_each_bar(f1_bars, spark):
     held = J.bar_message_sink(f1_bars, out).collect()
     expected = D.to_messages(f1_bars).collect()
     assert sorted(map(tuple, held)) == sorted(map(tuple, expected))
+
+
+def test_merge_finishes_what_an_interrupted_one_had_staged(spark, monkeypatch):
+    """A run that dies while it swaps the merged partitions in loses no row of the table."""
+    out = J.Outputs(tempfile.mkdtemp(prefix="swap-"))
+    bars = lambda price, minute: B.build_bars(ticks_df(spark, [(1, "DCE", "a2009", f"10:{minute}:00", price, 1)]), (1,), clock_ms=CLOCK)
+    J.bar_table_sink(bars(5, 30), out)
+    real = D.delete_own
+
+    def die(spark_, path):
+        # what a crash in the middle of the swap leaves: the partition gone, the staged content whole
+        real(spark_, os.path.join(out.bars, "frequence=1"))
+        raise KeyboardInterrupt
+
+    monkeypatch.setattr(D, "delete_own", die)
+    with pytest.raises(KeyboardInterrupt):
+        J.bar_table_sink(bars(6, 31), out)
+    monkeypatch.setattr(D, "delete_own", real)
+    rows = J.bar_table_sink(bars(7, 32), out).collect()
+    assert sorted((r["datetime"][-5:], r["close"]) for r in rows) == [("31:00", 5.0), ("32:00", 6.0), ("33:00", 7.0)]
+    # the left-over is not swapped in again
+    assert len(J.bar_table_sink(bars(8, 32), out).collect()) == 3
+
+
+def test_bar_delivery_stores_and_sends_the_same_bars(spark):
+    from tests.conftest import data_dir
+    from tickbars.plans import queries as Q
+
+    folder = data_dir("sf0.001")
+    out = J.Outputs(tempfile.mkdtemp(prefix="delivery-"))
+    stored = J.bar_delivery(spark, os.path.join(folder, "tick_feed.parquet"), os.path.join(folder, "instrument_catalog.parquet"), out)
+    key = lambda r: (r["exchange"], r["code"], r["frequence"], str(r["datetime"])[:19], r["open"], r["close"], r["volume"])
+    expected = sorted(map(key, Q.backfill_bars(spark, folder).collect()), key=str)
+    assert sorted(map(key, stored.collect()), key=str) == expected
+    sent = [json.loads(m["value"]) for m in D.read_folder_messages(spark, out.messages).collect()]
+    assert sorted(((m.get("exchange"), m.get("code"), m["frequence"], m["datetime"].replace("T", " ")) for m in sent), key=str) == \
+        sorted((e[:4] for e in expected), key=str)

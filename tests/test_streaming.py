@@ -10,9 +10,10 @@ from tests.helpers import assert_bars_equal
 from tests.test_bars import F1
 from tickbars.operators import bars as B
 from tickbars.operators.decode import decode_feed, rejects_of, ticks_of
+from tickbars.plans.replay import land, landed, slice_feed
 from tickbars.sources import FEED_SCHEMA
 from tickbars.streaming import live as L
-from tickbars.streaming.replay import land, slice_feed
+from tickbars.streaming.corrections import corrected_bars, correcting_writer
 
 # Made up for the test: a broken body, a heartbeat and an impossible date
 # between the worked example's ticks.
@@ -51,38 +52,17 @@ def _land_all(spark, rows, source, slices):
     return [p for p in slice_feed(feed, slices)], feed
 
 
-def test_updating_bars_with_restarts_equal_batch(spark, folder):
-    source = os.path.join(folder, "feed")
-    parts, feed = _land_all(spark, _feed_rows(False), source, 3)
+def test_corrected_bars_with_restarts_and_a_repeated_batch_equal_batch(spark, folder):
+    parts, feed = _land_all(spark, _feed_rows(False), None, 3)
     table = os.path.join(folder, "bars")
-    for part in parts:
-        land(part, source)
-        ticks = L.live_ticks(L.feed_stream(spark, source))
-        L.run_available(L.updating_bars(ticks), os.path.join(folder, "ck"),
-                        L.upsert_writer(table, os.path.join(folder, "staging"),
-                                        ("exchange", "code", "frequence", "datetime")), output_mode="update")
-    got = spark.read.parquet(table).collect()
+    write = correcting_writer(table)
+    write(parts[0], 0)
+    # a batch that is cut short is delivered again
+    write(parts[1], 1)
+    write(parts[1], 1)
+    correcting_writer(table)(parts[2], 2)
     expected = _bars_dict(B.build_bars(ticks_of(decode_feed(feed)), (1, 5)).collect())
-    assert_bars_equal(got, {k: v.asDict() for k, v in expected.items()})
-
-
-def test_cascade_stream_emits_all_five_intervals(spark, folder):
-    source = os.path.join(folder, "feed")
-    parts, feed = _land_all(spark, _feed_rows(True), source, 2)
-    sink = os.path.join(folder, "bars")
-    for part in parts:
-        land(part, source)
-        L.start_cascade(spark, source, os.path.join(folder, "ck"), sink)
-    got = L.read_batches(spark, sink).collect()
-    freqs = {r["frequence"] for r in got}
-    assert freqs == {1, 5, 15, 30, 60}
-    batch = B.all_interval_bars(ticks_of(decode_feed(feed))).collect()
-    # The closing tick's own windows never close; every other bar must match.
-    expected = {k: v.asDict() for k, v in _bars_dict(batch).items()
-                if k[3].hour < 12 and not (k[3].hour == 12 and k[3].minute == 0)}
-    got_keys = _bars_dict(got)
-    assert len(got_keys) == len(got)
-    assert_bars_equal([r for r in got if r["datetime"].hour < 12], expected)
+    assert_bars_equal(corrected_bars(spark, table).collect(), {k: v.asDict() for k, v in expected.items()})
 
 
 def test_tick_ingest_stream_with_restarts(spark, folder):
@@ -91,7 +71,7 @@ def test_tick_ingest_stream_with_restarts(spark, folder):
     ticks_path, quarantine = os.path.join(folder, "ticks"), os.path.join(folder, "quarantine")
     for part in parts:
         land(part, source)
-        L.run_available(decode_feed(L.feed_stream(spark, source)), os.path.join(folder, "ck"),
+        L.run_available(decode_feed(L.feed_stream(spark, landed(source))), os.path.join(folder, "ck"),
                         L.ingest_writer(ticks_path, quarantine))
     decoded = decode_feed(feed)
     got_ticks = sorted(tuple(r) for r in L.read_batches(spark, ticks_path).collect())
@@ -106,7 +86,7 @@ def test_instrument_totals_stream(spark, folder):
     table = os.path.join(folder, "totals")
     for part in parts:
         land(part, source)
-        ticks = L.live_ticks(L.feed_stream(spark, source))
+        ticks = L.live_ticks(L.feed_stream(spark, landed(source)))
         L.run_available(L.instrument_totals(ticks), os.path.join(folder, "ck"), L.batch_writer(table), output_mode="update")
     got = {(r["exchange"], r["code"]): (r["ticks"], r["volume"], r["last_price"])
            for r in L.latest_totals(spark, table).collect()}
@@ -137,3 +117,39 @@ def test_registered_streams_equal_batch(spark):
                  for r in LQ.stream_bars_restart(spark, folder).collect()}
     assert restarted.keys() == batch.keys()
     assert all(restarted[k][:5] == batch[k][:5] for k in batch)
+
+
+def test_stream_bars_are_true_bars_sent_once(spark):
+    """Spark's watermark moves between batches, so which late ticks count is its own; bars without late ticks are exact."""
+    from tests.conftest import data_dir
+    from tickbars.plans import live_queries as LQ
+    from tickbars.plans import queries as Q
+
+    folder = data_dir("sf0.001")
+    got = _bars_dict(LQ.stream_bars(spark, folder).collect())
+    rows = Q.late_ticks(spark, folder).groupBy("exchange", "code", "frequence", "datetime").agg({"late": "max"}).collect()
+    on_time = {tuple(r)[:4] for r in rows if not r[4]}
+    full = _bars_dict(Q.bars_1m(spark, folder).unionByName(Q.bars_5m(spark, folder)).collect())
+    exact = [k for k in got if k in on_time]
+    assert len(exact) > 0.8 * len(full)
+    assert all(tuple(got[k])[4:9] == tuple(full[k])[4:9] for k in exact)
+
+
+def test_late_monitor_counts_what_each_batch_drops(spark, folder):
+    """A tick is dropped if its window ended before the largest event time of earlier batches."""
+    parts, _ = _land_all(spark, _feed_rows(True), None, 3)
+    write = L.late_monitor_writer(os.path.join(folder, "late"), os.path.join(folder, "seen"))
+    expected, seen = {}, None
+    for i, part in enumerate(parts):
+        ticks = L.live_ticks(part)
+        write(ticks, i)
+        rows = ticks.collect()
+        for r in rows:
+            for n in (1, 5):
+                end = (r["timestamp"] // (n * 60_000) + 1) * n * 60_000
+                if seen is not None and end <= seen:
+                    key = (n, r["datetime"].replace(second=0, microsecond=0))
+                    expected[key] = expected.get(key, 0) + 1
+        seen = max([seen or 0, *[r["timestamp"] for r in rows]])
+    found = L.read_batches(spark, os.path.join(folder, "late"), "frequence int, minute timestamp_ntz, late bigint, late_volume bigint, batch bigint")
+    assert {(r["frequence"], r["minute"]): r["late"] for r in found.collect()} == expected

@@ -14,6 +14,11 @@ def total_volume(volume: str = "volume") -> Column:
     return F.try_sum(volume)
 
 
+def rolled_up_volume(volume: str = "volume") -> Column:
+    """Sum of the volumes of finer bars; null if it or any of them does not fit in 64 bits."""
+    return F.when(F.count_if(F.col(volume).isNull()) == 0, F.try_sum(volume))
+
+
 def exact_amount(price: str, volume: str = "volume") -> Column:
     """Price × volume as a decimal; null where the price has more decimals or the product is too large."""
     decimal = F.col(price).try_cast(AMOUNT_TYPE)

@@ -71,10 +71,12 @@ def label_of_end_us(end_us: Column, offset_minutes: int = UTC8_OFFSET_MINUTES) -
     return wall_of_instant_us(end_us, offset_minutes)
 
 
-def emission_ms(clock_ms: int | None = None) -> Column:
-    """Emission time of a bar in epoch ms: the job's clock, or a fixed value."""
+def emission_ms(clock_ms: int | Column | None = None) -> Column:
+    """Emission time of a bar in epoch ms: the job's clock, a fixed value, or one that each bar carries."""
     if clock_ms is None:
         return F.unix_millis(F.current_timestamp())
+    if isinstance(clock_ms, Column):
+        return clock_ms
     return F.lit(int(clock_ms)).cast("bigint")
 
 

@@ -31,7 +31,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickbars import UTC8_OFFSET_MINUTES
-from tickbars.functions.measures import AMOUNT_TYPE, exact_amount, fold_measures, total_volume
+from tickbars.functions.measures import AMOUNT_TYPE, exact_amount, fold_measures, rolled_up_volume
 from tickbars.functions.times import (
     US_PER_MINUTE,
     emission_ms,
@@ -88,7 +88,7 @@ def _amount(state: DataFrame) -> Column:
     return F.when(exact, F.col("amount_dec").cast("double")).otherwise(F.col("amount_dbl"))
 
 
-def finish(state: DataFrame, clock_ms: int | None = None,
+def finish(state: DataFrame, clock_ms: int | Column | None = None,
            offset_minutes: int = UTC8_OFFSET_MINUTES) -> DataFrame:
     """Public bar columns from bar state: label, amount and emission time."""
     return state.select(
@@ -175,13 +175,13 @@ def rollup_state(state: DataFrame, plan: dict[int, Sequence[int]]) -> DataFrame:
         (F.sum("amount_bad") + F.count_if(F.col("amount_dec").isNull())).alias("m_amount_bad"),
         F.min("open_seq").alias("open_seq"),
         F.max("close_seq").alias("close_seq"),
-        total_volume().alias("volume"),
+        rolled_up_volume().alias("volume"),
         F.min_by("close", "end_us").alias("c_open"),
         F.max("close").alias("c_high"),
         F.min("close").alias("c_low"),
         F.max_by("close", "end_us").alias("c_close"),
         F.try_sum(close_amount).alias("c_amount_dec"),
-        F.sum(F.col("close") * F.col("volume")).alias("c_amount_dbl"),
+        F.when(F.count_if(F.col("volume").isNull()) == 0, F.sum(F.col("close") * F.col("volume"))).alias("c_amount_dbl"),
         F.count_if(close_amount.isNull()).alias("c_amount_bad"),
     )
 
@@ -317,7 +317,7 @@ def bars_from_finer(bars: DataFrame, lengths: Sequence[int] = (5, 15, 30, 60),
         F.max("high").alias("high"),
         F.min("low").alias("low"),
         F.max_by("close", "_end").alias("close"),
-        total_volume().alias("volume"),
+        rolled_up_volume().alias("volume"),
         F.try_sum(F.col("amount").try_cast("decimal(38,10)")).alias("amount_dec"),
         F.sum("amount").alias("amount_dbl"),
         F.count_if(F.col("amount").try_cast("decimal(38,10)").isNull()).alias("amount_bad"),

@@ -20,6 +20,7 @@ from typing import Protocol
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickbars.sources.storage import create_marker, delete_own, folder_names, path_exists
 
 TOPIC_PREFIX = "real_min"
 DOCUMENT_COLUMNS = (
@@ -88,25 +89,12 @@ def _key_cond(left: DataFrame, right: DataFrame, keys) -> Column:
     return cond
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
-
-
-def _delete_own(spark: SparkSession, path: str) -> None:
-    """Remove a staging folder this module created earlier in the same call."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    fs.delete(hpath, True)
-
-
 # Bar tables are partitioned by interval, then by the label's calendar day,
 # so a merge rewrites only the days it touches rather than an interval's
 # whole history.
 BAR_PARTITIONS = ("frequence", "day")
+# Marks staged content of an interrupted merge that a later one has swapped in.
+APPLIED = "_APPLIED"
 
 
 def with_day(rows: DataFrame) -> DataFrame:
@@ -124,7 +112,8 @@ def upsert_table(rows: DataFrame, path: str, staging_root: str, keys=NATURAL_KEY
     scan is pruned).  The merged content is first written to a staging folder
     (so the table is never read and overwritten by the same job) and then
     swapped in with a dynamic partition overwrite.  Running the same merge
-    twice changes nothing.
+    twice changes nothing.  If a run dies while it swaps, its staged content is
+    complete, and the next merge into the table swaps it in first.
     """
     if isinstance(partition_by, str):
         partition_by = (partition_by,)
@@ -146,7 +135,13 @@ def upsert_table(rows: DataFrame, path: str, staging_root: str, keys=NATURAL_KEY
     if not path_exists(spark, path):
         write(rows, path, dynamic=False)
         return
-    staging = os.path.join(staging_root, f"upsert-{uuid.uuid4().hex}")
+    prefix = f"upsert-{os.path.basename(path.rstrip('/'))}-"
+    for name in folder_names(spark, staging_root):
+        left = os.path.join(staging_root, name)
+        if name.startswith(prefix) and path_exists(spark, os.path.join(left, "_SUCCESS")) and not path_exists(spark, os.path.join(left, APPLIED)):
+            write(spark.read.format(fmt).schema(rows.schema).load(left), path, dynamic=True)
+            create_marker(spark, os.path.join(left, APPLIED))
+    staging = os.path.join(staging_root, prefix + uuid.uuid4().hex)
     old = spark.read.format(fmt).schema(rows.schema).load(path)
     if partition_by:
         touched = rows.select(*partition_by).distinct()
@@ -157,7 +152,7 @@ def upsert_table(rows: DataFrame, path: str, staging_root: str, keys=NATURAL_KEY
     write(merged, staging, dynamic=False)
     staged = spark.read.format(fmt).schema(merged.schema).load(staging)
     write(staged, path, dynamic=True)
-    _delete_own(spark, staging)
+    delete_own(spark, staging)
 
 
 def write_bar_table(bars: DataFrame, path: str, staging_root: str) -> None:

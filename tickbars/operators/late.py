@@ -25,9 +25,13 @@ from tickbars.operators import bars as B
 from tickbars.operators.ordered import Blocks, with_prior_max
 
 
-def with_watermark(ticks: DataFrame, blocks: Blocks | None = None) -> DataFrame:
-    """Add ``watermark``: the largest ``timestamp`` of any earlier-arriving tick."""
-    return with_prior_max(ticks, "timestamp", "watermark", by=(), order="seq", blocks=blocks)
+def with_watermark(ticks: DataFrame, blocks: Blocks | None = None, seen_ms: int | None = None) -> DataFrame:
+    """Add ``watermark``: the largest ``timestamp`` of any earlier-arriving tick.
+
+    ``seen_ms`` is the largest one of ticks that arrived before all of ``ticks``.
+    """
+    marked = with_prior_max(ticks, "timestamp", "watermark", by=(), order="seq", blocks=blocks)
+    return marked if seen_ms is None else marked.withColumn("watermark", F.greatest("watermark", F.lit(seen_ms)))
 
 
 def _exploded(ticks_wm: DataFrame, lengths: Sequence[int], offset_minutes: int) -> DataFrame:
@@ -52,9 +56,10 @@ def late_flags(ticks: DataFrame, lengths: Sequence[int] = B.BASE_LENGTHS,
 
 
 def on_time_state(ticks: DataFrame, lengths: Sequence[int] = B.BASE_LENGTHS,
-                  offset_minutes: int = UTC8_OFFSET_MINUTES, blocks: Blocks | None = None) -> DataFrame:
-    """Bar state per length from the ticks that were on time for that window."""
-    d = _exploded(with_watermark(ticks, blocks), lengths, offset_minutes).where(~F.col("late"))
+                  offset_minutes: int = UTC8_OFFSET_MINUTES, blocks: Blocks | None = None,
+                  seen_ms: int | None = None) -> DataFrame:
+    """Bar state per length from the ticks that were on time for that window; ``seen_ms`` as in ``with_watermark``."""
+    d = _exploded(with_watermark(ticks, blocks, seen_ms), lengths, offset_minutes).where(~F.col("late"))
     return B.fold_points(d)
 
 

@@ -13,18 +13,18 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickbars.operators import bars as B
 from tickbars.operators import delivery as D
 from tickbars.operators.decode import decode_feed
 from tickbars.plans import inputs
 from tickbars.plans.jobs import Outputs
+from tickbars.plans.replay import land, landed, slice_feed
 from tickbars.plans.workspace import run_dir
 from tickbars.sources import table_path
 from tickbars.streaming import live as L
-from tickbars.streaming.replay import land, slice_feed
+from tickbars.streaming.corrections import corrected_bars, correcting_writer
+from tickbars.streaming.service import live_bars_table, start_live_job
 
 SLICES = 4
-BAR_KEY = ("exchange", "code", "frequence", "datetime")
 
 
 def _replay(spark: SparkSession, data_dir: str, name: str,
@@ -34,10 +34,6 @@ def _replay(spark: SparkSession, data_dir: str, name: str,
     return out, source, slice_feed(inputs.feed(spark, data_dir), slices)
 
 
-def _session(spark: SparkSession, chained: bool = False) -> SparkSession:
-    return L.stream_session(spark, chained=chained)
-
-
 def _run_slices(slices, source, run) -> None:
     for part in slices:
         land(part, source)
@@ -48,60 +44,73 @@ def stream_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """1 and 5-minute bars emitted once each, when the zero-delay watermark passes their end."""
     out, source, slices = _replay(spark, data_dir, "stream_bars")
     checkpoint = os.path.join(out.root, "checkpoint")
-    session = _session(spark)
+    session = L.stream_session(spark)
 
     def run():
-        ticks = L.live_ticks(L.feed_stream(session, source))
+        ticks = L.live_ticks(L.feed_stream(session, landed(source)))
         L.run_available(L.live_bars(ticks), checkpoint, L.batch_writer(out.bars))
 
     _run_slices(slices, source, run)
     return L.read_batches(spark, out.bars, L.BAR_SCHEMA + ", batch bigint")
 
 
+def _run_live_job(spark: SparkSession, data_dir: str, name: str, slices: int, catalog: bool, stops: int = 0) -> str:
+    """The folder of a live job that has taken in the whole recorded feed.
+
+    The job runs until it is stopped.  ``stops`` times that happens while the feed
+    still goes on, and it is started again.
+    """
+    out, source, parts = _replay(spark, data_dir, name, slices)
+    catalog_path = table_path(data_dir, "instrument_catalog") if catalog else None
+    job = None
+    for i, part in enumerate(parts):
+        land(part, source)
+        job = job or start_live_job(spark, "parquet", {"path": landed(source)}, catalog_path, out.root)
+        job.processAllAvailable()
+        if i < stops or part is parts[-1]:
+            job.stop()
+            job = None
+    return out.root
+
+
 def stream_cascade(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All five live series from one stream: 1/5-minute bars and the chained 15/30/60 cascade."""
-    out, source, slices = _replay(spark, data_dir, "stream_cascade", 2)
-    checkpoint = os.path.join(out.root, "checkpoint")
-    _run_slices(slices, source, lambda: L.start_cascade(spark, source, checkpoint, out.bars))
-    return L.read_batches(spark, out.bars, L.BAR_SCHEMA + ", batch bigint")
+    """All five live series of all instruments from one stream that reads its source once."""
+    return live_bars_table(spark, _run_live_job(spark, data_dir, "stream_cascade", 2, catalog=False))
 
 
 def stream_bars_updating(spark: SparkSession, data_dir: str) -> DataFrame:
     """Latest version of every 1 and 5-minute bar, each late tick correcting its bars."""
     out, source, slices = _replay(spark, data_dir, "stream_bars_updating")
-    checkpoint = os.path.join(out.root, "checkpoint")
-    session = _session(spark)
-
-    def run():
-        ticks = L.live_ticks(L.feed_stream(session, source))
-        L.run_available(L.updating_bars(ticks), checkpoint, L.upsert_writer(out.bars, out.staging, BAR_KEY),
-                        output_mode="update")
-
-    _run_slices(slices, source, run)
-    return spark.read.parquet(out.bars).select(*B.BAR_COLUMNS)
+    land(slices[0], source)
+    feed = L.feed_stream(L.stream_session(spark), landed(source))
+    stream = feed.writeStream.foreachBatch(correcting_writer(out.bars)).option("checkpointLocation", os.path.join(out.root, "checkpoint")).start()
+    for part in slices[1:]:
+        stream.processAllAvailable()
+        land(part, source)
+    stream.processAllAvailable()
+    stream.stop()
+    return corrected_bars(spark, out.bars)
 
 
 def stream_bars_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """As the updating stream, stopped after every slice and restarted from its checkpoint."""
     out, source, slices = _replay(spark, data_dir, "stream_bars_restart")
     checkpoint = os.path.join(out.root, "checkpoint")
-    session = _session(spark)
+    session = L.stream_session(spark)
     for part in slices:
         land(part, source)
-        ticks = L.live_ticks(L.feed_stream(session, source))
-        L.run_available(L.updating_bars(ticks), checkpoint, L.upsert_writer(out.bars, out.staging, BAR_KEY),
-                        output_mode="update")
-    return spark.read.parquet(out.bars).select(*B.BAR_COLUMNS)
+        L.run_available(L.feed_stream(session, landed(source)), checkpoint, correcting_writer(out.bars))
+    return corrected_bars(spark, out.bars)
 
 
 def stream_tick_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tick and quarantine tables filled from the feed stream, resumed after each slice."""
     out, source, slices = _replay(spark, data_dir, "stream_tick_ingest")
     checkpoint = os.path.join(out.root, "checkpoint")
-    session = _session(spark)
+    session = L.stream_session(spark)
     for part in slices:
         land(part, source)
-        decoded = decode_feed(L.feed_stream(session, source))
+        decoded = decode_feed(L.feed_stream(session, landed(source)))
         L.run_available(decoded, checkpoint, L.ingest_writer(out.ticks, out.quarantine))
     return L.read_batches(spark, out.ticks, L.TICK_SCHEMA + ", batch bigint")
 
@@ -110,10 +119,10 @@ def stream_instrument_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running tick count, volume and last price per series from the feed stream."""
     out, source, slices = _replay(spark, data_dir, "stream_instrument_totals")
     checkpoint = os.path.join(out.root, "checkpoint")
-    session = _session(spark)
+    session = L.stream_session(spark)
 
     def run():
-        ticks = L.live_ticks(L.feed_stream(session, source))
+        ticks = L.live_ticks(L.feed_stream(session, landed(source)))
         L.run_available(L.instrument_totals(ticks), checkpoint, L.batch_writer(out.store), output_mode="update")
 
     _run_slices(slices, source, run)
@@ -124,16 +133,15 @@ def stream_catalog_subscribe(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream ticks kept when their routing key is listed in the catalog read at stream start."""
     out, source, slices = _replay(spark, data_dir, "stream_catalog_subscribe")
     checkpoint = os.path.join(out.root, "checkpoint")
-    session = _session(spark)
+    session = L.stream_session(spark)
     universe = L.catalog_universe(session, table_path(data_dir, "instrument_catalog"))
 
     def run():
-        ticks = L.live_ticks(L.feed_stream(session, source), universe)
+        ticks = L.live_ticks(L.feed_stream(session, landed(source)), universe)
         L.run_available(ticks.select("seq", "exchange", "code", "datetime", "timestamp", "price", "volume"),
                         checkpoint, L.batch_writer(out.ticks))
 
     _run_slices(slices, source, run)
-    universe.unpersist()
     return L.read_batches(spark, out.ticks, L.TICK_SCHEMA + ", batch bigint")
 
 
@@ -141,11 +149,11 @@ def stream_late_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ticks the live stream drops as late, per interval and minute."""
     out, source, slices = _replay(spark, data_dir, "stream_late_monitor")
     checkpoint = os.path.join(out.root, "checkpoint")
-    session = _session(spark)
+    session = L.stream_session(spark)
     marks = os.path.join(out.root, "watermarks")
 
     def run():
-        ticks = L.live_ticks(L.feed_stream(session, source))
+        ticks = L.live_ticks(L.feed_stream(session, landed(source)))
         L.run_available(ticks, checkpoint, L.late_monitor_writer(out.bars, marks))
 
     _run_slices(slices, source, run)
@@ -159,29 +167,9 @@ def stream_late_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def live_bar_service(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live job end to end: subscribed stream, five series, stored and published per batch."""
-    out, source, slices = _replay(spark, data_dir, "live_bar_service", 2)
-    checkpoint = os.path.join(out.root, "checkpoint")
-    catalog = table_path(data_dir, "instrument_catalog")
-
-    def deliver(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.persist()
-        try:
-            if rows.isEmpty():
-                return
-            D.write_bar_table(rows, out.bars, out.staging)
-            folder = os.path.join(out.messages, f"batch={batch_id}")
-            # a batch that is delivered again replaces its own messages
-            D.to_messages(rows).write.mode("overwrite").json(folder)
-        finally:
-            rows.unpersist()
-
-    session = _session(spark, chained=True)
-    universe = L.catalog_universe(session, catalog)
+    return live_bars_table(spark, _run_live_job(spark, data_dir, "live_bar_service", 2, catalog=True))
 
-    def run():
-        ticks = L.live_ticks(L.feed_stream(session, source), universe)
-        L.run_available(L.live_cascade(ticks), checkpoint, deliver)
 
-    _run_slices(slices, source, run)
-    universe.unpersist()
-    return D.read_bar_table(spark, out.bars)
+def live_service_resume(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The live job, stopped twice on the way and started again where it was."""
+    return live_bars_table(spark, _run_live_job(spark, data_dir, "live_service_resume", 4, catalog=True, stops=2))

@@ -7,8 +7,13 @@ arrival for backtests and restart drills.  Rows are copied unchanged.
 
 from __future__ import annotations
 
+import os
+import uuid
+
 from pyspark.sql import DataFrame
 
+from tickbars.sources.storage import move_own
+
 
 def slice_feed(feed: DataFrame, slices: int) -> list[DataFrame]:
     """Cut a feed into ``slices`` consecutive seq ranges (bounds from approximate quantiles)."""
@@ -26,5 +31,16 @@ def slice_feed(feed: DataFrame, slices: int) -> list[DataFrame]:
 
 
 def land(part: DataFrame, folder: str) -> None:
-    """Append one slice to the watched folder (new files only)."""
-    part.write.mode("append").parquet(folder)
+    """Put one slice into the watched folder, in a folder of its own that appears with all its files at once.
+
+    A stream that read some files of a slice before the others would get messages out of order.
+    """
+    name = uuid.uuid4().hex
+    written = os.path.join(f"{folder}-landing", name)
+    part.write.parquet(written)
+    move_own(part.sparkSession, written, os.path.join(folder, name))
+
+
+def landed(folder: str) -> str:
+    """The path pattern of all slices in the watched folder."""
+    return os.path.join(folder, "*")

@@ -2,8 +2,8 @@
 
 The shared folder is the session's ``spark.checkpoint.dir`` (a cluster
 setting that names storage every executor can reach).  Only when the
-session has none -- a local run or a test -- is a private temporary folder
-created and registered as the checkpoint directory.
+session has none and runs on one machine is a private temporary folder
+created and registered as the checkpoint directory; a cluster needs the setting.
 """
 
 from __future__ import annotations
@@ -12,9 +12,17 @@ import os
 import tempfile
 import time
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tickbars.sources.storage import delete_own
+
+#: Where each table that ``stored`` wrote in this run lies.
+_WRITTEN: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def shared_dir(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None)
@@ -23,6 +31,8 @@ def shared_dir(spark: SparkSession) -> str:
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return os.path.dirname(current.rstrip("/"))
+    if not spark.sparkContext.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
     local = tempfile.mkdtemp(prefix="tickbars-")
     spark.sparkContext.setCheckpointDir(local)
     return local
@@ -41,7 +51,25 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     """
     path = run_dir(df.sparkSession, name)
     df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    table = df.sparkSession.read.schema(df.schema).parquet(path)
+    _WRITTEN[table] = path
+    return table
+
+
+def discard(*tables: DataFrame) -> None:
+    """Delete tables that ``stored`` returned; whatever reads them must have run."""
+    for table in tables:
+        delete_own(table.sparkSession, _WRITTEN.pop(table))
+
+
+@contextmanager
+def written_once(df: DataFrame, name: str) -> Iterator[DataFrame]:
+    """``df`` as a stored table that lasts as long as the block."""
+    table = stored(df, name)
+    try:
+        yield table
+    finally:
+        discard(table)
 
 
 def job_clock_ms() -> int:

@@ -9,10 +9,8 @@ natural key, and every query keeps a checkpoint for restarts.
 
 Spark moves its watermark between micro-batches, so a stream keeps some
 ticks the per-tick rule of ``operators.late`` would drop; that is accepted.
-
-Chained aggregations (5-minute bars feeding 15/30/60-minute bars) in one
-query need exchange reuse switched off, or the longer branches never emit;
-the cascade therefore runs in its own session with that setting.
+The job that applies the per-tick rule and builds all five series is in
+``streaming.service``.
 """
 
 from __future__ import annotations
@@ -20,7 +18,6 @@ from __future__ import annotations
 import os
 from collections.abc import Callable, Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,6 +28,7 @@ from tickbars.operators import bars as B
 from tickbars.operators import delivery as D
 from tickbars.operators import universe as U
 from tickbars.operators.decode import decode_feed, rejects_of, ticks_of
+from tickbars.plans.workspace import stored, written_once
 from tickbars.sources import read_catalog, read_feed
 
 SERIES = ("exchange", "code")
@@ -56,8 +54,8 @@ def live_ticks(feed: DataFrame, universe: DataFrame | None = None) -> DataFrame:
 
 
 def catalog_universe(spark: SparkSession, catalog_path: str) -> DataFrame:
-    """The listed codes, read once and held for the life of the stream."""
-    return U.universe(read_catalog(spark, catalog_path)).persist(StorageLevel.MEMORY_AND_DISK)
+    """The listed codes, read once and written down for the life of the stream."""
+    return stored(U.universe(read_catalog(spark, catalog_path)), "listed-codes")
 
 
 def _label(window_end: Column, offset_minutes: int) -> Column:
@@ -94,28 +92,6 @@ def live_bars(ticks: DataFrame, lengths: Sequence[int] = B.BASE_LENGTHS, delay:
     return out
 
 
-def live_cascade(ticks: DataFrame, delay: str = "0 seconds", source: int = 5,
-                 lengths: Sequence[int] = B.CASCADE_LENGTHS,
-                 offset_minutes: int = UTC8_OFFSET_MINUTES) -> DataFrame:
-    """All five live series from one stream: 1/5-minute bars and the chained cascade.
-
-    Finished ``source``-minute bars feed a second windowed aggregation that
-    treats each bar as one tick priced at its close, ordered by its end.
-    Run with ``spark.sql.exchange.reuse`` off (see ``start_cascade``).
-    """
-    wm = ticks.withWatermark("event_time", delay)
-    one = _bars_out(tick_windows(wm, 1), 1, offset_minutes)
-    five_state = tick_windows(wm, source)
-    five = _bars_out(five_state, source, offset_minutes)
-    out = one.unionByName(five)
-    points = five_state.select(*SERIES, "window", "close", "volume",
-                               F.unix_micros(F.col("window.end")).alias("_end"))
-    for n in B.check_lengths(lengths):
-        rolled = points.groupBy(*SERIES, F.window("window", f"{n} minutes")).agg(*fold_measures("close", "_end"))
-        out = out.unionByName(_bars_out(rolled, n, offset_minutes))
-    return out
-
-
 def batch_writer(path: str) -> Callable[[DataFrame, int], None]:
     """Write each micro-batch to its own ``batch=<id>`` folder (a re-run overwrites it)."""
 
@@ -149,54 +125,18 @@ def read_batches(spark: SparkSession, path: str, schema: str | None = None) -> D
     return reader.parquet(path).drop("batch")
 
 
-def upsert_writer(path: str, staging: str, keys: Sequence[str],
-                  partition_by: tuple[str, ...] | None = D.BAR_PARTITIONS) -> Callable[[DataFrame, int], None]:
-    """Merge each micro-batch's rows into a table by key; a re-run batch merges to the same result.
-
-    With the default bar partitions the rows get their label ``day``.
-    """
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        if partition_by and "day" in partition_by:
-            batch = D.with_day(batch)
-        rows = batch.persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            if rows.isEmpty():
-                return
-            D.upsert_table(rows, path, staging, keys=tuple(keys), partition_by=partition_by)
-        finally:
-            rows.unpersist()
-
-    return write
-
-
-def stream_session(spark: SparkSession, state_partitions: int | None = None,
-                   chained: bool = False) -> SparkSession:
+def stream_session(spark: SparkSession, state_partitions: int | None = None) -> SparkSession:
     """A session for one stream, sharing the cluster but not the caller's SQL settings.
 
     State partitions are fixed by a stream's first checkpoint, so they are set
-    here: by default one per core of the cluster.  ``chained`` turns exchange
-    reuse off, which chained aggregations in one query need to emit their
-    longer windows.
+    here: by default one per core of the cluster.
     """
     session = spark.newSession()
     parts = state_partitions or spark.sparkContext.defaultParallelism
     session.conf.set("spark.sql.shuffle.partitions", str(parts))
-    if chained:
-        session.conf.set("spark.sql.exchange.reuse", "false")
     return session
 
 
-def start_cascade(spark: SparkSession, feed_path: str, checkpoint: str, sink: str,
-                  max_files_per_trigger: int | None = None, delay: str = "0 seconds",
-                  catalog_path: str | None = None, state_partitions: int | None = None) -> None:
-    """Run the five-series live stream until the available feed is consumed."""
-    session = stream_session(spark, state_partitions, chained=True)
-    universe = catalog_universe(session, catalog_path) if catalog_path else None
-    ticks = live_ticks(feed_stream(session, feed_path, max_files_per_trigger), universe)
-    run_available(live_cascade(ticks, delay), checkpoint, batch_writer(sink))
-
-
 BAR_SCHEMA = ("exchange string, code string, frequence int, datetime timestamp_ntz, open double, high double, "
               "low double, close double, volume bigint, amount double, timestamp bigint")
 TICK_SCHEMA = ("seq bigint, exchange string, code string, datetime timestamp_ntz, timestamp bigint, "
@@ -207,26 +147,13 @@ def ingest_writer(ticks_path: str, quarantine_path: str) -> Callable[[DataFrame,
     """Split each decoded micro-batch into the tick table and the quarantine table."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        decoded = batch.persist(StorageLevel.MEMORY_AND_DISK)
-        try:
+        with written_once(batch, "decoded-batch") as decoded:
             ticks_of(decoded).write.mode("overwrite").parquet(os.path.join(ticks_path, f"batch={batch_id}"))
             rejects_of(decoded).write.mode("overwrite").parquet(os.path.join(quarantine_path, f"batch={batch_id}"))
-        finally:
-            decoded.unpersist()
 
     return write
 
 
-def updating_bars(ticks: DataFrame, lengths: Sequence[int] = B.BASE_LENGTHS,
-                  offset_minutes: int = UTC8_OFFSET_MINUTES) -> DataFrame:
-    """Bars of each length re-emitted whenever a tick (however late) changes them (update mode)."""
-    parts = [_bars_out(tick_windows(ticks, n), n, offset_minutes) for n in B.check_lengths(lengths)]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
-
-
 def instrument_totals(ticks: DataFrame) -> DataFrame:
     """Running tick count, volume and last price/time (by seq) per series (update mode)."""
     return ticks.groupBy(*SERIES).agg(
@@ -266,8 +193,7 @@ def late_monitor_writer(path: str, wm_path: str, lengths: Sequence[int] = B.BASE
         if D.path_exists(spark, wm_path):
             prior = (spark.read.schema("max_ms bigint, batch_id bigint, b bigint").parquet(wm_path)
                      .where(F.col("batch_id") < batch_id).agg(F.max("max_ms")).first()[0])
-        rows = batch.persist(StorageLevel.MEMORY_AND_DISK)
-        try:
+        with written_once(batch, "live-ticks") as rows:
             if prior is not None:
                 inst = F.col("instant_us")
                 parts = []
@@ -285,14 +211,11 @@ def late_monitor_writer(path: str, wm_path: str, lengths: Sequence[int] = B.BASE
                 counts.write.mode("overwrite").parquet(os.path.join(path, f"batch={batch_id}"))
             mx = rows.agg(F.max("timestamp").alias("max_ms")).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
             mx.write.mode("overwrite").parquet(os.path.join(wm_path, f"b={batch_id}"))
-        finally:
-            rows.unpersist()
 
     return write
 
 
 __all__ = [
     "BAR_SCHEMA", "TICK_SCHEMA", "batch_writer", "catalog_universe", "feed_stream", "ingest_writer", "instrument_totals",
-    "late_monitor_writer", "latest_totals", "live_bars", "live_cascade", "live_ticks", "read_batches", "run_available",
-    "start_cascade", "stream_session", "updating_bars", "upsert_writer",
+    "late_monitor_writer", "latest_totals", "live_bars", "live_ticks", "read_batches", "run_available", "stream_session",
 ]
