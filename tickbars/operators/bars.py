@@ -71,10 +71,10 @@ def _instant_us(ticks: DataFrame, offset_minutes: int) -> Column:
 
 def fold_points(points: DataFrame) -> DataFrame:
     """Fold points ``(exchange, code, frequence, end_us, seq, price, volume)`` into bar state."""
-    return _fold(points, [*SERIES, "frequence", "end_us"])
+    return fold_by(points, [*SERIES, "frequence", "end_us"])
 
 
-def _fold(points: DataFrame, keys: Sequence[str | Column]) -> DataFrame:
+def fold_by(points: DataFrame, keys: Sequence[str | Column]) -> DataFrame:
     """Fold points ``(price, volume, seq)`` into bar state per group."""
     return points.groupBy(*keys).agg(
         *fold_measures("price", "seq"),
@@ -83,7 +83,8 @@ def _fold(points: DataFrame, keys: Sequence[str | Column]) -> DataFrame:
     )
 
 
-def _amount(state: DataFrame) -> Column:
+def amount_of_state() -> Column:
+    """The amount of bar state: the exact sum where every part of it is exact."""
     exact = (F.col("amount_bad") == 0) & F.col("amount_dec").isNotNull()
     return F.when(exact, F.col("amount_dec").cast("double")).otherwise(F.col("amount_dbl"))
 
@@ -101,7 +102,7 @@ def finish(state: DataFrame, clock_ms: int | Column | None = None,
         "low",
         "close",
         F.col("volume").cast("bigint").alias("volume"),
-        _amount(state).alias("amount"),
+        amount_of_state().alias("amount"),
         emission_ms(clock_ms).alias("timestamp"),
     )
 
@@ -118,7 +119,7 @@ def tick_state(ticks: DataFrame, lengths: Sequence[int] = (1,),
         freq = F.explode(F.array(*[F.lit(n) for n in lengths]))
     points = points.select("*", freq.alias("frequence"))
     points = points.withColumn("end_us", window_end_us(F.col("_t"), F.col("frequence")))
-    return _fold(points, [*SERIES, "frequence", "end_us"])
+    return fold_by(points, [*SERIES, "frequence", "end_us"])
 
 
 def _targets(plan: dict[int, Sequence[int]]) -> Column:
@@ -328,6 +329,6 @@ def bars_from_finer(bars: DataFrame, lengths: Sequence[int] = (5, 15, 30, 60),
         label_of_end_us(F.col("end_us"), offset_minutes).alias("datetime"),
         "open", "high", "low", "close",
         F.col("volume").cast("bigint").alias("volume"),
-        _amount(state).alias("amount"),
+        amount_of_state().alias("amount"),
         emission_ms(clock_ms).alias("timestamp"),
     )

@@ -18,6 +18,7 @@ and the quarantine table are two filters of a single scan.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -41,18 +42,21 @@ MESSAGE_SCHEMA = T.StructType(
     ]
 )
 
-def decode_feed(feed: DataFrame, offset_minutes: int = UTC8_OFFSET_MINUTES) -> DataFrame:
+
+def decode_feed(feed: DataFrame, offset_minutes: int = UTC8_OFFSET_MINUTES, fields: Sequence[str] = ()) -> DataFrame:
     """Every feed row with its parsed tick fields and ``reason`` (null for ticks).
 
     Output keeps the feed columns and adds ``exchange, code, datetime,
     instant_us, timestamp, price, volume, is_object, stamp_ok, reason``.
+    ``fields`` names more fields of the message; each is added as a ``VARIANT``.
 
     The work is staged in projections (parse; token parts; typed values;
     reason) so each piece is evaluated once per row however many checks
     read it.
     """
     feed_cols = [F.col(c) for c in feed.columns]
-    parsed = feed.select(*feed_cols, sole_object(F.col("value"), MESSAGE_SCHEMA).alias("_m"))
+    more = [T.StructField(f, T.VariantType()) for f in fields]
+    parsed = feed.select(*feed_cols, sole_object(F.col("value"), T.StructType([*MESSAGE_SCHEMA, *more])).alias("_m"))
     m = F.get("_m", F.lit(0))
     is_object = is_sole_object(F.col("value"), F.col("_m"))
     price_parts = token_parts(m["last_price"])
@@ -65,6 +69,7 @@ def decode_feed(feed: DataFrame, offset_minutes: int = UTC8_OFFSET_MINUTES) -> D
         m["exchange"].alias("_exchange"),
         *[c.alias(f"_p_{k}") for k, c in price_parts.items()],
         *[c.alias(f"_v_{k}") for k, c in volume_parts.items()],
+        *[m[f].alias(f) for f in fields],
     )
     ntz, stamp_ok = stamp_field(F.col("_stamp"))
     price, price_ok = price_value({k: F.col(f"_p_{k}") for k in price_parts})
@@ -81,6 +86,7 @@ def decode_feed(feed: DataFrame, offset_minutes: int = UTC8_OFFSET_MINUTES) -> D
         (obj & F.coalesce(price_ok, F.lit(False))).alias("_price_ok"),
         F.when(obj, volume).alias("volume"),
         (obj & F.coalesce(volume_ok, F.lit(False))).alias("_volume_ok"),
+        *fields,
     )
     reason = (
         F.when(~F.col("is_object"), F.lit("not_json"))
@@ -94,7 +100,7 @@ def decode_feed(feed: DataFrame, offset_minutes: int = UTC8_OFFSET_MINUTES) -> D
         instant.alias("instant_us"),
         epoch_ms_floor(instant).alias("timestamp"),
         "price", "volume", "is_object", "stamp_ok",
-        reason.alias("reason"),
+        reason.alias("reason"), *fields,
     )
     # Named metrics of the decode step.  Spark does not push filters through
     # an observed node, so a later ``reason IS NULL`` filter is evaluated on
@@ -106,6 +112,11 @@ def decode_feed(feed: DataFrame, offset_minutes: int = UTC8_OFFSET_MINUTES) -> D
     )
 
 
+def keep_rejected_bodies(decoded: DataFrame) -> DataFrame:
+    """``decoded`` without the bodies of ticks, which only rejects need later."""
+    return decoded.withColumn("value", F.when(F.col("reason").isNotNull(), F.col("value")))
+
+
 def ticks_of(decoded: DataFrame, *extra: str) -> DataFrame:
     """Typed ticks (rows without a reason), tick columns plus ``extra`` ones."""
     return decoded.where(F.col("reason").isNull()).select(*TICK_COLUMNS, *extra)

@@ -20,6 +20,7 @@ from typing import Protocol
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickbars.sources import formats
 from tickbars.sources.storage import create_marker, delete_own, folder_names, path_exists
 
 TOPIC_PREFIX = "real_min"
@@ -125,7 +126,7 @@ def upsert_table(rows: DataFrame, path: str, staging_root: str, keys=NATURAL_KEY
         # so a (frequence, day) partition stays small, and files stay few.
         if partition_by:
             df = df.repartition(*partition_by)
-        w = df.write.format(fmt).mode("overwrite")
+        w = formats.writer(df, fmt).mode("overwrite")
         if partition_by:
             if dynamic:
                 w = w.option("partitionOverwriteMode", "dynamic")
@@ -139,10 +140,10 @@ def upsert_table(rows: DataFrame, path: str, staging_root: str, keys=NATURAL_KEY
     for name in folder_names(spark, staging_root):
         left = os.path.join(staging_root, name)
         if name.startswith(prefix) and path_exists(spark, os.path.join(left, "_SUCCESS")) and not path_exists(spark, os.path.join(left, APPLIED)):
-            write(spark.read.format(fmt).schema(rows.schema).load(left), path, dynamic=True)
+            write(formats.read(spark, left, fmt, rows.schema), path, dynamic=True)
             create_marker(spark, os.path.join(left, APPLIED))
     staging = os.path.join(staging_root, prefix + uuid.uuid4().hex)
-    old = spark.read.format(fmt).schema(rows.schema).load(path)
+    old = formats.read(spark, path, fmt, rows.schema)
     if partition_by:
         touched = rows.select(*partition_by).distinct()
         old = old.join(F.broadcast(touched), list(partition_by), "left_semi")
@@ -150,7 +151,7 @@ def upsert_table(rows: DataFrame, path: str, staging_root: str, keys=NATURAL_KEY
     kept = old.join(new_keys, _key_cond(old, new_keys, keys), "left_anti")
     merged = kept.unionByName(rows)
     write(merged, staging, dynamic=False)
-    staged = spark.read.format(fmt).schema(merged.schema).load(staging)
+    staged = formats.read(spark, staging, fmt, merged.schema)
     write(staged, path, dynamic=True)
     delete_own(spark, staging)
 

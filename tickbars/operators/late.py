@@ -34,7 +34,8 @@ def with_watermark(ticks: DataFrame, blocks: Blocks | None = None, seen_ms: int
     return marked if seen_ms is None else marked.withColumn("watermark", F.greatest("watermark", F.lit(seen_ms)))
 
 
-def _exploded(ticks_wm: DataFrame, lengths: Sequence[int], offset_minutes: int) -> DataFrame:
+def windowed_ticks(ticks_wm: DataFrame, lengths: Sequence[int], offset_minutes: int = UTC8_OFFSET_MINUTES) -> DataFrame:
+    """Ticks with their ``watermark``, once per length, with the window's end and whether they are late for it."""
     lengths = B.check_lengths(lengths)
     d = ticks_wm.withColumn("_inst", wall_us("datetime") - F.lit(offset_minutes * US_PER_MINUTE))
     d = d.select("*", F.explode(F.array(*[F.lit(n) for n in lengths])).alias("frequence"))
@@ -46,7 +47,7 @@ def _exploded(ticks_wm: DataFrame, lengths: Sequence[int], offset_minutes: int)
 def late_flags(ticks: DataFrame, lengths: Sequence[int] = B.BASE_LENGTHS,
                offset_minutes: int = UTC8_OFFSET_MINUTES, blocks: Blocks | None = None) -> DataFrame:
     """One row per tick and length: its window label, watermark and whether it is late."""
-    d = _exploded(with_watermark(ticks, blocks), lengths, offset_minutes)
+    d = windowed_ticks(with_watermark(ticks, blocks), lengths, offset_minutes)
     return d.select(
         "seq", "exchange", "code",
         F.col("frequence").cast("int").alias("frequence"),
@@ -59,7 +60,7 @@ def on_time_state(ticks: DataFrame, lengths: Sequence[int] = B.BASE_LENGTHS,
                   offset_minutes: int = UTC8_OFFSET_MINUTES, blocks: Blocks | None = None,
                   seen_ms: int | None = None) -> DataFrame:
     """Bar state per length from the ticks that were on time for that window; ``seen_ms`` as in ``with_watermark``."""
-    d = _exploded(with_watermark(ticks, blocks, seen_ms), lengths, offset_minutes).where(~F.col("late"))
+    d = windowed_ticks(with_watermark(ticks, blocks, seen_ms), lengths, offset_minutes).where(~F.col("late"))
     return B.fold_points(d)
 
 
@@ -83,7 +84,7 @@ def late_rule_all_interval_bars(ticks: DataFrame, clock_ms: int | None = None,
 def late_tick_summary(ticks: DataFrame, lengths: Sequence[int] = B.BASE_LENGTHS,
                       offset_minutes: int = UTC8_OFFSET_MINUTES, blocks: Blocks | None = None) -> DataFrame:
     """Late ticks and their volume per length and wall-clock hour of the tick."""
-    d = _exploded(with_watermark(ticks, blocks), lengths, offset_minutes).where(F.col("late"))
+    d = windowed_ticks(with_watermark(ticks, blocks), lengths, offset_minutes).where(F.col("late"))
     return d.groupBy(F.col("frequence").cast("int").alias("frequence"),
                      hour_floor("datetime").alias("hour")).agg(
         F.count(F.lit(1)).alias("late"),

@@ -44,8 +44,8 @@ def label_wall(label: Column | str) -> Column:
     return F.when(c.rlike(LABEL_PATTERN), c.try_cast("timestamp_ntz"))
 
 
-def check(store: DataFrame, offset_minutes: int = UTC8_OFFSET_MINUTES) -> DataFrame:
-    """One row per document and rule it breaks: ``doc_id, rule``."""
+def broken_rules(offset_minutes: int = UTC8_OFFSET_MINUTES) -> Column:
+    """Names of the rules that a stored document breaks."""
     wall = label_wall("datetime")
     instant_min = (wall_us(wall) - F.lit(offset_minutes * US_PER_MINUTE)) / F.lit(US_PER_MINUTE)
     freq = F.col("frequence")
@@ -65,7 +65,23 @@ def check(store: DataFrame, offset_minutes: int = UTC8_OFFSET_MINUTES) -> DataFr
         | (F.col("code") == "null") | (F.col("exchange") == "null"),
     }
     broken = F.array(*[F.when(F.coalesce(cond, F.lit(False)), F.lit(name)) for name, cond in rules.items()])
-    return store.select("doc_id", F.explode(F.array_compact(broken)).alias("rule"))
+    return F.array_compact(broken)
+
+
+def check(store: DataFrame, offset_minutes: int = UTC8_OFFSET_MINUTES) -> DataFrame:
+    """One row per document and rule it breaks: ``doc_id, rule``."""
+    return store.select("doc_id", F.explode(broken_rules(offset_minutes)).alias("rule"))
+
+
+def with_broken_rules(store: DataFrame) -> DataFrame:
+    """Documents with ``rules``: what keeps each out of the typed bar table, missing keys included."""
+    missing = F.array_compact(F.array(*[F.when(F.col(c).isNull(), F.lit(f"missing_{c}")) for c in ("datetime", "frequence")]))
+    return store.withColumn("rules", F.concat(broken_rules(), missing))
+
+
+def typed_bars(docs: DataFrame) -> DataFrame:
+    """Sound documents with the columns of built bars, the label as a wall clock."""
+    return docs.withColumn("datetime", label_wall("datetime")).select(*B.BAR_COLUMNS)
 
 
 def documents_as_state(docs: DataFrame, offset_minutes: int = UTC8_OFFSET_MINUTES) -> DataFrame:

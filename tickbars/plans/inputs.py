@@ -9,8 +9,12 @@ from tickbars.plans.workspace import shared_dir
 from tickbars.sources import read_bar_store, read_catalog, read_feed, table_path
 
 
+#: Session setting: over how many tasks a feed is spread that has fewer pieces than the cluster has cores.
+DECODE_TASKS = "tickbars.decodeTasks"
+
+
 def feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_feed(spark, table_path(data_dir, "tick_feed"))
+    return read_feed(spark, table_path(data_dir, "tick_feed"), tasks=int(spark.conf.get(DECODE_TASKS, "0")) or None)
 
 
 def catalog(spark: SparkSession, data_dir: str) -> DataFrame:

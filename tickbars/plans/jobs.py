@@ -19,11 +19,11 @@ from tickbars.operators import bars as B
 from tickbars.operators import delivery as D
 from tickbars.operators import store as S
 from tickbars.operators import universe as U
-from tickbars.operators.decode import TICK_COLUMNS, decode_feed, rejects_of, ticks_of
+from tickbars.operators.decode import TICK_COLUMNS, decode_feed, keep_rejected_bodies, rejects_of, ticks_of
 from tickbars.operators.late import late_rule_all_interval_bars
 from tickbars.operators.ordered import plan_blocks
-from tickbars.plans.workspace import job_clock_ms, stored
-from tickbars.sources import read_bar_store, read_catalog, read_feed
+from tickbars.plans.workspace import job_clock_ms, stored, written_once
+from tickbars.sources import formats, read_bar_store, read_catalog, read_feed
 
 
 @dataclass(frozen=True)
@@ -67,9 +67,7 @@ def decoded_for_jobs(feed: DataFrame) -> DataFrame:
     Message bodies dominate a feed's size and only rejects need them, so the
     copy keeps the body of rejected rows only.
     """
-    decoded = decode_feed(feed)
-    slim = decoded.withColumn("value", F.when(F.col("reason").isNotNull(), F.col("value")))
-    return stored(slim, "decoded-feed")
+    return stored(keep_rejected_bodies(decode_feed(feed)), "decoded-feed")
 
 
 def tick_ingest(spark: SparkSession, feed_path: str, out: Outputs) -> DataFrame:
@@ -84,26 +82,53 @@ def tick_ingest(spark: SparkSession, feed_path: str, out: Outputs) -> DataFrame:
     return spark.read.parquet(out.ticks).select(*TICK_COLUMNS)
 
 
-def subscribed(spark: SparkSession, decoded: DataFrame, catalog_path: str) -> DataFrame:
+class BadMessage(ValueError):
+    """The first message of a feed, in order of arrival, that is no tick."""
+
+    def __init__(self, seq: int, value: str, reason: str):
+        super().__init__(f"message {seq} is no tick: {reason}")
+        self.seq, self.value, self.reason = seq, value, reason
+
+
+def tick_ingest_strict(spark: SparkSession, feed_path: str, ticks_path: str) -> DataFrame:
+    """Decode the feed into a tick table, or raise ``BadMessage`` and leave the table as it was.
+
+    Every message is checked before the table is touched, and the message named is
+    the one with the lowest ``seq``, whichever task met another first.
+    """
+    with written_once(keep_rejected_bodies(decode_feed(read_feed(spark, feed_path))), "strict-feed") as decoded:
+        first = rejects_of(decoded).agg(F.min_by(F.struct("seq", "value", "reason"), "seq").alias("first")).first()["first"]
+        if first is not None:
+            raise BadMessage(*first)
+        ticks_of(decoded).write.mode("overwrite").parquet(ticks_path)
+    return spark.read.parquet(ticks_path).select(*TICK_COLUMNS)
+
+
+def subscribed(spark: SparkSession, decoded: DataFrame, catalog_path: str, fmt: str = "parquet") -> DataFrame:
     """Ticks whose routing key is listed in the catalog snapshot read now."""
-    codes = U.universe(read_catalog(spark, catalog_path))
+    codes = U.universe(read_catalog(spark, catalog_path, fmt))
     return U.subscribe(ticks_of(decoded, "routing_key"), codes).select(*TICK_COLUMNS)
 
 
 def _backfill(spark: SparkSession, feed_path: str, catalog_path: str, out: Outputs,
-              build: Callable[[DataFrame, int], DataFrame]) -> DataFrame:
+              build: Callable[[DataFrame, int], DataFrame], source_format: str = "parquet", sink_format: str = "parquet") -> DataFrame:
     clock = job_clock_ms()
-    decoded = decoded_for_jobs(read_feed(spark, feed_path))
+    decoded = decoded_for_jobs(read_feed(spark, feed_path, fmt=source_format))
     _write_quarantine(decoded, out.quarantine)
-    bars = build(subscribed(spark, decoded, catalog_path), clock)
-    D.upsert_table(D.with_day(bars), out.bars, out.staging)
-    return spark.read.parquet(out.bars).select(*B.BAR_COLUMNS)
+    bars = D.with_day(build(subscribed(spark, decoded, catalog_path, source_format), clock))
+    D.upsert_table(bars, out.bars, out.staging, fmt=sink_format)
+    return formats.read(spark, out.bars, sink_format, bars.schema).select(*B.BAR_COLUMNS)
+
 
+def backfill_bars(spark: SparkSession, feed_path: str, catalog_path: str, out: Outputs,
+                  source_format: str = "parquet", sink_format: str = "parquet") -> DataFrame:
+    """Recorded feed to stored bars at 1, 5, 15, 30 and 60 minutes; bad messages quarantined.
 
-def backfill_bars(spark: SparkSession, feed_path: str, catalog_path: str, out: Outputs) -> DataFrame:
-    """Recorded feed to stored bars at 1, 5, 15, 30 and 60 minutes; bad messages quarantined."""
+    Feed and catalog are files of ``source_format``, the bar table of ``sink_format``:
+    parquet, orc, json or csv.
+    """
     return _backfill(spark, feed_path, catalog_path, out,
-                     lambda ticks, clock: B.all_interval_bars(ticks, clock_ms=clock))
+                     lambda ticks, clock: B.all_interval_bars(ticks, clock_ms=clock), source_format, sink_format)
 
 
 def backfill_bars_late_rule(spark: SparkSession, feed_path: str, catalog_path: str, out: Outputs) -> DataFrame:
@@ -160,3 +185,16 @@ def bar_store_upsert(spark: SparkSession, store_path: str, feed_path: str, catal
     merged = S.merge(stored, new_docs)
     merged.write.mode("overwrite").parquet(out.store)
     return spark.read.parquet(out.store)
+
+
+def migrate_bar_store(spark: SparkSession, store_path: str, out: Outputs) -> DataFrame:
+    """Documents of earlier runs into the typed bar table; broken ones into the quarantine with their reasons.
+
+    Both are written in full, so running the job again leaves them as they are.
+    """
+    checked = S.with_broken_rules(read_bar_store(spark, store_path))
+    sound = F.size("rules") == 0
+    checked.where(~sound).select("doc_id", "rules").write.mode("overwrite").parquet(out.quarantine)
+    bars = S.typed_bars(S.dedupe(checked.where(sound).drop("rules")))
+    bars.write.mode("overwrite").partitionBy("frequence").parquet(out.bars)
+    return spark.read.schema(bars.schema).parquet(out.bars).select(*B.BAR_COLUMNS)

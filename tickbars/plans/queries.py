@@ -16,10 +16,11 @@ from tickbars.operators import analytics as A
 from tickbars.operators import bars as B
 from tickbars.operators import delivery as D
 from tickbars.operators import models as M
+from tickbars.operators import reports as R
 from tickbars.operators import store as S
 from tickbars.operators import universe as U
-from tickbars.operators.decode import TICK_COLUMNS, normalize_time, rejects_of
-from tickbars.operators.late import late_dropped_bars, late_flags, late_tick_summary
+from tickbars.operators.decode import TICK_COLUMNS, decode_feed, normalize_time, rejects_of, ticks_of
+from tickbars.operators.late import late_dropped_bars, late_flags, late_rule_all_interval_bars, late_tick_summary
 from tickbars.operators.ordered import plan_blocks
 from tickbars.operators.ticks import first_copies, redelivered_messages, trading_hours
 from tickbars.plans import inputs
@@ -459,3 +460,59 @@ def bar_store_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 def bar_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of each trading day's trading minutes covered by a one-minute bar, per series."""
     return A.bar_coverage(bars_1m(spark, data_dir))
+
+
+def tick_ingest_strict(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The message that a strict ingest of the feed fails on; no rows if it goes through."""
+    try:
+        J.tick_ingest_strict(spark, table_path(data_dir, "tick_feed"), _outputs(spark, "tick_ingest_strict").ticks)
+        found = []
+    except J.BadMessage as bad:
+        found = [(bad.seq, bad.value, bad.reason)]
+    return spark.createDataFrame(found, "seq bigint, value string, reason string")
+
+
+def bar_store_migration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The typed bar table made from the sound documents of earlier runs."""
+    return J.migrate_bar_store(spark, table_path(data_dir, "bar_store"), _outputs(spark, "bar_store_migration"))
+
+
+# -- reports -------------------------------------------------------------------------------
+
+def live_bar_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bars that late ticks made the live job miss or get wrong, with their right values."""
+    ticks = inputs.materialized(subscribed_ticks(spark, data_dir))
+    live = late_rule_all_interval_bars(ticks, clock_ms=0, blocks=plan_blocks(ticks, "seq"))
+    return R.bar_changes(B.all_interval_bars(ticks, clock_ms=0), live)
+
+
+def bar_store_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five-minute bars missing from the store inside trading minutes, per series."""
+    return R.store_gaps(inputs.bar_store(spark, data_dir))
+
+
+def turnover_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily turnover in money per product, venue and market."""
+    return R.turnover(bars_daily(spark, data_dir), catalog_info_decode(spark, data_dir))
+
+
+def main_contract_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five-minute bars of each product's most traded contract of the day."""
+    return R.main_contracts(bars_5m(spark, data_dir), catalog_info_decode(spark, data_dir))
+
+
+def bars_by_trading_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One bar per series and trading day as the messages name it."""
+    ticks = ticks_of(decode_feed(inputs.feed(spark, data_dir), fields=["trading_day"]), "trading_day")
+    return R.bars_by_trading_day(ticks.withColumn("trading_day", R.trading_day(F.col("trading_day"))))
+
+
+def watermark_delay_costs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the live job would lose at each possible watermark delay."""
+    ticks = inputs.ticks_materialized(spark, data_dir)
+    return R.watermark_delay_costs(ticks, blocks=plan_blocks(ticks, "seq"))
+
+
+def crossover_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Result of a moving-average crossover on every series' five-minute bars."""
+    return R.crossover_backtest(bars_5m(spark, data_dir))

@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tickbars.sources import formats
+
 FEED_SCHEMA = T.StructType(
     [
         T.StructField("seq", T.LongType()),
@@ -56,23 +58,28 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def _read(spark: SparkSession, path: str, schema: T.StructType, streaming: bool,
-          max_files_per_trigger: int | None = None) -> DataFrame:
+          max_files_per_trigger: int | None = None, fmt: str = "parquet") -> DataFrame:
     if streaming:
         reader = spark.readStream.schema(schema)
         if max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
         return reader.parquet(path)
-    return spark.read.schema(schema).parquet(path)
+    return formats.read(spark, path, fmt, schema)
 
 
 def read_feed(spark: SparkSession, path: str, streaming: bool = False,
-              max_files_per_trigger: int | None = None) -> DataFrame:
+              max_files_per_trigger: int | None = None, fmt: str = "parquet", tasks: int | None = None) -> DataFrame:
     """The raw tick feed: ``seq, value, routing_key, redelivered, received_at``.
 
+    ``fmt`` is the file format of a recorded feed.  ``tasks`` spreads a feed whose
+    files split into fewer pieces than there are cores, as decoding costs more than
+    the exchange.
+
     ``seq`` is the arrival position given by the source (larger is later);
     ``value`` is the message body exactly as delivered.
     """
-    return _read(spark, path, FEED_SCHEMA, streaming, max_files_per_trigger)
+    feed = _read(spark, path, FEED_SCHEMA, streaming, max_files_per_trigger, fmt)
+    return feed.repartition(tasks) if tasks else feed
 
 
 def stream_feed(spark: SparkSession, source_format: str, options: dict[str, str],
@@ -89,9 +96,9 @@ def stream_feed(spark: SparkSession, source_format: str, options: dict[str, str]
     return reader.load().select(*[F.expr(columns.get(f.name, "NULL")).cast(f.dataType).alias(f.name) for f in FEED_SCHEMA])
 
 
-def read_catalog(spark: SparkSession, path: str) -> DataFrame:
+def read_catalog(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     """Instrument catalog snapshot: hash field ``key`` and stored ``info``."""
-    return spark.read.schema(CATALOG_SCHEMA).parquet(path)
+    return formats.read(spark, path, fmt, CATALOG_SCHEMA)
 
 
 def read_bar_store(spark: SparkSession, path: str) -> DataFrame:

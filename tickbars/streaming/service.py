@@ -26,7 +26,7 @@ from tickbars.functions.times import window_end_us
 from tickbars.operators import bars as B
 from tickbars.operators import delivery as D
 from tickbars.operators import universe as U
-from tickbars.operators.decode import decode_feed, rejects_of, ticks_of
+from tickbars.operators.decode import decode_feed, keep_rejected_bodies, rejects_of, ticks_of
 from tickbars.operators.late import on_time_state
 from tickbars.operators.ordered import plan_blocks
 from tickbars.plans.workspace import job_clock_ms, stored, written_once
@@ -66,9 +66,7 @@ class LiveJob:
 
     def process(self, feed: DataFrame, batch_id: int) -> None:
         """Store and publish the bars that this batch of raw messages finishes."""
-        decoded = decode_feed(feed)
-        slim = decoded.withColumn("value", F.when(F.col("reason").isNotNull(), F.col("value")))
-        with written_once(slim, "live-batch") as rows:
+        with written_once(keep_rejected_bodies(decode_feed(feed)), "live-batch") as rows:
             rejects_of(rows).write.mode("overwrite").parquet(os.path.join(self.quarantine, f"batch={batch_id}"))
             ticks = ticks_of(rows, "routing_key")
             self._build(ticks if self.codes is None else U.subscribe(ticks, self.codes), batch_id)
