@@ -126,3 +126,22 @@ def test_the_tightest_compatible_bin_is_taken():
     pieces = [(60, "a", "1"), (50, "b", "2"), (40, "a", "3"), (40, "c", "2"), (10, "d", "4")]
     # 40 of source a does not fit beside a; 40 of cluster 2 not beside cluster 2
     assert packing.best_fit(pieces, 100) == [0, 1, 1, 0, 1]
+
+
+def test_near_copies_equal_all_pairs():
+    base, other = prose(1, 80).split(), prose(2, 80).split()
+    near = [" ".join(base[:i] + [f"x{i}"] + base[i + 1:]) for i in (5, 30, 60)]
+    # each differs from the next by a little and from the first by much
+    chain = [" ".join(other[6 * i:] + [f"new{j}" for j in range(6 * i)]) for i in range(5)]
+    texts = [*near, "short", "short", " ", " ", "\n", prose(3, 30), *chain, " ".join(base), prose(1, 160), "a b c d e", "A B C D E"]
+    hashes = packing.WordHashes()
+    sets = [set(packing.shingles(t, hashes).tolist()) for t in texts]
+    group = list(range(len(texts)))
+    for i, a in enumerate(sets):
+        for j, b in enumerate(sets[:i]):
+            if (a and 100 * len(a & b) >= 75 * len(a | b)) or (not a and texts[i] == texts[j]):
+                old, new = group[i], group[j]
+                group = [new if g == old else g for g in group]
+    found = packing.near_copies(texts)
+    assert [[a == b for b in found] for a in found] == [[a == b for b in group] for a in group]
+    assert packing.near_copies([" "]) == ["blank  "]

@@ -24,7 +24,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickbars.llm.tables import read_table, stored
+from tickbars.llm.tables import read_table
+from tickbars.plans.workspace import discard, stored, written_once
 
 WORD = re.compile(rb"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 WINDOW = 10
@@ -188,16 +189,23 @@ def find_passages(documents: DataFrame, items: DataFrame, window: int = WINDOW,
     texts = stored(documents.select(F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("id"), F.col(text_col).alias("text")), "numbered-texts")
     blocks = []
     for block in item_blocks(items, item_col, item_text_col):
-        tests = TestWindows(block, window)
-        blocks.append(search(stored(positional_index(texts.select("row", "text"), tests.terms), "positional-index"), tests, slack))
+        blocks.append(searched(texts, TestWindows(block, window), slack))
     if not blocks:
-        blocks.append(search(stored(positional_index(texts.select("row", "text"), {}), "positional-index"), TestWindows([], window), slack))
+        blocks.append(searched(texts, TestWindows([], window), slack))
     found = blocks[0]
     if len(blocks) > 1:
         for more in blocks[1:]:
             found = found.unionByName(more)
         found = found.groupBy("row").agg(F.max("n_words").alias("n_words"), F.array_sort(F.flatten(F.collect_list("spans"))).alias("spans"))
-    return texts.select("row", F.col("id").alias(id_col)).join(found, "row")
+    result = stored(texts.select("row", F.col("id").alias(id_col)).join(found, "row"), "passages")
+    discard(texts, *blocks)
+    return result
+
+
+def searched(texts: DataFrame, tests: TestWindows, slack: int | None) -> DataFrame:
+    """``search`` over an index of ``texts`` that lasts as long as the search."""
+    with written_once(positional_index(texts.select("row", "text"), tests.terms), "positional-index") as index:
+        return stored(search(index, tests, slack), "block-passages")
 
 
 def covered_words(spans: Column) -> Column:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
-from tickbars.llm.tables import stored
+from tickbars.plans.workspace import discard, stored
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -25,7 +25,8 @@ def connected_components(links: DataFrame) -> DataFrame:
         smallest = F.min("b").over(Window.partitionBy("a"))
         smaller = larger.withColumn("m", smallest)
         linked = smaller.where("b <> m").select(F.col("b").alias("a"), F.col("m").alias("b")).unionByName(smaller.select("a", F.col("m").alias("b"))).distinct()
-        stars = stored(linked, "links")
+        before, stars = stars, stored(linked, "links")
+        discard(before)
         now = tuple(stars.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).collect()[0])
         if now == state:
             break

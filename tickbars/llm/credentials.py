@@ -14,7 +14,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickbars.llm.arrays import let
-from tickbars.llm.tables import read_table, stored
+from tickbars.llm.tables import read_table
+from tickbars.plans.workspace import stored
 
 #: kind -> (pattern, group that holds the value, least characters of the value)
 PATTERNS = {

@@ -31,7 +31,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickbars.llm.cells import cell_counts
-from tickbars.llm.tables import read_table, stored
+from tickbars.llm.tables import read_table
+from tickbars.plans.workspace import stored
 
 #: The token after a text's last word; no word contains it.
 END = b"\n"
@@ -43,6 +44,7 @@ STRENGTH = 1.0
 BURN_IN, SAMPLES = 4, 8
 FREQUENT_WORDS = 131_072
 BUFFERED_WORDS = 400_000
+TEXTS_AT_ONCE = 256
 
 
 def tokens(text: str | None) -> list[bytes]:
@@ -116,6 +118,13 @@ def numbers(text: str | None, number: dict[bytes, int], other: int) -> np.ndarra
     return np.fromiter(map(number.get, found, repeat(other)), np.int64, len(found))
 
 
+def pieces(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The same rows a few at a time, as each becomes many."""
+    for batch in batches:
+        for at in range(0, len(batch), TEXTS_AT_ONCE):
+            yield batch.iloc[at:at + TEXTS_AT_ONCE]
+
+
 def word_counts(documents: DataFrame) -> DataFrame:
     """``word, c`` over rows of ``text, held_out``: every word of the texts, counted in those not held out."""
 
@@ -182,7 +191,7 @@ def score_texts(documents: DataFrame, held_out: Column, id_col: str = "doc_id",
     def split(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         """One row without a word for each text, with what its frequent words add up to, and one for each other word."""
         frequent, known, log_c, log_root, log_served = shared.value
-        for batch in batches:
+        for batch in pieces(batches):
             sums, others = [], []
             for row, text in zip(batch["row"], batch["text"]):
                 found = numbers(text, frequent, -1)

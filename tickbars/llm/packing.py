@@ -3,10 +3,14 @@
 Two pieces conflict if they share a source or a duplicate cluster; a sequence
 never holds both.  Documents are dealt at random into shares of a few thousand,
 and each share is packed by one task call, so a source or cluster that holds most
-documents is spread like any other.  Within a share, pieces are placed from the
-largest down.  The open bins are kept in order of the room left; the search
-starts at the first bin with enough room and goes on to the next wider one until
-the bin's bitmaps show neither the piece's source nor its cluster.
+documents is spread like any other.  Near duplicates are looked for inside each
+share, as only pieces of one share can meet; links by way of other shares do not
+count.
+
+Within a share, pieces are placed from the largest down.  The open bins are kept in
+order of the room left; the search starts at the first bin with enough room and
+goes on to the next wider one until the bin's bitmaps show neither the piece's
+source nor its cluster.
 """
 
 from __future__ import annotations
@@ -14,16 +18,18 @@ from __future__ import annotations
 from bisect import bisect_left, insort
 from collections.abc import Iterable
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tickbars.llm.similarity import near_duplicates
-from tickbars.llm.tables import read_table, stored
+from tickbars.llm.similarity import THRESHOLD, WordHashes, shingles
+from tickbars.llm.tables import read_table
 
 SEQUENCE_CHARS = 16_384
-SHARE_DOCUMENTS = 4096
+#: A share holds about this many documents, or fewer if they are long.
+SHARE_DOCUMENTS, SHARE_CHARS = 4096, 1 << 25
 
 
 def best_fit(pieces: Iterable[tuple[int, str, str]], capacity: int) -> list[int]:
@@ -51,33 +57,65 @@ def best_fit(pieces: Iterable[tuple[int, str, str]], capacity: int) -> list[int]
     return placed
 
 
+def near_copies(texts: list[str]) -> list[str]:
+    """A cluster for each text: those that links of near duplicates join, among these texts.
+
+    Every text's overlap with all others is counted exactly, over the shingles that
+    two texts at least have.  Texts without words are near nothing but equal ones.
+    """
+    hashes = WordHashes()
+    sets = [shingles(t, hashes) for t in texts]
+    sizes = np.array([len(s) for s in sets])
+    names = [f"text {i}" if n else f"blank {texts[i]}" for i, n in enumerate(sizes)]
+    owner = np.repeat(np.arange(len(sets)), sizes)
+    _, shingle, carriers = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    common = carriers[shingle] > 1
+    owner, shingle = owner[common], shingle[common]
+    by_shingle = np.argsort(shingle, kind="stable")
+    carried, first = owner[by_shingle], np.searchsorted(shingle[by_shingle], np.arange(len(carriers) + 1))
+    own = np.searchsorted(owner, np.arange(len(sets) + 1))
+    free = np.ones(len(sets), bool)
+    for start in np.unique(owner):
+        waiting = [start] if free[start] else []
+        free[start] = False
+        while waiting:
+            i = waiting.pop()
+            both = np.bincount(np.concatenate([carried[first[s]:first[s + 1]] for s in shingle[own[i]:own[i + 1]]]), minlength=len(sets))
+            linked = np.flatnonzero(free & (100 * both >= THRESHOLD * (sizes + sizes[i] - both)))
+            free[linked] = False
+            waiting += linked.tolist()
+            for j in linked:
+                names[j] = names[start]
+    return names
+
+
 def pack(documents: DataFrame, cluster: str | None = None, capacity: int = SEQUENCE_CHARS, id_col: str = "doc_id",
          text_col: str = "text", source_col: str = "source") -> DataFrame:
     """``id_col, start, length, bin, offset``: where each piece of each text stands.
 
     ``start`` and ``length`` are code points of the text, ``offset`` those in the
     sequence ``bin``.  A text longer than ``capacity`` is cut into full sequences and
-    a rest.  ``cluster`` names a column of duplicate clusters; without it, equal texts
-    are a cluster.  Null and empty texts take no room and have no row.  A null source
-    or cluster conflicts with nothing.  Repeated rows are copies of one text.
+    a rest.  ``cluster`` names a column of duplicate clusters; without it, near
+    duplicates of one share are a cluster, as only they could meet.  Null and empty
+    texts take no room and have no row.  A null source or cluster conflicts with
+    nothing.  Repeated rows are copies of one text.
     """
     row = F.monotonically_increasing_id()
     text = F.col(text_col)
     own = F.concat(F.lit("row "), row.cast("string"))
+    labelled = lambda column: F.coalesce(F.concat(F.lit("is "), F.col(column).cast("string")), own)
     sized = documents.select(
-        F.col(id_col).alias("id"), row.alias("row"), F.length(text).alias("size"),
-        F.coalesce(F.concat(F.lit("is "), F.col(source_col).cast("string")), own).alias("source"),
-        F.coalesce(F.concat(F.lit("is "), F.col(cluster).cast("string")), own).alias("cluster") if cluster else F.xxhash64(text).cast("string").alias("cluster"),
-    ).where("size > 0")
-    # written down, so that row numbers hold and the documents are read once
-    sized = stored(sized, "text-sizes")
-    shares = max(1, -(-sized.count() // SHARE_DOCUMENTS))
-    dealt = sized.withColumn("share", F.pmod(F.xxhash64("row", "id"), F.lit(shares)))
+        F.col(id_col).alias("id"), row.alias("row"), F.length(text).alias("size"), labelled(source_col).alias("source"),
+        labelled(cluster).alias("cluster") if cluster else text.alias("cluster")).where("size > 0")
+    whole = sized.agg(F.count("*"), F.coalesce(F.sum("size"), F.lit(0))).first()
+    shares = max(1, -(-whole[0] // SHARE_DOCUMENTS), -(-whole[1] // SHARE_CHARS))
+    dealt = sized.withColumn("share", F.pmod(F.xxhash64("row"), F.lit(shares)))
 
     def place(share: pd.DataFrame) -> pd.DataFrame:
         share = share.sort_values("row")
-        pieces = [(id_, start, min(capacity, size - start), source, cluster)
-                  for id_, size, source, cluster in zip(share["id"], share["size"], share["source"], share["cluster"])
+        clusters = share["cluster"] if cluster else near_copies(share["cluster"].tolist())
+        pieces = [(id_, start, min(capacity, size - start), source, group)
+                  for id_, size, source, group in zip(share["id"], share["size"], share["source"], clusters)
                   for start in range(0, size, capacity)]
         bins = best_fit([(n, s, c) for _, _, n, s, c in pieces], capacity)
         filled: dict[int, int] = {}
@@ -92,10 +130,5 @@ def pack(documents: DataFrame, cluster: str | None = None, capacity: int = SEQUE
 
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The training sequence and place of every document's text; near duplicates never share a sequence."""
-    # numbered, as ids may be missing or repeated
-    documents = stored(read_table(spark, data_dir, "documents").withColumn("row", F.monotonically_increasing_id()), "numbered-documents")
-    groups = near_duplicates(documents, id_col="row").select("row", "n_shingles", "component_id")
-    # texts without words are near nothing, but equal ones are still copies
-    cluster = F.when(F.col("n_shingles") == 0, F.concat(F.lit("text "), F.xxhash64("text").cast("string"))).otherwise(F.col("component_id").cast("string"))
-    return pack(documents.join(groups, "row").withColumn("cluster", cluster), cluster="cluster")
+    """The training sequence and place of every document's text."""
+    return pack(read_table(spark, data_dir, "documents"))

@@ -18,7 +18,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickbars.llm.arrays import ascii_words, let
-from tickbars.llm.tables import read_table, stored
+from tickbars.llm.tables import read_table
+from tickbars.plans.workspace import stored
 
 SYMBOLS = "#*$%&|<>"
 SPACES = " \t\n\x0b\f\r"

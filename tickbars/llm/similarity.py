@@ -37,7 +37,8 @@ from pyspark.sql import types as T
 
 from tickbars.llm.cells import cell_counts
 from tickbars.llm.components import connected_components
-from tickbars.llm.tables import read_table, stored
+from tickbars.llm.tables import read_table
+from tickbars.plans.workspace import discard, stored
 
 SHINGLE_WORDS = 5
 #: Jaccard threshold in percent.
@@ -156,7 +157,9 @@ def verified(pairs: DataFrame, sets: DataFrame, texts: DataFrame) -> DataFrame:
 
     left = found.select(F.col("set_key").alias("a"), F.col("text").alias("left"))
     right = found.select(F.col("set_key").alias("b"), F.col("text").alias("right"))
-    return pairs.join(left, "a").join(right, "b").where(check("a", "b", "left", "right")).select("a", "b")
+    links = stored(pairs.join(left, "a").join(right, "b").where(check("a", "b", "left", "right")).select("a", "b"), "links-found")
+    discard(pairs)
+    return links
 
 
 def may_be_similar(n: Column, m: Column) -> Column:
@@ -188,17 +191,19 @@ def near_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col: str
     other columns are left out.
     """
     texts = documents.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    sets = stored(prefixes(texts), "shingle-prefixes")
+    prefixed = stored(prefixes(texts), "shingle-prefixes")
+    sets = stored(prefixed.drop("prefix"), "text-sets")
     named = sets.where("id is not null")
     members = stored(named.groupBy("set_key", "prefix_key", "n").agg(F.min("id").alias("id")), "shingle-sets")
     first = members.groupBy("prefix_key").agg(F.min(F.struct("id", "set_key")).alias("first"), F.first("n").alias("n"))
     groups = first.select("prefix_key", "n", "first.id", F.col("first.set_key").alias("set_key"))
     # one row of each group brings its prefix along
-    carried = named.select("id", "set_key", "prefix").join(groups, ["id", "set_key"]).dropDuplicates(["id", "set_key"])
+    carried = prefixed.select("id", "set_key", "prefix").join(groups, ["id", "set_key"]).dropDuplicates(["id", "set_key"])
     by_shingle = Window.partitionBy("shingle")
     shared = stored(
         carried.select(F.posexplode("prefix").alias("place", "shingle"), F.col("prefix_key").alias("grp"), F.size("prefix").alias("length"))
         .withColumns({"low": F.min("grp").over(by_shingle), "high": F.max("grp").over(by_shingle)}).where("low < high").drop("low", "high"), "shared-shingles")
+    discard(prefixed)
 
     heads = groups.select(F.col("prefix_key").alias("grp"), "set_key", "n")
     named_as = lambda x: heads.select(F.col("grp").alias(f"g{x}"), F.col("set_key").alias(x), F.col("n").alias(f"n{x}"))
@@ -211,7 +216,7 @@ def near_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col: str
         .join(named_as("a"), "ga").join(named_as("b"), "gb").where(may_be_similar(F.col("na"), F.col("nb")) & overlap_within_reach(F.col("shared"), F.col("na"), F.col("nb"))) \
         .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
     inside = members.join(groups.select("prefix_key", F.col("set_key").alias("head")), "prefix_key").where("set_key <> head").select(F.least("set_key", "head").alias("a"), F.greatest("set_key", "head").alias("b"))
-    links = stored(verified(stars.union(inside), named, texts), "links-found")
+    links = verified(stars.union(inside), named, texts)
 
     labels = stored(members.join(connected_components(links).withColumnRenamed("node", "set_key"), "set_key", "left")
                     .select("set_key", "prefix_key", "n", F.coalesce("component", "set_key").alias("component")), "first-components")
@@ -229,6 +234,7 @@ def near_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col: str
     rest = group_pairs.union(mixed).join(member("grp", "a", "ca"), "grp").join(member("grp_b", "b", "cb"), "grp_b").where("ca <> cb") \
         .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
     links = links.unionByName(verified(rest, named, texts))
+    discard(shared, labels)
 
     components = members.select("set_key", "id").join(connected_components(links).withColumnRenamed("node", "set_key"), "set_key", "left") \
         .select("set_key", "id", F.coalesce("component", "set_key").alias("component"))
@@ -236,7 +242,9 @@ def near_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col: str
     by_set = components.join(smallest, "component").select("set_key", "component_id")
     found = sets.select("id", "n", "set_key").join(by_set, "set_key", "left").select("id", "n", F.when(F.col("id").isNotNull(), F.col("component_id")).alias("component_id"))
     wordless = texts.where(~F.coalesce(F.col("text"), F.lit("")).rlike(r"[^\x20\x09-\x0D]")).select("id", F.lit(0).cast("long").alias("n"), F.col("id").alias("component_id"))
-    return found.unionByName(wordless).select(F.col("id").alias(id_col), F.col("n").alias("n_shingles"), "component_id")
+    result = stored(found.unionByName(wordless).select(F.col("id").alias(id_col), F.col("n").alias("n_shingles"), "component_id"), "near-duplicates")
+    discard(sets, members)
+    return result
 
 
 def document_components(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,7 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tickbars.llm.tables import read_table, stored
+from tickbars.llm.tables import read_table
+from tickbars.plans.workspace import stored
 
 MALE = "Mr|Mister|Sir|Herrn?|Monsieur|Señor|Sr|Don|Signore?"
 FEMALE = "Mrs|Ms|Miss|Frau|Madame|Mme|Mademoiselle|Mlle|Señora|Señorita|Sra|Srta|Doña|Signora"

@@ -1,23 +1,11 @@
-"""Reading corpus tables and keeping intermediate ones where every executor can reach them."""
+"""Reading corpus tables."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickbars.plans.workspace import run_dir
 from tickbars.sources import table_path
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
-
-
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """``df`` written once as Parquet in the cluster's shared folder and read back.
-
-    Cuts the lineage: later stages neither recompute ``df`` nor depend on the
-    executors that made it.
-    """
-    path = run_dir(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
