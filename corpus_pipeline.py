@@ -7,6 +7,7 @@ training sequences.  Between stages the documents are written as Parquet.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,15 +16,23 @@ from tickbars.llm.credentials import find_secrets, without_secrets
 from tickbars.llm.packing import pack
 from tickbars.llm.quality import judge_quality
 from tickbars.llm.similarity import near_duplicates
-from tickbars.llm.tables import read_table, stored
+from tickbars.llm.tables import read_table
+from tickbars.plans.workspace import stored
 
 #: Marks each row of a stage's input, so that rows without or with equal ids are told apart.
 ROW = "__row"
 
 
 def numbered(docs: DataFrame) -> DataFrame:
-    """``docs`` with row numbers, written down: numbers made anew by a later scan can differ."""
-    return stored(docs.withColumn(ROW, F.monotonically_increasing_id()), "numbered-documents")
+    """``docs`` with a column that names each row, whichever task reads it.
+
+    A row of stored files is named by its file and its place there.  Rows of any other
+    table get numbers, which are written down: made anew by a later scan they can differ.
+    """
+    try:
+        return docs.withColumn(ROW, F.concat_ws("-", F.hex(F.xxhash64("_metadata.file_path")), "_metadata.row_index"))
+    except AnalysisException:
+        return stored(docs.withColumn(ROW, F.monotonically_increasing_id()), "numbered-documents")
 
 
 def chosen(docs: DataFrame, judged: DataFrame) -> DataFrame:
