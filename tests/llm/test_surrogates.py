@@ -39,3 +39,21 @@ def test_whole_names_and_their_later_mentions(spark):
     assert not re.search("Donald|Brien|Müller|Lüden|Berg|J[.]", got[1]["text"]) and got[1]["n_entities"] == 6
     assert re.fullmatch(r"(\w{3})先生来了。\1走了。", got[2]["text"]) and "王小明" not in got[2]["text"]
     assert "محمد" not in got[3]["text"] and got[4]["text"] == texts[4]
+
+
+def test_one_person_has_one_surrogate_whatever_the_title(spark):
+    texts = ["Dr. Smith met us. Ms. Smith left. Smith called.", "Mrs. Smith and Mr. Smith and Dr. Smith", "John Smith called Mary Jones. Jones was out, and John too."]
+    got = [r["text"] for r in replace_personal_data(documents(spark, texts), "k").orderBy("doc_id").collect()]
+    smith = re.fullmatch(r"Dr\. (\w+a) met us\. Ms\. \1 left\. \1 called\.", got[0])[1]
+    assert re.fullmatch(rf"Mrs\. {smith} and Mr\. \w+on and Dr\. {smith}", got[1])
+    assert re.fullmatch(r"(\w+) (\w+) called (\w+) (\w+)\. \4 was out, and \1 too\.", got[2]) and not re.search("John|Smith|Mary|Jones", got[2])
+
+
+def test_numbers_that_name_no_person_stay_and_addresses_remain_addresses(spark):
+    stay = ["2021-03-04 12:30:45", "at 2021/03/04 12:30", "04.03.2021 1230", "ISBN 978-3-16-148410-0 x", "9783161484100"]
+    go = ["192.168.1.17", "+1 (555) 010-9999", "555-010-9999", "4000 1234 5678 9010", "0301234567"]
+    got = [r["text"] for r in replace_personal_data(documents(spark, stay + go), "k").orderBy("doc_id").collect()]
+    assert got[:5] == stay
+    for old, new in zip(go, got[5:], strict=True):
+        assert new != old and re.sub("[0-9]", "9", new) == re.sub("[0-9]", "9", old)
+    assert all(int(octet) < 256 for octet in got[5].split("."))

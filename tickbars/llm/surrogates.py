@@ -2,9 +2,9 @@
 
 Each entity becomes a made-up one of its own kind: digits become digits, letters
 become letters of the same script and case, and marks stay; a name after a title
-becomes a name of the title's gender, also where the same text has it without one.  The surrogate depends on a key and the
-entity without regard to case, so one person is one surrogate in the whole
-corpus.  Surrogates that two entities share, or that are real entities
+becomes a name of the title's gender, also where the same text has it without one
+or after a title that tells none.  The surrogate depends on a key and the entity
+without regard to case, so one person is one surrogate in the whole corpus.  Surrogates that two entities share, or that are real entities
 themselves, are drawn again until all are distinct.
 """
 
@@ -30,11 +30,21 @@ CASELESS_TITLED = r"(?<![\p{L}\p{M}])(?:السيدة|السيد|الدكتورة
 SURNAMES = "王李张張刘劉陈陳杨楊黄黃赵趙吴吳周徐孙孫马馬朱胡郭何高林罗羅郑鄭梁谢謝宋唐许許韩韓冯馮邓鄧曹彭曾肖萧蕭田董袁潘蒋蔣蔡余杜叶葉程苏蘇魏吕呂丁任沈姚卢盧姜崔钟鐘谭譚陆陸汪范金石廖贾賈夏韦韋付方白邹鄒孟熊秦邱江尹薛闫段雷侯龙龍史陶黎贺賀顾顧毛郝龚邵万钱錢严嚴武戴莫孔汤"
 UNSPACED = r"[\p{IsHan}\p{IsKatakana}\p{IsHangul}ー々]"
 TITLED_AFTER = rf"[{SURNAMES}]\p{{IsHan}}{{0,3}}?(?=先生|女士|小姐|太太|教授|医生|醫生|博士)|(?<!{UNSPACED}){UNSPACED}{{1,12}}?(?=さん|さま|様|氏| 씨)"
-PERSON = f"{TITLED}|{CASELESS_TITLED}|{TITLED_AFTER}"
+# Common given names of the languages above; with a capitalised word behind it, one of them names a person without a title.
+GIVEN = (
+    "Ahmed Alexander Alice Amy Ana Andrea Andreas Andrew Angela Anna Anne Antonio Barbara Carlos Carmen Catherine Charles Christian Christine Claudia Daniel David "
+    "Elena Elizabeth Emily Emma Eric Fatima Francisco Frank François George Hans Heinrich Helen Isabel Isabelle Jacques James Javier Jean Jennifer Jessica Joan John "
+    "José Joseph Juan Julia Jürgen Karl Karen Katharina Kevin Klaus Laura Linda Lisa Luis Manuel Maria María Marie Mark Martin Mary Matthew Michael Michel Miguel "
+    "Mohammed Monika Nancy Nicolas Olga Pablo Patricia Patrick Paul Pedro Peter Petra Philippe Pierre Rachel Richard Robert Sandra Sarah Sofia Sophie Stefan Stephen "
+    "Steven Susan Susanne Sylvie Teresa Thomas Ursula William Wolfgang").split()
+UNTITLED = rf"(?=\p{{Lu}})(?<!{LETTERS})(?:{'|'.join(GIVEN)}) {BEFORE_NAME}{NAME}(?: {BEFORE_NAME}{NAME})*+"
+PERSON = f"{TITLED}|{UNTITLED}|{CASELESS_TITLED}|{TITLED_AFTER}"
 #: Each name inside what ``PERSON`` matches.
 NAMES = rf"(?<![\p{{L}}\p{{M}}'’-])\p{{Lu}}(?=\.)|(?<!{LETTERS}){NAME}|(?<=\s)[\p{{Lo}}\p{{M}}]++\z|\A{UNSPACED}++\z"
 EMAIL = r"(?<![\p{L}0-9._%+-])[\p{L}0-9._%+-]++@[\p{L}0-9-]+(?:\.[\p{L}0-9-]+)+"
-NUMBER = r"(?<![\p{L}0-9])\+?\(?[0-9](?:[ ().:/-]{0,2}[0-9]){8,18}(?![\p{L}0-9])"
+#: Digits that start like a date or a book number, or have a time among them, are no telephone or card number.
+OTHER_NUMBER = r"[0-9]{4}[-/.][01]?[0-9][-/.][0-3]?[0-9](?![0-9])|[0-3]?[0-9][-/.][01]?[0-9][-/.][0-9]{4}(?![0-9])|97[89][ -]?(?:[0-9][ -]?){9}[0-9Xx](?![0-9])"
+NUMBER = rf"(?<![\p{{L}}0-9]|[0-9][-:./])(?!{OTHER_NUMBER})\+?\(?[0-9](?:[ ()./-]{{0,2}}[0-9]){{8,18}}(?![\p{{L}}0-9]|:[0-9])"
 ADDRESS = r"(?<![\p{L}0-9.])(?:[0-9]{1,3}\.){3}[0-9]{1,3}(?![\p{L}0-9])"
 ENTITY = "|".join([EMAIL, ADDRESS, NUMBER, PERSON])
 #: Set around each entity; a control character that texts have themselves is followed by another one.
@@ -70,8 +80,14 @@ def surrogate(entity: Column, gender: Column, key: str, attempt: Column) -> Colu
             out = F.when(F.instr(F.lit(alphabet), c) > 0, F.substr(F.lit(alphabet), (chance % len(alphabet) + 1).cast("int"), F.lit(1))).otherwise(out)
         return out
 
+    def octet(part: Column, i: Column) -> Column:
+        """A number from 0 to 255 with as many digits as ``part``, or three."""
+        chance = F.pmod(F.xxhash64(F.sha2(F.concat_ws("|", F.lit(key), attempt, entity), 256), i), F.lit(2**31))
+        return F.when(F.length(part) == 1, chance % 10).when(F.length(part) == 2, chance % 90 + 10).otherwise(chance % 156 + 100).cast("string")
+
     longer = F.concat(entity, F.repeat(F.right(entity, F.lit(1)), F.floor(attempt / DRAWS_PER_LENGTH).cast("int")))
-    same = F.array_join(F.transform(F.split(longer, ""), drawn), "")
+    same = F.when(entity.rlike(r"\A(?:[0-9]{1,3}\.){3}[0-9]{1,3}\z"), F.array_join(F.transform(F.split(longer, r"\."), octet), ".")) \
+        .otherwise(F.array_join(F.transform(F.split(longer, ""), drawn), ""))
     latin = entity.rlike(r"\A[\p{IsLatin}'’-]+\z")
     return F.when(latin & (gender == "m"), F.concat(same, F.lit(ENDINGS["m"]))).when(latin & (gender == "f"), F.concat(same, F.lit(ENDINGS["f"]))).otherwise(same)
 
@@ -108,10 +124,11 @@ def replace_personal_data(documents: DataFrame, key: str, id_col: str = "doc_id"
                          .otherwise(F.concat(F.lit(f"{MARK}-"), part, F.lit(MARK))))
     again = F.when(F.col("known") == "", 0).otherwise(F.aggregate(every_second("parts", 0), F.lit(0), lambda n, gap: n + F.regexp_count(gap, F.concat(F.lit("(?:"), "known", F.lit(")(?: (?:"), "known", F.lit("))*")))))
     split = split.select("row", "id", (F.size(every_second("parts", 1)) + again).alias("n"), F.split(F.array_join(marked, ""), MARK, -1).alias("parts"))
-    # a name without title has the gender of its first mention with one
-    titled = F.filter(every_second("parts", 1), lambda hit: F.left(hit, F.lit(1)).isin("m", "f", "n"))
-    split = split.withColumn("titled", titled)
-    code = lambda hit: F.when(hit.startswith("k"), F.left(F.get(F.filter("titled", lambda t: F.substr(t, F.lit(2)) == F.substr(hit, F.lit(2))), F.lit(0)), F.lit(1))).otherwise(F.left(hit, F.lit(1)))
+    # a mention whose title tells no gender, or without one, has that of the name's first mention that does
+    gendered = F.filter(every_second("parts", 1), lambda hit: F.left(hit, F.lit(1)).isin("m", "f"))
+    split = split.withColumn("gendered", gendered)
+    first = lambda hit: F.left(F.get(F.filter("gendered", lambda t: F.substr(t, F.lit(2)) == F.substr(hit, F.lit(2))), F.lit(0)), F.lit(1))
+    code = lambda hit: F.when(F.left(hit, F.lit(1)).isin("k", "n"), F.coalesce(first(hit), F.lit("n"))).otherwise(F.left(hit, F.lit(1)))
     found = stored(split.select("row", "id", F.coalesce("n", F.lit(0)).cast("long").alias("n"), F.transform(every_second("parts", 0), lambda gap: F.replace(gap, F.lit(ESCAPED), F.lit(ESCAPE))).alias("gaps"),
                                 F.transform(every_second("parts", 1), lambda hit: F.struct(F.substr(hit, F.lit(2)).alias("hit"), code(hit).alias("code"))).alias("hits")), "personal-data")
     gender = F.when(F.col("found.code").isin("m", "f"), F.col("found.code")).otherwise("")
