@@ -24,12 +24,12 @@ LETTERS = r"[\p{L}\p{M}]"
 TAIL = rf"(?:['’-](?!s(?!{LETTERS})){LETTERS}++)*+"
 NAME = rf"(?!{TITLE}(?!{LETTERS}))\p{{Lu}}(?:{LETTERS}++|['’]\p{{Lu}}{LETTERS}++){TAIL}"
 BEFORE_NAME = r"(?:\p{Lu}\. ?|(?:van|von|der|den|de|del|della|di|da|dos|du|la|le|bin|ibn|al|el|ter|ten|zu) |d['’]|al-)*+"
-TITLED = rf"(?=\p{{Lu}})(?<!{LETTERS})(?:{TITLE}\.?\s)++{BEFORE_NAME}{NAME}(?: {BEFORE_NAME}{NAME})*+"
 #: Scripts without case: the word after a title, or the characters before one.
 CASELESS_TITLED = r"(?<![\p{L}\p{M}])(?:السيدة|السيد|الدكتورة|الدكتور|الأستاذة|الأستاذ|श्रीमती|श्री|מר|גברת|ד\"ר)\s[\p{Lo}\p{M}]++"
 SURNAMES = "王李张張刘劉陈陳杨楊黄黃赵趙吴吳周徐孙孫马馬朱胡郭何高林罗羅郑鄭梁谢謝宋唐许許韩韓冯馮邓鄧曹彭曾肖萧蕭田董袁潘蒋蔣蔡余杜叶葉程苏蘇魏吕呂丁任沈姚卢盧姜崔钟鐘谭譚陆陸汪范金石廖贾賈夏韦韋付方白邹鄒孟熊秦邱江尹薛闫段雷侯龙龍史陶黎贺賀顾顧毛郝龚邵万钱錢严嚴武戴莫孔汤"
 UNSPACED = r"[\p{IsHan}\p{IsKatakana}\p{IsHangul}ー々]"
-TITLED_AFTER = rf"[{SURNAMES}]\p{{IsHan}}{{0,3}}?(?=先生|女士|小姐|太太|教授|医生|醫生|博士)|(?<!{UNSPACED}){UNSPACED}{{1,12}}?(?=さん|さま|様|氏| 씨)"
+#: All these characters come after U+1100; the range is tested first, as scripts take long to look up.
+TITLED_AFTER = rf"(?=[\u1100-\x{{10FFFF}}])(?:[{SURNAMES}]\p{{IsHan}}{{0,3}}?(?=先生|女士|小姐|太太|教授|医生|醫生|博士)|(?<!{UNSPACED}){UNSPACED}{{1,12}}?(?=さん|さま|様|氏| 씨))"
 # Common given names of the languages above; with a capitalised word behind it, one of them names a person without a title.
 GIVEN = (
     "Ahmed Alexander Alice Amy Ana Andrea Andreas Andrew Angela Anna Anne Antonio Barbara Carlos Carmen Catherine Charles Christian Christine Claudia Daniel David "
@@ -37,14 +37,15 @@ GIVEN = (
     "José Joseph Juan Julia Jürgen Karl Karen Katharina Kevin Klaus Laura Linda Lisa Luis Manuel Maria María Marie Mark Martin Mary Matthew Michael Michel Miguel "
     "Mohammed Monika Nancy Nicolas Olga Pablo Patricia Patrick Paul Pedro Peter Petra Philippe Pierre Rachel Richard Robert Sandra Sarah Sofia Sophie Stefan Stephen "
     "Steven Susan Susanne Sylvie Teresa Thomas Ursula William Wolfgang").split()
-UNTITLED = rf"(?=\p{{Lu}})(?<!{LETTERS})(?:{'|'.join(GIVEN)}) {BEFORE_NAME}{NAME}(?: {BEFORE_NAME}{NAME})*+"
-PERSON = f"{TITLED}|{UNTITLED}|{CASELESS_TITLED}|{TITLED_AFTER}"
+#: After titles or a given name: one or more names.
+NAMED = rf"(?=\p{{Lu}})(?<!{LETTERS})(?:(?:{TITLE}\.?\s)++|(?:{'|'.join(GIVEN)}) ){BEFORE_NAME}{NAME}(?: {BEFORE_NAME}{NAME})*+"
+PERSON = f"{NAMED}|{CASELESS_TITLED}|{TITLED_AFTER}"
 #: Each name inside what ``PERSON`` matches.
 NAMES = rf"(?<![\p{{L}}\p{{M}}'’-])\p{{Lu}}(?=\.)|(?<!{LETTERS}){NAME}|(?<=\s)[\p{{Lo}}\p{{M}}]++\z|\A{UNSPACED}++\z"
 EMAIL = r"(?<![\p{L}0-9._%+-])[\p{L}0-9._%+-]++@[\p{L}0-9-]+(?:\.[\p{L}0-9-]+)+"
 #: Digits that start like a date or a book number, or have a time among them, are no telephone or card number.
 OTHER_NUMBER = r"[0-9]{4}[-/.][01]?[0-9][-/.][0-3]?[0-9](?![0-9])|[0-3]?[0-9][-/.][01]?[0-9][-/.][0-9]{4}(?![0-9])|97[89][ -]?(?:[0-9][ -]?){9}[0-9Xx](?![0-9])"
-NUMBER = rf"(?<![\p{{L}}0-9]|[0-9][-:./])(?!{OTHER_NUMBER})\+?\(?[0-9](?:[ ()./-]{{0,2}}[0-9]){{8,18}}(?![\p{{L}}0-9]|:[0-9])"
+NUMBER = rf"(?=[+(0-9])(?<![\p{{L}}0-9]|[0-9][-:./])(?!{OTHER_NUMBER})\+?\(?[0-9](?:[ ()./-]{{0,2}}[0-9]){{8,18}}(?![\p{{L}}0-9]|:[0-9])"
 ADDRESS = r"(?<![\p{L}0-9.])(?:[0-9]{1,3}\.){3}[0-9]{1,3}(?![\p{L}0-9])"
 ENTITY = "|".join([EMAIL, ADDRESS, NUMBER, PERSON])
 #: Set around each entity; a control character that texts have themselves is followed by another one.
