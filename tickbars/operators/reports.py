@@ -12,7 +12,7 @@ from tickbars import UTC8_OFFSET_MINUTES
 from tickbars.functions.calendar import TradingCalendar
 from tickbars.functions.keys import series_key
 from tickbars.functions.measures import total_volume
-from tickbars.functions.times import US_PER_MINUTE, label_of_end_us, wall_us, window_end_us
+from tickbars.functions.times import US_PER_MINUTE, wall_us, window_end_us
 from tickbars.operators import bars as B
 from tickbars.operators.delivery import NATURAL_KEY
 from tickbars.operators.late import windowed_ticks, with_watermark
