@@ -1,49 +1,56 @@
 """A hierarchical Pitman-Yor language model over words.
 
-The root restaurant serves every word of the training texts, and its customers
-that would open a new table are the words training never saw.  Above it stand
-context restaurants: a token is seated by the last two function words before it,
-in the restaurant of both; those that share the later word share a parent, the
-restaurant of that word alone, and these share the root.
-
-Context restaurants are seated by Gibbs sampling.  A sweep takes all customers
-of a dish from their tables and seats them anew by the Chinese restaurant rule,
-given all other tables; growing groups of customers enter at once.  Predictive
-probabilities are averaged over the sweeps after a burn-in.  These restaurants
-serve the most frequent words as dishes of their own and all others as one dish,
-within which the root decides; so they have a fixed number of cells.
-
-The vocabulary and its counts grow with the corpus and stay in Spark.  Texts are
-scored where they are read as far as frequent words go; only the other words of
-each text are joined with the vocabulary, which leaves no key that many texts
-share.
+Every word that occurs in the training texts has a restaurant of its own, in
+which the words that follow it are served; the end of a text stands before its
+first word.  All these restaurants share one parent, the root, whose customers
+are their tables.  A root customer who would open a new table is a word that
+training never saw.
+
+Tables are seated by Gibbs sampling.  A sweep takes all customers of a word in a
+restaurant from their tables and seats them anew by the Chinese restaurant rule,
+given all other tables.  A word that
+came once after another has one table whatever happens, so only pairs seen more
+often are seated.  Predictive probabilities are linear in the numbers of tables,
+so their average over the sweeps after a burn-in follows from the mean numbers.
+
+Vocabulary, pairs and tables grow with the corpus and stay in Spark.  The
+logarithm of a word's probability after another is that of opening a table there
+and being served by the root, which has a part for each of both words, plus a
+gain if the pair was seen in training.  So a text's score is a sum over its words
+and its seen pairs.  Frequent words and pairs are summed where texts are read;
+only the others are joined, which leaves no key that many texts share.
 """
 
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
+from functools import cache
 from itertools import repeat
 
 import numpy as np
 import pandas as pd
+import xxhash
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickbars.llm.cells import cell_counts
 from tickbars.llm.tables import read_table
-from tickbars.plans.workspace import stored
+from tickbars.plans.workspace import discard, stored
 
 #: The token after a text's last word; no word contains it.
 END = b"\n"
 
-CONTEXT_WORDS = 32
-DISHES = 4096
-DISCOUNT = 0.6
 STRENGTH = 1.0
-BURN_IN, SAMPLES = 4, 8
+BURN_IN, SAMPLES = 2, 4
+#: Most words and pairs of words that are sent to every task.
 FREQUENT_WORDS = 131_072
+FREQUENT_PAIRS = 1 << 21
+#: Customers of a pair that are seated at once.
+ONE_DRAW = 256
 BUFFERED_WORDS = 400_000
+BUFFERED_TOKENS = 4_000_000
 TEXTS_AT_ONCE = 256
 
 
@@ -52,70 +59,74 @@ def tokens(text: str | None) -> list[bytes]:
     return [*(text or "").encode().lower().split(), END]
 
 
-def seated(rng: np.random.Generator, customers: np.ndarray, opening: np.ndarray, discount: float) -> np.ndarray:
-    """Tables that each dish's ``customers`` take when they enter again; ``opening`` is the weight of a new table."""
-    tables, inside = np.minimum(customers, 1).astype(np.int64), np.minimum(customers, 1).astype(np.int64)
+@cache
+def seatings(discount: float) -> np.ndarray:
+    """Logarithm of the weight of all ways to seat ``[customers]`` at ``[tables]``, without that of the tables themselves."""
+    ways = np.full((ONE_DRAW + 1, ONE_DRAW + 1), -np.inf)
+    ways[1, 1] = 0
+    for n in range(1, ONE_DRAW):
+        t = np.arange(1, n + 1)
+        ways[n + 1, 1:n + 1] = ways[n, 1:n + 1] + np.log(n - discount * t)
+        ways[n + 1, 1:n + 2] = np.logaddexp(ways[n + 1, 1:n + 2], ways[n, :n + 1])
+    return ways
+
+
+def seated(rng: np.random.Generator, customers: np.ndarray, opening: Callable[[np.ndarray, np.ndarray], np.ndarray], discount: float) -> np.ndarray:
+    """Tables that each pair's ``customers`` take when they are seated anew.
+
+    ``opening`` gives the weight of a new table, from the places of some pairs and
+    their tables so far.  Up to ``ONE_DRAW`` customers are seated by one draw from the
+    exact distribution of their tables; later ones enter in growing groups.
+    """
+    inside = np.minimum(customers, ONE_DRAW)
+    tables = np.ones(len(customers), np.int64)
+    for n in np.unique(inside[inside > 1]).tolist():
+        at = np.flatnonzero(inside == n)
+        weight = np.zeros((len(at), n))
+        np.cumsum(np.log(opening(at[:, None], np.arange(1, n))), axis=1, out=weight[:, 1:])
+        tables[at] += np.argmax(weight + seatings(discount)[n, 1:n + 1] + rng.gumbel(size=weight.shape), axis=1)
     waiting = np.flatnonzero(inside < customers)
     while len(waiting):
         n, t = inside[waiting], tables[waiting]
-        group = np.minimum(np.maximum(n // 4, 1), customers[waiting] - n)
-        chance = opening[waiting] / (opening[waiting] + n - discount * t)
-        tables[waiting] += rng.binomial(group, chance)
+        group = np.minimum(n // 4, customers[waiting] - n)
+        weight = opening(waiting, t)
+        tables[waiting] += rng.binomial(group, weight / (weight + n - discount * t))
         inside[waiting] += group
         waiting = waiting[inside[waiting] < customers[waiting]]
     return tables
 
 
-def context_probabilities(counts: np.ndarray, root: np.ndarray, discount: float = DISCOUNT, seed: int = 0) -> np.ndarray:
-    """Averaged predictive probability of each dish in each context.
+def best_discount(once: int, twice: int) -> float:
+    """The discount that predicts best how many words came once and twice."""
+    return min(0.95, max(0.1, (once + 0.5) / (once + 2 * twice + 1)))
 
-    ``counts`` has the dishes on its last axis and one axis for each context word
-    before, the earliest first.  Dropping the first axis leads to the parent
-    restaurant; ``root`` holds the dishes' probabilities below all of them.
-    """
-    rng = np.random.default_rng(seed)
-    levels = counts.ndim - 1
-    shapes = [counts.shape[-k - 2:] for k in range(levels)]
-    tables = [np.zeros(s, np.int32) for s in shapes]
-    predicted = [np.broadcast_to(root.astype(np.float32), s) for s in shapes]
-    mean = np.zeros(counts.shape, np.float32)
-    for sweep in range(BURN_IN + SAMPLES):
-        customers = [counts] * levels
-        for k in reversed(range(levels)):
-            cells = np.nonzero(customers[k])
-            others = tables[k].sum(-1)[cells[:-1]] - tables[k][cells]
-            parent = predicted[k - 1][cells[1:]] if k else root[cells[1:]]
-            tables[k] = np.zeros(shapes[k], np.int32)
-            tables[k][cells] = seated(rng, customers[k][cells], (STRENGTH + discount * others) * parent, discount)
-            if k:
-                customers[k - 1] = tables[k].sum(0)
-        for k in range(levels):
-            total = customers[k].sum(-1) + STRENGTH
-            new = ((STRENGTH + discount * tables[k].sum(-1)) / total).astype(np.float32)
-            predicted[k] = new[..., None] * (predicted[k - 1] if k else root.astype(np.float32))
-            cells = np.nonzero(customers[k])
-            predicted[k][cells] += ((customers[k][cells] - discount * tables[k][cells]) / total[cells[:-1]]).astype(np.float32)
-        if sweep >= BURN_IN:
-            mean += predicted[-1] / SAMPLES
-    return mean
-
-
-def context_cells(dishes: np.ndarray) -> np.ndarray:
-    """The cells of the context restaurants in which a text's tokens are served.
-
-    Dish 0 is the end of a text, the last dish every word without one of its own.
-    The first ``CONTEXT_WORDS`` dishes are also the context words; the end before
-    the text stands for those that are missing at its start.
-    """
-    at = np.flatnonzero(dishes < CONTEXT_WORDS)
-    seen = np.concatenate([[0, 0], dishes[at]])
-    before = np.searchsorted(at, np.arange(len(dishes)))
-    return (seen[before] * CONTEXT_WORDS + seen[before + 1]) * DISHES + dishes
+
+def codes(found: list[bytes], frequent: dict[bytes, int]) -> np.ndarray:
+    """A number for each word: its place among the ``frequent`` ones, or else a negative hash."""
+    out = np.fromiter(map(frequent.get, found, repeat(-1)), np.int64, len(found))
+    for i in np.flatnonzero(out < 0).tolist():
+        out[i] = (xxhash.xxh64_intdigest(found[i], 42) | 1 << 63) - (1 << 64)
+    return out
+
+
+def code_column(word: Column) -> Column:
+    """The same negative hash in Spark."""
+    return F.xxhash64(word).bitwiseOR(F.lit(-(1 << 63)))
+
+
+def pair_keys(before: np.ndarray, words: np.ndarray) -> np.ndarray:
+    """One number for each pair of codes."""
+    b = before.view(np.uint64)
+    return ((b << np.uint64(29)) | (b >> np.uint64(35))).view(np.int64) ^ words
 
 
-def numbers(text: str | None, number: dict[bytes, int], other: int) -> np.ndarray:
-    found = tokens(text)
-    return np.fromiter(map(number.get, found, repeat(other)), np.int64, len(found))
+def pair_key_column(before: Column, word: Column) -> Column:
+    return F.shiftleft(before, 29).bitwiseOR(F.shiftrightunsigned(before, 35)).bitwiseXOR(word)
+
+
+def words_before(words: np.ndarray) -> np.ndarray:
+    """The code before each of a text's codes; its end stands before the first."""
+    return np.concatenate([words[-1:], words[:-1]])
 
 
 def pieces(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -142,6 +153,111 @@ def word_counts(documents: DataFrame) -> DataFrame:
     return documents.select("text", "held_out").mapInPandas(count, "word string, c long").groupBy("word").agg(F.sum("c").alias("c"))
 
 
+def pair_counts(texts: DataFrame, frequent: Broadcast) -> DataFrame:
+    """``before, word, c``: how often each word follows each other one in ``texts``."""
+
+    def summed(parts: list[np.ndarray]) -> pd.DataFrame:
+        words, before = np.concatenate(parts), np.concatenate([words_before(p) for p in parts])
+        _, first, c = np.unique(pair_keys(before, words), return_index=True, return_counts=True)
+        return pd.DataFrame({"before": before[first], "word": words[first], "c": c})
+
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        parts, size = [], 0
+        for batch in batches:
+            for text in batch["text"]:
+                parts.append(codes(tokens(text), frequent.value))
+                size += len(parts[-1])
+                if size > BUFFERED_TOKENS:
+                    yield summed(parts)
+                    parts, size = [], 0
+        if parts:
+            yield summed(parts)
+
+    return texts.select("text").mapInPandas(count, "before long, word long, c long").groupBy("before", "word").agg(F.sum("c").alias("c"))
+
+
+def tables_by_word(pairs: DataFrame, tables: Column) -> DataFrame:
+    """``code, opened, ordered``: tables in each word's own restaurant, and tables that serve it in all others."""
+    none = F.lit(0.0)
+    return pairs.select(F.col("before").alias("code"), tables.cast("double").alias("opened"), none.alias("ordered")).unionByName(
+        pairs.select(F.col("word").alias("code"), none.alias("opened"), tables.cast("double").alias("ordered"))).groupBy("code").agg(
+        F.sum("opened").alias("opened"), F.sum("ordered").alias("ordered"))
+
+
+def with_tables(pairs: DataFrame, by_word: DataFrame) -> DataFrame:
+    """``pairs`` with ``opened`` of the word before and ``ordered`` of the word.
+
+    Frequent words, which many pairs share, are looked up in a broadcast table of at
+    most ``FREQUENT_WORDS`` rows; only pairs with other words are shuffled.
+    """
+    for code, value in (("before", "opened"), ("word", "ordered")):
+        values = by_word.select(F.col("code").alias(code), value)
+        often, seldom = F.col(code) >= 0, F.col(code) < 0
+        pairs = pairs.where(often).join(F.broadcast(values.where(often)), code).unionByName(pairs.where(seldom).join(values.where(seldom), code))
+    return pairs
+
+
+@dataclass(frozen=True)
+class Root:
+    """The root restaurant: its customers, how many words they order, and its discount."""
+
+    customers: float
+    words: int
+    discount: float
+
+    @classmethod
+    def of(cls, by_word: DataFrame) -> Root:
+        ordered = F.col("ordered")
+        r = by_word.agg(F.coalesce(F.sum(ordered), F.lit(0.0)), F.count_if(ordered > 0), F.count_if(F.round(ordered) == 1), F.count_if(F.round(ordered) == 2)).collect()[0]
+        return cls(r[0], r[1], best_discount(r[2], r[3]))
+
+    def probability(self, ordered: Column) -> Column:
+        return (ordered - self.discount) / (self.customers + STRENGTH)
+
+    @property
+    def unknown(self) -> float:
+        return (STRENGTH + self.discount * self.words) / (self.customers + STRENGTH)
+
+
+def seat_pairs(pairs: DataFrame, discount: float, seed: int = 0) -> tuple[DataFrame, DataFrame]:
+    """Mean tables of the pairs seen more than once (``before, word, c, mean``), and ``tables_by_word`` of all pairs.
+
+    Both are stored tables.  ``pairs`` holds ``before, word, c``.
+    """
+    single = stored(tables_by_word(pairs.where("c = 1"), F.lit(1)), "single-tables")
+    seated_pairs = stored(pairs.where("c > 1").select("before", "word", "c", F.lit(1).cast("long").alias("tables"), F.lit(0.0).alias("mean")), "seated-pairs")
+
+    def all_tables(column: str) -> DataFrame:
+        both = single.unionByName(tables_by_word(seated_pairs, F.col(column)))
+        return stored(both.groupBy("code").agg(F.sum("opened").alias("opened"), F.sum("ordered").alias("ordered")), "word-tables")
+
+    for sweep in range(BURN_IN + SAMPLES):
+        by_word = all_tables("tables")
+        root = Root.of(by_word)
+        share = 1 / SAMPLES if sweep >= BURN_IN else 0.0
+
+        def seat(batches: Iterator[pd.DataFrame], sweep: int = sweep, share: float = share, root: Root = root) -> Iterator[pd.DataFrame]:
+            for batch in batches:
+                if len(batch):
+                    rng = np.random.default_rng([seed, sweep, *np.abs(batch[["before", "word"]].to_numpy()[0])])
+                    own, opened, ordered = (batch[c].to_numpy() for c in ("tables", "opened", "ordered"))
+                    opened, ordered, others = opened - own, ordered - own, root.customers - own
+
+                    def opening(at: np.ndarray, tables: np.ndarray) -> np.ndarray:
+                        parent = (ordered[at] + tables - root.discount) / (others[at] + tables + STRENGTH)
+                        return (STRENGTH + discount * (opened[at] + tables)) * parent
+
+                    tables = seated(rng, batch["c"].to_numpy(), opening, discount)
+                    yield batch[["before", "word", "c"]].assign(tables=tables, mean=batch["mean"] + share * tables)
+
+        following = stored(with_tables(seated_pairs, by_word).mapInPandas(seat, seated_pairs.schema), "seated-pairs")
+        discard(by_word, seated_pairs)
+        seated_pairs = following
+    by_word = all_tables("mean")
+    discard(single)
+    return seated_pairs, by_word
+
+
 def score_texts(documents: DataFrame, held_out: Column, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``id_col, held_out, n_tokens, n_known, train_tokens, base_score, score`` for every row.
 
@@ -152,65 +268,78 @@ def score_texts(documents: DataFrame, held_out: Column, id_col: str = "doc_id",
     its end is its only token.  Repeated rows are scored one by one, and each is
     learned from; other columns are left out.
     """
+    context = documents.sparkSession.sparkContext
     # the row numbers are written down, as the texts are read several times
     texts = stored(documents.select(F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.coalesce(held_out, F.lit(True)).alias("held_out")), "numbered-texts")
     words = stored(word_counts(texts), "word-counts")
-    totals = words.agg(F.coalesce(F.sum("c"), F.lit(0)).alias("n"), F.count_if(F.col("c") > 0).alias("v"), F.count_if(F.col("c") == 1).alias("once"), F.count_if(F.col("c") == 2).alias("twice")).collect()[0]
+    totals = words.agg(F.coalesce(F.sum("c"), F.lit(0)).alias("n"), F.count_if(F.col("c") > 0).alias("v")).collect()[0]
     n, v = totals["n"], totals["v"]
-    # from how many words came once and twice, the discount that predicts them best
-    discount = min(0.95, max(0.1, (totals["once"] + 0.5) / (totals["once"] + 2 * totals["twice"] + 1)))
-    unknown = (STRENGTH + discount * v) / (n + STRENGTH)
-    vocabulary = words.select("word", "c", F.log10(F.col("c") + 0.1).alias("log_c"), F.log10(
-        F.when(F.col("c") > 0, (F.col("c") - discount) / (n + STRENGTH)).otherwise(unknown)).alias("log_root"))
-    top = vocabulary.orderBy(F.col("word") != END.decode(), F.desc("c"), "word").limit(FREQUENT_WORDS).toPandas()
-    frequent = {w.encode(): i for i, w in enumerate(top["word"])}
-    known = top["c"].to_numpy() > 0
-    own = min(DISHES - 1, max(1, int(known.sum())))
-
-    root = np.zeros(DISHES)
-    root[:min(own, len(top))] = 10 ** top["log_root"].to_numpy()[:own]
-    root[-1] = max(1 - root.sum(), unknown)
-    root /= root.sum()
-    log_other = float(np.log10(root[-1]))
-    dishes = dict(list(frequent.items())[:own])
-
-    def cells(batches: Iterator[pd.DataFrame]) -> Iterator[np.ndarray]:
-        for batch in batches:
-            if len(batch):
-                yield np.concatenate([context_cells(numbers(t, dishes, DISHES - 1)) for t in batch["text"]])
-
-    shape = (CONTEXT_WORDS, CONTEXT_WORDS, DISHES)
-    served = cell_counts(texts.where(~F.col("held_out")).select("text"), int(np.prod(shape)), cells)
-    # in a small vocabulary some dishes have no word and no probability
-    log_served = np.log10(np.maximum(context_probabilities(served.reshape(shape), root), 1e-30)).ravel()
+    top = words.orderBy(F.desc("c"), "word").limit(FREQUENT_WORDS).select("word").toPandas()["word"]
+    frequent = context.broadcast({w.encode(): i for i, w in enumerate(top)})
+    coded = documents.sparkSession.createDataFrame(pd.DataFrame({"word": top, "place": np.arange(len(top))}), "word string, place long")
+
+    pairs = stored(pair_counts(texts.where(~F.col("held_out")), frequent), "pair-counts")
+    seen = pairs.agg(F.count_if(F.col("c") == 1), F.count_if(F.col("c") == 2)).collect()[0]
+    discount = best_discount(*seen)
+    seated_pairs, by_word = seat_pairs(pairs, discount)
+    root = Root.of(by_word)
+
+    served = F.when(F.col("c") > 0, root.probability(F.col("ordered"))).otherwise(root.unknown)
+    opened = (STRENGTH + discount * F.coalesce("opened", F.lit(0.0))) / (STRENGTH + F.col("c"))
+    vocabulary = stored(words.join(F.broadcast(coded), "word", "left").withColumn("code", F.coalesce("place", code_column(F.col("word")))).join(by_word, "code", "left").select(
+        "word", "place", "c", F.log10(F.col("c") + 0.1).alias("log_c"), (F.log10(served) + F.log10(opened)).alias("log_p")), "vocabulary")
+
+    tables = pairs.where("c = 1").withColumn("mean", F.lit(1.0)).unionByName(seated_pairs.drop("tables"))
+    gain = F.log10(1 + (F.col("c") - discount * F.col("mean")) / ((STRENGTH + discount * F.col("opened")) * root.probability(F.col("ordered"))))
+    gains = lambda some: with_tables(some, by_word).select(pair_key_column(F.col("before"), F.col("word")).alias("pair"), gain.cast("float").alias("gain"))
+    # pairs by the binary digits of their counts: as many of the most frequent as fit
+    sizes, least, fitting = dict(pairs.groupBy(F.length(F.bin("c"))).count().collect()), 1 << 62, 0
+    for digits in sorted(sizes, reverse=True):
+        fitting += sizes[digits]
+        if fitting > FREQUENT_PAIRS:
+            break
+        least = 1 << digits - 1
+    often = gains(tables.where(F.col("c") >= least)).toPandas().sort_values("pair")
+    known_words = vocabulary.where("place is not null").orderBy("place").select("c", "log_c", "log_p").toPandas()
     # one more entry, which the number -1 picks, for words that are joined later
-    entry = lambda column: np.append(column, 0.0)
-    log_c, log_root = entry(top["log_c"]), entry(np.where(np.arange(len(top)) < own, 0.0, top["log_root"] - log_other))
-    shared = documents.sparkSession.sparkContext.broadcast((frequent, np.append(known, False), log_c, log_root, log_served))
+    entry = lambda column: np.append(column, 0)
+    shared = context.broadcast((entry(known_words["c"] > 0), entry(known_words["log_c"]), entry(known_words["log_p"]),
+                                np.append(often["pair"].to_numpy(np.int64), np.iinfo(np.int64).max), np.append(often["gain"].to_numpy(np.float32), np.float32(0))))
 
     def split(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        """One row without a word for each text, with what its frequent words add up to, and one for each other word."""
-        frequent, known, log_c, log_root, log_served = shared.value
+        """For each text a row with what its frequent words and pairs add up to, one for each other word, and one for each other pair."""
+        known, log_c, log_p, pair, gain = shared.value
         for batch in pieces(batches):
-            sums, others = [], []
+            sums, others, rows, rare_pairs = [], [], [], []
             for row, text in zip(batch["row"], batch["text"]):
-                found = numbers(text, frequent, -1)
-                served = log_served[context_cells(np.where((found >= 0) & (found < own), found, DISHES - 1))]
-                sums.append((row, None, len(found), int(known[found].sum()), log_c[found].sum(), served.sum(dtype=np.float64) + log_root[found].sum()))
-                if (rare := np.flatnonzero(found < 0)).size:
-                    words = tokens(text)
-                    others += [(row, word.decode(), n, 0, 0.0, 0.0) for word, n in Counter([words[i] for i in rare.tolist()]).items()]
-            yield pd.DataFrame(sums + others, columns=["row", "word", "n", "n_known", "log_c", "log_p"])
-
-    parts = stored(texts.select("row", "text").mapInPandas(split, "row long, word string, n long, n_known long, log_c double, log_p double"), "text-words")
-    rare = parts.where("word is not null").select("row", "word", "n").join(vocabulary, "word").select(
-        "row", F.lit(0).cast("long").alias("n"), F.when(F.col("c") > 0, F.col("n")).otherwise(0).alias("n_known"), (F.col("n") * F.col("log_c")).alias("log_c"),
-        (F.col("n") * (F.col("log_root") - log_other)).alias("log_p"))
-    sums = parts.where("word is null").drop("word").unionByName(rare).groupBy("row").agg(*[F.sum(c).alias(c) for c in ("n", "n_known", "log_c", "log_p")])
+                words = tokens(text)
+                found = codes(words, frequent.value)
+                keys = pair_keys(words_before(found), found)
+                at = np.searchsorted(pair, keys)
+                hit = pair[at] == keys
+                place = np.maximum(found, -1)
+                sums.append((row, None, 0, len(found), int(known[place].sum()), log_c[place].sum(), log_p[place].sum() + gain[at[hit]].sum(dtype=np.float64)))
+                others += [(row, word.decode(), 0, n, 0, 0.0, 0.0) for word, n in Counter([words[i] for i in np.flatnonzero(found < 0).tolist()]).items()]
+                rare_pairs.append(keys[~hit])
+                rows.append(np.full(len(rare_pairs[-1]), row))
+            yield pd.DataFrame(sums + others, columns=["row", "word", "pair", "n", "n_known", "log_c", "log_p"])
+            if rows:
+                yield pd.DataFrame({"row": np.concatenate(rows), "word": None, "pair": np.concatenate(rare_pairs), "n": 0, "n_known": 0, "log_c": 0.0, "log_p": 0.0})
+
+    parts = stored(texts.select("row", "text").mapInPandas(split, "row long, word string, pair long, n long, n_known long, log_c double, log_p double"), "text-parts")
+    nothing = [F.lit(0).cast("long").alias("n"), F.lit(0).cast("long").alias("n_known"), F.lit(0.0).alias("log_c")]
+    rare_words = parts.where("word is not null").select("row", "word", "n").join(vocabulary, "word").select(
+        "row", nothing[0], F.when(F.col("c") > 0, F.col("n")).otherwise(0).alias("n_known"), (F.col("n") * F.col("log_c")).alias("log_c"), (F.col("n") * F.col("log_p")).alias("log_p"))
+    rare_pairs = parts.where("word is null and n = 0").select("row", "pair").join(gains(tables.where(F.col("c") < least)), "pair").groupBy("row").agg(
+        F.sum("gain").alias("log_p")).select("row", *nothing, "log_p")
+    sums = parts.where("word is null and n > 0").drop("word", "pair").unionByName(rare_words).unionByName(rare_pairs).groupBy("row").agg(
+        *[F.sum(c).alias(c) for c in ("n", "n_known", "log_c", "log_p")])
     smoothing = float(np.log10(n + 0.1 * (v + 1)))
-    return texts.drop("text").join(sums, "row").select(
+    scores = stored(texts.drop("text").join(sums, "row").select(
         F.col("id").alias(id_col), "held_out", F.col("n").alias("n_tokens"), "n_known", F.lit(n).cast("long").alias("train_tokens"),
-        (F.col("log_c") - F.col("n") * smoothing).alias("base_score"), F.col("log_p").alias("score"))
+        (F.col("log_c") - F.col("n") * smoothing).alias("base_score"), F.col("log_p").alias("score")), "text-scores")
+    discard(texts, words, pairs, seated_pairs, by_word, vocabulary, parts)
+    return scores
 
 
 def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:
