@@ -23,6 +23,7 @@ from tickbars.operators.decode import TICK_COLUMNS, decode_feed, normalize_time,
 from tickbars.operators.late import late_dropped_bars, late_flags, late_rule_all_interval_bars, late_tick_summary
 from tickbars.operators.ordered import plan_blocks
 from tickbars.operators.ticks import first_copies, redelivered_messages, trading_hours
+from tickbars.operators.volume_bars import volume_bars as bars_of_volume
 from tickbars.plans import inputs
 from tickbars.plans import jobs as J
 from tickbars.plans.workspace import job_clock_ms, run_dir
@@ -516,3 +517,8 @@ def watermark_delay_costs(spark: SparkSession, data_dir: str) -> DataFrame:
 def crossover_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Result of a moving-average crossover on every series' five-minute bars."""
     return R.crossover_backtest(bars_5m(spark, data_dir))
+
+
+def volume_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bars of equal traded volume, so that busy periods get more of them."""
+    return bars_of_volume(inputs.ticks_materialized(spark, data_dir))
