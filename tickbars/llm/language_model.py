@@ -291,20 +291,21 @@ def score_texts(documents: DataFrame, held_out: Column, id_col: str = "doc_id",
 
     tables = pairs.where("c = 1").withColumn("mean", F.lit(1.0)).unionByName(seated_pairs.drop("tables"))
     gain = F.log10(1 + (F.col("c") - discount * F.col("mean")) / ((STRENGTH + discount * F.col("opened")) * root.probability(F.col("ordered"))))
-    gains = lambda some: with_tables(some, by_word).select(pair_key_column(F.col("before"), F.col("word")).alias("pair"), gain.cast("float").alias("gain"))
+    gains = stored(with_tables(tables, by_word).select(pair_key_column(F.col("before"), F.col("word")).alias("pair"), "c", gain.cast("float").alias("gain")), "pair-gains")
+    discard(pairs, seated_pairs, by_word)
     # pairs by the binary digits of their counts: as many of the most frequent as fit
-    sizes, least, fitting = dict(pairs.groupBy(F.length(F.bin("c"))).count().collect()), 1 << 62, 0
+    sizes, least, fitting = dict(gains.groupBy(F.length(F.bin("c"))).count().collect()), 1 << 62, 0
     for digits in sorted(sizes, reverse=True):
         fitting += sizes[digits]
         if fitting > FREQUENT_PAIRS:
             break
         least = 1 << digits - 1
-    often = gains(tables.where(F.col("c") >= least)).toPandas().sort_values("pair")
+    often = gains.where(F.col("c") >= least).select("pair", "gain").toArrow().sort_by("pair")
     known_words = vocabulary.where("place is not null").orderBy("place").select("c", "log_c", "log_p").toPandas()
     # one more entry, which the number -1 picks, for words that are joined later
     entry = lambda column: np.append(column, 0)
     shared = context.broadcast((entry(known_words["c"] > 0), entry(known_words["log_c"]), entry(known_words["log_p"]),
-                                np.append(often["pair"].to_numpy(np.int64), np.iinfo(np.int64).max), np.append(often["gain"].to_numpy(np.float32), np.float32(0))))
+                                np.append(often["pair"].to_numpy(), np.iinfo(np.int64).max), np.append(often["gain"].to_numpy(), np.float32(0))))
 
     def split(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         """For each text a row with what its frequent words and pairs add up to, one for each other word, and one for each other pair."""
@@ -330,7 +331,7 @@ def score_texts(documents: DataFrame, held_out: Column, id_col: str = "doc_id",
     nothing = [F.lit(0).cast("long").alias("n"), F.lit(0).cast("long").alias("n_known"), F.lit(0.0).alias("log_c")]
     rare_words = parts.where("word is not null").select("row", "word", "n").join(vocabulary, "word").select(
         "row", nothing[0], F.when(F.col("c") > 0, F.col("n")).otherwise(0).alias("n_known"), (F.col("n") * F.col("log_c")).alias("log_c"), (F.col("n") * F.col("log_p")).alias("log_p"))
-    rare_pairs = parts.where("word is null and n = 0").select("row", "pair").join(gains(tables.where(F.col("c") < least)), "pair").groupBy("row").agg(
+    rare_pairs = parts.where("word is null and n = 0").select("row", "pair").join(gains.where(F.col("c") < least).select("pair", "gain"), "pair").groupBy("row").agg(
         F.sum("gain").alias("log_p")).select("row", *nothing, "log_p")
     sums = parts.where("word is null and n > 0").drop("word", "pair").unionByName(rare_words).unionByName(rare_pairs).groupBy("row").agg(
         *[F.sum(c).alias(c) for c in ("n", "n_known", "log_c", "log_p")])
@@ -338,7 +339,7 @@ def score_texts(documents: DataFrame, held_out: Column, id_col: str = "doc_id",
     scores = stored(texts.drop("text").join(sums, "row").select(
         F.col("id").alias(id_col), "held_out", F.col("n").alias("n_tokens"), "n_known", F.lit(n).cast("long").alias("train_tokens"),
         (F.col("log_c") - F.col("n") * smoothing).alias("base_score"), F.col("log_p").alias("score")), "text-scores")
-    discard(texts, words, pairs, seated_pairs, by_word, vocabulary, parts)
+    discard(texts, words, gains, vocabulary, parts)
     return scores
 
 
