@@ -8,8 +8,9 @@ distance from that centre is too large is rejected.
 The estimate is the deterministic variant: it starts from medians and quartile
 ranges and repeats concentration steps, each of which keeps the three quarters
 of a group's documents nearest to the current estimate and estimates anew from
-those.  Each step is two grouped aggregations with partial sums, so a source
-that holds most rows is summed where its rows lie.
+those, until no group's determinant falls any more.  Each step is two grouped
+aggregations with partial sums, so a source that holds most rows is summed where
+its rows lie, and its estimate goes to several tasks.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 
 from tickbars.llm.arrays import ascii_words, let
 from tickbars.llm.tables import read_table
-from tickbars.plans.workspace import stored
+from tickbars.plans.workspace import discard, stored
 
 SYMBOLS = "#*$%&|<>"
 SPACES = " \t\n\x0b\f\r"
@@ -35,7 +36,10 @@ VECTOR = {"word_length": 0.12, "symbol_rate": 0.05, "line_repeats": 0.15, "word_
 SUBSET_SHARE = 0.75
 #: Makes the covariance of the nearest three quarters of a five-dimensional normal sample that of the whole.
 CONSISTENCY = 1.41
-CONCENTRATION_STEPS = 3
+#: Concentration goes on while the logarithm of some group's determinant falls by more than this.
+LEAST_FALL = 0.01
+#: Tasks that the rows of one group are dealt to when its estimate is joined.
+GROUP_TASKS = 16
 #: Squared distance that one in a hundred thousand normal vectors of five values exceeds.
 MAX_SQUARED_DISTANCE = 30.86
 
@@ -100,7 +104,7 @@ def _vector(stats: str) -> list[Column]:
 
 
 def _factored(groups: DataFrame, keys: list[str]) -> DataFrame:
-    """Group means ``m_*`` and the Cholesky factor ``l_*`` of covariances ``c_*``, with the minimum spreads added."""
+    """Group means ``m_*``, the Cholesky factor ``l_*`` of covariances ``c_*`` with the minimum spreads added, and its ``log_det``."""
     names = list(VECTOR)
     for i, a in enumerate(names):
         for j, b in enumerate(names[: i + 1]):
@@ -108,7 +112,8 @@ def _factored(groups: DataFrame, keys: list[str]) -> DataFrame:
             for c in names[:j]:
                 rest = rest - F.col(f"l_{a}_{c}") * F.col(f"l_{b}_{c}")
             groups = groups.withColumn(f"l_{a}_{b}", F.sqrt(F.greatest(rest, F.lit(1e-12))) if a == b else rest / F.col(f"l_{b}_{b}"))
-    return groups.select(*keys, *[f"m_{a}" for a in names], *[f"l_{a}_{b}" for i, a in enumerate(names) for b in names[: i + 1]])
+    log_det = sum((2 * F.log(f"l_{a}_{a}") for a in names), F.lit(0.0))
+    return groups.select(*keys, *[f"m_{a}" for a in names], *[f"l_{a}_{b}" for i, a in enumerate(names) for b in names[: i + 1]], log_det.alias("log_det"))
 
 
 def _squared_distance() -> Column:
@@ -122,24 +127,34 @@ def _squared_distance() -> Column:
     return sum((y * y for y in solved[1:]), solved[0] * solved[0])
 
 
-def _distances(vectors: DataFrame, estimate: DataFrame, keys: list[str]) -> DataFrame:
-    return vectors.join(estimate, keys).select(*vectors.columns, _squared_distance().alias("d2"))
+def with_groups(rows: DataFrame, groups: DataFrame, keys: list[str]) -> DataFrame:
+    """``rows`` with the columns that ``groups`` has for their ``keys``, null where it has none; a group's rows are dealt to several tasks."""
+    dealt = rows.withColumn("share", F.floor(F.rand(1) * GROUP_TASKS).cast("int"))
+    copies = groups.withColumn("share", F.explode(F.lit(list(range(GROUP_TASKS)))))
+    return dealt.join(copies, [*keys, "share"], "left").drop("share")
 
 
 def covariance_estimates(vectors: DataFrame, keys: list[str]) -> DataFrame:
-    """Minimum-covariance-determinant estimate of each group of ``keys``: means and Cholesky factor."""
+    """Minimum-covariance-determinant estimate of each group of ``keys``, as a stored table: means and Cholesky factor."""
     names = list(VECTOR)
     pairs = [(b, a) for i, a in enumerate(names) for b in names[: i + 1]]
     quartiles = vectors.groupBy(*keys).agg(*[F.percentile_approx(a, [0.25, 0.5, 0.75], 1000).alias(f"q_{a}") for a in names])
-    estimate = _factored(quartiles.select(
+    start = _factored(quartiles.select(
         *keys, *[F.col(f"q_{a}")[1].alias(f"m_{a}") for a in names],
         *[(F.pow((F.col(f"q_{a}")[2] - F.col(f"q_{a}")[0]) / 1.349, 2) if a == b else F.lit(0.0)).alias(f"c_{b}_{a}") for b, a in pairs]), keys)
-    for step in range(CONCENTRATION_STEPS):
-        near = _distances(vectors, estimate, keys)
+    # the start describes no subset, so any first step is better
+    estimate, fall = stored(start.withColumn("log_det", F.lit(float("inf"))), "quality-start"), float("inf")
+    while fall > LEAST_FALL:
+        near = with_groups(vectors, estimate, keys).select(*vectors.columns, _squared_distance().alias("d2"))
         limits = near.groupBy(*keys).agg(F.percentile_approx("d2", SUBSET_SHARE, 1000).alias("limit"))
-        moments = near.join(limits, keys).where("d2 <= limit").groupBy(*keys).agg(
+        moments = with_groups(near, limits, keys).where("d2 <= limit").groupBy(*keys).agg(
             *[F.avg(a).alias(f"m_{a}") for a in names], *[F.covar_pop(b, a).alias(f"k_{b}_{a}") for b, a in pairs])
-        estimate = stored(_factored(moments.select("*", *[(CONSISTENCY * F.col(f"k_{b}_{a}")).alias(f"c_{b}_{a}") for b, a in pairs]), keys), f"quality-step{step}")
+        step = _factored(moments.select("*", *[(CONSISTENCY * F.col(f"k_{b}_{a}")).alias(f"c_{b}_{a}") for b, a in pairs]), keys)
+        # a group keeps its better estimate, so determinants only fall and the loop ends
+        better = stored(estimate.unionByName(step).groupBy(*keys).agg(F.min_by(F.struct(*step.columns[len(keys):]), "log_det").alias("best")).select(*keys, "best.*"), "quality-step")
+        fall = estimate.select(*keys, F.col("log_det").alias("before")).join(better, keys).agg(F.max(F.col("before") - F.col("log_det"))).collect()[0][0] or 0.0
+        discard(estimate)
+        estimate = better
     return estimate
 
 
@@ -162,7 +177,7 @@ def judge_quality(documents: DataFrame, id_col: str = "doc_id", text_col: str =
     keys = ["group_lang", "group_source"]
     vectors = counted.where(~failed).select(*keys, *_vector("stats"))
     estimate = covariance_estimates(vectors, keys)
-    judged = counted.withColumns({"base_failed": failed} | dict(zip(VECTOR, _vector("stats")))).join(estimate, keys, "left")
+    judged = with_groups(counted.withColumns({"base_failed": failed} | dict(zip(VECTOR, _vector("stats")))), estimate, keys)
     distance = F.when(~F.col("base_failed"), _squared_distance())
     return judged.select(
         F.col("id").alias(id_col), "stats.n_words", "stats.word_chars", "stats.n_symbols", "stats.n_dup_lines", "stats.n_repeat_words",
