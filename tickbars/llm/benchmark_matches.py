@@ -2,10 +2,11 @@
 
 Documents are indexed in segments, each a bounded stretch of text that one task
 holds: for every term that the test items use, the sorted positions at which the
-segment has it.  The index is a table in shared storage.  A test window is then
-looked up from its rarest term: that term's positions, moved back by its place in
-the window, are the possible starts, and the next rarer terms' positions, moved
-likewise, are intersected with them until none or the matches are left.
+segment has it.  The index is a table in shared storage.  Test windows are filed
+under their rarest term, so a segment only meets those whose rarest term it has.
+That term's positions, moved back by its place in the window, are the possible
+starts, and the next rarer terms' positions, moved likewise, are intersected with
+them until none or the matches are left.
 
 Segments are searched apart, so a passage that most documents share costs each
 segment its own matches and gathers nowhere.  Test items are taken in blocks of
@@ -17,7 +18,7 @@ from __future__ import annotations
 import re
 from collections import Counter, defaultdict
 from collections.abc import Iterator
-from itertools import repeat
+from itertools import chain, repeat
 
 import numpy as np
 import pandas as pd
@@ -147,15 +148,19 @@ def near_spans(window: list[tuple[int, int]], postings: dict[int, np.ndarray], s
 def search(index: DataFrame, tests: TestWindows, slack: int | None) -> DataFrame:
     """``row, n_words, spans`` for every indexed document."""
     frequency = {r["term"]: r["n"] for r in index.where("term >= 0").groupBy("term").agg(F.sum(F.size("positions")).alias("n")).collect()}
-    windows = [(sorted(enumerate(w), key=lambda x: (frequency[x[1]], x)), sorted(items)) for w, items in tests.items.items() if all(t in frequency for t in w)]
-    shared = index.sparkSession.sparkContext.broadcast(windows)
+    windows: dict[int, list] = defaultdict(list)
+    for w, items in tests.items.items():
+        if all(t in frequency for t in w):
+            rarest_first = sorted(enumerate(w), key=lambda x: (frequency[x[1]], x))
+            windows[rarest_first[0][1]].append((rarest_first, sorted(items)))
+    shared = index.sparkSession.sparkContext.broadcast(dict(windows))
 
     def matches(segment: pd.DataFrame) -> pd.DataFrame:
         postings = {t: p for t, p in zip(segment["term"], segment["positions"]) if t >= 0}
         head = segment[segment["term"] < 0].iloc[0]
         starts, rows = head["positions"], head["rows"]
         spans: dict[int, list] = defaultdict(list)
-        for window, items in shared.value:
+        for window, items in chain.from_iterable(shared.value.get(term, ()) for term in postings):
             if any(t not in postings for _, t in window):
                 continue
             near = None if slack is None else near_spans(window, postings, slack)
