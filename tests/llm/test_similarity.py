@@ -68,6 +68,20 @@ def test_chains_copies_and_shared_passages(spark, monkeypatch, cells):
     assert got(df) == components(list(enumerate(texts)))
 
 
+def test_texts_that_share_a_passage_are_told_apart_by_their_prefixes(spark, monkeypatch):
+    passages = [prose(900 + i, 60) for i in range(20)]
+    texts = [f"{prose(1000 + i, 180)} {passages[i % 20]}" for i in range(60)] + [prose(1000, 180) + " " + passages[0] + " again"]
+    compared, verified = [], similarity.verified
+
+    def counted(pairs, *tables):
+        compared.append(pairs.distinct().count())
+        return verified(pairs, *tables)
+
+    monkeypatch.setattr(similarity, "verified", counted)
+    assert got(documents(spark, texts)) == components(list(enumerate(texts)))
+    assert sum(compared) < 20
+
+
 def test_rows_without_id_and_repeated_ids(spark):
     schema = "doc_id long, text string"
     rows = [(None, prose(1, 50)), (1, prose(1, 50)), (5, prose(1, 50)), (5, prose(2, 50)), (7, prose(2, 50)), (7, prose(2, 50))]

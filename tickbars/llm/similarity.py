@@ -228,7 +228,12 @@ def near_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col: str
     apart = F.least("c0", "c0_b") < F.greatest("c1", "c1_b")
     in_order = (F.col("n") < F.col("n_b")) | ((F.col("n") == F.col("n_b")) & (F.col("grp") < F.col("grp_b")))
     enough = F.least(F.col("n") - F.col("place"), F.col("n_b") - F.col("place_b")) >= least_overlap(F.col("n"), F.col("n_b"))
-    group_pairs = smaller.join(larger, "shingle").where(apart & in_order & enough & may_be_similar(F.col("n"), F.col("n_b"))).select("grp", "grp_b").distinct()
+    group_pairs = smaller.join(larger, "shingle").where(apart & in_order & enough & may_be_similar(F.col("n"), F.col("n_b"))).select("grp", "grp_b", "n", "n_b").distinct()
+    # counting what the prefixes share rules out most pairs before their texts are read
+    held = shared.groupBy("grp").agg(F.collect_list("shingle").alias("held"))
+    in_both = F.size(F.array_intersect("held", "held_b")).cast("long")
+    group_pairs = group_pairs.join(held, "grp").join(held.toDF("grp_b", "held_b"), "grp_b") \
+        .where(overlap_within_reach(in_both, F.col("n"), F.col("n_b"))).select("grp", "grp_b")
     mixed = spread.where("c0 < c1").select("grp", F.col("grp").alias("grp_b"))
     member = lambda group, key, component: labels.select(F.col("prefix_key").alias(group), F.col("set_key").alias(key), F.col("component").alias(component))
     rest = group_pairs.union(mixed).join(member("grp", "a", "ca"), "grp").join(member("grp_b", "b", "cb"), "grp_b").where("ca <> cb") \
