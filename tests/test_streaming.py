@@ -135,6 +135,21 @@ def test_stream_bars_are_true_bars_sent_once(spark):
     assert all(tuple(got[k])[4:9] == tuple(full[k])[4:9] for k in exact)
 
 
+def test_bars_of_all_lengths_come_from_one_pass_over_the_stream(spark, folder):
+    source, rows = os.path.join(folder, "feed"), _feed_rows(True)
+    land(spark.createDataFrame(rows, FEED_SCHEMA), source)
+    bars = L.live_bars(L.live_ticks(L.feed_stream(spark, landed(source))), (1, 5, 7))
+    stream = bars.writeStream.foreachBatch(L.batch_writer(os.path.join(folder, "bars"))).trigger(availableNow=True) \
+        .option("checkpointLocation", os.path.join(folder, "ck")).start()
+    stream.awaitTermination()
+    assert sum(p["numInputRows"] for p in stream.recentProgress) == len(rows)
+    got = _bars_dict(L.read_batches(spark, os.path.join(folder, "bars"), L.BAR_SCHEMA + ", batch bigint").collect())
+    full = _bars_dict(B.build_bars(ticks_of(decode_feed(spark.createDataFrame(rows, FEED_SCHEMA))), (1, 5, 7)).collect())
+    last = max(k[3] for k in full if k[2] == 1)
+    # the last tick closes every bar that ends before it
+    assert_bars_equal(got.values(), {k: v.asDict() for k, v in full.items() if k[3] < last})
+
+
 def test_late_monitor_counts_what_each_batch_drops(spark, folder):
     """A tick is dropped if its window ended before the largest event time of earlier batches."""
     parts, _ = _land_all(spark, _feed_rows(True), None, 3)

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from tickbars import UTC8_OFFSET_MINUTES
 from tickbars.functions.measures import fold_measures, total_volume
-from tickbars.functions.times import minute_floor, wall_of_instant_us
+from tickbars.functions.times import minute_floor, wall_of_instant_us, window_end_us
 from tickbars.operators import bars as B
 from tickbars.operators import delivery as D
 from tickbars.operators import universe as U
@@ -62,12 +62,12 @@ def _label(window_end: Column, offset_minutes: int) -> Column:
     return wall_of_instant_us(F.unix_micros(window_end), offset_minutes)
 
 
-def _bars_out(df: DataFrame, minutes: int, offset_minutes: int) -> DataFrame:
+def _bars_out(df: DataFrame, offset_minutes: int) -> DataFrame:
     amount = F.when((F.col("amount_bad") == 0) & F.col("amount_dec").isNotNull(),
                     F.col("amount_dec").cast("double")).otherwise(F.col("amount_dbl"))
     return df.select(
         *SERIES,
-        F.lit(minutes).cast("int").alias("frequence"),
+        "frequence",
         _label(F.col("window.end"), offset_minutes).alias("datetime"),
         "open", "high", "low", "close",
         F.col("volume").cast("bigint").alias("volume"),
@@ -76,20 +76,24 @@ def _bars_out(df: DataFrame, minutes: int, offset_minutes: int) -> DataFrame:
     )
 
 
-def tick_windows(ticks: DataFrame, minutes: int) -> DataFrame:
-    """Streaming bars of one length, keyed by the event-time window (state rows keep ``window``)."""
-    return ticks.groupBy(*SERIES, F.window("event_time", f"{minutes} minutes")).agg(*fold_measures("price", "seq"))
+def tick_windows(ticks: DataFrame, lengths: Sequence[int]) -> DataFrame:
+    """Streaming bars of all lengths from one pass over the ticks (state rows keep ``window``, the last minute of the bar).
+
+    A window has one length, so each tick is timed at the last microsecond of its bar:
+    the minute that holds this instant ends with the bar, whatever the bar's length.
+    """
+    length = F.explode(F.array(*[F.lit(n).cast("int") for n in lengths])).alias("frequence")
+    points = ticks.select(*SERIES, "seq", "price", "volume", "event_time", length)
+    last = F.timestamp_micros(window_end_us(F.unix_micros("event_time"), F.col("frequence")) - 1)
+    # the new time is under the same watermark as the old one
+    points = points.withColumn("event_time", last.alias("event_time", metadata=ticks.schema["event_time"].metadata))
+    return points.groupBy(*SERIES, "frequence", F.window("event_time", "1 minute")).agg(*fold_measures("price", "seq"))
 
 
 def live_bars(ticks: DataFrame, lengths: Sequence[int] = B.BASE_LENGTHS, delay: str = "0 seconds",
               offset_minutes: int = UTC8_OFFSET_MINUTES) -> DataFrame:
     """Bars of each length emitted once, when the watermark passes their end (append mode)."""
-    wm = ticks.withWatermark("event_time", delay)
-    parts = [_bars_out(tick_windows(wm, n), n, offset_minutes) for n in B.check_lengths(lengths)]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return _bars_out(tick_windows(ticks.withWatermark("event_time", delay), B.check_lengths(lengths)), offset_minutes)
 
 
 def batch_writer(path: str) -> Callable[[DataFrame, int], None]:
