@@ -150,6 +150,14 @@ def test_bars_of_all_lengths_come_from_one_pass_over_the_stream(spark, folder):
     assert_bars_equal(got.values(), {k: v.asDict() for k, v in full.items() if k[3] < last})
 
 
+def test_a_landed_slice_has_files_for_several_tasks(spark, folder):
+    part = spark.range(250_000).coalesce(1)
+    land(part, os.path.join(folder, "feed"))
+    found = spark.read.parquet(landed(os.path.join(folder, "feed")))
+    assert len(found.inputFiles()) == 3
+    assert found.distinct().count() == 250_000
+
+
 def test_late_monitor_counts_what_each_batch_drops(spark, folder):
     """A tick is dropped if its window ended before the largest event time of earlier batches."""
     parts, _ = _land_all(spark, _feed_rows(True), None, 3)

@@ -14,6 +14,9 @@ from pyspark.sql import DataFrame
 
 from tickbars.sources.storage import move_own
 
+#: Most messages in one file of a slice.  A small file is read by one task, so a slice needs several for all cores to share it.
+FILE_ROWS = 100_000
+
 
 def slice_feed(feed: DataFrame, slices: int) -> list[DataFrame]:
     """Cut a feed into ``slices`` consecutive seq ranges (bounds from approximate quantiles)."""
@@ -37,7 +40,7 @@ def land(part: DataFrame, folder: str) -> None:
     """
     name = uuid.uuid4().hex
     written = os.path.join(f"{folder}-landing", name)
-    part.write.parquet(written)
+    part.write.option("maxRecordsPerFile", FILE_ROWS).parquet(written)
     move_own(part.sparkSession, written, os.path.join(folder, name))
 
 
