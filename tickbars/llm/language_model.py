@@ -18,7 +18,12 @@ logarithm of a word's probability after another is that of opening a table there
 and being served by the root, which has a part for each of both words, plus a
 gain if the pair was seen in training.  So a text's score is a sum over its words
 and its seen pairs.  Frequent words and pairs are summed where texts are read;
-only the others are joined, which leaves no key that many texts share.
+only the others meet their values in a shuffle, so no key is shared by many texts.
+Most pairs are seen once.  What such a pair of frequent words gains follows from
+its two words, so it is added where texts are read too, and no table lists it.
+
+Pairs are shuffled as arrays, one for each share of all keys, which takes a
+fraction of the disk and time of a row for each.
 """
 
 from __future__ import annotations
@@ -31,6 +36,8 @@ from itertools import repeat
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -52,6 +59,10 @@ ONE_DRAW = 256
 BUFFERED_WORDS = 400_000
 BUFFERED_TOKENS = 4_000_000
 TEXTS_AT_ONCE = 256
+#: Training tokens for each share of the pairs, and the fewest shares.
+TOKENS_A_SHARE, LEAST_SHARES = 4_000_000, 12
+#: What is known of a text as a whole; its identifier has the type it came with.
+TEXT_COLUMNS = {"row": pa.int64(), "id": pa.null(), "held_out": pa.bool_(), "n": pa.int64(), "n_known": pa.int64(), "log_c": pa.float64(), "log_p": pa.float64()}
 
 
 def tokens(text: str | None) -> list[bytes]:
@@ -129,11 +140,29 @@ def words_before(words: np.ndarray) -> np.ndarray:
     return np.concatenate([words[-1:], words[:-1]])
 
 
-def pieces(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """The same rows a few at a time, as each becomes many."""
-    for batch in batches:
-        for at in range(0, len(batch), TEXTS_AT_ONCE):
-            yield batch.iloc[at:at + TEXTS_AT_ONCE]
+def word_keys(words: np.ndarray) -> np.ndarray:
+    """A number for each code that no pair of words has: no word's code is -1."""
+    return pair_keys(words, np.int64(-1))
+
+
+def in_shares(shares: int, keys: np.ndarray, **columns: np.ndarray) -> dict[str, pa.Array]:
+    """``columns`` as one list for each share of the ``keys``, with the number of the ``share``."""
+    share = ((keys.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(32)) % np.uint64(shares)
+    order = np.argsort(share.astype(np.uint16 if shares < 1 << 16 else np.uint32), kind="stable")
+    ends = np.cumsum(np.bincount(share.astype(np.int64), minlength=shares))
+    offsets = pa.array(np.concatenate([[0], ends]), pa.int32())
+    return {"share": pa.array(np.arange(shares), pa.int32())} | {name: pa.ListArray.from_arrays(offsets, pa.array(c[order])) for name, c in columns.items()}
+
+
+def with_nulls(schema: pa.Schema, columns: dict[str, pa.Array]) -> pa.Table:
+    """A table of ``schema``, null where ``columns`` has no such column."""
+    rows = len(next(iter(columns.values())))
+    return pa.table([columns.get(f.name, pa.nulls(rows, f.type)) for f in schema], schema=schema)
+
+
+def joined(table: pa.Table, column: str) -> np.ndarray:
+    """All lists of a column, one after the other."""
+    return pc.list_flatten(table[column]).to_numpy()
 
 
 def word_counts(documents: DataFrame) -> DataFrame:
@@ -153,27 +182,38 @@ def word_counts(documents: DataFrame) -> DataFrame:
     return documents.select("text", "held_out").mapInPandas(count, "word string, c long").groupBy("word").agg(F.sum("c").alias("c"))
 
 
-def pair_counts(texts: DataFrame, frequent: Broadcast) -> DataFrame:
+def pair_counts(texts: DataFrame, frequent: Broadcast, shares: int) -> DataFrame:
     """``before, word, c``: how often each word follows each other one in ``texts``."""
 
-    def summed(parts: list[np.ndarray]) -> pd.DataFrame:
-        words, before = np.concatenate(parts), np.concatenate([words_before(p) for p in parts])
-        _, first, c = np.unique(pair_keys(before, words), return_index=True, return_counts=True)
-        return pd.DataFrame({"before": before[first], "word": words[first], "c": c})
+    def summed(before: np.ndarray, words: np.ndarray, c: np.ndarray | None = None) -> tuple[np.ndarray, dict[str, np.ndarray]]:
+        keys = pair_keys(before, words)
+        order = np.argsort(keys)
+        keys = keys[order]
+        first = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]])[:len(keys)])
+        c = np.diff(first, append=len(keys)) if c is None else np.add.reduceat(c[order], first) if len(first) else c
+        return keys[first], {"before": before[order[first]], "word": words[order[first]], "c": c}
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def part() -> pa.RecordBatch:
+            keys, columns = summed(np.concatenate([words_before(p) for p in parts]), np.concatenate(parts))
+            return pa.RecordBatch.from_pydict(in_shares(shares, keys, **columns))
 
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         parts, size = [], 0
         for batch in batches:
             for text in batch["text"]:
-                parts.append(codes(tokens(text), frequent.value))
+                parts.append(codes(tokens(text.as_py()), frequent.value))
                 size += len(parts[-1])
                 if size > BUFFERED_TOKENS:
-                    yield summed(parts)
+                    yield part()
                     parts, size = [], 0
         if parts:
-            yield summed(parts)
+            yield part()
+
+    def total(share: pa.Table) -> pa.Table:
+        return pa.table(summed(*[joined(share, column) for column in ("before", "word", "c")])[1])
 
-    return texts.select("text").mapInPandas(count, "before long, word long, c long").groupBy("before", "word").agg(F.sum("c").alias("c"))
+    lists = texts.select("text").mapInArrow(count, "share int, before array<long>, word array<long>, c array<long>")
+    return lists.groupBy("share").applyInArrow(total, "before long, word long, c long")
 
 
 def tables_by_word(pairs: DataFrame, tables: Column) -> DataFrame:
@@ -269,16 +309,16 @@ def score_texts(documents: DataFrame, held_out: Column, id_col: str = "doc_id",
     learned from; other columns are left out.
     """
     context = documents.sparkSession.sparkContext
-    # the row numbers are written down, as the texts are read several times
-    texts = stored(documents.select(F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.coalesce(held_out, F.lit(True)).alias("held_out")), "numbered-texts")
+    texts = documents.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.coalesce(held_out, F.lit(True)).alias("held_out"))
     words = stored(word_counts(texts), "word-counts")
     totals = words.agg(F.coalesce(F.sum("c"), F.lit(0)).alias("n"), F.count_if(F.col("c") > 0).alias("v")).collect()[0]
     n, v = totals["n"], totals["v"]
+    shares = max(LEAST_SHARES, n // TOKENS_A_SHARE)
     top = words.orderBy(F.desc("c"), "word").limit(FREQUENT_WORDS).select("word").toPandas()["word"]
     frequent = context.broadcast({w.encode(): i for i, w in enumerate(top)})
     coded = documents.sparkSession.createDataFrame(pd.DataFrame({"word": top, "place": np.arange(len(top))}), "word string, place long")
 
-    pairs = stored(pair_counts(texts.where(~F.col("held_out")), frequent), "pair-counts")
+    pairs = stored(pair_counts(texts.where(~F.col("held_out")), frequent, shares), "pair-counts")
     seen = pairs.agg(F.count_if(F.col("c") == 1), F.count_if(F.col("c") == 2)).collect()[0]
     discount = best_discount(*seen)
     seated_pairs, by_word = seat_pairs(pairs, discount)
@@ -286,13 +326,16 @@ def score_texts(documents: DataFrame, held_out: Column, id_col: str = "doc_id",
 
     served = F.when(F.col("c") > 0, root.probability(F.col("ordered"))).otherwise(root.unknown)
     opened = (STRENGTH + discount * F.coalesce("opened", F.lit(0.0))) / (STRENGTH + F.col("c"))
-    vocabulary = stored(words.join(F.broadcast(coded), "word", "left").withColumn("code", F.coalesce("place", code_column(F.col("word")))).join(by_word, "code", "left").select(
-        "word", "place", "c", F.log10(F.col("c") + 0.1).alias("log_c"), (F.log10(served) + F.log10(opened)).alias("log_p")), "vocabulary")
-
-    tables = pairs.where("c = 1").withColumn("mean", F.lit(1.0)).unionByName(seated_pairs.drop("tables"))
-    gain = F.log10(1 + (F.col("c") - discount * F.col("mean")) / ((STRENGTH + discount * F.col("opened")) * root.probability(F.col("ordered"))))
-    gains = stored(with_tables(tables, by_word).select(pair_key_column(F.col("before"), F.col("word")).alias("pair"), "c", gain.cast("float").alias("gain")), "pair-gains")
-    discard(pairs, seated_pairs, by_word)
+    vocabulary = stored(words.join(F.broadcast(coded), "word", "left").select("place", "c", F.coalesce("place", code_column(F.col("word"))).alias("code")).join(by_word, "code", "left").select(
+        "code", "c", (F.log10(served) + F.log10(opened)).alias("log_p"), "opened", "ordered"), "vocabulary")
+
+    # what a pair gains beyond a pair of the same words that was seen once, if both are frequent
+    rare = (F.col("before") < 0) | (F.col("word") < 0)
+    tables = pairs.where((F.col("c") == 1) & rare).withColumn("mean", F.lit(1.0)).unionByName(seated_pairs.drop("tables"))
+    place = (STRENGTH + discount * F.col("opened")) * root.probability(F.col("ordered"))
+    gain = F.log10(1 + (F.col("c") - discount * F.col("mean")) / place) - F.when(rare, 0.0).otherwise(F.log10(1 + (1 - discount) / place))
+    gains = stored(with_tables(tables, by_word).select(pair_key_column(F.col("before"), F.col("word")).alias("key"), "c", gain.cast("float").alias("gain")), "pair-gains")
+    discard(words, pairs, seated_pairs, by_word)
     # pairs by the binary digits of their counts: as many of the most frequent as fit
     sizes, least, fitting = dict(gains.groupBy(F.length(F.bin("c"))).count().collect()), 1 << 62, 0
     for digits in sorted(sizes, reverse=True):
@@ -300,46 +343,91 @@ def score_texts(documents: DataFrame, held_out: Column, id_col: str = "doc_id",
         if fitting > FREQUENT_PAIRS:
             break
         least = 1 << digits - 1
-    often = gains.where(F.col("c") >= least).select("pair", "gain").toArrow().sort_by("pair")
-    known_words = vocabulary.where("place is not null").orderBy("place").select("c", "log_c", "log_p").toPandas()
-    # one more entry, which the number -1 picks, for words that are joined later
+    often = gains.where(F.col("c") >= least).select("key", "gain").toArrow().sort_by("key")
+    known_words = vocabulary.where("code >= 0").orderBy("code").drop("code").toPandas().fillna(0.0)
+    trained = (known_words["c"] > 0).to_numpy()
+    # one more entry, which the number -1 picks, for words that meet their values later
     entry = lambda column: np.append(column, 0)
-    shared = context.broadcast((entry(known_words["c"] > 0), entry(known_words["log_c"]), entry(known_words["log_p"]),
-                                np.append(often["pair"].to_numpy(), np.iinfo(np.int64).max), np.append(often["gain"].to_numpy(), np.float32(0))))
-
-    def split(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        """For each text a row with what its frequent words and pairs add up to, one for each other word, and one for each other pair."""
-        known, log_c, log_p, pair, gain = shared.value
-        for batch in pieces(batches):
-            sums, others, rows, rare_pairs = [], [], [], []
-            for row, text in zip(batch["row"], batch["text"]):
-                words = tokens(text)
-                found = codes(words, frequent.value)
-                keys = pair_keys(words_before(found), found)
-                at = np.searchsorted(pair, keys)
-                hit = pair[at] == keys
-                place = np.maximum(found, -1)
-                sums.append((row, None, 0, len(found), int(known[place].sum()), log_c[place].sum(), log_p[place].sum() + gain[at[hit]].sum(dtype=np.float64)))
-                others += [(row, word.decode(), 0, n, 0, 0.0, 0.0) for word, n in Counter([words[i] for i in np.flatnonzero(found < 0).tolist()]).items()]
-                rare_pairs.append(keys[~hit])
-                rows.append(np.full(len(rare_pairs[-1]), row))
-            yield pd.DataFrame(sums + others, columns=["row", "word", "pair", "n", "n_known", "log_c", "log_p"])
-            if rows:
-                yield pd.DataFrame({"row": np.concatenate(rows), "word": None, "pair": np.concatenate(rare_pairs), "n": 0, "n_known": 0, "log_c": 0.0, "log_p": 0.0})
-
-    parts = stored(texts.select("row", "text").mapInPandas(split, "row long, word string, pair long, n long, n_known long, log_c double, log_p double"), "text-parts")
-    nothing = [F.lit(0).cast("long").alias("n"), F.lit(0).cast("long").alias("n_known"), F.lit(0.0).alias("log_c")]
-    rare_words = parts.where("word is not null").select("row", "word", "n").join(vocabulary, "word").select(
-        "row", nothing[0], F.when(F.col("c") > 0, F.col("n")).otherwise(0).alias("n_known"), (F.col("n") * F.col("log_c")).alias("log_c"), (F.col("n") * F.col("log_p")).alias("log_p"))
-    rare_pairs = parts.where("word is null and n = 0").select("row", "pair").join(gains.where(F.col("c") < least).select("pair", "gain"), "pair").groupBy("row").agg(
-        F.sum("gain").alias("log_p")).select("row", *nothing, "log_p")
-    sums = parts.where("word is null and n > 0").drop("word", "pair").unionByName(rare_words).unionByName(rare_pairs).groupBy("row").agg(
-        *[F.sum(c).alias(c) for c in ("n", "n_known", "log_c", "log_p")])
+    shared = context.broadcast((
+        entry(trained), entry(np.where(trained, np.log10(known_words["c"] + 0.1), -1.0)), entry(known_words["log_p"]),
+        entry((1 - discount) / (STRENGTH + discount * known_words["opened"])),
+        entry(np.where(trained, (root.customers + STRENGTH) / np.where(trained, known_words["ordered"] - root.discount, 1), 0)),
+        np.append(often["key"].to_numpy(), np.iinfo(np.int64).max), np.append(often["gain"].to_numpy(), np.float32(0))))
+
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """For each text a row with what can be summed at once, and lists of the keys of its other words and pairs.
+
+        ``once`` is what a pair of a held-out text gains if training saw it once, and -1 for all other keys.
+        """
+        known, log_c, log_p, opening, serving, often, gain = shared.value
+        for whole in batches:
+            schema = pa.schema([("share", pa.int32()), *((c, whole[c].type if c in whole.schema.names else t) for c, t in TEXT_COLUMNS.items()),
+                                ("key", pa.list_(pa.int64())), ("once", pa.list_(pa.float32())), ("text", pa.list_(pa.int64()))])
+            for start in range(0, len(whole), TEXTS_AT_ONCE):
+                batch = whole.slice(start, TEXTS_AT_ONCE)
+                found = [codes(tokens(text.as_py()), frequent.value) for text in batch["text"]]
+                rows, sizes = batch["row"].to_numpy(), np.array([len(f) for f in found])
+                owner = np.repeat(np.arange(len(found)), sizes)
+                words, before = np.concatenate(found), np.concatenate([words_before(f) for f in found])
+                held = batch["held_out"].to_numpy(zero_copy_only=False)[owner]
+                keys, place = pair_keys(before, words), np.maximum(words, -1)
+                at = np.searchsorted(often, keys)
+                hit = often[at] == keys
+                once = np.log10(1 + opening[np.maximum(before, -1)] * serving[place])
+                score = log_p[place] + np.where(hit, gain[at], 0) + np.where(hit | ~held, once, 0)
+                summed = lambda values: np.bincount(owner, values, len(found))
+                yield from with_nulls(schema, {"share": pa.array(rows % shares, pa.int32()), "row": batch["row"], "id": batch["id"], "held_out": batch["held_out"], "n": pa.array(sizes),
+                                    "n_known": pa.array(summed(known[place]).astype(np.int64)), "log_c": pa.array(summed(log_c[place])), "log_p": pa.array(summed(score))}).to_batches()
+                later, seldom = np.flatnonzero(~hit), np.flatnonzero(words < 0)
+                keys = np.concatenate([keys[later], word_keys(words[seldom])])
+                once = np.concatenate([np.where(held, once, -1)[later], np.full(len(seldom), -1.0)]).astype(np.float32)
+                yield from with_nulls(schema, in_shares(shares, keys, key=keys, once=once, text=rows[owner[np.concatenate([later, seldom])]])).to_batches()
+
+    def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def part() -> pa.RecordBatch:
+            columns = {name: np.concatenate([batch[name].to_numpy() for batch in parts]) for name in ("key", "c", "gain")}
+            return pa.RecordBatch.from_pydict(in_shares(shares, columns["key"], **columns))
+
+        parts, size = [], 0
+        for batch in batches:
+            parts.append(batch)
+            size += len(batch)
+            if size > BUFFERED_WORDS:
+                yield part()
+                parts, size = [], 0
+        if parts:
+            yield part()
+
+    def meet(parts: pa.Table, values: pa.Table) -> pa.Table:
+        """The rows of texts as they are, and one for each text with what the keys of this share add to it."""
+        order = np.argsort(joined(values, "key"))
+        listed_keys, c, gain = (np.append(joined(values, column)[order], none) for column, none in (("key", np.iinfo(np.int64).max), ("c", -1), ("gain", np.float32(0))))
+        keys, once = joined(parts, "key"), joined(parts, "once")
+        at = np.searchsorted(listed_keys, keys)
+        hit = listed_keys[at] == keys
+        score, c = gain[at] * hit, np.where(hit, c[at], -1)
+        held = np.flatnonzero(once >= 0)
+        score[held] += once[held] * (hit[held] | np.isin(keys[held], keys[once < 0]))
+        rows, owner = np.unique(joined(parts, "text"), return_inverse=True)
+        summed = lambda values: np.bincount(owner, values, len(rows))
+        whole = parts.filter(pc.is_valid(parts["row"])).select(list(TEXT_COLUMNS))
+        return pa.concat_tables([whole, with_nulls(whole.schema, {
+            "row": pa.array(rows), "n": pa.array(np.zeros(len(rows), np.int64)), "n_known": pa.array(summed(c > 0).astype(np.int64)),
+            "log_c": pa.array(summed(np.where(c >= 0, np.log10(np.maximum(c, 0) + 0.1), 0))), "log_p": pa.array(summed(score))})])
+
+    text_columns = f"row long, id {texts.schema['id'].dataType.simpleString()}, held_out boolean, n long, n_known long, log_c double, log_p double"
+    # row numbers hold within this one plan only, so texts and their parts travel together
+    parts = texts.withColumn("row", F.monotonically_increasing_id()).mapInArrow(split, f"share int, {text_columns}, key array<long>, once array<float>, text array<long>")
+    values = gains.where(F.col("c") < least).select("key", F.lit(-1).cast("long").alias("c"), "gain").unionByName(
+        vocabulary.where("code < 0").select(pair_key_column(F.col("code"), F.lit(-1).cast("long")).alias("key"), "c", F.col("log_p").cast("float").alias("gain")))
+    values = values.mapInArrow(listed, "share int, key array<long>, c array<long>, gain array<float>")
+    sums = parts.groupBy("share").cogroup(values.groupBy("share")).applyInArrow(meet, text_columns).groupBy("row").agg(
+        F.first("id", ignorenulls=True).alias("id"), F.max("held_out").alias("held_out"), *[F.sum(c).alias(c) for c in ("n", "n_known", "log_c", "log_p")])
     smoothing = float(np.log10(n + 0.1 * (v + 1)))
-    scores = stored(texts.drop("text").join(sums, "row").select(
+    scores = stored(sums.select(
         F.col("id").alias(id_col), "held_out", F.col("n").alias("n_tokens"), "n_known", F.lit(n).cast("long").alias("train_tokens"),
         (F.col("log_c") - F.col("n") * smoothing).alias("base_score"), F.col("log_p").alias("score")), "text-scores")
-    discard(texts, words, gains, vocabulary, parts)
+    discard(gains, vocabulary)
     return scores
 
 
