@@ -23,12 +23,13 @@ Most pairs are seen once.  What such a pair of frequent words gains follows from
 its two words, so it is added where texts are read too, and no table lists it.
 
 Pairs are shuffled as arrays, one for each share of all keys, which takes a
-fraction of the disk and time of a row for each.
+fraction of the disk and time of a row for each.  While they are seated they stay
+in blocks.  Before each sweep a block sends the tables of its words to the shares
+that add them up, and gets the totals of the same words back.
 """
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import cache
@@ -39,15 +40,15 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark import Broadcast
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickbars.llm.tables import read_table
 from tickbars.plans.workspace import discard, stored
 
-#: The token after a text's last word; no word contains it.
-END = b"\n"
+#: The token after a text's last word; no word is empty.
+END = b""
 
 STRENGTH = 1.0
 BURN_IN, SAMPLES = 2, 4
@@ -56,11 +57,15 @@ FREQUENT_WORDS = 131_072
 FREQUENT_PAIRS = 1 << 21
 #: Customers of a pair that are seated at once.
 ONE_DRAW = 256
-BUFFERED_WORDS = 400_000
-BUFFERED_TOKENS = 4_000_000
-TEXTS_AT_ONCE = 256
+BUFFERED_WORDS = 1_000_000
+BUFFERED_TOKENS = 2_000_000
+BUFFERED_PAIRS = 500_000
+ROWS_AT_ONCE = 50_000
+TEXTS_AT_ONCE = 1024
 #: Training tokens for each share of the pairs, and the fewest shares.
-TOKENS_A_SHARE, LEAST_SHARES = 4_000_000, 12
+TOKENS_A_SHARE, LEAST_SHARES = 1_000_000, 12
+#: Tables of words: a share's totals where ``block`` is -1, else what a block has or asks for.
+WORD_TABLES = "share int, block long, code binary, opened binary, ordered binary"
 #: What is known of a text as a whole; its identifier has the type it came with.
 TEXT_COLUMNS = {"row": pa.int64(), "id": pa.null(), "held_out": pa.bool_(), "n": pa.int64(), "n_known": pa.int64(), "log_c": pa.float64(), "log_p": pa.float64()}
 
@@ -120,9 +125,18 @@ def codes(found: list[bytes], frequent: dict[bytes, int]) -> np.ndarray:
     return out
 
 
-def code_column(word: Column) -> Column:
-    """The same negative hash in Spark."""
-    return F.xxhash64(word).bitwiseOR(F.lit(-(1 << 63)))
+def text_tokens(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
+    """The ``tokens`` of all texts, one text after the other, and how many each text has."""
+    trimmed = pc.ascii_trim_whitespace(pc.ascii_lower(pc.fill_null(texts, "")))
+    # what follows the last space is the end
+    words = pc.ascii_split_whitespace(pc.if_else(pc.equal(trimmed, ""), "", pc.binary_join_element_wise(trimmed, "", " ")))
+    return words.flatten().dictionary_encode(), pc.list_value_length(words).to_numpy().astype(np.int64)
+
+
+def text_codes(texts: pa.Array, frequent: dict[bytes, int]) -> tuple[np.ndarray, np.ndarray]:
+    """The same with codes for the tokens."""
+    found, sizes = text_tokens(texts)
+    return codes(found.dictionary.cast(pa.binary()).to_pylist(), frequent)[found.indices.to_numpy()], sizes
 
 
 def pair_keys(before: np.ndarray, words: np.ndarray) -> np.ndarray:
@@ -131,13 +145,9 @@ def pair_keys(before: np.ndarray, words: np.ndarray) -> np.ndarray:
     return ((b << np.uint64(29)) | (b >> np.uint64(35))).view(np.int64) ^ words
 
 
-def pair_key_column(before: Column, word: Column) -> Column:
-    return F.shiftleft(before, 29).bitwiseOR(F.shiftrightunsigned(before, 35)).bitwiseXOR(word)
-
-
 def words_before(words: np.ndarray) -> np.ndarray:
-    """The code before each of a text's codes; its end stands before the first."""
-    return np.concatenate([words[-1:], words[:-1]])
+    """The code before each code of whole texts; the end, which closes each text, also stands before its first word."""
+    return np.roll(words, 1)
 
 
 def word_keys(words: np.ndarray) -> np.ndarray:
@@ -145,13 +155,26 @@ def word_keys(words: np.ndarray) -> np.ndarray:
     return pair_keys(words, np.int64(-1))
 
 
-def in_shares(shares: int, keys: np.ndarray, **columns: np.ndarray) -> dict[str, pa.Array]:
-    """``columns`` as one list for each share of the ``keys``, with the number of the ``share``."""
+def word_key_column(word: Column) -> Column:
+    """The same number in Spark."""
+    return F.bitwise_not(F.shiftleft(word, 29).bitwiseOR(F.shiftrightunsigned(word, 35)))
+
+
+def shares_of(keys: np.ndarray, shares: int) -> np.ndarray:
     share = ((keys.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(32)) % np.uint64(shares)
-    order = np.argsort(share.astype(np.uint16 if shares < 1 << 16 else np.uint32), kind="stable")
-    ends = np.cumsum(np.bincount(share.astype(np.int64), minlength=shares))
-    offsets = pa.array(np.concatenate([[0], ends]), pa.int32())
-    return {"share": pa.array(np.arange(shares), pa.int32())} | {name: pa.ListArray.from_arrays(offsets, pa.array(c[order])) for name, c in columns.items()}
+    return share.astype(np.uint16 if shares < 1 << 16 else np.uint32)
+
+
+def in_shares(shares: int, keys: np.ndarray, **columns: np.ndarray) -> dict[str, pa.Array]:
+    """``columns`` as the bytes of one array for each share of the ``keys``, with the number of the ``share``."""
+    share = shares_of(keys, shares)
+    order = np.argsort(share, kind="stable")
+    ends = np.concatenate([[0], np.cumsum(np.bincount(share, minlength=shares))])
+
+    def cut(values: np.ndarray) -> pa.Array:
+        return pa.Array.from_buffers(pa.binary(), shares, [None, pa.py_buffer((ends * values.itemsize).astype(np.int32)), pa.py_buffer(values[order])])
+
+    return {"share": pa.array(np.arange(shares), pa.int32())} | {name: cut(values) for name, values in columns.items()}
 
 
 def with_nulls(schema: pa.Schema, columns: dict[str, pa.Array]) -> pa.Table:
@@ -160,30 +183,83 @@ def with_nulls(schema: pa.Schema, columns: dict[str, pa.Array]) -> pa.Table:
     return pa.table([columns.get(f.name, pa.nulls(rows, f.type)) for f in schema], schema=schema)
 
 
-def joined(table: pa.Table, column: str) -> np.ndarray:
-    """All lists of a column, one after the other."""
-    return pc.list_flatten(table[column]).to_numpy()
+def joined(table: pa.Table, column: str, kind: type = np.int64) -> np.ndarray:
+    """All arrays of a column, one after the other."""
+    return np.frombuffer(b"".join(table[column].drop_null().to_pylist()), kind)
+
+
+def places(listed: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """Where each key belongs in a sorted array; keys in order are found several times as fast."""
+    order, at = np.argsort(keys), np.empty(len(keys), np.int64)
+    at[order] = np.searchsorted(listed, keys[order])
+    return at
+
+
+def array_rows(arrays: DataFrame, **kinds: type) -> DataFrame:
+    """A row for each place of the arrays in the columns that ``kinds`` names."""
+
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i in range(len(batch)):
+                one = pa.Table.from_batches([batch.slice(i, 1)])
+                yield from pa.table({c: joined(one, c, kind) for c, kind in kinds.items()}).to_batches(max_chunksize=ROWS_AT_ONCE)
+
+    return arrays.select(*kinds).mapInArrow(rows, ", ".join(f"{c} {'long' if kind is np.int64 else 'double'}" for c, kind in kinds.items()))
+
+
+def buffered(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[pa.Table]:
+    """The batches put together until they have so many ``rows``."""
+    parts, size = [], 0
+    for batch in batches:
+        parts.append(batch)
+        size += len(batch)
+        if size >= rows:
+            yield pa.Table.from_batches(parts)
+            parts, size = [], 0
+    if size:
+        yield pa.Table.from_batches(parts)
 
 
 def word_counts(documents: DataFrame) -> DataFrame:
     """``word, c`` over rows of ``text, held_out``: every word of the texts, counted in those not held out."""
 
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        seen: Counter[bytes] = Counter()
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def total() -> Iterator[pa.RecordBatch]:
+            summed = pa.concat_tables(parts).group_by("word").aggregate([("c", "sum")])
+            yield from pa.table({"word": summed["word"], "c": summed["c_sum"]}).to_batches(max_chunksize=ROWS_AT_ONCE)
+
+        parts, size = [], 0
         for batch in batches:
-            for text, held_out in zip(batch["text"], batch["held_out"]):
-                seen.update(dict.fromkeys(tokens(text), 0) if held_out else tokens(text))
-                if len(seen) > BUFFERED_WORDS:
-                    yield pd.DataFrame({"word": [w.decode() for w in seen], "c": list(seen.values())})
-                    seen = Counter()
-        if seen:
-            yield pd.DataFrame({"word": [w.decode() for w in seen], "c": list(seen.values())})
+            for start in range(0, len(batch), TEXTS_AT_ONCE):
+                texts = batch.slice(start, TEXTS_AT_ONCE)
+                found, sizes = text_tokens(texts["text"])
+                learned = np.repeat(~texts["held_out"].to_numpy(zero_copy_only=False), sizes)
+                parts.append(pa.table({"word": found.dictionary, "c": np.bincount(found.indices.to_numpy(), learned, len(found.dictionary)).astype(np.int64)}))
+                size += len(found.dictionary)
+                if size > BUFFERED_WORDS:
+                    yield from total()
+                    parts, size = [], 0
+        if parts:
+            yield from total()
+
+    return documents.select("text", "held_out").mapInArrow(count, "word string, c long").groupBy("word").agg(F.sum("c").alias("c"))
+
 
-    return documents.select("text", "held_out").mapInPandas(count, "word string, c long").groupBy("word").agg(F.sum("c").alias("c"))
+def often_enough(words: DataFrame, wanted: int) -> DataFrame:
+    """The rows of ``word, c`` that can be among the ``wanted`` most frequent ones.
+
+    Without this, each task that looks for them would send as many as are wanted.
+    """
+    least, size = 0, 0
+    for row in words.groupBy("c").count().orderBy(F.desc("c")).toArrow().to_pylist():
+        least, size = row["c"], size + row["count"]
+        if size >= wanted:
+            break
+    return words.where(F.col("c") >= least)
 
 
 def pair_counts(texts: DataFrame, frequent: Broadcast, shares: int) -> DataFrame:
-    """``before, word, c``: how often each word follows each other one in ``texts``."""
+    """How often each word follows each other one in ``texts``: arrays ``before, word, c``, and how many pairs came ``once`` and ``twice``."""
 
     def summed(before: np.ndarray, words: np.ndarray, c: np.ndarray | None = None) -> tuple[np.ndarray, dict[str, np.ndarray]]:
         keys = pair_keys(before, words)
@@ -195,13 +271,14 @@ def pair_counts(texts: DataFrame, frequent: Broadcast, shares: int) -> DataFrame
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def part() -> pa.RecordBatch:
-            keys, columns = summed(np.concatenate([words_before(p) for p in parts]), np.concatenate(parts))
+            words = np.concatenate(parts)
+            keys, columns = summed(words_before(words), words)
             return pa.RecordBatch.from_pydict(in_shares(shares, keys, **columns))
 
         parts, size = [], 0
         for batch in batches:
-            for text in batch["text"]:
-                parts.append(codes(tokens(text.as_py()), frequent.value))
+            for start in range(0, len(batch), TEXTS_AT_ONCE):
+                parts.append(text_codes(batch["text"].slice(start, TEXTS_AT_ONCE), frequent.value)[0])
                 size += len(parts[-1])
                 if size > BUFFERED_TOKENS:
                     yield part()
@@ -210,31 +287,113 @@ def pair_counts(texts: DataFrame, frequent: Broadcast, shares: int) -> DataFrame
             yield part()
 
     def total(share: pa.Table) -> pa.Table:
-        return pa.table(summed(*[joined(share, column) for column in ("before", "word", "c")])[1])
+        columns = summed(*[joined(share, column) for column in ("before", "word", "c")])[1]
+        cuts = range(0, len(columns["c"]), BUFFERED_PAIRS)
+        counts = [columns["c"][i:i + BUFFERED_PAIRS] for i in cuts]
+        return pa.table({name: pa.array([values[i:i + BUFFERED_PAIRS].tobytes() for i in cuts], pa.binary()) for name, values in columns.items()} | {
+            name: pa.array([int((c == n).sum()) for c in counts], pa.int64()) for name, n in (("once", 1), ("twice", 2))})
 
-    lists = texts.select("text").mapInArrow(count, "share int, before array<long>, word array<long>, c array<long>")
-    return lists.groupBy("share").applyInArrow(total, "before long, word long, c long")
+    lists = texts.select("text").mapInArrow(count, "share int, before binary, word binary, c binary")
+    return lists.groupBy("share").applyInArrow(total, "before binary, word binary, c binary, once long, twice long")
 
 
-def tables_by_word(pairs: DataFrame, tables: Column) -> DataFrame:
-    """``code, opened, ordered``: tables in each word's own restaurant, and tables that serve it in all others."""
-    none = F.lit(0.0)
-    return pairs.select(F.col("before").alias("code"), tables.cast("double").alias("opened"), none.alias("ordered")).unionByName(
-        pairs.select(F.col("word").alias("code"), none.alias("opened"), tables.cast("double").alias("ordered"))).groupBy("code").agg(
-        F.sum("opened").alias("opened"), F.sum("ordered").alias("ordered"))
+def word_shares(words: DataFrame, shares: int) -> DataFrame:
+    """Rows of ``code, opened, ordered`` as ``WORD_TABLES``."""
 
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in buffered(batches, BUFFERED_PAIRS):
+            yield sent(-1, shares, *(part[c].to_numpy() for c in ("code", "opened", "ordered")))
 
-def with_tables(pairs: DataFrame, by_word: DataFrame) -> DataFrame:
-    """``pairs`` with ``opened`` of the word before and ``ordered`` of the word.
+    return words.select("code", "opened", "ordered").mapInArrow(pack, WORD_TABLES)
+
+
+def sent(block: int, shares: int, code: np.ndarray, opened: np.ndarray, ordered: np.ndarray) -> pa.RecordBatch:
+    parts = in_shares(shares, code, code=code, opened=opened, ordered=ordered)
+    return pa.RecordBatch.from_pydict({"share": parts.pop("share"), "block": pa.array(np.full(shares, block))} | parts)
+
+
+def word_rows(tables: DataFrame) -> DataFrame:
+    """``code, opened, ordered`` of every word: its tables in its own restaurant, and those that serve it in all others."""
+
+    return array_rows(tables.where("block = -1"), code=np.int64, opened=np.float64, ordered=np.float64)
 
-    Frequent words, which many pairs share, are looked up in a broadcast table of at
-    most ``FREQUENT_WORDS`` rows; only pairs with other words are shuffled.
-    """
-    for code, value in (("before", "opened"), ("word", "ordered")):
-        values = by_word.select(F.col("code").alias(code), value)
-        often, seldom = F.col(code) >= 0, F.col(code) < 0
-        pairs = pairs.where(often).join(F.broadcast(values.where(often)), code).unionByName(pairs.where(seldom).join(values.where(seldom), code))
-    return pairs
+
+def pair_arrays(pairs: DataFrame) -> DataFrame:
+    """Rows of ``before, word, c`` and perhaps ``mean`` as arrays; arrays stay as they are."""
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in buffered(batches, BUFFERED_PAIRS):
+            yield pa.RecordBatch.from_pydict({c: [part[c].to_numpy().tobytes()] for c in part.column_names})
+
+    return pairs if dict(pairs.dtypes)["c"] == "binary" else pairs.mapInArrow(pack, ", ".join(f"{c} binary" for c in pairs.columns))
+
+
+def chosen(batches: Iterator[pa.RecordBatch], choose: Callable[..., np.ndarray]) -> Iterator[pa.RecordBatch]:
+    """The pairs of ``pair_arrays`` for which ``choose(before, word, c)`` is true; one that was seen once has one table."""
+    for batch in batches:
+        for i in range(len(batch)):
+            one = pa.Table.from_batches([batch.slice(i, 1)])
+            before, word, c = (joined(one, column) for column in ("before", "word", "c"))
+            mean = joined(one, "mean", np.float64) if "mean" in one.column_names else (c == 1).astype(np.float64)
+            at = np.flatnonzero(choose(before, word, c))
+            yield pa.RecordBatch.from_pydict({"before": before[at], "word": word[at], "c": c[at], "mean": mean[at]})
+
+
+def pair_blocks(arrays: DataFrame, shares: int, choose: Callable[..., np.ndarray]) -> DataFrame:
+    """The ``chosen`` pairs as blocks of arrays, in which places in ``code`` stand for the words."""
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for i, part in enumerate(buffered(chosen(batches, choose), BUFFERED_PAIRS)):
+            code, at = np.unique(np.concatenate([part["before"].to_numpy(), part["word"].to_numpy()]), return_inverse=True)
+            # in the order in which the shares will answer
+            order = np.argsort(shares_of(code, shares), kind="stable")
+            place = np.empty(len(code), np.int32)
+            place[order] = np.arange(len(code))
+            columns = {"code": code[order], "before": place[at[:len(part)]], "word": place[at[len(part):]], "c": part["c"].to_numpy(),
+                       "tables": np.ones(len(part), np.int64), "mean": part["mean"].to_numpy()}
+            yield pa.RecordBatch.from_pydict({"block": [TaskContext.get().partitionId() << 32 | i]} | {name: [c.tobytes()] for name, c in columns.items()})
+
+    return arrays.mapInArrow(pack, "block long, code binary, before binary, word binary, c binary, tables binary, mean binary")
+
+
+def block_tables(blocks: DataFrame, shares: int, column: str | None, kind: type = np.int64) -> DataFrame:
+    """``WORD_TABLES`` of each block: its own numbers of tables from ``column``, or zeros to ask only."""
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in batch.to_pylist():
+                code = np.frombuffer(row["code"], np.int64)
+                tables = column and np.frombuffer(row[column], kind)
+                yield sent(row["block"], shares, code, *(np.bincount(np.frombuffer(row[c], np.int32), tables, len(code)) if column else np.zeros(len(code)) for c in ("before", "word")))
+
+    return blocks.select("block", "code", "before", "word", *[column] * bool(column)).mapInArrow(ask, WORD_TABLES)
+
+
+def total_tables(tables: DataFrame) -> DataFrame:
+    """The totals of each share's words, and the same totals for each block in the order in which it named the words."""
+
+    def answer(asked: pa.Table) -> pa.Table:
+        code, at = np.unique(joined(asked, "code"), return_inverse=True)
+        opened, ordered = (np.bincount(at, joined(asked, c, np.float64), len(code)) for c in ("opened", "ordered"))
+        ends = np.cumsum(pc.binary_length(asked["code"]).to_numpy() // 8)
+        rows = [(-1, code.tobytes(), opened.tobytes(), ordered.tobytes())]
+        for block, places in zip(asked["block"].to_pylist(), np.split(at, ends[:-1])):
+            if block >= 0:
+                rows.append((block, None, opened[places].tobytes(), ordered[places].tobytes()))
+        columns = dict(zip(("block", "code", "opened", "ordered"), map(list, zip(*rows))))
+        return pa.table({"share": pa.array([asked["share"][0].as_py()] * len(rows), pa.int32())} | columns)
+
+    return tables.groupBy("share").applyInArrow(answer, WORD_TABLES)
+
+
+def with_totals(blocks: DataFrame, totals: DataFrame, use: Callable[..., pa.Table], schema: str) -> DataFrame:
+    """``use(block, opened, ordered)`` for each block, with the totals of the word before and of the word of each pair."""
+
+    def meet(block: pa.Table, answers: pa.Table) -> pa.Table:
+        answers = answers.sort_by("share")
+        return use(block, *(joined(answers, total, np.float64)[joined(block, side, np.int32)] for total, side in (("opened", "before"), ("ordered", "word"))))
+
+    return blocks.groupBy("block").cogroup(totals.where("block >= 0").groupBy("block")).applyInArrow(meet, schema)
 
 
 @dataclass(frozen=True)
@@ -259,42 +418,56 @@ class Root:
         return (STRENGTH + self.discount * self.words) / (self.customers + STRENGTH)
 
 
-def seat_pairs(pairs: DataFrame, discount: float, seed: int = 0) -> tuple[DataFrame, DataFrame]:
-    """Mean tables of the pairs seen more than once (``before, word, c, mean``), and ``tables_by_word`` of all pairs.
+def seat_pairs(pairs: DataFrame, discount: float, shares: int = LEAST_SHARES, seed: int = 0) -> tuple[DataFrame, DataFrame]:
+    """Mean tables of the pairs seen more than once (``before, word, c, mean``), and ``word_rows`` of all pairs.
 
-    Both are stored tables.  ``pairs`` holds ``before, word, c``.
+    Both are stored tables.  ``pairs`` holds ``before, word, c``, as rows or ``pair_arrays``.
     """
-    single = stored(tables_by_word(pairs.where("c = 1"), F.lit(1)), "single-tables")
-    seated_pairs = stored(pairs.where("c > 1").select("before", "word", "c", F.lit(1).cast("long").alias("tables"), F.lit(0.0).alias("mean")), "seated-pairs")
+    pairs = pair_arrays(pairs)
 
-    def all_tables(column: str) -> DataFrame:
-        both = single.unionByName(tables_by_word(seated_pairs, F.col(column)))
-        return stored(both.groupBy("code").agg(F.sum("opened").alias("opened"), F.sum("ordered").alias("ordered")), "word-tables")
+    def ones(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in buffered(chosen(batches, lambda before, word, c: c == 1), 2 * BUFFERED_PAIRS):
+            sides = [part[c].to_numpy() for c in ("before", "word")]
+            code, at = np.unique(np.concatenate(sides), return_inverse=True)
+            yield sent(-1, shares, code, *(np.bincount(side, minlength=len(code)).astype(np.float64) for side in np.split(at, 2)))
+
+    single = stored(total_tables(pairs.mapInArrow(ones, WORD_TABLES)), "single-tables")
+    blocks = stored(pair_blocks(pairs, shares, lambda before, word, c: c > 1), "seated-pairs")
 
     for sweep in range(BURN_IN + SAMPLES):
-        by_word = all_tables("tables")
-        root = Root.of(by_word)
+        totals = stored(total_tables(single.unionByName(block_tables(blocks, shares, "tables"))), "word-tables")
+        root = Root.of(word_rows(totals))
         share = 1 / SAMPLES if sweep >= BURN_IN else 0.0
 
-        def seat(batches: Iterator[pd.DataFrame], sweep: int = sweep, share: float = share, root: Root = root) -> Iterator[pd.DataFrame]:
-            for batch in batches:
-                if len(batch):
-                    rng = np.random.default_rng([seed, sweep, *np.abs(batch[["before", "word"]].to_numpy()[0])])
-                    own, opened, ordered = (batch[c].to_numpy() for c in ("tables", "opened", "ordered"))
-                    opened, ordered, others = opened - own, ordered - own, root.customers - own
-
-                    def opening(at: np.ndarray, tables: np.ndarray) -> np.ndarray:
-                        parent = (ordered[at] + tables - root.discount) / (others[at] + tables + STRENGTH)
-                        return (STRENGTH + discount * (opened[at] + tables)) * parent
-
-                    tables = seated(rng, batch["c"].to_numpy(), opening, discount)
-                    yield batch[["before", "word", "c"]].assign(tables=tables, mean=batch["mean"] + share * tables)
-
-        following = stored(with_tables(seated_pairs, by_word).mapInPandas(seat, seated_pairs.schema), "seated-pairs")
-        discard(by_word, seated_pairs)
-        seated_pairs = following
-    by_word = all_tables("mean")
-    discard(single)
+        def seat(block: pa.Table, opened: np.ndarray, ordered: np.ndarray, sweep: int = sweep, share: float = share, root: Root = root) -> pa.Table:
+            rng = np.random.default_rng([seed, sweep, block["block"][0].as_py()])
+            own = joined(block, "tables")
+            opened, ordered, others = opened - own, ordered - own, root.customers - own
+
+            def opening(at: np.ndarray, tables: np.ndarray) -> np.ndarray:
+                parent = (ordered[at] + tables - root.discount) / (others[at] + tables + STRENGTH)
+                return (STRENGTH + discount * (opened[at] + tables)) * parent
+
+            tables = seated(rng, joined(block, "c"), opening, discount)
+            mean = joined(block, "mean", np.float64) + share * tables
+            return block.drop(["tables", "mean"]).append_column("tables", pa.array([tables.tobytes()])).append_column("mean", pa.array([mean.tobytes()]))
+
+        following = stored(with_totals(blocks, totals, seat, blocks.schema), "seated-pairs")
+        discard(totals, blocks)
+        blocks = following
+
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i in range(len(batch)):
+                block = pa.Table.from_batches([batch.slice(i, 1)])
+                code = joined(block, "code")
+                yield pa.RecordBatch.from_pydict({c: code[joined(block, c, np.int32)] for c in ("before", "word")} | {"c": joined(block, "c"), "mean": joined(block, "mean", np.float64)})
+
+    # written in two steps, as a task with two Python steps needs the memory of both
+    totals = stored(total_tables(single.unionByName(block_tables(blocks, shares, "mean", np.float64))), "word-tables")
+    by_word = stored(word_rows(totals), "word-tables")
+    seated_pairs = stored(blocks.mapInArrow(rows, "before long, word long, c long, mean double"), "seated-pairs")
+    discard(single, totals, blocks)
     return seated_pairs, by_word
 
 
@@ -314,28 +487,38 @@ def score_texts(documents: DataFrame, held_out: Column, id_col: str = "doc_id",
     totals = words.agg(F.coalesce(F.sum("c"), F.lit(0)).alias("n"), F.count_if(F.col("c") > 0).alias("v")).collect()[0]
     n, v = totals["n"], totals["v"]
     shares = max(LEAST_SHARES, n // TOKENS_A_SHARE)
-    top = words.orderBy(F.desc("c"), "word").limit(FREQUENT_WORDS).select("word").toPandas()["word"]
-    frequent = context.broadcast({w.encode(): i for i, w in enumerate(top)})
-    coded = documents.sparkSession.createDataFrame(pd.DataFrame({"word": top, "place": np.arange(len(top))}), "word string, place long")
+    top = often_enough(words, FREQUENT_WORDS).orderBy(F.desc("c"), "word").limit(FREQUENT_WORDS).select("word").toArrow()["word"]
+    frequent = context.broadcast({w: i for i, w in enumerate(top.cast(pa.binary()).to_pylist())})
 
     pairs = stored(pair_counts(texts.where(~F.col("held_out")), frequent, shares), "pair-counts")
-    seen = pairs.agg(F.count_if(F.col("c") == 1), F.count_if(F.col("c") == 2)).collect()[0]
+    seen = pairs.agg(*[F.coalesce(F.sum(c), F.lit(0)) for c in ("once", "twice")]).collect()[0]
     discount = best_discount(*seen)
-    seated_pairs, by_word = seat_pairs(pairs, discount)
+    seated_pairs, by_word = seat_pairs(pairs.select("before", "word", "c"), discount, shares)
     root = Root.of(by_word)
 
     served = F.when(F.col("c") > 0, root.probability(F.col("ordered"))).otherwise(root.unknown)
     opened = (STRENGTH + discount * F.coalesce("opened", F.lit(0.0))) / (STRENGTH + F.col("c"))
-    vocabulary = stored(words.join(F.broadcast(coded), "word", "left").select("place", "c", F.coalesce("place", code_column(F.col("word"))).alias("code")).join(by_word, "code", "left").select(
+
+    def coded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.RecordBatch.from_pydict({"code": codes(batch["word"].cast(pa.binary()).to_pylist(), frequent.value), "c": batch["c"]})
+
+    vocabulary = stored(words.mapInArrow(coded, "code long, c long").join(by_word, "code", "left").select(
         "code", "c", (F.log10(served) + F.log10(opened)).alias("log_p"), "opened", "ordered"), "vocabulary")
 
-    # what a pair gains beyond a pair of the same words that was seen once, if both are frequent
-    rare = (F.col("before") < 0) | (F.col("word") < 0)
-    tables = pairs.where((F.col("c") == 1) & rare).withColumn("mean", F.lit(1.0)).unionByName(seated_pairs.drop("tables"))
-    place = (STRENGTH + discount * F.col("opened")) * root.probability(F.col("ordered"))
-    gain = F.log10(1 + (F.col("c") - discount * F.col("mean")) / place) - F.when(rare, 0.0).otherwise(F.log10(1 + (1 - discount) / place))
-    gains = stored(with_tables(tables, by_word).select(pair_key_column(F.col("before"), F.col("word")).alias("key"), "c", gain.cast("float").alias("gain")), "pair-gains")
-    discard(words, pairs, seated_pairs, by_word)
+    def gained(block: pa.Table, opened: np.ndarray, ordered: np.ndarray) -> pa.Table:
+        """What each pair gains beyond a pair of the same words that was seen once, if both are frequent."""
+        code, c = joined(block, "code"), joined(block, "c")
+        before, word = (code[joined(block, side, np.int32)] for side in ("before", "word"))
+        place = (STRENGTH + discount * opened) * (ordered - root.discount) / (root.customers + STRENGTH)
+        gain = np.log10(1 + (c - discount * joined(block, "mean", np.float64)) / place) - np.where((before < 0) | (word < 0), 0, np.log10(1 + (1 - discount) / place))
+        return pa.table({"key": pair_keys(before, word), "c": c, "gain": gain.astype(np.float32)})
+
+    single = pair_blocks(pairs.select("before", "word", "c"), shares, lambda before, word, c: (c == 1) & ((before < 0) | (word < 0)))
+    blocks = stored(single.unionByName(pair_blocks(pair_arrays(seated_pairs), shares, lambda before, word, c: c > 1)), "pair-blocks")
+    totals = total_tables(word_shares(by_word, shares).unionByName(block_tables(blocks, shares, None)))
+    gains = stored(with_totals(blocks, totals, gained, "key long, c long, gain float"), "pair-gains")
+    discard(words, pairs, seated_pairs, by_word, blocks)
     # pairs by the binary digits of their counts: as many of the most frequent as fit
     sizes, least, fitting = dict(gains.groupBy(F.length(F.bin("c"))).count().collect()), 1 << 62, 0
     for digits in sorted(sizes, reverse=True):
@@ -344,7 +527,7 @@ def score_texts(documents: DataFrame, held_out: Column, id_col: str = "doc_id",
             break
         least = 1 << digits - 1
     often = gains.where(F.col("c") >= least).select("key", "gain").toArrow().sort_by("key")
-    known_words = vocabulary.where("code >= 0").orderBy("code").drop("code").toPandas().fillna(0.0)
+    known_words = vocabulary.where("code >= 0").orderBy("code").drop("code").toArrow().to_pandas().fillna(0.0)
     trained = (known_words["c"] > 0).to_numpy()
     # one more entry, which the number -1 picks, for words that meet their values later
     entry = lambda column: np.append(column, 0)
@@ -362,20 +545,19 @@ def score_texts(documents: DataFrame, held_out: Column, id_col: str = "doc_id",
         known, log_c, log_p, opening, serving, often, gain = shared.value
         for whole in batches:
             schema = pa.schema([("share", pa.int32()), *((c, whole[c].type if c in whole.schema.names else t) for c, t in TEXT_COLUMNS.items()),
-                                ("key", pa.list_(pa.int64())), ("once", pa.list_(pa.float32())), ("text", pa.list_(pa.int64()))])
+                                ("key", pa.binary()), ("once", pa.binary()), ("text", pa.binary())])
             for start in range(0, len(whole), TEXTS_AT_ONCE):
                 batch = whole.slice(start, TEXTS_AT_ONCE)
-                found = [codes(tokens(text.as_py()), frequent.value) for text in batch["text"]]
-                rows, sizes = batch["row"].to_numpy(), np.array([len(f) for f in found])
-                owner = np.repeat(np.arange(len(found)), sizes)
-                words, before = np.concatenate(found), np.concatenate([words_before(f) for f in found])
+                words, sizes = text_codes(batch["text"], frequent.value)
+                rows, before = batch["row"].to_numpy(), words_before(words)
+                owner = np.repeat(np.arange(len(batch)), sizes)
                 held = batch["held_out"].to_numpy(zero_copy_only=False)[owner]
                 keys, place = pair_keys(before, words), np.maximum(words, -1)
-                at = np.searchsorted(often, keys)
+                at = places(often, keys)
                 hit = often[at] == keys
                 once = np.log10(1 + opening[np.maximum(before, -1)] * serving[place])
                 score = log_p[place] + np.where(hit, gain[at], 0) + np.where(hit | ~held, once, 0)
-                summed = lambda values: np.bincount(owner, values, len(found))
+                summed = lambda values: np.bincount(owner, values, len(batch))
                 yield from with_nulls(schema, {"share": pa.array(rows % shares, pa.int32()), "row": batch["row"], "id": batch["id"], "held_out": batch["held_out"], "n": pa.array(sizes),
                                     "n_known": pa.array(summed(known[place]).astype(np.int64)), "log_c": pa.array(summed(log_c[place])), "log_p": pa.array(summed(score))}).to_batches()
                 later, seldom = np.flatnonzero(~hit), np.flatnonzero(words < 0)
@@ -384,30 +566,20 @@ def score_texts(documents: DataFrame, held_out: Column, id_col: str = "doc_id",
                 yield from with_nulls(schema, in_shares(shares, keys, key=keys, once=once, text=rows[owner[np.concatenate([later, seldom])]])).to_batches()
 
     def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def part() -> pa.RecordBatch:
-            columns = {name: np.concatenate([batch[name].to_numpy() for batch in parts]) for name in ("key", "c", "gain")}
-            return pa.RecordBatch.from_pydict(in_shares(shares, columns["key"], **columns))
-
-        parts, size = [], 0
-        for batch in batches:
-            parts.append(batch)
-            size += len(batch)
-            if size > BUFFERED_WORDS:
-                yield part()
-                parts, size = [], 0
-        if parts:
-            yield part()
+        for part in buffered(batches, BUFFERED_PAIRS):
+            columns = {name: part[name].to_numpy() for name in ("key", "c", "gain")}
+            yield pa.RecordBatch.from_pydict(in_shares(shares, columns["key"], **columns))
 
     def meet(parts: pa.Table, values: pa.Table) -> pa.Table:
         """The rows of texts as they are, and one for each text with what the keys of this share add to it."""
         order = np.argsort(joined(values, "key"))
-        listed_keys, c, gain = (np.append(joined(values, column)[order], none) for column, none in (("key", np.iinfo(np.int64).max), ("c", -1), ("gain", np.float32(0))))
-        keys, once = joined(parts, "key"), joined(parts, "once")
-        at = np.searchsorted(listed_keys, keys)
+        listed_keys, c, gain = (np.append(joined(values, column, kind)[order], kind(none)) for column, kind, none in (("key", np.int64, np.iinfo(np.int64).max), ("c", np.int64, -1), ("gain", np.float32, 0)))
+        keys, once = joined(parts, "key"), joined(parts, "once", np.float32)
+        at = places(listed_keys, keys)
         hit = listed_keys[at] == keys
         score, c = gain[at] * hit, np.where(hit, c[at], -1)
-        held = np.flatnonzero(once >= 0)
-        score[held] += once[held] * (hit[held] | np.isin(keys[held], keys[once < 0]))
+        held, trained = np.flatnonzero(once >= 0), np.append(np.sort(keys[once < 0]), np.iinfo(np.int64).max)
+        score[held] += once[held] * (hit[held] | (trained[places(trained, keys[held])] == keys[held]))
         rows, owner = np.unique(joined(parts, "text"), return_inverse=True)
         summed = lambda values: np.bincount(owner, values, len(rows))
         whole = parts.filter(pc.is_valid(parts["row"])).select(list(TEXT_COLUMNS))
@@ -417,10 +589,10 @@ def score_texts(documents: DataFrame, held_out: Column, id_col: str = "doc_id",
 
     text_columns = f"row long, id {texts.schema['id'].dataType.simpleString()}, held_out boolean, n long, n_known long, log_c double, log_p double"
     # row numbers hold within this one plan only, so texts and their parts travel together
-    parts = texts.withColumn("row", F.monotonically_increasing_id()).mapInArrow(split, f"share int, {text_columns}, key array<long>, once array<float>, text array<long>")
+    parts = texts.withColumn("row", F.monotonically_increasing_id()).mapInArrow(split, f"share int, {text_columns}, key binary, once binary, text binary")
     values = gains.where(F.col("c") < least).select("key", F.lit(-1).cast("long").alias("c"), "gain").unionByName(
-        vocabulary.where("code < 0").select(pair_key_column(F.col("code"), F.lit(-1).cast("long")).alias("key"), "c", F.col("log_p").cast("float").alias("gain")))
-    values = values.mapInArrow(listed, "share int, key array<long>, c array<long>, gain array<float>")
+        vocabulary.where("code < 0").select(word_key_column(F.col("code")).alias("key"), "c", F.col("log_p").cast("float").alias("gain")))
+    values = values.mapInArrow(listed, "share int, key binary, c binary, gain binary")
     sums = parts.groupBy("share").cogroup(values.groupBy("share")).applyInArrow(meet, text_columns).groupBy("row").agg(
         F.first("id", ignorenulls=True).alias("id"), F.max("held_out").alias("held_out"), *[F.sum(c).alias(c) for c in ("n", "n_known", "log_c", "log_p")])
     smoothing = float(np.log10(n + 0.1 * (v + 1)))
@@ -428,6 +600,8 @@ def score_texts(documents: DataFrame, held_out: Column, id_col: str = "doc_id",
         F.col("id").alias(id_col), "held_out", F.col("n").alias("n_tokens"), "n_known", F.lit(n).cast("long").alias("train_tokens"),
         (F.col("log_c") - F.col("n") * smoothing).alias("base_score"), F.col("log_p").alias("score")), "text-scores")
     discard(gains, vocabulary)
+    frequent.destroy()
+    shared.destroy()
     return scores
 
 
